@@ -1,12 +1,13 @@
-"""What the text in a sheet cell means. The readers take a column name and never raise."""
+"""What the text in a sheet cell means.
+
+Each function takes a column name and returns a Spark SQL expression that never raises. A load uses
+hundreds of them, and as text a whole projection reaches the JVM in one call.
+"""
 
 from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from palmares.model import ATHLETE, TEAM, UNKNOWN, IdRanges, column_type
 
 # Texts that spreadsheet tools write for "no value", besides the word null in any letter case.
@@ -30,60 +31,66 @@ MISSING_MARKERS = (
     "nan",
 )
 _NULL_SPELLINGS = tuple("".join(letters) for letters in product(*zip("null", "NULL")))
-_MISSING_TEXTS = ", ".join(f"'{text}'" for text in MISSING_MARKERS + _NULL_SPELLINGS)
 
-_INTEGER = r"\A *[+-]?[0-9]{1,18} *\z"
+_MAX_DIGITS = 18
+_INTEGER = rf"\A *[+-]?[0-9]{{1,{_MAX_DIGITS}}} *\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_POWERS_OF_TEN = ", ".join(f"{10**exponent}L" for exponent in range(_MAX_DIGITS))
 
 
-def is_missing(column: str) -> Column:
+def is_missing(column: str) -> str:
     """Whether the cell holds no value. Nothing is trimmed, so a lone space is a value."""
-    return F.expr(f"{column} IS NULL OR {column} IN ({_MISSING_TEXTS})")
+    return f"({column} IS NULL OR {column} IN {MISSING_MARKERS + _NULL_SPELLINGS})"
 
 
-def as_text(column: str) -> Column:
+def as_text(column: str) -> str:
     """The cell as written, or null if it is missing."""
-    return F.when(~is_missing(column), F.col(column))
+    return f"IF({is_missing(column)}, NULL, {column})"
 
 
-def as_integer(column: str) -> Column:
+def as_integer(column: str) -> str:
     """The value of an optional sign and up to 18 digits, with only spaces around; else null."""
-    cell = F.col(column)
-    return F.when(cell.rlike(_INTEGER), cell.try_cast("bigint"))
+    value = f"try_cast({column} AS bigint)"
+    # Spark's cast alone is too lenient, and the pattern is slow. Most cells can do without it: a
+    # value with as many digits as the cell has bytes can only have come from digits. The first two
+    # conditions keep the usual non-integers away from the cast, where failing is slower still.
+    bare_digits = (
+        f"{column} BETWEEN '1' AND ':' AND NOT contains({column}, '.')"
+        f" AND {value} >= get(array({_POWERS_OF_TEN}), octet_length({column}) - 1)"
+    )
+    return f"IF({bare_digits} OR {column} RLIKE r'{_INTEGER}', {value}, NULL)"
 
 
-def as_date(column: str) -> Column:
+def as_date(column: str) -> str:
     """The calendar day of ``YYYY-MM-DD``, with or without ``HH:MM:SS`` after it; else null."""
-    return F.when(F.col(column).rlike(_DATE), F.substring(column, 1, 10).try_cast("date"))
+    return f"IF({column} RLIKE r'{_DATE}', try_cast(left({column}, 10) AS date), NULL)"
 
 
-def as_declared(column: str) -> Column:
+def as_declared(column: str) -> str:
     """The cell in its column's declared type, or null if it is missing or unreadable."""
     readers = {"bigint": as_integer, "date": as_date, "string": as_text}
     return readers[column_type(column)](column)
 
 
-def as_participant(column: str) -> Column:
+def as_participant(column: str) -> str:
     """Who a cell names: an integer in its shortest form, any other text as written."""
-    return F.coalesce(as_integer(column).cast("string"), as_text(column))
-
+    return f"coalesce(string({as_integer(column)}), {as_text(column)})"
 
-def evaluated_once(**columns: Column) -> Column:
-    """Select costly ``columns`` so that each is computed once per row.
-
-    The optimiser pushes a filter below a projection by repeating the projected expression in it,
-    which would parse a cell again for every condition on it. It doesn't do so for a generator.
-    """
-    fields = (column.alias(name) for name, column in columns.items())
-    return F.inline(F.array(F.struct(*fields)))
 
-
-def participant_kind(id_column: str, ranges: IdRanges) -> Column:
+def participant_kind(id_column: str, ranges: IdRanges) -> str:
     """Whether an id names a team, an athlete or (if null or too large) somebody unknown."""
-    participant_id = F.col(id_column)
     lowest, highest = ranges.athletes
     return (
-        F.when(participant_id < lowest, TEAM)
-        .when(participant_id <= highest, ATHLETE)
-        .otherwise(UNKNOWN)
+        f"CASE WHEN {id_column} < {lowest} THEN '{TEAM}'"
+        f" WHEN {id_column} <= {highest} THEN '{ATHLETE}' ELSE '{UNKNOWN}' END"
     )
+
+
+def evaluated_once(**expressions: str) -> str:
+    """Select costly ``expressions`` by name, so that each is computed once per row.
+
+    The optimiser pushes a filter below a projection by repeating the projected expression in it,
+    which would parse a cell again for every condition on it. It doesn't do so for a generator.
+    """
+    fields = ", ".join(f"'{name}', {expression}" for name, expression in expressions.items())
+    return f"inline(array(named_struct({fields})))"

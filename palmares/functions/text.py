@@ -1,4 +1,4 @@
-"""Text clean-up and quoting that behave the same in every locale."""
+"""Text clean-up that behaves the same in every locale."""
 
 from __future__ import annotations
 
@@ -23,12 +23,6 @@ def tidy_spaces(text: Column | str) -> Column:
     return F.regexp_replace(F.trim(text), " {2,}", " ")
 
 
-def sql_quoted(text: Column) -> Column:
-    """A standard SQL string literal, apostrophes doubled. Null stays null."""
-    quote = F.lit("'")
-    return F.concat(quote, F.replace(text, quote, F.lit("''")), quote)
-
-
 def fold_accents(text: Column | str) -> Column:
     """Lower case, with the accents taken off Latin letters whether precomposed or combining."""
     return F.regexp_replace(F.translate(F.lower(text), _ACCENTED, _UNACCENTED), r"\p{Mn}", "")

@@ -35,7 +35,7 @@ def create_empty_database(spark: SparkSession, location: str) -> DataFrame:
 def query_database(
     spark: SparkSession, location: str, sql: str, as_of: datetime | None = None
 ) -> DataFrame:
-    """Run Spark SQL on a database's tables and views. Ages are today's unless ``as_of`` is given."""
+    """Run Spark SQL on a database's tables and views. Without ``as_of``, ages are today's."""
     database.attach(Snapshot.latest(spark, location), as_of)
     return spark.sql(sql)
 

@@ -44,7 +44,8 @@ def medal_chance_model(
 ) -> DataFrame:
     """Learn from the podiums before ``cutoff``, and give each later entry's chance of a medal.
 
-    The model is saved at ``location``, with its held-out error and the baseline's in ``evaluation``.
+    The model is saved at ``location``, with its held-out error and the baseline's in
+    ``evaluation``.
     """
     db = open_tables(spark, data_dir)
     model = MedalModel.fit(db, cutoff)

@@ -90,10 +90,10 @@ def insert_with_two_unique_keys(
     """What becomes of each medal claim if they are inserted one by one under two unique keys."""
     claims = entries.claims(open_tables(spark, data_dir)[RESULT_SHEET.name], ranges)
     return insert_in_order(
-        claims.select(*POSITION, "medal", "numep", "participant"),
+        claims.select(*POSITION, "place", "medal", "numep", "participant"),
         {"event_taken": event_key, "participant_taken": participant_key},
-        [*POSITION, "medal"],
-    )
+        [*POSITION, "place"],
+    ).drop("place")
 
 
 def load_rule_violations(

@@ -47,7 +47,7 @@ def dropped_medal_claims(
 def reconcile_lost_keys(
     spark: SparkSession, data_dir: str, ranges: IdRanges = FEDERATION_IDS
 ) -> DataFrame:
-    """The athletes, teams and events that vanish in a load, and the entries left pointing at them."""
+    """The athletes, teams and events that vanish in a load, with the entries that point at them."""
     return sheet_quality.lost_keys(open_tables(spark, data_dir), ranges)
 
 
@@ -58,7 +58,9 @@ def load_reconciliation(
     return sheet_quality.reconcile_all(open_tables(spark, data_dir), ranges)
 
 
-def load_rejects(spark: SparkSession, data_dir: str, ranges: IdRanges = FEDERATION_IDS) -> DataFrame:
+def load_rejects(
+    spark: SparkSession, data_dir: str, ranges: IdRanges = FEDERATION_IDS
+) -> DataFrame:
     """A dry run of a merge: every sheet row that a table would skip, with the reason."""
     tables = open_tables(spark, data_dir)
-    return Load(tables, tables, ranges).rejected_rows
+    return Load(tables, tables, ranges).rejected_rows()

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from operator import or_
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from palmares.functions.cells import as_declared, evaluated_once, is_missing
 from palmares.model import POSITION, Table, column_type
-from palmares.operators.frames import union_all
 from palmares.operators.ordering import first_per_key, positions_except
 
 WRITTEN = "written"
@@ -25,66 +23,66 @@ def typed_rows(raw: DataFrame, cells: Sequence[str]) -> DataFrame:
     """
     texts = [cell for cell in cells if column_type(cell) == "string"]
     parsed = {cell: as_declared(cell) for cell in cells if cell not in texts}
-    return raw.select(
-        *(name for name in raw.columns if name.lower() not in cells),
-        *(as_declared(cell).alias(cell) for cell in texts),
+    return raw.selectExpr(
+        *(f"`{name}`" for name in raw.columns if name.lower() not in cells),
+        *(f"{as_declared(cell)} AS {cell}" for cell in texts),
         *([evaluated_once(**parsed)] if parsed else []),
-        F.struct(*cells).alias(WRITTEN),
+        f"struct({', '.join(cells)}) AS {WRITTEN}",
     )
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Check:
-    """A rule on one column. As in SQL, a row passes unless ``broken`` is actually true."""
+    """A rule on one column. As in SQL, a row passes unless ``broken`` is actually true of it."""
 
     column: str
     rule: str
-    broken: Column
+    broken: str
 
 
 def required(*columns: str) -> list[Check]:
-    return [Check(name, "missing", is_missing(f"{WRITTEN}.{name}")) for name in columns]
+    return [
+        Check(name, "missing", f"{name} IS NULL AND {is_missing(f'{WRITTEN}.{name}')}")
+        for name in columns
+    ]
 
 
 def readable(*columns: str) -> list[Check]:
     """The cells hold a value of their column's type, unless they are missing."""
     return [
-        Check(name, "unreadable", ~is_missing(f"{WRITTEN}.{name}") & F.isnull(name))
+        Check(name, "unreadable", f"{name} IS NULL AND NOT {is_missing(f'{WRITTEN}.{name}')}")
         for name in columns
     ]
 
 
 def one_of(column: str, values: Sequence[str]) -> Check:
-    return Check(column, "domain", ~F.col(column).isin(*values))
+    return Check(column, "domain", f"{column} NOT IN ({', '.join(map(repr, values))})")
 
 
 def within(column: str, bounds: tuple[int, int]) -> Check:
-    return Check(column, "range", ~F.col(column).between(*bounds))
+    return Check(column, "range", f"{column} NOT BETWEEN {bounds[0]} AND {bounds[1]}")
 
 
-def breaks_any(checks: Sequence[Check]) -> Column:
-    """True or false, never null."""
-    return reduce(or_, (check.broken for check in checks), F.lit(False)).eqNullSafe(True)
+def breaks_any(checks: Sequence[Check]) -> str:
+    """SQL that is true or false, never null."""
+    return f"coalesce({' OR '.join(f'({check.broken})' for check in checks)}, false)"
 
 
 def violations(
     rows: DataFrame, checks: Sequence[Check], row_id: Sequence[str] = POSITION
 ) -> DataFrame:
     """One row per offending cell of typed rows, with the first of its checks that it fails."""
-    failures: dict[str, list[Column]] = {}
+    cases: dict[str, str] = defaultdict(str)
     for check in checks:
-        failures.setdefault(check.column, []).append(F.when(check.broken, check.rule))
-    findings = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.coalesce(*rules).alias("rule"),
-            F.col(f"{WRITTEN}.{column}").alias("cell_text"),
-        )
-        for column, rules in failures.items()
-    ]
+        cases[check.column] += f"WHEN {check.broken} THEN '{check.rule}' "
+    findings = ", ".join(
+        f"named_struct('column_name', '{column}', 'rule', CASE {whens} END,"
+        f" 'cell_text', {WRITTEN}.{column})"
+        for column, whens in cases.items()
+    )
     return (
         rows.where(breaks_any(checks))
-        .select(*row_id, F.inline(F.array(*findings)))
+        .selectExpr(*row_id, f"inline(array({findings}))")
         .where("rule IS NOT NULL")
     )
 
@@ -100,19 +98,23 @@ class Batch:
     rows: DataFrame
     table: Table
     checks: Sequence[Check]
+    repeats_keys: bool = True
 
     @cached_property
     def valid(self) -> DataFrame:
-        return self.rows.where(~breaks_any(self.checks))
+        return self.rows.where(f"NOT {breaks_any(self.checks)}")
 
     @cached_property
     def winners(self) -> DataFrame:
         """The table's columns and the source position of the first valid row of each key."""
-        return first_per_key(self.valid.select(*self.table.columns, *POSITION), self.table.key)
+        rows = self.valid.selectExpr(*self.table.columns, *POSITION)
+        return first_per_key(rows, self.table.key) if self.repeats_keys else rows
 
-    def offer_to(self, stored: DataFrame) -> DataFrame:
+    def offer_to(self, stored: DataFrame | None) -> DataFrame:
         """The winners, with ``is_new`` true for those that an insert into ``stored`` adds."""
-        taken = stored.select(*self.table.key, F.lit(False).alias("is_new"))
+        if stored is None:
+            return self.winners.selectExpr("*", "true AS is_new")
+        taken = stored.selectExpr(*self.table.key, "false AS is_new")
         return self.winners.join(taken, list(self.table.key), "left").fillna(True, ["is_new"])
 
     def skipped(self, offered: DataFrame) -> DataFrame:
@@ -121,17 +123,11 @@ class Batch:
         It is the failed check, once per offending cell; ``duplicate`` if an earlier row won the
         key; or ``already_stored``.
         """
-        lost = {
-            "duplicate": positions_except(self.valid, offered),
-            "already_stored": offered.where("NOT is_new"),
-        }
-        key = F.lit(", ".join(self.table.key)).alias("column_name")
-        return union_all(
-            [
-                violations(self.rows, self.checks).withColumnRenamed("rule", "reason"),
-                *(
-                    rows.select(*POSITION, key, F.lit(reason).alias("reason"))
-                    for reason, rows in lost.items()
-                ),
-            ]
-        )
+        lost = {"already_stored": offered.where("NOT is_new")}
+        if self.repeats_keys:
+            lost["duplicate"] = positions_except(self.valid, offered)
+        key = ", ".join(self.table.key)
+        report = violations(self.rows, self.checks).withColumnRenamed("rule", "reason")
+        for reason, rows in lost.items():
+            report = report.union(rows.selectExpr(*POSITION, f"'{key}'", f"'{reason}'", "NULL"))
+        return report

@@ -26,12 +26,12 @@ def first_per_key(
     key with very many rows costs no more than any other. Null keys are equal to each other.
     """
     carried = [*order, *(name for name in rows.columns if name not in (*key, *order))]
-    further = [column.alias(name) for name, column in aggregates.items()]
+    first = F.expr(f"min(struct({', '.join(carried)})) AS _first")
+    restored = (name if name in key else f"_first.{name}" for name in rows.columns)
     return (
         rows.groupBy(*key)
-        .agg(F.min(F.struct(*carried)).alias("_first"), *further)
-        .select(*key, "_first.*", *aggregates)
-        .select(*rows.columns, *aggregates)
+        .agg(first, *(column.alias(name) for name, column in aggregates.items()))
+        .selectExpr(*restored, *aggregates)
     )
 
 

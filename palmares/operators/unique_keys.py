@@ -11,13 +11,14 @@ settles whole and the others almost, so a few passes usually do, and never more
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palmares.operators.frames import union_all
-from palmares.operators.joins import lookup
+from palmares.operators.joins import lookup, shuffle_partitions
 from palmares.operators.ordering import SLOT, with_slots
 from palmares.sources.scratch import stage
 
@@ -25,42 +26,55 @@ INSERTED = "inserted"
 
 
 def insert_in_order(
-    rows: DataFrame, unique_keys: Mapping[str, Sequence[str]], order: Sequence[str]
+    rows: DataFrame,
+    unique_keys: Mapping[str, Sequence[str]],
+    order: Sequence[str],
+    min_range_rows: int = 100_000,
 ) -> DataFrame:
     """Add an ``outcome`` to every row: ``inserted``, or the name of the key that kept it out.
 
-    ``unique_keys`` maps a name to the key's columns. A row that clashes with earlier inserted rows
-    on several keys is reported under the first of them.
+    ``unique_keys`` maps a name to the key's columns, which must not be null. A row that clashes
+    with earlier inserted rows on several keys is reported under the first of them. There is one
+    range per shuffle partition, or fewer if they would be shorter than ``min_range_rows``.
     """
-    rows = stage(with_slots(rows.orderBy(*order)))
-    inserted = rows.join(_inserted_slots(rows, unique_keys.values()), SLOT, "left_semi")
-    judged, clashes = rows, []
+    slotted = stage(with_slots(rows.orderBy(*order)))
+    winners = _inserted_slots(slotted, unique_keys.values(), min_range_rows)
+    inserted = slotted.join(winners, SLOT, "left_semi")
+    judged, clashes = slotted, []
     for index, (name, columns) in enumerate(unique_keys.items()):
         holder = f"_holder_{index}"
         holders = inserted.select(*columns, F.col(SLOT).alias(holder))
-        judged = lookup(judged, holders, columns, keys_like=rows)
+        judged = lookup(judged, holders, columns, keys_like=slotted)
         clashes.append(F.when(F.col(holder) < F.col(SLOT), name))
-    return judged.select(*rows.columns, F.coalesce(*clashes, F.lit(INSERTED)).alias("outcome")).drop(
-        SLOT
-    )
+    return judged.select(*rows.columns, F.coalesce(*clashes, F.lit(INSERTED)).alias("outcome"))
 
 
-def _inserted_slots(rows: DataFrame, unique_keys: Iterable[Sequence[str]]) -> DataFrame:
+def _inserted_slots(
+    rows: DataFrame, unique_keys: Iterable[Sequence[str]], min_range_rows: int
+) -> DataFrame:
     keys = {f"_key_{index}": F.struct(*columns) for index, columns in enumerate(unique_keys)}
     pending = rows.withColumns(keys).select(SLOT, *keys)
     schema = ", ".join([*(f"{name} bigint" for name in pending.columns), f"{INSERTED} boolean"])
-    settled = []
-    while True:
-        ranges = _name_keys_by_first_slot(pending, list(keys)).orderBy(SLOT)
+    n_pending = rows.count()
+    range_rows = max(min_range_rows, ceil(n_pending / shuffle_partitions(rows.sparkSession)))
+    settled = [rows.select(SLOT).where("false")]
+    while n_pending:
+        ranges = (
+            _name_keys_by_first_slot(pending, list(keys))
+            .repartitionByRange(ceil(n_pending / range_rows), SLOT)
+            .sortWithinPartitions(SLOT)
+        )
         walked = stage(ranges.mapInArrow(_walk_range, schema))
         inserted = walked.where(INSERTED)
         settled.append(inserted.select(SLOT))
         pending = unsettled = walked.where(F.isnull(INSERTED)).drop(INSERTED)
         if unsettled.isEmpty():
-            return union_all(settled)
+            break
         for key in keys:
             pending = lookup(pending, inserted.select(key), key, "left_anti", keys_like=unsettled)
         pending = stage(pending)
+        n_pending = pending.count()
+    return union_all(settled)
 
 
 def _name_keys_by_first_slot(pending: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -48,7 +48,7 @@ def broken_constraints(db: Tables, ranges: IdRanges) -> DataFrame:
         "sport_events": normalise.event_checks(),
         "teams": normalise.team_checks(ranges),
         "athletes": normalise.athlete_checks(ranges),
-        "medals": [one_of("medal", model.MEDALS), Check("numin", "unique", F.col("count") > 1)],
+        "medals": [one_of("medal", model.MEDALS), Check("numin", "unique", "count > 1")],
     }
     repeated = db["medals"].groupBy("medal", "numin").count().where("count > 1")
     stored = {"medals": lookup(db["medals"], repeated, ["medal", "numin"])}
@@ -93,7 +93,7 @@ def unsuited_event_sizes(db: Tables) -> DataFrame:
     """The events that a load with strict sizes would have refused, and their registrations."""
     return (
         db["sport_events"]
-        .where(normalise.size_unsuited_to_form())
+        .where(normalise.SIZE_UNSUITED_TO_FORM)
         .select("numep", "formeep", "nbsportifsep")
         .join(registration_counts(db), "numep", "left")
         .fillna(0, ["n_registrations"])

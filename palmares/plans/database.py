@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from palmares.model import LAYOUT, UNKNOWN_PARTICIPANTS, Tables
 from palmares.operators.frames import small_frame, union_all
@@ -65,13 +65,12 @@ def kind_of(relation: str) -> str:
     return "view" if relation in views.VIEWS else "table"
 
 
-def row_counts(frames: Tables) -> DataFrame:
-    """``n_rows`` of every ``relation``, in a single Spark job."""
-    marks = union_all(
-        frame.selectExpr(f"'{name}' AS relation", "1L AS n") for name, frame in frames.items()
-    )
-    zeros = small_frame(marks.sparkSession, [(name, 0) for name in frames], "relation string, n long")
-    return marks.union(zeros).groupBy("relation").agg(F.sum("n").alias("n_rows"))
+def row_counts(frames: Tables) -> Counter[str]:
+    """The number of rows in each frame, from a single Spark query."""
+    if not frames:
+        return Counter()
+    marks = union_all(frame.selectExpr(f"'{name}' AS name") for name, frame in frames.items())
+    return Counter(dict(marks.groupBy("name").count().collect()))
 
 
 def describe(frames: Tables) -> DataFrame:
@@ -98,7 +97,7 @@ def drop(database: Snapshot) -> DataFrame:
     """
     spark, location = database.spark, database.location
     found = relations(database)
-    sizes = dict(row_counts(found).collect()) if found else {}
+    sizes = row_counts(found)
     for name in [*views.VIEWS, *LAYOUT]:
         if views.is_registered(spark, name, location):
             spark.catalog.dropTempView(name)

@@ -22,7 +22,7 @@ from palmares.model import (
 )
 from palmares.operators.frames import union_all
 from palmares.operators.joins import lookup
-from palmares.plans.entries import IS_ENTRY, PAIR, entry_rows
+from palmares.plans.entries import ENTRANT, IS_ENTRY, PAIR, entry_rows
 
 # The number of members that an event asks of a team, or null if any number will do.
 REQUIRED_SIZE = (
@@ -78,13 +78,18 @@ RULES = (
 )
 MESSAGES = {rule.name: rule.message for rule in RULES}
 
-PASSED, QUARANTINED, SKIPPED = "passed_rows", "quarantined_rows", "skipped_rows"
+# Where gated rows go. Unknown participants and events pass, as no rule speaks against them.
+GATE_OUTPUTS = {
+    "quarantined_rows": "message IS NOT NULL",
+    "skipped_rows": "verdict = 'skipped'",
+    "passed_rows": "true",
+}
 
 
 def message_of(rule_column: str) -> Column:
     """The business message for a rule's name, and null for any other text."""
-    texts = (F.lit(text) for name_and_message in MESSAGES.items() for text in name_and_message)
-    return F.try_element_at(F.create_map(*texts), F.col(rule_column))
+    rule = F.col(rule_column)
+    return F.coalesce(*(F.when(rule == name, message) for name, message in MESSAGES.items()))
 
 
 def event_terms(db: Tables) -> DataFrame:
@@ -117,7 +122,7 @@ class Rulebook:
     def judge(self, entries: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
         """Add the first ``rule`` that each entry breaks, or null, and ``event_known``."""
         keys_like = entries if keys_like is None else keys_like
-        facts = lookup(entries, self.participants, ["kind", "participant_id"], keys_like=keys_like)
+        facts = lookup(entries, self.participants, ENTRANT, keys_like=keys_like)
         facts = lookup(facts.fillna(0, ["n_members"]), self.events, "numep", keys_like=keys_like)
         cases = " ".join(
             f"WHEN kind = '{rule.kind}' AND {rule.broken} THEN '{rule.name}'" for rule in RULES
@@ -127,26 +132,13 @@ class Rulebook:
         )
 
     def gate(self, raw: DataFrame, ranges: IdRanges) -> DataFrame:
-        """A ``verdict`` for every row of a raw registration sheet, repeats included."""
+        """A ``verdict`` for every row of a raw registration sheet, and a rule's ``message``."""
         kept = [*POSITION, "saved_at", *PAIR, "kind"]
-        verdict = (
-            F.when(~F.expr(IS_ENTRY), "skipped")
-            .when(F.col("kind") == UNKNOWN, "unknown_participant")
-            .when(~F.col("event_known"), "unknown_event")
-            .otherwise(F.coalesce("rule", F.lit("accepted")))
-        )
-        judged = self.judge(entry_rows(raw, ranges).select(*kept, "participant_id"))
-        return judged.select(*kept, verdict.alias("verdict"))
-
-
-def sort_verdicts(gated: DataFrame) -> dict[str, DataFrame]:
-    """Split gated rows into those that pass, those that break a rule, and the unusable ones.
-
-    Unknown participants and events pass, as no rule speaks against them.
-    """
-    breaks_rule, skipped = F.col("verdict").isin(*MESSAGES), F.col("verdict") == "skipped"
-    return {
-        PASSED: gated.where(~breaks_rule & ~skipped),
-        QUARANTINED: gated.where(breaks_rule).withColumn("message", message_of("verdict")),
-        SKIPPED: gated.where(skipped),
-    }
+        verdict = f"""CASE
+            WHEN NOT ({IS_ENTRY}) THEN 'skipped'
+            WHEN kind = '{UNKNOWN}' THEN 'unknown_participant'
+            WHEN NOT event_known THEN 'unknown_event'
+            ELSE coalesce(rule, 'accepted')
+        END AS verdict"""
+        judged = self.judge(entry_rows(raw, ranges).selectExpr(*kept, "participant_id"))
+        return judged.select(*kept, F.expr(verdict), message_of("rule").alias("message"))

@@ -19,20 +19,22 @@ from palmares.operators.joins import lookup
 from palmares.operators.ordering import first_per_key, number_rows
 
 PAIR = ["participant", "numep"]
-IS_ENTRY = "participant IS NOT NULL AND numep IS NOT NULL"
+IS_ENTRY = "(participant_id IS NOT NULL OR participant IS NOT NULL) AND numep IS NOT NULL"
+# Joins sort by their keys, which is far quicker with the more selective one first.
+ENTRANT = ["participant_id", "kind"]
 AWARD = ["numep", "medal"]
 
 # Entries from the registration sheet come first, then medallists who never registered.
-_ENTRY_ORDER = ("backfilled", *POSITION, "place")
+ENTRY_ORDER = ("backfilled", *POSITION, "place")
 
 
 def entry_rows(raw: DataFrame, ranges: IdRanges) -> DataFrame:
     """Every row of a registration sheet with its participant and event, null where unusable."""
-    participant = F.coalesce(F.col("numin").cast("string"), as_text(f"{WRITTEN}.numin"))
-    return (
-        typed_rows(raw, REGISTRATION_SHEET.cells)
-        .withColumns({"participant": participant, "kind": participant_kind("numin", ranges)})
-        .withColumnRenamed("numin", "participant_id")
+    return typed_rows(raw, REGISTRATION_SHEET.cells).selectExpr(
+        "* EXCEPT (numin)",
+        "numin AS participant_id",
+        f"coalesce(string(numin), {as_text(f'{WRITTEN}.numin')}) AS participant",
+        f"{participant_kind('numin', ranges)} AS kind",
     )
 
 
@@ -40,6 +42,7 @@ def entry_batch(sheets: Tables, ranges: IdRanges) -> Batch:
     """The registration sheet as rows offered to a table of distinct entries."""
     checks = [*required("numin", "numep"), *readable("numep")]
     rows = entry_rows(sheets[REGISTRATION_SHEET.name], ranges)
+    rows = rows.withColumnRenamed("participant_id", "numin")
     return Batch(rows, Table(tuple(PAIR), key=tuple(PAIR)), checks)
 
 
@@ -81,12 +84,17 @@ def distinct_entries(
     ``claimed`` marks the entries that stand on a podium. Both come out of the same aggregation, so
     the largest table is shuffled once and never joined to the claims.
     """
-    kept = [*PAIR, "participant_id", *POSITION]
+    # The aggregation sorts by its key, so the numbers come first and text is used only if needed.
+    key = ["participant_id", "numep", "name"]
+    kept = [*key[:2], "IF(participant_id IS NULL, participant, NULL) AS name", *POSITION]
     mentions = rows.where(IS_ENTRY).selectExpr(*kept, "0L AS place", "false AS backfilled")
     if all_claims is not None:
         mentions = mentions.union(all_claims.selectExpr(*kept, "place", "true AS backfilled"))
-    entries = first_per_key(mentions, PAIR, _ENTRY_ORDER, claimed=F.max("backfilled"))
-    return entries.withColumn("kind", participant_kind("participant_id", ranges))
+    return first_per_key(mentions, key, ENTRY_ORDER, claimed=F.max("backfilled")).selectExpr(
+        "* EXCEPT (name)",
+        "coalesce(name, string(participant_id)) AS participant",
+        f"{participant_kind('participant_id', ranges)} AS kind",
+    )
 
 
 def delivered_entries(sheets: Tables, ranges: IdRanges) -> DataFrame:
@@ -97,7 +105,7 @@ def delivered_entries(sheets: Tables, ranges: IdRanges) -> DataFrame:
 
 def number_entries(entries: DataFrame) -> DataFrame:
     """Give distinct entries the ids 1 to n, as ``numin``, in order of first appearance."""
-    return number_rows(entries, _ENTRY_ORDER, "numin")
+    return number_rows(entries, ENTRY_ORDER, "numin")
 
 
 def continue_numbering(entries: DataFrame, db: Tables) -> DataFrame:
@@ -109,7 +117,7 @@ def continue_numbering(entries: DataFrame, db: Tables) -> DataFrame:
     stored = _stored_ids(db)
     matched = entries.join(stored, [*PAIR, "kind"], "left")
     matched = matched.withColumn("is_new", F.isnull("stored_numin"))
-    order = [F.desc("is_new"), *_ENTRY_ORDER]
+    order = [F.desc("is_new"), *ENTRY_ORDER]
     numbered = number_rows(matched, order, "numin", start=_largest_id(db) + 1)
     return numbered.withColumn("numin", F.coalesce("stored_numin", "numin")).drop("stored_numin")
 
@@ -138,4 +146,5 @@ def _stored_ids(db: Tables) -> DataFrame:
 def _largest_id(db: Tables) -> int:
     """Ids of unknown participants count even once deleted, or a newcomer would inherit the name."""
     holders = [name for name in ("registrations", model.UNKNOWN_PARTICIPANTS) if name in db]
-    return union_all(db[name].select("numin") for name in holders).agg(F.max("numin")).first()[0] or 0
+    ids = union_all(db[name].select("numin") for name in holders)
+    return ids.agg(F.max("numin")).first()[0] or 0

@@ -30,7 +30,8 @@ def with_sizes(db: Tables) -> DataFrame:
         db["sport_events"]
         .where("dateep IS NOT NULL")
         .join(registration_counts(db), "numep", "left")
-        .selectExpr("numep", "dateep", *_DESCRIPTIONS, "coalesce(n_registrations, 0) AS actual_size")
+        .selectExpr("numep", "dateep", *_DESCRIPTIONS, "n_registrations AS actual_size")
+        .fillna(0, ["actual_size"])
     )
 
 
@@ -78,4 +79,5 @@ class SizeModel:
 
     @classmethod
     def load(cls, saved: Snapshot) -> SizeModel:
-        return cls(saved.notes["median"], {name: saved[f"{name}_effects"] for name in _DESCRIPTIONS})
+        effects = {column: saved[f"{column}_effects"] for column in _DESCRIPTIONS}
+        return cls(saved.notes["median"], effects)

@@ -18,7 +18,7 @@ def copy_flat(raw: DataFrame, sheet: Sheet, key: Sequence[str]) -> tuple[DataFra
     The first column of ``key`` is required. The others may be missing, and two missing values are
     equal, so an athlete without a team loads once.
     """
-    fault = F.when(breaks_any(readable(*sheet.cells)), "unreadable")
+    fault = F.when(F.expr(breaks_any(readable(*sheet.cells))), "unreadable")
     fault = fault.when(F.isnull(key[0]), "missing_key")
     rows = typed_rows(raw, sheet.cells).withColumn("outcome", fault)
     sound = rows.where("outcome IS NULL").select(*sheet.cells, *POSITION)

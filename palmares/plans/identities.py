@@ -4,9 +4,9 @@ Records with one id are one person, as they are to the database. Different ids a
 *match keys*, each of which tolerates one kind of change. Everyone who shares a key is linked to its
 first bearer and the links are closed transitively, so no two records are ever compared.
 
-Two safeguards keep people apart. Every key includes the first name, which is all that tells twins
-apart. And a record gets no key that strangers are likely to share, judging by how common its values
-are, so matching grows stricter by itself for common names and for larger populations.
+Two safeguards keep people apart. No key tolerates another first name, since that is all that tells
+twins apart. And a record gets no key that strangers are likely to share, judging by how common its
+values are, so matching grows stricter by itself for common names and for larger populations.
 """
 
 from __future__ import annotations
@@ -21,63 +21,81 @@ from palmares.model import ATHLETE_SHEET, POSITION, Tables
 from palmares.operators.components import connected_components
 from palmares.operators.constraints import typed_rows
 from palmares.operators.frames import union_all
-from palmares.operators.joins import join_many, lookup
+from palmares.operators.joins import lookup
 from palmares.sources.scratch import stage
 
 _DESCRIPTION = ("numsp", "nomsp", "prenomsp", "pays", "datenaissp")
 _TRAITS = ("surname", "first_name", "country", "born")
+_ALL_BUT_BIRTH_DAY = ("surname", "first_name", "country")
+# Stand-ins for missing ids start here, above every id that a sheet can hold.
+_FIRST_STAND_IN = 2**62
+# The first word of three or more letters that isn't one of the longer name particles.
+_MAIN_WORD = r"(?<!\p{L})(?!(?:ben|bin|das|del|della|den|der|des|dos|ibn|van|von)\P{L})\p{L}{3,}"
 
 
 @dataclass(frozen=True)
 class MatchKey:
     """One way in which two records of a person may agree.
 
-    ``same`` are the traits that must be equal. ``tolerant`` is SQL for an array of further values,
-    of which any one must be shared, and ``by_chance`` is how often two strangers share one. The key
-    is used where fewer than ``plausibility`` strangers are expected to have it, that being roughly
-    the share of records with a true duplicate of this kind. If ``unanimous`` is given, the key
-    links nobody when its bearers have several values of that SQL expression.
+    ``same`` are the traits that must be equal. ``rough`` is SQL for a coarser value that must be
+    equal too, and ``by_chance`` is how often it is for two strangers. A record gets the key if
+    fewer than ``plausibility`` strangers are expected to share it, that being roughly the share of
+    records with a true duplicate of this kind. A key links nobody if its bearers have several
+    values of the SQL expression ``unanimous``.
     """
 
     name: str
     same: tuple[str, ...]
     plausibility: float
-    tolerant: str = "array(0)"
+    rough: str = "0"
     by_chance: float = 1.0
     unanimous: str = "NULL"
 
 
-_NEAR_DAYS = (
-    "array(floor(unix_date(born) / 32) * 2, floor((unix_date(born) + 16) / 32) * 2 + 1)"
+_SAME_DETAILS = MatchKey("same_details", _TRAITS, plausibility=1e-2)
+_MISSPELT_SURNAME = MatchKey(
+    "misspelt_surname", ("first_name", "country", "born"), 5e-3, rough="gapped", by_chance=2e-3
 )
-_SWAPPED_DAY = "array(array(year(born), day(born) + month(born), day(born) * month(born)))"
-_FULL_FIRST_NAME = "IF(length(first_name) > 1, first_name, NULL)"
-# Every way of leaving out up to two adjacent letters that still keeps four.
-_MISSPELLINGS = """flatten(transform(sequence(0, length(surname)), head -> transform(
-    filter(sequence(0, 2), gap -> gap <= length(surname) - greatest(head, 4)),
-    gap -> xxhash64(head, left(surname, head), substr(surname, head + gap + 1)))))"""
-
-SAME_DETAILS = MatchKey("same_details", _TRAITS, 1e-2)
-MISSPELT = MatchKey("misspelt_surname", _TRAITS[1:], 5e-3, _MISSPELLINGS, by_chance=2e-3)
-NEW_SURNAME = MatchKey("new_surname", ("first_name", "born"), 1e-3, "array(numeq)", by_chance=0.0)
-PLAIN_KEYS = (
-    SAME_DETAILS,
+_NEW_SURNAME = MatchKey("new_surname", ("first_name", "born"), 1e-3, rough="numeq", by_chance=0.0)
+_OTHER_CHANGES = (
     MatchKey("new_country", ("surname", "first_name", "born"), 5e-4),
-    MatchKey("no_birth_day", _TRAITS[:3], 1e-2, unanimous="born"),
-    MatchKey("near_birth_day", _TRAITS[:3], 2e-4, _NEAR_DAYS, by_chance=8e-3),
-    MatchKey("swapped_birth_day", _TRAITS[:3], 1e-4, _SWAPPED_DAY, by_chance=2e-4),
-    MatchKey("other_birth_year", _TRAITS[:3], 5e-5, "array(month(born) * 32 + day(born))", 4e-3),
+    MatchKey("no_birth_day", _ALL_BUT_BIRTH_DAY, 1e-2, unanimous="born"),
+    # Two grids of 32 days, half a cell apart: days within 16 of each other share a cell in one.
+    *(
+        MatchKey(
+            "near_birth_day",
+            _ALL_BUT_BIRTH_DAY,
+            2e-4,
+            rough=f"floor((unix_date(born) + {shift}) / 32)",
+            by_chance=8e-3,
+        )
+        for shift in (0, 16)
+    ),
+    MatchKey(
+        "swapped_birth_day",
+        _ALL_BUT_BIRTH_DAY,
+        1e-4,
+        rough="concat(year(born), string(sort_array(array(day(born), month(born)))))",
+        by_chance=2e-4,
+    ),
+    MatchKey(
+        "other_birth_year",
+        _ALL_BUT_BIRTH_DAY,
+        5e-5,
+        rough="month(born) * 100 + day(born)",
+        by_chance=4e-3,
+    ),
     MatchKey(
         "initial_only",
         ("surname", "country", "born"),
         1e-2,
-        "IF(first_name IS NULL, array(), array(left(first_name, 1)))",
+        rough="left(first_name, 1)",
         by_chance=0.1,
-        unanimous=_FULL_FIRST_NAME,
+        unanimous="IF(length(first_name) > 1, first_name, NULL)",
     ),
 )
 # From the strongest evidence to the weakest.
-MATCH_KEYS = (SAME_DETAILS, MISSPELT, *PLAIN_KEYS[1:], NEW_SURNAME)
+MATCH_KEYS = (_SAME_DETAILS, _MISSPELT_SURNAME, *_OTHER_CHANGES, _NEW_SURNAME)
 
 
 def resolve_identities(db: Tables, sheets: Tables) -> DataFrame:
@@ -88,14 +106,18 @@ def resolve_identities(db: Tables, sheets: Tables) -> DataFrame:
     ties this record's id to another.
     """
     records = stage(_records(db, sheets))
-    links = stage(_links(_profiles(records), _teams(db, records)))
+    links = stage(_links(_profiles(records), db["memberships"]))
     labels = connected_components(links).withColumnRenamed("node", "holder")
     people = labels.groupBy("component").agg(
-        F.min("holder").alias("person_id"), F.count_if(F.col("holder") < 2**62).alias("n_ids")
+        F.min("holder").alias("person_id"),
+        F.count_if(F.col("holder") < _FIRST_STAND_IN).alias("n_ids"),
+    )
+    names = F.lit([key.name for key in MATCH_KEYS])
+    evidence = (
+        links.selectExpr("explode(array(a, b)) AS holder", "key_no")
+        .groupBy("holder")
+        .agg(names[F.min("key_no")].alias("matched_by"))
     )
-    evidence = links.selectExpr("explode(array(a, b)) AS holder", "key_no")
-    names = F.array(*(F.lit(key.name) for key in MATCH_KEYS))
-    evidence = evidence.groupBy("holder").agg(names[F.min("key_no")].alias("matched_by"))
     merged = stage(lookup(labels, people, "component", "inner").join(evidence, "holder"))
     return lookup(records, merged, "holder").selectExpr(
         "origin",
@@ -108,13 +130,21 @@ def resolve_identities(db: Tables, sheets: Tables) -> DataFrame:
 
 
 def _records(db: Tables, sheets: Tables) -> DataFrame:
-    """``holder`` is the record's id, or a stand-in of its own if it has none."""
+    """All records with their traits. ``holder`` is the id, or a stand-in if there is none."""
     stored = db["athletes"].selectExpr("'stored' AS origin", *_DESCRIPTION)
     delivered = typed_rows(sheets[ATHLETE_SHEET.name], ATHLETE_SHEET.cells).selectExpr(
         "'delivered' AS origin", *POSITION, *_DESCRIPTION, "numeq"
     )
-    stand_in = F.shiftrightunsigned(F.xxhash64(*POSITION), 2) + 2**62
-    return union_all([delivered, stored]).withColumn("holder", F.coalesce("numsp", stand_in))
+    stand_in = F.shiftrightunsigned(F.xxhash64(*POSITION), 2) + _FIRST_STAND_IN
+    return union_all([delivered, stored]).withColumns(
+        {
+            "holder": F.coalesce("numsp", stand_in),
+            "surname": _main_word("nomsp"),
+            "first_name": _main_word("prenomsp"),
+            "country": fold_accents(tidy_spaces("pays")),
+            "born": F.col("datenaissp"),
+        }
+    )
 
 
 def _main_word(name: str) -> Column:
@@ -123,78 +153,60 @@ def _main_word(name: str) -> Column:
     return F.coalesce(*(F.regexp_substr(folded, F.lit(word)) for word in (_MAIN_WORD, r"\p{L}+")))
 
 
-# The first word of three or more letters that isn't one of the longer name particles.
-_MAIN_WORD = r"(?<!\p{L})(?!(?:van|von|der|den|del|della|des|dos|das|bin|ben|ibn)\P{L})\p{L}{3,}"
-
-
 def _profiles(records: DataFrame) -> DataFrame:
-    """The distinct sets of traits of each holder, with the share of profiles that has each trait."""
-    profiles = stage(
-        records.select("holder", *_DESCRIPTION[1:])
-        .distinct()
-        .select(
-            "holder",
-            _main_word("nomsp").alias("surname"),
-            _main_word("prenomsp").alias("first_name"),
-            fold_accents(tidy_spaces("pays")).alias("country"),
-            F.col("datenaissp").alias("born"),
-        )
-    )
-    population = max(profiles.count(), 1)
-    weighted = profiles.withColumn("population", F.lit(population))
+    """The distinct traits and teams of each holder, and the share of records with each trait."""
+    population = max(records.count(), 1)
+    profiles = records.select("holder", "origin", "numeq", *_TRAITS).distinct()
     for trait in _TRAITS:
-        shares = profiles.groupBy(trait).agg((F.count("*") / population).alias(f"{trait}_share"))
-        weighted = lookup(weighted, shares, trait, keys_like=profiles)
-    return stage(weighted)
-
-
-def _teams(db: Tables, records: DataFrame) -> DataFrame:
-    stored = db["memberships"].selectExpr("numsp AS holder", "numeq")
-    return stored.union(records.select("holder", "numeq").dropna()).distinct()
+        shares = records.groupBy(trait).agg((F.count("*") / population).alias(f"{trait}_share"))
+        profiles = lookup(profiles, shares, trait, keys_like=records)
+    return stage(profiles).withColumn("population", F.lit(population))
 
 
-def _links(profiles: DataFrame, teams: DataFrame) -> DataFrame:
+def _links(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
     """Edges from the first bearer ``a`` of each key to every other bearer ``b``."""
-    # Both keys for a changed surname need another surname with that first name and birth day.
-    block = list(NEW_SURNAME.same)
-    contested = profiles.groupBy(*block).agg(F.expr("min(holder) != max(holder) AS shared"))
-    contested = lookup(profiles, contested.where("shared"), block, "left_semi")
+    # A changed surname matters only where several holders share a first name and a birth day.
+    block = list(_NEW_SURNAME.same)
+    shared = profiles.groupBy(*block).agg(F.expr("min(holder) != max(holder) AS shared"))
+    rivals = stage(lookup(profiles, shared.where("shared"), block, "left_semi"))
+    # A delivered record has the team of its own row, and a stored one the stored teams.
+    stored = rivals.where("origin = 'stored'").drop("numeq")
+    in_teams = lookup(memberships.withColumnRenamed("numsp", "holder"), stored, "holder", "inner")
+    # Every way of leaving up to two adjacent letters out of the surname that keeps at least four.
+    gapped = (
+        rivals.selectExpr("*", "explode(array(0, 1, 2)) AS gap")
+        .where("length(surname) - gap >= 4")
+        .selectExpr("*", "explode(sequence(1, length(surname) - gap + 1)) AS start")
+        .selectExpr("*", "overlay(surname, '*', start, gap) AS gapped")
+    )
     keys = stage(
-        union_all(
-            [
-                _keys(profiles, *PLAIN_KEYS),
-                _keys(contested, MISSPELT),
-                _keys(join_many(contested, teams, "holder"), NEW_SURNAME),
-            ]
-        )
+        _keys(profiles, _SAME_DETAILS, *_OTHER_CHANGES)
+        .union(_keys(gapped, _MISSPELT_SURNAME))
+        .union(_keys(rivals.unionByName(in_teams), _NEW_SURNAME))
     )
-    linking = (
-        keys.groupBy("key")
-        .agg(
-            F.min("holder").alias("a"),
-            F.expr("min(holder) != max(holder) AND min(vote) <=> max(vote) AS links"),
-        )
-        .where("links")
+    linking = keys.groupBy("key").agg(
+        F.min("holder").alias("a"),
+        F.expr("min(holder) != max(holder) AND min(vote) <=> max(vote) AS links"),
     )
     return (
-        lookup(keys, linking, "key", "inner")
+        lookup(keys, stage(linking.where("links")), "key", "inner")
         .where("holder != a")
         .selectExpr("a", "holder AS b", "key_no")
     )
 
 
 def _keys(profiles: DataFrame, *match_keys: MatchKey) -> DataFrame:
-    def values(key: MatchKey) -> str:
+    """One row per profile and key that it bears: the key's hash, and its ``vote`` on unanimity."""
+
+    def columns(key: MatchKey) -> str:
         number = MATCH_KEYS.index(key)
-        strangers = " * ".join(["population", *(f"{trait}_share" for trait in key.same)])
-        vote = f"nvl2({key.unanimous}, xxhash64({key.unanimous}), NULL)"
+        shares = " * ".join(f"{trait}_share" for trait in key.same)
+        telling = f"population * {shares} * {key.by_chance}D < {key.plausibility}D"
+        hashed = f"xxhash64({number}, {', '.join(key.same)}, {key.rough})"
         return (
-            f"IF({strangers} * {key.by_chance}D < {key.plausibility}D,"
-            f" transform({key.tolerant}, part -> named_struct('key_no', {number}, 'vote', {vote},"
-            f" 'key', xxhash64({number}, {', '.join(key.same)}, part))), NULL)"
+            f"{number}, IF({telling} AND ({key.rough}) IS NOT NULL, {hashed}, NULL),"
+            f" nvl2({key.unanimous}, xxhash64({key.unanimous}), NULL)"
         )
 
-    lists = ", ".join(values(key) for key in match_keys)
-    return profiles.selectExpr("holder", f"explode(array({lists})) AS keys").selectExpr(
-        "holder", "inline(keys)"
-    )
+    rows = f"stack({len(match_keys)}, {', '.join(map(columns, match_keys))})"
+    return profiles.selectExpr("holder", f"{rows} AS (key_no, key, vote)").where("key IS NOT NULL")

@@ -6,7 +6,9 @@ entry that breaks an eligibility rule is set aside with its medals, or aborts th
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Iterable
+from functools import partial, reduce
+from operator import add
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -22,16 +24,21 @@ from palmares.plans import entries, normalise
 from palmares.plans.database import holds_tables
 from palmares.plans.eligibility import MESSAGES, Rulebook, message_of
 from palmares.plans.entries import AWARD, PAIR
-from palmares.session import map_concurrently
-from palmares.sources.layout import to_layout
+from palmares.session import computed_once, map_concurrently
+from palmares.sources.layout import layout_table
 from palmares.sources.scratch import stage
 from palmares.sources.snapshots import Snapshot
-from palmares.sources.tables import LazyTables, empty_tables, tables_of
+from palmares.sources.tables import LazyTables, tables_of
 
 OnViolation = Literal["quarantine", "abort"]
 
 REJECTED_ROWS, REFUSED, LOST_MEDALS = "rejected_rows", "refused_registrations", "lost_medals"
 
+_KEPT_COLUMNS = {
+    **{name: table.columns for name, table in TABLES.items()},
+    model.UNKNOWN_PARTICIPANTS: model.UNKNOWN_PARTICIPANT_COLUMNS,
+}
+
 
 class IneligibleRegistration(ValueError):
     """An all-or-nothing load met an entry that breaks a rule. The text is the rule's message.
@@ -56,22 +63,19 @@ class Load:
     ):
         self._spark = sheets[model.ATHLETE_SHEET.name].sparkSession
         self._sheets, self._ranges, self._strict_sizes = sheets, ranges, strict_sizes
-        self._is_first = stored is None
-        self.stored = empty_tables(self._spark) if stored is None else stored
-        self.added: Tables = LazyTables(TABLES, self._added_rows)
-        self.merged: Tables = LazyTables(
-            TABLES, lambda name: self.stored[name].unionByName(self.added[name])
-        )
+        self._stored = stored
+        self.added: Tables = LazyTables(_KEPT_COLUMNS, self._added_rows)
+        self.merged: Tables = LazyTables(_KEPT_COLUMNS, self._merged_rows)
 
-    @cached_property
+    @computed_once
     def entries(self) -> DataFrame:
         """Every distinct entry with its ``numin``, ``is_new`` and the ``rule`` it is refused by."""
-        rows = self._entry_batch.rows
+        rows = entries.entry_rows(self._sheets[REGISTRATION_SHEET.name], self._ranges)
         distinct = entries.distinct_entries(rows, self._ranges, self._claims)
         judged = Rulebook.of(self.merged).judge(distinct, keys_like=rows).drop("event_known")
-        if self._is_first:
+        if self._stored is None:
             return entries.number_entries(judged).withColumn("is_new", F.lit(True))
-        numbered = entries.continue_numbering(judged, self.stored)
+        numbered = entries.continue_numbering(judged, self._stored)
         return numbered.withColumn("rule", F.when(F.col("is_new"), F.col("rule")))
 
     @property
@@ -88,32 +92,28 @@ class Load:
         withheld = self._awards.where("reason IS NOT NULL").select(*columns)
         return withheld.union(entries.losing_claims(self._claims).select(*columns))
 
-    @property
-    def rejected_rows(self) -> DataFrame:
-        """Why a sheet row adds nothing to the table ``target``: a failed check, or a taken key."""
-        skipped = {
-            name: batch.skipped(self._offers[name]) for name, batch in self._batches.items()
-        }
-        skipped["registrations"] = self._entry_batch.skipped(self.entries.where("NOT backfilled"))
-        podiums = typed_rows(self._sheets[RESULT_SHEET.name], ["numep"])
-        no_event = violations(podiums, [*required("numep"), *readable("numep")])
-        skipped["medals"] = no_event.withColumnRenamed("rule", "reason")
+    def rejected_rows(self, targets: Iterable[str] = tuple(TABLES)) -> DataFrame:
+        """Why a sheet row adds nothing to a ``target`` table: a failed check, or a taken key."""
         return union_all(
-            rows.select(F.lit(name).alias("target"), "*") for name, rows in skipped.items()
+            self._skipped(name).selectExpr(f"'{name}' AS target", "*") for name in targets
         )
 
-    @property
-    def unknown_participants(self) -> DataFrame:
-        """The added entries that name neither an athlete nor a team."""
-        added = self.entries.where(f"is_new AND kind = '{model.UNKNOWN}'")
-        return added.select(*model.UNKNOWN_PARTICIPANT_COLUMNS)
-
     def require_eligible(self) -> None:
         """Raise IneligibleRegistration for the refused entry with the smallest id, if any."""
         first = self.refused.orderBy("numin").select("numin", "rule").first()
         if first:
             raise IneligibleRegistration(first.numin, first.rule, self.refused)
 
+    def _skipped(self, name: str) -> DataFrame:
+        if name == "registrations":
+            batch = entries.entry_batch(self._sheets, self._ranges)
+            return batch.skipped(self.entries.where("NOT backfilled"))
+        if name == "medals":
+            podiums = typed_rows(self._sheets[RESULT_SHEET.name], ["numep"])
+            no_event = violations(podiums, [*required("numep"), *readable("numep")])
+            return no_event.withColumnRenamed("rule", "reason")
+        return self._batches[name].skipped(self._offers[name])
+
     def _added_rows(self, name: str) -> DataFrame:
         if name == "registrations":
             rows = self.entries.where("is_new AND rule IS NULL").selectExpr(
@@ -123,11 +123,22 @@ class Load:
             )
         elif name == "medals":
             rows = self._awards.where("reason IS NULL")
+        elif name == model.UNKNOWN_PARTICIPANTS:
+            rows = self.entries.where(f"is_new AND kind = '{model.UNKNOWN}'")
         else:
             rows = self._offers[name].where("is_new")
-        return rows.select(*TABLES[name].columns)
+        return rows.selectExpr(*_KEPT_COLUMNS[name])
 
-    @cached_property
+    def _merged_rows(self, name: str) -> DataFrame:
+        stored = self._stored_rows(name)
+        return self.added[name] if stored is None else stored.unionByName(self.added[name])
+
+    def _stored_rows(self, name: str) -> DataFrame | None:
+        if self._stored is None or (name not in TABLES and name not in self._stored):
+            return None
+        return self._stored[name]
+
+    @computed_once
     def _batches(self) -> dict[str, Batch]:
         return {
             "disciplines": normalise.disciplines(self._sheets),
@@ -137,39 +148,34 @@ class Load:
             "memberships": normalise.memberships(self._sheets),
         }
 
-    @cached_property
+    @computed_once
     def _offers(self) -> Tables:
         """The winners of each batch. Those that the rules read are staged, side by side."""
 
         def offer(name: str) -> DataFrame:
-            return batches[name].offer_to(self.stored[name])
+            return batches[name].offer_to(self._stored_rows(name))
 
         batches = self._batches
         read_by_rules = ("sport_events", "athletes", "memberships")
         staged = map_concurrently(self._spark, lambda name: stage(offer(name)), read_by_rules)
         return LazyTables(batches, lambda name: staged[name] if name in staged else offer(name))
 
-    @cached_property
-    def _entry_batch(self) -> Batch:
-        return entries.entry_batch(self._sheets, self._ranges)
-
-    @cached_property
+    @computed_once
     def _claims(self) -> DataFrame:
         return entries.claims(self._sheets[RESULT_SHEET.name], self._ranges)
 
-    @cached_property
+    @computed_once
     def _awards(self) -> DataFrame:
         """The first claim to each medal, with a ``reason`` if it is withheld. Nobody moves up."""
-        medals = self.stored["medals"]
-        given = medals.select(*AWARD, F.lit("already_stored").alias("given"))
-        held = medals.select("numin", "medal", F.lit("already_held").alias("held")).distinct()
-        return stage(
-            entries.link_to_entries(entries.winning_claims(self._claims), self.entries, "rule")
-            .join(given, AWARD, "left")
-            .join(held, ["numin", "medal"], "left")
-            .withColumn("reason", F.coalesce("rule", "given", "held"))
-            .select(*AWARD, "numin", "participant", *POSITION, "reason")
-        )
+        awards = entries.link_to_entries(entries.winning_claims(self._claims), self.entries, "rule")
+        reasons = ["rule"]
+        if (medals := self._stored_rows("medals")) is not None:
+            given = medals.selectExpr(*AWARD, "'already_stored' AS given")
+            held = medals.selectExpr("numin", "medal", "'already_held' AS held").distinct()
+            awards = awards.join(given, AWARD, "left").join(held, ["numin", "medal"], "left")
+            reasons += ["given", "held"]
+        reason = F.coalesce(*reasons).alias("reason")
+        return stage(awards.select(*AWARD, "numin", "participant", *POSITION, reason))
 
 
 def load_into(
@@ -194,20 +200,27 @@ def load_into(
     load = Load(sheets, tables_of(target) if exists else seed, ranges, strict_sizes)
     if on_violation == "abort":
         load.require_eligible()
-    unknown = load.unknown_participants
-    if not exists and model.UNKNOWN_PARTICIPANTS in load.stored:
-        unknown = load.stored[model.UNKNOWN_PARTICIPANTS].union(unknown)
-    rows = {**to_layout(load.added if exists else load.merged), model.UNKNOWN_PARTICIPANTS: unknown}
-    own_reports = {
-        REJECTED_ROWS: load.rejected_rows,
-        REFUSED: load.refused,
-        LOST_MEDALS: load.lost_medals,
-    }
-    return target.publish({**own_reports, **(reports or {})}, append=rows), load
+    rows = load.added if exists else load.merged
+    appended = {name: partial(layout_table, rows, name) for name in model.LAYOUT}
+    appended[model.UNKNOWN_PARTICIPANTS] = lambda: rows[model.UNKNOWN_PARTICIPANTS]
+    rejects = {f"{REJECTED_ROWS}/{name}": partial(load.rejected_rows, [name]) for name in TABLES}
+    replaced = {REFUSED: lambda: load.refused, LOST_MEDALS: lambda: load.lost_medals}
+    # Each output is worked out in its writer's thread, and starts as soon as its inputs are staged.
+    outputs = {**appended, **rejects, **replaced}
+    written = target.write(LazyTables(outputs, lambda name: outputs[name]()))
+    published = target.publish(
+        {
+            REJECTED_ROWS: reduce(add, (written[name] for name in rejects)),
+            **{name: written[name] for name in replaced},
+            **(reports or {}),
+        },
+        append={name: written[name] for name in appended},
+    )
+    return published, load
 
 
 def withdraw(sheets: Tables, offenders: DataFrame) -> Tables:
-    """The sheets with every cell blanked that enters one of ``offenders`` or puts it on a podium."""
+    """The sheets, with every participant cell blanked that names one of the ``offenders``."""
     withdrawn = stage(offenders.select(*PAIR).distinct()).selectExpr(
         "participant AS _who", "numep AS _event", "true AS _withdrawn"
     )
@@ -216,9 +229,8 @@ def withdraw(sheets: Tables, offenders: DataFrame) -> Tables:
         rows = raw
         for cell in cells:
             pair = evaluated_once(_who=as_participant(cell), _event=as_integer("numep"))
-            rows = lookup(
-                rows.select("*", pair), withdrawn, ["_who", "_event"], keys_like=raw.select(pair)
-            )
+            rows, pairs = rows.selectExpr("*", pair), raw.selectExpr(pair)
+            rows = lookup(rows, withdrawn, ["_event", "_who"], keys_like=pairs)
             rows = rows.withColumn(cell, F.when(F.isnull("_withdrawn"), F.col(cell)))
             rows = rows.select(*raw.columns)
         return rows

@@ -29,7 +29,7 @@ def medal_countries(db: Tables) -> DataFrame:
 
 def tally(medals: DataFrame, *by: str) -> DataFrame:
     """The number of gold, silver and bronze medals per group."""
-    counts = (F.expr(f"count_if(medal = '{medal}') AS {name}") for medal, name in zip(MEDALS, COUNTS))
+    counts = (F.expr(f"count_if(medal = '{key}') AS {name}") for key, name in zip(MEDALS, COUNTS))
     return medals.groupBy(*by).agg(*counts)
 
 
@@ -160,10 +160,10 @@ def ranking_from_sheets(sheets: Tables, ranges: IdRanges) -> DataFrame:
         }
     )
     claims = entries.claims(sheets[model.RESULT_SHEET.name], ranges)
-    winners = entries.winning_claims(claims).select(*entries.AWARD, "kind", "participant_id")
+    winners = entries.winning_claims(claims).select(*entries.AWARD, *entries.ENTRANT)
     eligible = rulebook.judge(winners, keys_like=claims).where("rule IS NULL")
     countries = delivered_countries(sheets, ranges)
-    medals = lookup(eligible, countries, ["kind", "participant_id"], keys_like=claims)
+    medals = lookup(eligible, countries, entries.ENTRANT, keys_like=claims)
     return rank_countries(tally(medals, "pays"))
 
 

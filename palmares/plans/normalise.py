@@ -20,11 +20,18 @@ from palmares.operators.constraints import (
 )
 from palmares.operators.ordering import first_per_key
 
+# Individual events have no size, pairs have size 2, and teams none or a positive one.
+SIZE_UNSUITED_TO_FORM = f"""CASE formeep
+    WHEN '{model.INDIVIDUAL_FORM}' THEN nbsportifsep IS NOT NULL
+    WHEN '{model.PAIR_FORM}' THEN nbsportifsep IS DISTINCT FROM {model.PAIR_SIZE}
+    WHEN '{model.TEAM_FORM}' THEN nbsportifsep <= 0
+END"""
+
 
 def disciplines(sheets: Tables) -> Batch:
     """Every name that the event sheet uses, even if all its events are rejected."""
     rows = _first_rows(sheets[EVENT_SHEET.name], "nomdi")
-    return Batch(rows, TABLES["disciplines"], required("nomdi"))
+    return Batch(rows, TABLES["disciplines"], required("nomdi"), repeats_keys=False)
 
 
 def sport_events(sheets: Tables, strict_sizes: bool = False) -> Batch:
@@ -35,7 +42,7 @@ def sport_events(sheets: Tables, strict_sizes: bool = False) -> Batch:
 
 def event_checks(strict_sizes: bool = False) -> list[Check]:
     """A size must be missing or positive. With ``strict_sizes`` it must also suit the form."""
-    bad_size = size_unsuited_to_form() if strict_sizes else F.col("nbsportifsep") <= 0
+    bad_size = SIZE_UNSUITED_TO_FORM if strict_sizes else "nbsportifsep <= 0"
     return [
         *required("numep", "nomep", "formeep", "nomdi", "categorieep"),
         *readable("numep", "nbsportifsep", "dateep"),
@@ -45,23 +52,13 @@ def event_checks(strict_sizes: bool = False) -> list[Check]:
     ]
 
 
-def size_unsuited_to_form() -> Column:
-    """Individual events have no size, pairs have size 2, and teams none or a positive one."""
-    form, size = F.col("formeep"), F.col("nbsportifsep")
-    return (
-        F.when(form == model.INDIVIDUAL_FORM, size.isNotNull())
-        .when(form == model.PAIR_FORM, ~size.eqNullSafe(model.PAIR_SIZE))
-        .when(form == model.TEAM_FORM, size <= 0)
-    )
-
-
 def teams(sheets: Tables, ranges: IdRanges) -> Batch:
     """A team has the country of its first row.
 
     That row is picked before it is checked, so later rows can't rescue a team without a country.
     """
     rows = _first_rows(sheets[ATHLETE_SHEET.name], "numeq", "pays")
-    return Batch(rows, TABLES["teams"], team_checks(ranges))
+    return Batch(rows, TABLES["teams"], team_checks(ranges), repeats_keys=False)
 
 
 def team_checks(ranges: IdRanges) -> list[Check]:
@@ -88,7 +85,7 @@ def athlete_checks(ranges: IdRanges) -> list[Check]:
 def memberships(sheets: Tables) -> Batch:
     """Every pair of readable ids counts, whether or not its athlete and its team are loaded."""
     table = TABLES["memberships"]
-    in_a_team = sheets[ATHLETE_SHEET.name].where(~is_missing("numeq"))
+    in_a_team = sheets[ATHLETE_SHEET.name].where(f"NOT {is_missing('numeq')}")
     checks = [*required("numsp"), *readable("numsp", "numeq")]
     return Batch(typed_rows(in_a_team, table.columns), table, checks)
 
@@ -101,10 +98,10 @@ def repair_event_sheet(raw: DataFrame) -> DataFrame:
 
     def cleaned(column: str) -> Column:
         label = F.translate(lower_ascii(tidy_spaces(column)), "éÉ", "ee")
-        return F.when(is_missing(column), F.col(column)).otherwise(label)
+        return F.when(F.expr(is_missing(column)), F.col(column)).otherwise(label)
 
     form, category = cleaned("formeep"), cleaned("categorieep")
-    unsized_pair = (form == model.PAIR_FORM) & is_missing("nbsportifsep")
+    unsized_pair = (form == model.PAIR_FORM) & F.expr(is_missing("nbsportifsep"))
     changed = (form != F.col("formeep")) | (category != F.col("categorieep")) | unsized_pair
     size = F.when(unsized_pair, str(model.PAIR_SIZE)).otherwise(F.col("nbsportifsep"))
     return raw.withColumns(
@@ -128,4 +125,4 @@ def repaired_events(sheets: Tables) -> DataFrame:
 
 def _first_rows(raw: DataFrame, key: str, *others: str) -> DataFrame:
     rows = typed_rows(raw.select(*POSITION, key, *others), [key, *others])
-    return first_per_key(rows.where(F.col(key).isNotNull()), [key])
+    return first_per_key(rows.where(f"{key} IS NOT NULL"), [key])

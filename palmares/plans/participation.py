@@ -34,12 +34,14 @@ def age_bands(db: Tables, as_of: datetime | None, width: int) -> DataFrame:
     )
 
 
-def competitors(db: Tables) -> DataFrame:
-    """Who is due in which event (``numep``, ``numsp``), alone or in a team. Pairs may repeat."""
-    registrations = db["registrations"]
-    entered_teams = registrations.select("numep", "numeq").dropna().distinct()
-    in_teams = join_many(entered_teams, db["memberships"], "numeq").select("numep", "numsp")
-    return registrations.select("numep", "numsp").dropna().union(in_teams)
+def competitors(entries: DataFrame, memberships: DataFrame, *by: str) -> DataFrame:
+    """The athletes (``numsp``) whom ``entries`` enter, alone or in a team, per group ``by``.
+
+    A team is expanded once per group, however often it is entered. Rows may still repeat.
+    """
+    teams = entries.select(*by, "numeq").where("numeq IS NOT NULL").distinct()
+    in_teams = join_many(teams, memberships, "numeq").select(*by, "numsp")
+    return entries.select(*by, "numsp").where("numsp IS NOT NULL").union(in_teams)
 
 
 def event_fields(db: Tables) -> DataFrame:
@@ -48,8 +50,8 @@ def event_fields(db: Tables) -> DataFrame:
         F.count("*").alias("n_registrations"), F.count_distinct("numeq").alias("n_teams")
     )
     people = db["athletes"].selectExpr("numsp", "pays", "unix_date(datenaissp) AS born")
-    due = competitors(db)
-    # Birth days are summed first, so the day of the event is joined to one row and not to the field.
+    due = competitors(db["registrations"], db["memberships"], "numep")
+    # Birth days are summed first, so the event's day is joined to one row and not to its field.
     fields = (
         lookup(due.distinct(), people, "numsp", "inner", keys_like=due)
         .groupBy("numep")
@@ -74,7 +76,7 @@ def event_fields(db: Tables) -> DataFrame:
 
 def schedule_clashes(db: Tables) -> DataFrame:
     """The days on which an athlete is due in several events, with the list of those events."""
-    due = competitors(db)
+    due = competitors(db["registrations"], db["memberships"], "numep")
     events = _dated_events(db).select("numep", "dateep", "nomdi")
     return (
         lookup(due.distinct(), events, "numep", "inner", keys_like=due)
@@ -106,8 +108,9 @@ def estimate_participation(db: Tables) -> DataFrame:
     The rows are sketched once, at the finest grain, and every total is a union of those sketches.
     """
     events = _dated_events(db).select("numep", "nomdi", calendar_year("dateep").alias("event_year"))
+    entries = lookup(db["registrations"], events, "numep", "inner")
     sketches = (
-        lookup(competitors(db), events, "numep", "inner")
+        competitors(entries, db["memberships"], "nomdi", "event_year")
         .groupBy("nomdi", "event_year")
         .agg(F.hll_sketch_agg("numsp", _DISTINCT_SKETCH_BITS).alias("sketch"))
     )

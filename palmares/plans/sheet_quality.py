@@ -23,15 +23,12 @@ def cell_profile(sheets: Tables) -> DataFrame:
     """
 
     def cells(sheet: Sheet) -> DataFrame:
-        readings = (
-            F.struct(
-                F.lit(numbers[sheet.name, cell]).alias("column_no"),
-                is_missing(cell).alias("missing"),
-                as_declared(cell).cast("string").alias("value"),
-            )
+        readings = ", ".join(
+            f"named_struct('column_no', {numbers[sheet.name, cell]}, 'missing', {is_missing(cell)},"
+            f" 'value', string({as_declared(cell)}))"
             for cell in sheet.cells
         )
-        return sheets[sheet.name].select(F.inline(F.array(*readings)))
+        return sheets[sheet.name].selectExpr(f"inline(array({readings}))")
 
     columns = [(sheet.name, cell) for sheet in SHEETS for cell in sheet.cells]
     numbers = {column: number for number, column in enumerate(columns)}
@@ -96,7 +93,7 @@ def reconcile(raw: DataFrame, key: str, loaded: DataFrame) -> DataFrame:
     Integers count by value and other texts as written. All missing keys together count as one,
     since such rows are lost too.
     """
-    keys = raw.select(as_participant(key)).distinct().selectExpr("true AS in_sheet")
+    keys = raw.selectExpr(as_participant(key)).distinct().selectExpr("true AS in_sheet")
     return (
         keys.union(loaded.selectExpr("false"))
         .selectExpr("count_if(in_sheet) AS expected", "count_if(NOT in_sheet) AS loaded")
@@ -147,8 +144,9 @@ def lost_keys(sheets: Tables, ranges: IdRanges) -> DataFrame:
 def _declarations(sheets: Tables, ranges: IdRanges) -> dict[str, tuple[DataFrame, str, Batch]]:
     """Per entity: the raw rows that declare one, their id column, and the batch that loads them."""
     people, events = sheets[ATHLETE_SHEET.name], sheets[EVENT_SHEET.name]
+    members = people.where(f"NOT {is_missing('numeq')}")
     return {
         model.ATHLETE: (people, "numsp", normalise.athletes(sheets, ranges)),
-        model.TEAM: (people.where(~is_missing("numeq")), "numeq", normalise.teams(sheets, ranges)),
+        model.TEAM: (members, "numeq", normalise.teams(sheets, ranges)),
         "event": (events, "numep", normalise.sport_events(sheets)),
     }

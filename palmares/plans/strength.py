@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 from palmares.model import Tables
 from palmares.operators.frames import cached
 from palmares.operators.joins import LANE, HotKeys, lookup, shuffle_partitions
+from palmares.session import temporary_settings
 from palmares.sources.scratch import checkpoint, stage
 
-_ITERATIONS_PER_CHECKPOINT = 4
+_ITERATIONS_PER_CHECKPOINT = 5
+# Every iteration has the same plan on the same partitions. Planning each one anew at run time, or
+# compiling its code again under another class name, would take longer than running it.
+_SAME_PLAN_THROUGHOUT = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 def athlete_strength(db: Tables, iterations: int) -> DataFrame:
@@ -29,6 +36,7 @@ def athlete_strength(db: Tables, iterations: int) -> DataFrame:
     load = F.expr("max(n_medallists) / sum(strength) AS load")
     strength = F.expr("(1 + count_if(on_podium)) / (1 + sum(load)) AS strength")
     with (
+        temporary_settings(starts.sparkSession, _SAME_PLAN_THROUGHOUT),
         _joinable(starts.drop("on_podium"), "numsp") as with_athletes,
         _joinable(starts.drop("n_medallists"), "numep") as with_events,
     ):
@@ -69,5 +77,4 @@ def _joinable(starts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], Dat
             values = hot.copy(values) if hot.lanes else values
             return placed.join(values.hint("shuffle_hash"), on)
 
-        placed.count()
         yield join

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
-from typing import TypeVar
+from functools import wraps
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -20,6 +22,12 @@ DEFAULT_SETTINGS = {
     # Above 2,000 shuffle partitions Spark averages block sizes, which hides skew from adaptive
     # execution unless outliers are recorded exactly.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join by hashing instead of sorting whenever the partitions turn out small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A write that splits its rows over a few tables then needn't sort them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A load generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,6 +43,22 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
@@ -49,3 +73,20 @@ def map_concurrently(
             for item in items
         }
     return {item: future.result() for item, future in running.items()}
+
+
+def computed_once(method: Callable[[Any], Result]) -> property:
+    """A cached property that threads can share: one computes it while the others wait."""
+
+    @wraps(method)
+    def get(self: Any) -> Result:
+        own: Future[Result] = Future()
+        shared = vars(self).setdefault(f"{method.__name__}_future", own)
+        if shared is own:
+            try:
+                own.set_result(method(self))
+            except BaseException as error:
+                own.set_exception(error)
+        return shared.result()
+
+    return property(get)

@@ -19,12 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in ``folder``, sorted; none if it doesn't exist."""
-    file_system, target = _resolve(spark, folder)
-    if not file_system.exists(target):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(target))
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The alphabetically last name in ``folder`` that matches a glob pattern, if there is one."""
+    file_system, target = _resolve(spark, f"{folder}/{pattern}")
+    matches = file_system.globStatus(target)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -14,16 +14,19 @@ _LISTED_COLUMNS = ("numin", "numep", "numsp", "numeq", "nomdi", "pays")
 MAIN_TABLES = {table.source: name for name, table in LAYOUT.items() if table.condition == "true"}
 
 
+def layout_table(tables: Tables, name: str, *carried: str) -> DataFrame:
+    """The database table ``name``, cut from its working table, with any ``carried`` columns."""
+    table = LAYOUT[name]
+    return tables[table.source].where(table.condition).selectExpr(*table.columns, *carried)
+
+
 def to_layout(tables: Tables, *carried: str) -> dict[str, DataFrame]:
-    """The database tables that the given working tables fill, with any ``carried`` columns.
+    """The database tables that the given working tables fill.
 
     Registrations are split into a parent and two subtypes, and medals into one table per metal.
     """
-    return {
-        name: tables[table.source].where(table.condition).select(*table.columns, *carried)
-        for name, table in LAYOUT.items()
-        if table.source in tables
-    }
+    filled = [name for name, table in LAYOUT.items() if table.source in tables]
+    return {name: layout_table(tables, name, *carried) for name in filled}
 
 
 def from_layout(database: Tables, name: str) -> DataFrame:

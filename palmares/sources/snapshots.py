@@ -9,8 +9,8 @@ job may read the very tables it replaces.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
@@ -26,6 +26,17 @@ class StaleSnapshot(RuntimeError):
     """Another job published first, so changes worked out from this snapshot no longer apply."""
 
 
+@dataclass(frozen=True)
+class Written:
+    """Rows on disk: their schema as JSON, and their folders relative to the location."""
+
+    schema: str
+    folders: Sequence[str]
+
+    def __add__(self, later: Written) -> Written:
+        return Written(later.schema, [*self.folders, *later.folders])
+
+
 @dataclass(frozen=True, eq=False)
 class Snapshot(Mapping[str, DataFrame]):
     """The tables published at a location, as of one version. Version 0 has no tables."""
@@ -33,24 +44,24 @@ class Snapshot(Mapping[str, DataFrame]):
     spark: SparkSession
     location: str
     version: int = 0
-    contents: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
+    contents: Mapping[str, Written] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
     def latest(cls, spark: SparkSession, location: str) -> Snapshot:
-        names = files.list_names(spark, f"{location}/versions")
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return cls.at(spark, location, max(versions)) if versions else cls(spark, location)
+        newest = files.last_name(spark, f"{location}/versions", "*.json")
+        if newest is None:
+            return cls(spark, location)
+        return cls.at(spark, location, int(newest.removesuffix(".json")))
 
     @classmethod
     def at(cls, spark: SparkSession, location: str, version: int) -> Snapshot:
         listing = json.loads(files.read_text(spark, _version_file(location, version)))
-        return cls(spark, location, version, listing["tables"], listing["notes"])
+        contents = {name: Written(**table) for name, table in listing["tables"].items()}
+        return cls(spark, location, version, contents, listing["notes"])
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self.contents[name]["schema"])
-        paths = [f"{self.location}/{folder}" for folder in self.folders(name)]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.read(self.contents[name])
 
     def __contains__(self, name: object) -> bool:
         return name in self.contents
@@ -61,43 +72,62 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.contents)
 
-    def folders(self, name: str) -> list[str]:
-        """The folders that hold a table's rows, relative to the location."""
-        return list(self.contents[name]["folders"]) if name in self else []
+    def read(self, rows: Written) -> DataFrame:
+        schema = StructType.fromJson(json.loads(rows.schema))
+        paths = [f"{self.location}/{folder}" for folder in rows.folders]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def write(self, frames: Tables) -> dict[str, Written]:
+        """Write frames side by side. Readers don't see them until they are published."""
+
+        def write_one(name: str) -> Written:
+            folder = f"data/{name}/{uuid4().hex}"
+            frames[name].write.parquet(f"{self.location}/{folder}")
+            return Written(frames[name].schema.json(), [folder])
+
+        return map_concurrently(self.spark, write_one, frames)
+
+    def write_split(self, frame: DataFrame, conditions: Mapping[str, str]) -> dict[str, Written]:
+        """In one pass, write each row to the first table whose SQL condition it meets."""
+        cases = " ".join(f"WHEN {test} THEN {n}" for n, test in enumerate(conditions.values()))
+        numbered = frame.selectExpr(
+            "*", f"CASE {cases} ELSE raise_error('A row belongs to no table') END AS part"
+        )
+        parent = f"data/{'-'.join(conditions)}/{uuid4().hex}"
+        numbered.write.partitionBy("part").parquet(f"{self.location}/{parent}")
+
+        def written(folder: str) -> Written:
+            has_rows = files.exists(self.spark, f"{self.location}/{folder}")
+            return Written(frame.schema.json(), [folder] if has_rows else [])
+
+        return {name: written(f"{parent}/part={part}") for part, name in enumerate(conditions)}
 
     def publish(
         self,
-        replace: Tables | None = None,
+        replace: Mapping[str, DataFrame | Written] | None = None,
         *,
-        append: Tables | None = None,
+        append: Mapping[str, DataFrame | Written] | None = None,
         drop: Collection[str] = (),
         notes: Mapping[str, Any] | None = None,
     ) -> Snapshot:
-        """Write the given frames and make them, with the untouched tables, the next version.
+        """Make the given rows, with the untouched tables, the next version.
 
         ``notes`` are small JSON values that are published in the same step as the tables.
         """
-        append = append or {}
-        frames = {**(replace or {}), **append}
-        run = uuid4().hex
-
-        def write(name: str) -> dict[str, Any]:
-            folder = f"data/{name}/{run}"
-            frames[name].write.parquet(f"{self.location}/{folder}")
-            earlier = self.folders(name) if name in append else []
-            return {"schema": frames[name].schema.jsonValue(), "folders": [*earlier, folder]}
-
-        contents = {name: table for name, table in self.contents.items() if name not in drop}
-        contents.update(map_concurrently(self.spark, write, frames))
-        listing = {"tables": contents, "notes": {**self.notes, **(notes or {})}}
-        version = self.version + 1
+        changes = {**(replace or {}), **(append or {})}
+        unwritten = {name: rows for name, rows in changes.items() if not isinstance(rows, Written)}
+        contents = {name: rows for name, rows in self.contents.items() if name not in drop}
+        for name, rows in {**changes, **self.write(unwritten)}.items():
+            extends = name in contents and name in (append or {})
+            contents[name] = contents[name] + rows if extends else rows
+
+        version, notes = self.version + 1, {**self.notes, **(notes or {})}
+        listing = json.dumps({"tables": contents, "notes": notes}, default=asdict)
         try:
-            files.create_text(
-                self.spark, _version_file(self.location, version), json.dumps(listing)
-            )
+            files.create_text(self.spark, _version_file(self.location, version), listing)
         except FileExistsError as error:
             raise StaleSnapshot(f"{self.location} is past version {self.version}") from error
-        return Snapshot(self.spark, self.location, version, contents, listing["notes"])
+        return Snapshot(self.spark, self.location, version, contents, notes)
 
 
 def _version_file(location: str, version: int) -> str:

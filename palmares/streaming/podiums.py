@@ -11,7 +11,7 @@ from palmares.model import IdRanges, Tables
 from palmares.operators.frames import union_all
 from palmares.operators.joins import lookup
 from palmares.plans import entries, medals
-from palmares.plans.entries import AWARD, IS_ENTRY, PAIR
+from palmares.plans.entries import AWARD, ENTRANT, IS_ENTRY, PAIR
 from palmares.sources.scratch import stage
 from palmares.sources.snapshots import Snapshot
 from palmares.streaming.runner import Changes, LiveTable, Pace, run_stream
@@ -60,7 +60,7 @@ def keep_ranking(
 
     def changes_for(batch: DataFrame, stored: Snapshot) -> Changes:
         touched = stage(batch)
-        holders = lookup(touched, countries, ["kind", "participant_id"])
+        holders = lookup(touched, countries, ENTRANT)
         former = _latest(HOLDERS.pieces(stored).join(touched, AWARD, "left_semi"), AWARD)
         taken_back = medals.tally(former, "pays").selectExpr(
             "pays", *(f"-{name} AS {name}" for name in medals.COUNTS)

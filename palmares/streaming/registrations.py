@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from palmares.functions.dates import utc_day
 from palmares.model import IdRanges, Tables
+from palmares.operators.frames import union_all
 from palmares.operators.ordering import close_gaps, with_slots
-from palmares.plans import eligibility
-from palmares.plans.eligibility import Rulebook
+from palmares.plans.eligibility import GATE_OUTPUTS, Rulebook
 from palmares.plans.entries import IS_ENTRY, PAIR, entry_rows
 from palmares.sources.scratch import stage
 from palmares.sources.snapshots import Snapshot
@@ -22,11 +22,9 @@ LAST_ID = LiveTable(
 
 _GATED = (
     "src string, row_no bigint, saved_at timestamp, participant string, numep bigint,"
-    " kind string, verdict string"
+    " kind string, verdict string, message string"
 )
-PASSED = LiveTable(eligibility.PASSED, _GATED)
-QUARANTINED = LiveTable(eligibility.QUARANTINED, f"{_GATED}, message string")
-SKIPPED = LiveTable(eligibility.SKIPPED, _GATED)
+GATED_ROWS = {name: LiveTable(name, _GATED) for name in GATE_OUTPUTS}
 WEEKLY_VERDICTS = LiveTable(
     "weekly_verdicts",
     "week_start date, verdict string, n_rows bigint",
@@ -58,12 +56,12 @@ def gate_registrations(
     rules = Rulebook.of(db)
     rules = Rulebook(rules.events, stage(rules.participants))
 
-    def changes_for(batch: DataFrame, _: Snapshot) -> Changes:
-        gated = stage(rules.gate(batch, ranges))
-        by_verdict = eligibility.sort_verdicts(gated)
+    def changes_for(batch: DataFrame, stored: Snapshot) -> Changes:
+        written = stored.write_split(rules.gate(batch, ranges), GATE_OUTPUTS)
+        gated = union_all(map(stored.read, written.values()))
         week = F.trunc(utc_day("saved_at"), "week").alias("week_start")
         return {
-            **{table: by_verdict[table.name] for table in (PASSED, QUARANTINED, SKIPPED)},
+            **{GATED_ROWS[name]: rows for name, rows in written.items()},
             WEEKLY_VERDICTS: gated.select(week, "verdict", F.expr("1L AS n_rows")),
         }
 

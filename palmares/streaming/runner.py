@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +10,10 @@ from pyspark.sql import functions as F
 
 from palmares.model import WORKBOOKS
 from palmares.operators.frames import empty_frame
+from palmares.session import temporary_settings
 from palmares.sources import files
 from palmares.sources.scratch import staging_scope
-from palmares.sources.snapshots import Snapshot
+from palmares.sources.snapshots import Snapshot, Written
 from palmares.sources.tables import SCHEMAS
 from palmares.sources.workbooks import as_workbooks
 
@@ -86,12 +86,15 @@ class LiveTable:
         stored = self.name in snapshot
         return snapshot[self.name] if stored else empty_frame(snapshot.spark, self.schema)
 
+    def piece_count(self, snapshot: Snapshot) -> int:
+        return len(snapshot.contents[self.name].folders) if self.name in snapshot else 0
+
     def read(self, snapshot: Snapshot) -> DataFrame:
         rows = self.pieces(snapshot)
-        return self.fold(rows) if self.fold and len(snapshot.folders(self.name)) > 1 else rows
+        return self.fold(rows) if self.fold and self.piece_count(snapshot) > 1 else rows
 
 
-Changes = Mapping[LiveTable, DataFrame]
+Changes = Mapping[LiveTable, DataFrame | Written]
 
 
 def run_stream(
@@ -116,7 +119,9 @@ def run_stream(
     spark = stream.sparkSession
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _state_on_disk(spark):
+    # State grows with the data, so it is kept off the heap unless the user has chosen a store.
+    store = spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB
+    with temporary_settings(spark, {_STATE_STORE_SETTING: store}):
         query = writer.start(checkpointLocation=f"{location}/progress")
     try:
         query.awaitTermination()
@@ -128,23 +133,13 @@ def run_stream(
 def _publish(snapshot: Snapshot, changes: Changes, batch_id: int) -> None:
     replace, append = {}, {}
     for table, rows in changes.items():
+        if isinstance(rows, Written):
+            append[table.name] = rows
+            continue
         stored = table.pieces(snapshot)
         rows = rows.select(*stored.columns)
-        if table.fold and len(snapshot.folders(table.name)) in (0, table.max_pieces):
+        if table.fold and table.piece_count(snapshot) in (0, table.max_pieces):
             replace[table.name] = table.fold(stored.union(rows)).select(*stored.columns)
         else:
             append[table.name] = rows
     snapshot.publish(replace, append=append, notes={_LAST_BATCH: batch_id})
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State grows with the data, so keep it off the heap unless the user has chosen a store."""
-    chosen = spark.conf.get(_STATE_STORE_SETTING, None) is not None
-    if not chosen:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        if not chosen:
-            spark.conf.unset(_STATE_STORE_SETTING)
