@@ -2,6 +2,7 @@
 
 ``data_dir`` is a folder of ``<table>.parquet`` or a location that another job published to. Jobs
 that write take a ``location``, and without one use a new folder under ``spark.checkpoint.dir``.
+Jobs that compare sheets with stored tables read the latter from ``stored_dir`` if it is given.
 
 Beside each module, ``<module>_sql`` states its results once more in plain DuckDB SQL, written
 independently of the Spark plans. The tests compare the two.

@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from palmares.jobs.reports import REPORTING_MOMENT
-from palmares.plans import database
+from palmares.model import LAYOUT
+from palmares.plans import database, views
 from palmares.sources.snapshots import Snapshot
 from palmares.sources.tables import open_output, open_tables
 
@@ -35,8 +36,15 @@ def create_empty_database(spark: SparkSession, location: str) -> DataFrame:
 def query_database(
     spark: SparkSession, location: str, sql: str, as_of: datetime | None = None
 ) -> DataFrame:
-    """Run Spark SQL on a database's tables and views. Without ``as_of``, ages are today's."""
-    database.attach(Snapshot.latest(spark, location), as_of)
+    """Run Spark SQL on a database's tables, views and reports, or on any job's output.
+
+    Without ``as_of``, ages are today's.
+    """
+    published = Snapshot.latest(spark, location)
+    if not published:
+        raise FileNotFoundError(f"There are no tables in {location}")
+    views.register({name: published[name] for name in published if name not in LAYOUT}, location)
+    database.attach(published, as_of)
     return spark.sql(sql)
 
 

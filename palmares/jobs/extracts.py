@@ -105,11 +105,14 @@ def load_rule_violations(
 
 
 def merge_registration_ids(
-    spark: SparkSession, data_dir: str, ranges: IdRanges = FEDERATION_IDS
+    spark: SparkSession,
+    data_dir: str,
+    ranges: IdRanges = FEDERATION_IDS,
+    stored_dir: str | None = None,
 ) -> DataFrame:
     """The id of each delivered entry: the stored one if it is known, else the next free one."""
-    tables = open_tables(spark, data_dir)
-    numbered = entries.continue_numbering(entries.delivered_entries(tables, ranges), tables)
+    sheets, db = open_tables(spark, data_dir), open_tables(spark, stored_dir or data_dir)
+    numbered = entries.continue_numbering(entries.delivered_entries(sheets, ranges), db)
     return numbered.select("participant", "numep", "kind", "numin", "is_new")
 
 
@@ -121,9 +124,12 @@ def sheets_to_medal_ranking(
 
 
 def ranking_movement(
-    spark: SparkSession, data_dir: str, ranges: IdRanges = FEDERATION_IDS
+    spark: SparkSession,
+    data_dir: str,
+    ranges: IdRanges = FEDERATION_IDS,
+    stored_dir: str | None = None,
 ) -> DataFrame:
     """How merging the sheets into the stored tables would move each country in the ranking."""
-    tables = open_tables(spark, data_dir)
-    merged = Load(tables, tables, ranges).merged
-    return medals.ranking_movement(medals.medal_ranking(tables), medals.medal_ranking(merged))
+    sheets, db = open_tables(spark, data_dir), open_tables(spark, stored_dir or data_dir)
+    merged = Load(sheets, db, ranges).merged
+    return medals.ranking_movement(medals.medal_ranking(db), medals.medal_ranking(merged))

@@ -59,8 +59,11 @@ def load_reconciliation(
 
 
 def load_rejects(
-    spark: SparkSession, data_dir: str, ranges: IdRanges = FEDERATION_IDS
+    spark: SparkSession,
+    data_dir: str,
+    ranges: IdRanges = FEDERATION_IDS,
+    stored_dir: str | None = None,
 ) -> DataFrame:
     """A dry run of a merge: every sheet row that a table would skip, with the reason."""
-    tables = open_tables(spark, data_dir)
-    return Load(tables, tables, ranges).rejected_rows()
+    sheets, db = open_tables(spark, data_dir), open_tables(spark, stored_dir or data_dir)
+    return Load(sheets, db, ranges).rejected_rows()

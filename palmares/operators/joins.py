@@ -18,10 +18,11 @@ from palmares.operators.sketches import heavy_hitters
 
 LANE = "_lane"
 
-# A key is hot if it would fill half a task, and its lanes each fill a quarter of one. Keys rarer
-# than one row in 10,000 are left to adaptive execution, which bounds the list of hot keys.
+# A key is hot if it would fill half a task. Lanes are much smaller than a task, because they reach
+# the tasks by hash and large ones would pile up. Keys rarer than one row in 10,000 are left to
+# adaptive execution, which bounds the list of hot keys.
 _HOT_KEYS_PER_TASK = 2
-_LANES_PER_TASK = 4
+_LANES_PER_TASK = 32
 _RAREST_HOT_KEY = 10_000
 
 

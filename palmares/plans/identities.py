@@ -12,6 +12,7 @@ values are, so matching grows stricter by itself for common names and for larger
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -154,9 +155,25 @@ def _main_word(name: str) -> Column:
 
 
 def _profiles(records: DataFrame) -> DataFrame:
-    """The distinct traits and teams of each holder, and the share of records with each trait."""
+    """The distinct traits and teams of the holders who might match another.
+
+    Every key needs two of surname, first name and birth day to be equal, which rules most records
+    out at the cost of three hashes. ``has_rival`` is true if first name and birth day are shared.
+    Each trait comes with the share of all records that have it.
+    """
+    profile = ["holder", "origin", "numeq", *_TRAITS]
+    pairs = ", ".join(
+        f"{'surname' not in pair}, xxhash64({number}, {', '.join(pair)})"
+        for number, pair in enumerate(combinations(("surname", "first_name", "born"), 2))
+    )
+    blocks = records.selectExpr(*profile, *POSITION, f"stack(3, {pairs}) AS (has_rival, block)")
+    shared = blocks.groupBy("block").agg(F.expr("min(holder) != max(holder) AS shared"))
+    profiles = (
+        lookup(blocks, stage(shared.where("shared")), "block", "left_semi")
+        .groupBy(*profile)
+        .agg(F.max("has_rival").alias("has_rival"))
+    )
     population = max(records.count(), 1)
-    profiles = records.select("holder", "origin", "numeq", *_TRAITS).distinct()
     for trait in _TRAITS:
         shares = records.groupBy(trait).agg((F.count("*") / population).alias(f"{trait}_share"))
         profiles = lookup(profiles, shares, trait, keys_like=records)
@@ -165,10 +182,7 @@ def _profiles(records: DataFrame) -> DataFrame:
 
 def _links(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
     """Edges from the first bearer ``a`` of each key to every other bearer ``b``."""
-    # A changed surname matters only where several holders share a first name and a birth day.
-    block = list(_NEW_SURNAME.same)
-    shared = profiles.groupBy(*block).agg(F.expr("min(holder) != max(holder) AS shared"))
-    rivals = stage(lookup(profiles, shared.where("shared"), block, "left_semi"))
+    rivals = profiles.where("has_rival")
     # A delivered record has the team of its own row, and a stored one the stored teams.
     stored = rivals.where("origin = 'stored'").drop("numeq")
     in_teams = lookup(memberships.withColumnRenamed("numsp", "holder"), stored, "holder", "inner")
@@ -179,7 +193,7 @@ def _links(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(1, length(surname) - gap + 1)) AS start")
         .selectExpr("*", "overlay(surname, '*', start, gap) AS gapped")
     )
-    keys = stage(
+    keys = (
         _keys(profiles, _SAME_DETAILS, *_OTHER_CHANGES)
         .union(_keys(gapped, _MISSPELT_SURNAME))
         .union(_keys(rivals.unionByName(in_teams), _NEW_SURNAME))
@@ -189,7 +203,7 @@ def _links(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
         F.expr("min(holder) != max(holder) AND min(vote) <=> max(vote) AS links"),
     )
     return (
-        lookup(keys, stage(linking.where("links")), "key", "inner")
+        lookup(keys, linking.where("links"), "key", "inner")
         .where("holder != a")
         .selectExpr("a", "holder AS b", "key_no")
     )
