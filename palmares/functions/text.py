@@ -25,4 +25,6 @@ def tidy_spaces(text: Column | str) -> Column:
 
 def fold_accents(text: Column | str) -> Column:
     """Lower case, with the accents taken off Latin letters whether precomposed or combining."""
-    return F.regexp_replace(F.translate(F.lower(text), _ACCENTED, _UNACCENTED), r"\p{Mn}", "")
+    lower = F.lower(text)
+    unaccented = F.regexp_replace(F.translate(lower, _ACCENTED, _UNACCENTED), r"\p{Mn}", "")
+    return F.when(F.length(text) == F.octet_length(text), lower).otherwise(unaccented)

@@ -1,4 +1,4 @@
-"""Creating, querying and dropping a database."""
+"""Creating, querying, compacting and dropping a database."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from palmares.jobs.reports import REPORTING_MOMENT
 from palmares.model import LAYOUT
+from palmares.operators.frames import small_frame
 from palmares.plans import database, views
 from palmares.sources.snapshots import Snapshot
 from palmares.sources.tables import open_output, open_tables
@@ -25,12 +26,13 @@ def create_database(
     the tables already, DatabaseExists is raised and nothing changes.
     """
     created = database.create(open_output(spark, location), open_tables(spark, data_dir))
-    return database.describe(database.attach(created, as_of))
+    return database.describe(spark, database.attach(created, as_of))
 
 
 def create_empty_database(spark: SparkSession, location: str) -> DataFrame:
     """Create a database without rows, and describe every column of it."""
-    return database.describe(database.attach(database.create(Snapshot.latest(spark, location))))
+    created = database.create(Snapshot.latest(spark, location))
+    return database.describe(spark, database.attach(created))
 
 
 def query_database(
@@ -43,11 +45,22 @@ def query_database(
     published = Snapshot.latest(spark, location)
     if not published:
         raise FileNotFoundError(f"There are no tables in {location}")
-    views.register({name: published[name] for name in published if name not in LAYOUT}, location)
+    others = {name: published[name] for name in published if name not in LAYOUT}
+    views.register(spark, others, location)
     database.attach(published, as_of)
     return spark.sql(sql)
 
 
+def compact_tables(spark: SparkSession, location: str, max_pieces: int = 16) -> DataFrame:
+    """Rewrite the tables that loads or a stopped stream have left in many pieces, and list them."""
+    published = Snapshot.latest(spark, location)
+    pieces = {name: len(rows.folders) for name, rows in published.contents.items()}
+    scattered = [(name, count) for name, count in pieces.items() if count > max_pieces]
+    if scattered:
+        published.publish({name: published[name].hint("rebalance") for name, _ in scattered})
+    return small_frame(spark, scattered, "table_name string, n_pieces bigint")
+
+
 def drop_database(spark: SparkSession, location: str) -> DataFrame:
     """Drop a database's views and tables, and list them. Dropping it again does nothing."""
     return database.drop(Snapshot.latest(spark, location))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palmares.model import FEDERATION_IDS, POSITION, REGISTRATION_SHEET, RESULT_SHEET, IdRanges
+from palmares.model import FEDERATION_IDS, POSITION, RESULT_SHEET, IdRanges
 from palmares.operators.unique_keys import insert_in_order
 from palmares.plans import entries, medals, normalise
 from palmares.plans.loading import Load
@@ -47,8 +47,8 @@ def number_registrations(
     spark: SparkSession, data_dir: str, ranges: IdRanges = FEDERATION_IDS
 ) -> DataFrame:
     """The distinct entries of the registration sheet, numbered in order of first appearance."""
-    rows = entries.entry_rows(open_tables(spark, data_dir)[REGISTRATION_SHEET.name], ranges)
-    numbered = entries.number_entries(entries.distinct_entries(rows, ranges))
+    registered = entries.distinct_entries(open_tables(spark, data_dir), ranges, backfill=False)
+    numbered = entries.number_entries(registered)
     return numbered.select("numin", "participant", "kind", "numep", *POSITION)
 
 
@@ -64,7 +64,7 @@ def backfill_registrations(
     spark: SparkSession, data_dir: str, ranges: IdRanges = FEDERATION_IDS
 ) -> DataFrame:
     """The registrations that a load creates for medallists who never registered."""
-    delivered = entries.delivered_entries(open_tables(spark, data_dir), ranges)
+    delivered = entries.distinct_entries(open_tables(spark, data_dir), ranges)
     backfilled = entries.number_entries(delivered).where("backfilled")
     return backfilled.select("numin", "participant", "kind", "numep", *POSITION, "place")
 
@@ -75,7 +75,7 @@ def assign_medals(
     """Each event's gold, silver and bronze, given to the first claimant's registration."""
     sheets = open_tables(spark, data_dir)
     winners = entries.winning_claims(entries.claims(sheets[RESULT_SHEET.name], ranges))
-    numbered = entries.number_entries(entries.delivered_entries(sheets, ranges))
+    numbered = entries.number_entries(entries.distinct_entries(sheets, ranges))
     linked = entries.link_to_entries(winners, numbered)
     return linked.select("numep", "medal", "numin", "participant", "kind")
 
@@ -112,7 +112,7 @@ def merge_registration_ids(
 ) -> DataFrame:
     """The id of each delivered entry: the stored one if it is known, else the next free one."""
     sheets, db = open_tables(spark, data_dir), open_tables(spark, stored_dir or data_dir)
-    numbered = entries.continue_numbering(entries.delivered_entries(sheets, ranges), db)
+    numbered = entries.continue_numbering(entries.distinct_entries(sheets, ranges), db)
     return numbered.select("participant", "numep", "kind", "numin", "is_new")
 
 

@@ -60,7 +60,7 @@ def country_overview_from_views(
 ) -> DataFrame:
     """Offer the four views to the session's SQL, and sum each country up from all four."""
     db = open_tables(spark, data_dir)
-    views.register(views.view_frames(db, as_of), data_dir)
+    views.register(spark, views.view_frames(db, as_of), data_dir)
     return views.country_overview(db["teams"])
 
 

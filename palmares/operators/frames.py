@@ -7,10 +7,13 @@ from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SMALLEST_SPLIT = 4 * 2**20
+_BYTES_WORTH_A_TASK = 128 * 2**10
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
@@ -39,10 +42,18 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def use_all_cores(scan: DataFrame, *row_id: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores, ahead of costly per-row work.
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimiser's estimate of a frame's size, which for a scan comes from its files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def use_all_cores(scan: DataFrame, *by: Column | str) -> DataFrame:
+    """Spread a scan that would leave most cores idle, ahead of costly per-row work.
 
-    Input of any real size already has enough splits and isn't shuffled.
+    Spark cuts no split smaller than a few megabytes, and so many compressed bytes can hold a
+    million cells. Larger input has enough splits as it is and isn't shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *row_id) if scan.rdd.getNumPartitions() < cores else scan
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    splits = size // _SMALLEST_SPLIT + 1
+    return scan.repartition(tasks, *by) if tasks >= 4 * splits else scan

@@ -14,6 +14,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palmares.operators.frames import estimated_bytes
 from palmares.operators.sketches import heavy_hitters
 
 LANE = "_lane"
@@ -33,7 +34,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark's own size estimate would allow it to broadcast ``frame``."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, 0)
+    return estimated_bytes(frame) <= max(threshold, 0)
 
 
 @dataclass(frozen=True)

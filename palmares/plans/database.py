@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from palmares.model import LAYOUT, UNKNOWN_PARTICIPANTS, Tables
-from palmares.operators.frames import small_frame, union_all
+from palmares.operators.frames import small_frame
 from palmares.plans import views
+from palmares.session import map_concurrently
 from palmares.sources.layout import to_layout
 from palmares.sources.snapshots import Snapshot
 from palmares.sources.tables import LazyTables, empty_tables, tables_of
 
+_DESCRIPTION = (
+    "relation string, kind string, column_no bigint, column_name string, n_rows bigint,"
+    " n_filled bigint"
+)
 _DROP_REPORT = "step_no bigint, relation string, kind string, n_rows bigint, still_exists boolean"
 
 
@@ -38,11 +42,9 @@ def create(target: Snapshot, rows: Tables | None = None) -> Snapshot:
     return target.publish({**to_layout(rows), **remembered})
 
 
-def replace_tables(target: Snapshot, tables: Tables, reports: Tables | None = None) -> Snapshot:
-    """Publish changed working tables together: into a database in its layout, elsewhere as is."""
-    return target.publish(
-        {**(to_layout(tables) if holds_tables(target) else tables), **(reports or {})}
-    )
+def shaped_for(target: Snapshot, tables: Tables) -> Tables:
+    """Working tables as ``target`` stores them: in a database's layout, elsewhere as they are."""
+    return to_layout(tables) if holds_tables(target) else tables
 
 
 def relations(database: Snapshot, as_of: datetime | None = None) -> Tables:
@@ -57,7 +59,7 @@ def relations(database: Snapshot, as_of: datetime | None = None) -> Tables:
 def attach(database: Snapshot, as_of: datetime | None = None) -> Tables:
     """Make this version's tables and views available to the session's SQL, and return them."""
     frames = relations(database, as_of)
-    views.register(frames, database.location)
+    views.register(database.spark, frames, database.location)
     return frames
 
 
@@ -65,28 +67,19 @@ def kind_of(relation: str) -> str:
     return "view" if relation in views.VIEWS else "table"
 
 
-def row_counts(frames: Tables) -> Counter[str]:
-    """The number of rows in each frame, from a single Spark query."""
-    if not frames:
-        return Counter()
-    marks = union_all(frame.selectExpr(f"'{name}' AS name") for name, frame in frames.items())
-    return Counter(dict(marks.groupBy("name").count().collect()))
-
-
-def describe(frames: Tables) -> DataFrame:
+def describe(spark: SparkSession, frames: Tables) -> DataFrame:
     """One row per column of each relation: its place, and how many of the rows fill it."""
 
-    def columns_of(name: str, frame: DataFrame) -> DataFrame:
-        columns = ", ".join(
-            f"named_struct('column_no', {number}L, 'column_name', '{column.lower()}',"
-            f" 'n_rows', count(*), 'n_filled', count({column}))"
-            for number, column in enumerate(frame.columns, start=1)
-        )
-        return frame.selectExpr(f"array({columns}) AS columns").selectExpr(
-            f"'{name}' AS relation", f"'{kind_of(name)}' AS kind", "inline(columns)"
-        )
+    def columns_of(name: str) -> list[tuple]:
+        columns = [column.lower() for column in frames[name].columns]
+        n_rows, *filled = frames[name].selectExpr(*(f"count({c})" for c in ["*", *columns])).first()
+        return [
+            (name, kind_of(name), number, column, n_rows, n_filled)
+            for number, (column, n_filled) in enumerate(zip(columns, filled), start=1)
+        ]
 
-    return union_all(columns_of(name, frame) for name, frame in frames.items())
+    described = map_concurrently(spark, columns_of, frames)
+    return small_frame(spark, [row for rows in described.values() for row in rows], _DESCRIPTION)
 
 
 def drop(database: Snapshot) -> DataFrame:
@@ -97,7 +90,7 @@ def drop(database: Snapshot) -> DataFrame:
     """
     spark, location = database.spark, database.location
     found = relations(database)
-    sizes = row_counts(found)
+    sizes = map_concurrently(spark, lambda name: found[name].count(), found)
     for name in [*views.VIEWS, *LAYOUT]:
         if views.is_registered(spark, name, location):
             spark.catalog.dropTempView(name)

@@ -22,7 +22,7 @@ from palmares.model import (
 )
 from palmares.operators.frames import union_all
 from palmares.operators.joins import lookup
-from palmares.plans.entries import ENTRANT, IS_ENTRY, PAIR, entry_rows
+from palmares.plans.entries import ENTRANT, IS_ENTRY, PAIR, entry_rows, spread
 
 # The number of members that an event asks of a team, or null if any number will do.
 REQUIRED_SIZE = (
@@ -140,5 +140,5 @@ class Rulebook:
             WHEN NOT event_known THEN 'unknown_event'
             ELSE coalesce(rule, 'accepted')
         END AS verdict"""
-        judged = self.judge(entry_rows(raw, ranges).selectExpr(*kept, "participant_id"))
+        judged = self.judge(entry_rows(spread(raw), ranges).selectExpr(*kept, "participant_id"))
         return judged.select(*kept, F.expr(verdict), message_of("rule").alias("message"))

@@ -14,7 +14,7 @@ from palmares import model
 from palmares.functions.cells import as_text, participant_kind
 from palmares.model import POSITION, REGISTRATION_SHEET, RESULT_SHEET, IdRanges, Table, Tables
 from palmares.operators.constraints import WRITTEN, Batch, readable, required, typed_rows
-from palmares.operators.frames import union_all
+from palmares.operators.frames import union_all, use_all_cores
 from palmares.operators.joins import lookup
 from palmares.operators.ordering import first_per_key, number_rows
 
@@ -38,6 +38,11 @@ def entry_rows(raw: DataFrame, ranges: IdRanges) -> DataFrame:
     )
 
 
+def spread(raw: DataFrame) -> DataFrame:
+    """Let all cores work on a small sheet. Neighbouring rows stay together, to compress well."""
+    return use_all_cores(raw, "src", F.shiftright("row_no", 10))
+
+
 def entry_batch(sheets: Tables, ranges: IdRanges) -> Batch:
     """The registration sheet as rows offered to a table of distinct entries."""
     checks = [*required("numin", "numep"), *readable("numep")]
@@ -75,21 +80,21 @@ def losing_claims(all_claims: DataFrame) -> DataFrame:
     )
 
 
-def distinct_entries(
-    rows: DataFrame, ranges: IdRanges, all_claims: DataFrame | None = None
-) -> DataFrame:
-    """Each entry of the registration ``rows`` once, with the position of its first appearance.
+def distinct_entries(sheets: Tables, ranges: IdRanges, backfill: bool = True) -> DataFrame:
+    """Each entry of the registration sheet once, with the position of its first appearance.
 
-    Given ``all_claims``, medallists who never registered are added as ``backfilled`` entries, and
+    With ``backfill``, medallists who never registered are added as ``backfilled`` entries, and
     ``claimed`` marks the entries that stand on a podium. Both come out of the same aggregation, so
     the largest table is shuffled once and never joined to the claims.
     """
+    rows = entry_rows(spread(sheets[REGISTRATION_SHEET.name]), ranges)
     # The aggregation sorts by its key, so the numbers come first and text is used only if needed.
     key = ["participant_id", "numep", "name"]
     kept = [*key[:2], "IF(participant_id IS NULL, participant, NULL) AS name", *POSITION]
     mentions = rows.where(IS_ENTRY).selectExpr(*kept, "0L AS place", "false AS backfilled")
-    if all_claims is not None:
-        mentions = mentions.union(all_claims.selectExpr(*kept, "place", "true AS backfilled"))
+    if backfill:
+        podiums = claims(sheets[RESULT_SHEET.name], ranges)
+        mentions = mentions.union(podiums.selectExpr(*kept, "place", "true AS backfilled"))
     return first_per_key(mentions, key, ENTRY_ORDER, claimed=F.max("backfilled")).selectExpr(
         "* EXCEPT (name)",
         "coalesce(name, string(participant_id)) AS participant",
@@ -97,12 +102,6 @@ def distinct_entries(
     )
 
 
-def delivered_entries(sheets: Tables, ranges: IdRanges) -> DataFrame:
-    """The distinct entries of a delivery's registration and result sheets."""
-    rows = entry_rows(sheets[REGISTRATION_SHEET.name], ranges)
-    return distinct_entries(rows, ranges, claims(sheets[RESULT_SHEET.name], ranges))
-
-
 def number_entries(entries: DataFrame) -> DataFrame:
     """Give distinct entries the ids 1 to n, as ``numin``, in order of first appearance."""
     return number_rows(entries, ENTRY_ORDER, "numin")

@@ -5,26 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from palmares.model import POSITION, Sheet
-from palmares.operators.constraints import breaks_any, readable, typed_rows
-from palmares.operators.ordering import first_per_key, positions_except
+from palmares.model import POSITION, Sheet, Table
+from palmares.operators.constraints import Batch, breaks_any, readable, required, typed_rows
+from palmares.operators.ordering import positions_except
 
 
-def copy_flat(raw: DataFrame, sheet: Sheet, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The typed rows that load, and the position and ``outcome`` of those that fail.
+def flat_batch(raw: DataFrame, sheet: Sheet, key: Sequence[str]) -> Batch:
+    """All columns of a sheet under ``key``.
 
-    The first column of ``key`` is required. The others may be missing, and two missing values are
+    The key's first column is required. The others may be missing, and two missing values are
     equal, so an athlete without a team loads once.
     """
-    fault = F.when(F.expr(breaks_any(readable(*sheet.cells))), "unreadable")
-    fault = fault.when(F.isnull(key[0]), "missing_key")
-    rows = typed_rows(raw, sheet.cells).withColumn("outcome", fault)
-    sound = rows.where("outcome IS NULL").select(*sheet.cells, *POSITION)
-    duplicates = positions_except(sound, first_per_key(sound.select(*key, *POSITION), key))
-    failed = rows.where("outcome IS NOT NULL").select(*POSITION, "outcome")
-    return (
-        first_per_key(sound, key),
-        failed.union(duplicates.withColumn("outcome", F.lit("duplicate"))),
+    checks = [*readable(*sheet.cells), *required(key[0])]
+    return Batch(typed_rows(raw, sheet.cells), Table(sheet.cells, tuple(key)), checks)
+
+
+def failures(batch: Batch, loaded: DataFrame) -> DataFrame:
+    """The position and ``outcome`` of each row of a flat batch that isn't among the ``loaded``."""
+    unreadable = breaks_any(readable(*batch.table.columns))
+    faulty = batch.rows.where(breaks_any(batch.checks)).selectExpr(
+        *POSITION, f"IF({unreadable}, 'unreadable', 'missing_key') AS outcome"
     )
+    return faulty.union(positions_except(batch.valid, loaded).selectExpr("*", "'duplicate'"))

@@ -71,7 +71,7 @@ class Load:
     def entries(self) -> DataFrame:
         """Every distinct entry with its ``numin``, ``is_new`` and the ``rule`` it is refused by."""
         rows = entries.entry_rows(self._sheets[REGISTRATION_SHEET.name], self._ranges)
-        distinct = entries.distinct_entries(rows, self._ranges, self._claims)
+        distinct = entries.distinct_entries(self._sheets, self._ranges)
         judged = Rulebook.of(self.merged).judge(distinct, keys_like=rows).drop("event_known")
         if self._stored is None:
             return entries.number_entries(judged).withColumn("is_new", F.lit(True))

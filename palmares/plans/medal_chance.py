@@ -11,13 +11,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palmares.functions.dates import DAYS_PER_YEAR
 from palmares.model import MEDALS, Tables
+from palmares.operators.frames import cached
 from palmares.operators.joins import lookup
 from palmares.plans.audits import registration_counts
 from palmares.session import map_concurrently
@@ -59,7 +60,9 @@ class MedalModel:
         examples = _features(entries, records, db, leave_own_result_out=True).select(
             F.col("won").alias("label"), array_to_vector(F.array(*_FEATURES)).alias("features")
         )
-        fitted = LogisticRegression(regParam=1e-4, tol=1e-7).fit(examples)
+        # Reweighted least squares needs far fewer passes over the examples than gradient descent.
+        with cached(examples):
+            fitted = GeneralizedLinearRegression(family="binomial", regParam=1e-4).fit(examples)
         weights = dict(zip(_FEATURES, fitted.coefficients.toArray().tolist()))
         return cls({"intercept": fitted.intercept, **weights}, records)
 

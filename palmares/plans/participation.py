@@ -53,7 +53,7 @@ def event_fields(db: Tables) -> DataFrame:
     due = competitors(db["registrations"], db["memberships"], "numep")
     # Birth days are summed first, so the event's day is joined to one row and not to its field.
     fields = (
-        lookup(due.distinct(), people, "numsp", "inner", keys_like=due)
+        lookup(due.distinct(), people, "numsp", "inner", keys_like=db["registrations"])
         .groupBy("numep")
         .agg(
             F.expr("count(*) AS n_athletes"),
@@ -76,17 +76,20 @@ def event_fields(db: Tables) -> DataFrame:
 
 def schedule_clashes(db: Tables) -> DataFrame:
     """The days on which an athlete is due in several events, with the list of those events."""
-    due = competitors(db["registrations"], db["memberships"], "numep")
     events = _dated_events(db).select("numep", "dateep", "nomdi")
+    entries = lookup(db["registrations"], events, "numep", "inner")
     return (
-        lookup(due.distinct(), events, "numep", "inner", keys_like=due)
+        competitors(entries, db["memberships"], *events.columns)
         .groupBy("numsp", "dateep")
-        .agg(
-            F.expr("count(*) AS n_events"),
-            F.expr("CAST(size(collect_set(nomdi)) AS bigint) AS n_disciplines"),
-            F.expr("array_join(sort_array(collect_list(numep)), ',') AS event_list"),
+        .agg(F.collect_set(F.struct("numep", "nomdi")).alias("due"))
+        .where("size(due) > 1")
+        .selectExpr(
+            "numsp",
+            "dateep",
+            "bigint(size(due)) AS n_events",
+            "bigint(size(array_distinct(due.nomdi))) AS n_disciplines",
+            "array_join(CAST(sort_array(due.numep) AS array<string>), ',') AS event_list",
         )
-        .where("n_events > 1")
     )
 
 

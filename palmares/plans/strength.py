@@ -20,9 +20,10 @@ from palmares.session import temporary_settings
 from palmares.sources.scratch import checkpoint, stage
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_MIN_STARTS_PER_TASK = 100_000
 # Every iteration has the same plan on the same partitions. Planning each one anew at run time, or
 # compiling its code again under another class name, would take longer than running it.
-_SAME_PLAN_THROUGHOUT = {
+_FIXED_PLAN = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
 }
@@ -31,17 +32,19 @@ _SAME_PLAN_THROUGHOUT = {
 def athlete_strength(db: Tables, iterations: int) -> DataFrame:
     """``strength``, ``n_events`` and ``n_podiums`` of everyone in an event with a medallist."""
     starts = stage(_starts(db))
+    spark = starts.sparkSession
+    tasks = min(shuffle_partitions(spark), starts.count() // _MIN_STARTS_PER_TASK + 2)
     record = (F.count("*").alias("n_events"), F.count_if("on_podium").alias("n_podiums"))
     ratings = starts.groupBy("numsp").agg(*record, F.lit(1.0).alias("strength"))
     load = F.expr("max(n_medallists) / sum(strength) AS load")
     strength = F.expr("(1 + count_if(on_podium)) / (1 + sum(load)) AS strength")
     with (
-        temporary_settings(starts.sparkSession, _SAME_PLAN_THROUGHOUT),
+        temporary_settings(spark, {**_FIXED_PLAN, "spark.sql.shuffle.partitions": str(tasks)}),
         _joinable(starts.drop("on_podium"), "numsp") as with_athletes,
         _joinable(starts.drop("n_medallists"), "numep") as with_events,
     ):
         for remaining in reversed(range(iterations)):
-            loads = with_athletes(ratings.select("numsp", "strength")).groupBy("numep").agg(load)
+            loads = with_athletes(ratings).groupBy("numep").agg(load)
             ratings = with_events(loads).groupBy("numsp").agg(*record, strength)
             if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
                 ratings = checkpoint(ratings)

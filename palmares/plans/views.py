@@ -12,6 +12,7 @@ from palmares.model import GOLD, TABLES, Tables
 from palmares.operators.joins import lookup
 from palmares.plans.eligibility import member_counts
 from palmares.plans.medals import medal_ranking, won_medals
+from palmares.session import map_concurrently
 from palmares.sources.tables import LazyTables
 
 _ORIGIN_SETTING = "palmares.origin.{}"
@@ -79,14 +80,17 @@ def view_frames(db: Tables, as_of: datetime | None = None) -> Tables:
     return LazyTables(VIEWS, lambda name: VIEWS[name](db, as_of))
 
 
-def register(frames: Tables, origin: str) -> None:
+def register(spark: SparkSession, frames: Tables, origin: str) -> None:
     """Offer frames to the session's SQL under their names, replacing older definitions.
 
     The session remembers their ``origin``, the path that they read.
     """
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(f"`{name}`")
-        frame.sparkSession.conf.set(_ORIGIN_SETTING.format(name), origin)
+
+    def define(name: str) -> None:
+        frames[name].createOrReplaceTempView(f"`{name}`")
+        spark.conf.set(_ORIGIN_SETTING.format(name), origin)
+
+    map_concurrently(spark, define, frames)
 
 
 def is_registered(spark: SparkSession, name: str, origin: str) -> bool:

@@ -19,6 +19,7 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Above 2,000 shuffle partitions Spark averages block sizes, which hides skew from adaptive
     # execution unless outliers are recorded exactly.
     "spark.shuffle.accurateBlockSkewedFactor": "5",

@@ -18,8 +18,14 @@ from palmares.sources.tables import SCHEMAS
 from palmares.sources.workbooks import as_workbooks
 
 _LAST_BATCH = "last_batch"
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the data, so it is kept off the heap, and without the row count that would cost a
+# second lookup per write. Whatever the user has set goes first.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -119,9 +125,8 @@ def run_stream(
     spark = stream.sparkSession
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    # State grows with the data, so it is kept off the heap unless the user has chosen a store.
-    store = spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB
-    with temporary_settings(spark, {_STATE_STORE_SETTING: store}):
+    settings = {name: spark.conf.get(name, None) or ours for name, ours in _STATE_SETTINGS.items()}
+    with temporary_settings(spark, settings):
         query = writer.start(checkpointLocation=f"{location}/progress")
     try:
         query.awaitTermination()

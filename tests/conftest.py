@@ -4,7 +4,7 @@ import pytest
 
 from palmares.session import build_session, temporary_settings
 from tests import odd_data, small_meet
-from tests.support import write_tables
+from tests.support import CLUSTER_SETTINGS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,13 +25,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Nothing is broadcast, shuffles keep several partitions, and the time zone is far from UTC."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.session.timeZone": "Pacific/Kiritimati",
-    }
-    with temporary_settings(spark, settings):
+    with temporary_settings(spark, CLUSTER_SETTINGS):
         yield
 
 

@@ -9,6 +9,13 @@ import pyarrow.parquet as pq
 
 from palmares.sources.tables import SCHEMAS
 
+# Nothing is broadcast, shuffles keep several partitions, and the time zone is far from UTC.
+CLUSTER_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.session.timeZone": "Pacific/Kiritimati",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

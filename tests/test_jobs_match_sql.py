@@ -1,12 +1,13 @@
 """Every job whose result SQL can state gives that result."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from palmares.cli import JOBS
-from tests.support import assert_matches_sql, run_sql
+from tests.support import CLUSTER_SETTINGS, assert_matches_sql, run_sql
 
 
 def sql_of(name: str) -> str | None:
@@ -14,21 +15,25 @@ def sql_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-every_job = pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark) -> dict[str, Future]:
+    """Compare the selected jobs on one set of tables, several at a time in separate sessions."""
+    folder = request.getfixturevalue(request.param)
 
+    def compare(name: str) -> None:
+        session = spark.newSession()
+        if request.param == "odd_dir":
+            assert run_sql(folder, sql_of(name)).num_rows > 0
+            for setting, value in CLUSTER_SETTINGS.items():
+                session.conf.set(setting, value)
+        assert_matches_sql(JOBS[name](session, folder), folder, sql_of(name))
 
-@every_job
-def test_on_the_sample(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, sql_of(name))
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
-@every_job
-@pytest.mark.usefixtures("as_on_a_cluster")
-def test_on_dirty_and_skewed_rows(spark, odd_dir, name):
-    assert run_sql(odd_dir, sql_of(name)).num_rows > 0
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, sql_of(name))
-
-
-@every_job
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, sql_of(name))
+@pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
+def test_the_job_returns_what_its_sql_does(comparisons, name):
+    comparisons[name].result()

@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from palmares.jobs.databases import compact_tables
 from palmares.session import computed_once, map_concurrently
 from palmares.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, stage, staging_scope
 from palmares.sources.snapshots import Snapshot, StaleSnapshot
@@ -30,6 +31,16 @@ def test_the_second_of_two_writers_is_refused(spark, location):
     assert sizes(Snapshot.latest(spark, location)) == {"a": 1}
 
 
+def test_compacting_keeps_rows_and_notes(spark, location):
+    snapshot = Snapshot.latest(spark, location).publish({"whole": spark.range(1)}, notes={"n": 1})
+    for _ in range(3):
+        snapshot = snapshot.publish(append={"scattered": spark.range(2)})
+    assert compact_tables(spark, location, max_pieces=2).collect() == [("scattered", 3)]
+    latest = Snapshot.latest(spark, location)
+    assert (sizes(latest), latest.notes) == ({"whole": 1, "scattered": 6}, {"n": 1})
+    assert len(latest["scattered"].inputFiles()) == 1
+
+
 def test_a_split_write_sends_each_row_to_its_first_match(spark, location):
     target = Snapshot.latest(spark, location)
     parts = target.write_split(spark.range(9), {"low": "id < 3", "none": "id < 2", "rest": "true"})

@@ -1,7 +1,9 @@
+import html
 import io
 import re
 import zipfile
 from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -120,16 +122,48 @@ def test_a_folder_of_files_loads_like_their_sheets(spark, odd_dir, tmp_path, loc
     assert quarantine.select("src", "status").collect() == [("not really.xlsx", "corrupt")]
 
 
-def test_no_athlete_id_in_the_sample_files_is_missed(spark, sample_dir):
-    usable = {row.src for row in workbook_intake(spark, sample_dir).collect() if row.status == "ok"}
-    expected = set()
-    for file in run_sql(sample_dir, "SELECT src, xlsx FROM workbooks").to_pylist():
-        if file["src"] in usable:
-            archive = zipfile.ZipFile(io.BytesIO(file["xlsx"]))
-            xml = b"".join(map(archive.read, archive.namelist())).decode()
-            expected |= {(file["src"], found) for found in re.findall(r"<v>(1\d{9})</v>", xml)}
-    cells = scan_workbooks(spark, sample_dir)
-    assert set() < expected <= set(rows_of(cells.select("src", "cell_text")))
+def tabs_by_pattern_matching(content: bytes) -> dict[str, dict[tuple[int, str], str]]:
+    """A naive second reader, good enough for the sample files: tab, row and column to text."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name.removeprefix("xl/"): archive.read(name).decode() for name in archive.namelist()}
+
+    def text(xml: str) -> str:
+        return html.unescape(re.sub("<[^>]*>", "", xml))
+
+    def cell(attributes: str, xml: str) -> str:
+        if 't="s"' in attributes:
+            return text(parts["sharedStrings.xml"].split("<si>")[int(text(xml)) + 1])
+        if "s=" in attributes:
+            return str(datetime(1970, 1, 1) + timedelta(days=float(text(xml)) - 25569))
+        return text(xml) if "t=" in attributes else text(xml).removesuffix(".0")
+
+    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="([^"]+)"', parts["_rels/workbook.xml.rels"]))
+    cells = re.compile(r'<c r="([A-Z])(\d+)"([^>/]*)>(.*?)</c>', re.DOTALL)
+    return {
+        tab: {(int(row), at): cell(*rest) for at, row, *rest in cells.findall(parts[targets[link]])}
+        for tab, link in re.findall(r'name="(\w+)"[^>]*r:id="(\w+)"', parts["workbook.xml"])
+    }
+
+
+def test_the_sample_files_read_the_same_by_pattern_matching(spark, larger_sample_dir):
+    expected = []
+    for file in run_sql(larger_sample_dir, "SELECT src, xlsx FROM workbooks").to_pylist():
+        if not zipfile.is_zipfile(io.BytesIO(file["xlsx"])):
+            continue
+        tabs, found, usable = tabs_by_pattern_matching(file["xlsx"]), [], True
+        for sheet in SHEETS:
+            cells = tabs.get(sheet.tab, {})
+            headers = {at: text for (row, at), text in cells.items() if row == 1}
+            if sheet.tab_required or (sheet.headers_required and sheet.tab in tabs):
+                usable &= set(sheet.headers) <= set(headers.values())
+            found += [
+                (file["src"], sheet.tab, row, headers[at], text)
+                for (row, at), text in cells.items()
+                if row > 1 and text and headers.get(at) in sheet.headers
+            ]
+        expected += found if usable else []
+    assert expected
+    assert rows_of(scan_workbooks(spark, larger_sample_dir)) == Counter(expected)
 
 
 def test_no_workbooks(spark, empty_dir):
