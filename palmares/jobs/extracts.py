@@ -47,8 +47,7 @@ def number_registrations(
     spark: SparkSession, data_dir: str, ranges: IdRanges = FEDERATION_IDS
 ) -> DataFrame:
     """The distinct entries of the registration sheet, numbered in order of first appearance."""
-    registered = entries.distinct_entries(open_tables(spark, data_dir), ranges, backfill=False)
-    numbered = entries.number_entries(registered)
+    numbered = entries.numbered_entries(open_tables(spark, data_dir), ranges, backfill=False)
     return numbered.select("numin", "participant", "kind", "numep", *POSITION)
 
 
@@ -64,8 +63,7 @@ def backfill_registrations(
     spark: SparkSession, data_dir: str, ranges: IdRanges = FEDERATION_IDS
 ) -> DataFrame:
     """The registrations that a load creates for medallists who never registered."""
-    delivered = entries.distinct_entries(open_tables(spark, data_dir), ranges)
-    backfilled = entries.number_entries(delivered).where("backfilled")
+    backfilled = entries.numbered_entries(open_tables(spark, data_dir), ranges).where("backfilled")
     return backfilled.select("numin", "participant", "kind", "numep", *POSITION, "place")
 
 
@@ -75,8 +73,7 @@ def assign_medals(
     """Each event's gold, silver and bronze, given to the first claimant's registration."""
     sheets = open_tables(spark, data_dir)
     winners = entries.winning_claims(entries.claims(sheets[RESULT_SHEET.name], ranges))
-    numbered = entries.number_entries(entries.distinct_entries(sheets, ranges))
-    linked = entries.link_to_entries(winners, numbered)
+    linked = entries.link_to_entries(winners, entries.numbered_entries(sheets, ranges))
     return linked.select("numep", "medal", "numin", "participant", "kind")
 
 
@@ -112,7 +109,8 @@ def merge_registration_ids(
 ) -> DataFrame:
     """The id of each delivered entry: the stored one if it is known, else the next free one."""
     sheets, db = open_tables(spark, data_dir), open_tables(spark, stored_dir or data_dir)
-    numbered = entries.continue_numbering(entries.distinct_entries(sheets, ranges), db)
+    mentions = entries.mentions(sheets, ranges)
+    numbered = entries.continue_numbering(entries.distinct_entries(mentions, ranges), mentions, db)
     return numbered.select("participant", "numep", "kind", "numin", "is_new")
 
 

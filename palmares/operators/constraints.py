@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from palmares.functions.cells import as_declared, evaluated_once, is_missing
 from palmares.model import POSITION, Table, column_type
+from palmares.operators.joins import narrowed
 from palmares.operators.ordering import first_per_key, positions_except
 
 WRITTEN = "written"
@@ -114,8 +115,9 @@ class Batch:
         """The winners, with ``is_new`` true for those that an insert into ``stored`` adds."""
         if stored is None:
             return self.winners.selectExpr("*", "true AS is_new")
-        taken = stored.selectExpr(*self.table.key, "false AS is_new")
-        return self.winners.join(taken, list(self.table.key), "left").fillna(True, ["is_new"])
+        key = list(self.table.key)
+        taken = narrowed(stored, self.rows.selectExpr(*key)).selectExpr(*key, "false AS is_new")
+        return self.winners.join(taken, key, "left").fillna(True, ["is_new"])
 
     def skipped(self, offered: DataFrame) -> DataFrame:
         """The ``reason`` for leaving out each row but the new ones among the ``offered`` winners.

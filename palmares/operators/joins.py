@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from palmares.operators.frames import estimated_bytes
 from palmares.operators.sketches import heavy_hitters
+from palmares.sources.scratch import stage
 
 LANE = "_lane"
 
@@ -25,6 +26,8 @@ LANE = "_lane"
 _HOT_KEYS_PER_TASK = 2
 _LANES_PER_TASK = 32
 _RAREST_HOT_KEY = 10_000
+# How many times larger than its keys a table must be to pay for one more pass over them.
+_WORTH_NARROWING = 10
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -39,20 +42,26 @@ def is_small(frame: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of a join key, by hash, and the number of lanes that each is dealt over."""
+    """The hot values of a join key, and the number of lanes that each is dealt over.
+
+    ``hash`` is the SQL that names a value. It casts to fixed types, so that both sides of a join
+    agree on it even if, say, one has integers and the other bigints.
+    """
 
     columns: Sequence[str]
+    hash: str
     lanes: Mapping[int, int]
 
     @classmethod
     def find(cls, frame: DataFrame, columns: Sequence[str]) -> HotKeys:
         tasks = shuffle_partitions(frame.sparkSession)
-        hashes = frame.dropna(subset=list(columns)).select(F.xxhash64(*columns).alias("key"))
-        hot = heavy_hitters(hashes, "key", min(tasks * _HOT_KEYS_PER_TASK, _RAREST_HOT_KEY))
-        return cls(
-            columns,
-            {key: ceil(n / total * tasks * _LANES_PER_TASK) for key, n, total in hot.collect()},
-        )
+        keys = frame.select(*columns).dropna()
+        typed = ", ".join(f"try_cast({column} AS {kind})" for column, kind in keys.dtypes)
+        key_hash = f"xxhash64({typed})"
+        one_in = min(tasks * _HOT_KEYS_PER_TASK, _RAREST_HOT_KEY)
+        hot = heavy_hitters(keys.selectExpr(f"{key_hash} AS key"), "key", one_in).collect()
+        lanes = {key: ceil(n / total * tasks * _LANES_PER_TASK) for key, n, total in hot}
+        return cls(columns, key_hash, lanes)
 
     def deal(self, frame: DataFrame, lane: str = LANE) -> DataFrame:
         """Put each row in one lane. Null keys match nothing, so they may go anywhere.
@@ -72,10 +81,9 @@ class HotKeys:
     def _lane_count(self) -> Column:
         if not self.lanes:
             return F.lit(1).cast("bigint")
-        key = f"xxhash64({', '.join(self.columns)})"
         hot = ", ".join(f"{value}L" for value in self.lanes)
         counts = ", ".join(f"{value}L, {count}L" for value, count in self.lanes.items())
-        return F.expr(f"IF({key} IN ({hot}), map({counts})[{key}], 1L)")
+        return F.expr(f"IF({self.hash} IN ({hot}), map({counts})[{self.hash}], 1L)")
 
 
 def lookup(
@@ -115,3 +123,15 @@ def join_many(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
     left = hot_right.copy(hot_left.deal(left, lanes[0]), lanes[1])
     right = hot_left.copy(hot_right.deal(right, lanes[1]), lanes[0])
     return left.join(right, on + lanes).drop(*lanes)
+
+
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows of ``table`` that match ``keys``, for a join that needs no others.
+
+    If the keys are far smaller than the table and prove small enough to broadcast, the rest is
+    dropped as it is scanned. A small delivery then never shuffles the database that it joins.
+    """
+    if is_small(table) or estimated_bytes(table) < _WORTH_NARROWING * estimated_bytes(keys):
+        return table
+    keys = stage(keys.distinct())
+    return table.join(keys, keys.columns, "left_semi") if is_small(keys) else table

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from palmares.operators.joins import lookup
@@ -24,32 +24,60 @@ def one_edit_pairs(texts: DataFrame, text_id: str, text: str, block: Sequence[st
     texts = texts.select(
         F.col(text_id).alias("id"), F.col(text).alias("text"), F.struct(*block).alias("block")
     )
-    gaps = (
-        stage(_with_near_miss(texts))
-        .selectExpr("*", "explode(array(0, 1)) AS gap")
-        .where("gap <= length(text)")
-        .selectExpr("*", "explode(sequence(0, length(text) - gap)) AS head")
-        .selectExpr("*", f"{_around_gap('head', 'length(text) - head - gap')} AS key")
-    )
-    keys = gaps.select("key", "id")
+    texts = stage(_with_near_miss(texts))
+    keys = _gap_keys(texts)
+    # The optimiser doesn't know how many keys a text has, so it mustn't choose to broadcast them.
     candidates = (
-        keys.toDF("key", "id_a")
-        .join(keys.toDF("key", "id_b").hint("merge"), "key")
+        keys.withColumnRenamed("id", "id_a")
+        .join(keys.withColumnRenamed("id", "id_b").hint("merge"), ["key", "head", "tail"])
         .where("id_a < id_b")
-        .select("id_a", "id_b")
-        .distinct()
+        .dropDuplicates(["id_a", "id_b"])
     )
     return (
-        candidates.join(texts.toDF("id_a", "text_a", "block_a"), "id_a")
-        .join(texts.toDF("id_b", "text_b", "block_b"), "id_b")
-        .where("block_a = block_b AND levenshtein(text_a, text_b, 1) = 1")
+        candidates.join(texts.toDF("id_a", "a", "block_a"), "id_a")
+        .join(texts.toDF("id_b", "b", "block_b"), "id_b")
+        .where("block_a = block_b")
+        .where("left(a, head) = left(b, head) AND right(a, tail) = right(b, tail)")
         .select("id_a", "id_b")
     )
 
 
-def _around_gap(head: str, tail: str) -> str:
-    """SQL for the hash of a text's block, its first ``head`` and its last ``tail`` characters."""
-    return f"xxhash64(block, {head}, left(text, {head}), right(text, {tail}))"
+def _gap_keys(texts: DataFrame) -> DataFrame:
+    """For each gap of no or one character: the lengths of ``head`` and ``tail``, and their hash.
+
+    A character is hashed with its distance from the start if it is in the head, and from the end
+    if it is in the tail. Moving the gap on by one changes two terms of their exclusive or, so all
+    keys of a text come out of one running aggregate, in time linear in its length.
+    """
+    # An end mark gives the gap after the last character a row.
+    characters = texts.repartition("id").selectExpr(
+        "id",
+        "xxhash64(block) AS seed",
+        "length(text) AS size",
+        "posexplode(split(concat(text, '$'), '')) AS (head, character)",
+    )
+    in_head = F.expr("xxhash64(character, head)")
+    in_tail = F.expr("xxhash64(character, head - size - 1)")
+    along = Window.partitionBy("id").orderBy("head")
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = along.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        characters.withColumns(
+            {
+                "own": in_tail,
+                "all_in_tail": F.bit_xor(in_tail).over(whole),
+                "moved": F.bit_xor(in_head.bitwiseXOR(in_tail)).over(before),
+            }
+        )
+        .selectExpr("*", "explode(array(0, 1)) AS gap")
+        .where("head + gap <= size")
+        .selectExpr(
+            "id",
+            "head",
+            "size - head - gap AS tail",
+            "seed ^ all_in_tail ^ coalesce(moved, 0) ^ IF(gap = 1, own, 0) AS key",
+        )
+    )
 
 
 def _with_near_miss(texts: DataFrame) -> DataFrame:
@@ -58,12 +86,12 @@ def _with_near_miss(texts: DataFrame) -> DataFrame:
     This costs a handful of keys per text, and spares most texts a key per character. Segments are
     cut by the length of the shorter of the two, which is a text's own length or one less.
     """
-    head = f"CAST(shorter * segment DIV {_SEGMENTS} AS int)"
-    tail = f"CAST(shorter - shorter * (segment + 1) DIV {_SEGMENTS} AS int)"
+    head = f"left(text, int(shorter * segment DIV {_SEGMENTS}))"
+    tail = f"right(text, int(shorter - shorter * (segment + 1) DIV {_SEGMENTS}))"
     keys = (
         texts.selectExpr("*", "explode(array(length(text), length(text) - 1)) AS shorter")
         .selectExpr("*", f"explode(sequence(0, {_SEGMENTS - 1})) AS segment")
-        .selectExpr("id", f"xxhash64({_around_gap(head, tail)}, shorter, segment) AS key")
+        .selectExpr("id", f"xxhash64(block, shorter, segment, {head}, {tail}) AS key")
     )
     shared = stage(keys.groupBy("key").count().where("count > 1").select("key"))
     return texts.join(lookup(keys, shared, "key", "left_semi"), "id", "left_semi")

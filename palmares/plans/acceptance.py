@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from palmares import model
 from palmares.model import Tables
 from palmares.operators.frames import small_frame
-from palmares.plans.database import attach
+from palmares.plans import views
 from palmares.plans.eligibility import Rulebook
 from palmares.plans.sheet_quality import reconcile
-from palmares.plans.views import VIEWS
 from palmares.session import map_concurrently
 from palmares.sources.snapshots import Snapshot
 from palmares.sources.tables import tables_of
@@ -30,24 +29,24 @@ def acceptance_report(database: Snapshot, sheets: Tables) -> DataFrame:
 
     A check that can't be carried out is logged and reported as failed, and the others go on.
     """
-    db = tables_of(database)
-    relations = attach(database)
+    spark, db = database.spark, tables_of(database)
 
     def event_count() -> Finding:
         counts = reconcile(sheets[model.EVENT_SHEET.name], "numep", db["sport_events"]).first()
         return counts.expected, counts.loaded, counts.ok
 
     def has_rows(table: str) -> Finding:
-        count = relations[table].count()
+        count = database[table].count()
         return None, count, count > 0
 
     def is_readable(view: str) -> Finding:
-        return None, relations[view].count(), True
+        views.register(spark, {view: views.view_frames(db)[view]}, database.location)
+        return None, spark.table(view).count(), True
 
     checks = {
         "event_count": event_count,
         **{table: partial(has_rows, table) for table in model.MEDAL_TABLES.values()},
-        **{view: partial(is_readable, view) for view in VIEWS},
+        **{view: partial(is_readable, view) for view in views.VIEWS},
         "probe_individual": partial(_probe, db, model.ATHLETE),
         "probe_team": partial(_probe, db, model.TEAM),
     }
@@ -59,8 +58,8 @@ def acceptance_report(database: Snapshot, sheets: Tables) -> DataFrame:
             _log.exception("The check %s could not be carried out", name)
             return None, None, False
 
-    findings = map_concurrently(database.spark, run, checks)
-    return small_frame(database.spark, [(name, *rest) for name, rest in findings.items()], _REPORT)
+    findings = map_concurrently(spark, run, checks)
+    return small_frame(spark, [(name, *rest) for name, rest in findings.items()], _REPORT)
 
 
 def _probe(db: Tables, kind: str) -> Finding:

@@ -21,7 +21,7 @@ from palmares.model import (
     Tables,
 )
 from palmares.operators.frames import union_all
-from palmares.operators.joins import lookup
+from palmares.operators.joins import lookup, narrowed
 from palmares.plans.entries import ENTRANT, IS_ENTRY, PAIR, entry_rows, spread
 
 # The number of members that an event asks of a team, or null if any number will do.
@@ -119,11 +119,16 @@ class Rulebook:
         )
         return cls(event_terms(db), union_all([athletes, teams]))
 
-    def judge(self, entries: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
-        """Add the first ``rule`` that each entry breaks, or null, and ``event_known``."""
-        keys_like = entries if keys_like is None else keys_like
-        facts = lookup(entries, self.participants, ENTRANT, keys_like=keys_like)
-        facts = lookup(facts.fillna(0, ["n_members"]), self.events, "numep", keys_like=keys_like)
+    def judge(self, entries: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
+        """Add the first ``rule`` that each entry breaks, or null, and ``event_known``.
+
+        If ``entries`` is costly to compute, pass the cheaper rows that all of them are drawn from.
+        """
+        source = entries if drawn_from is None else drawn_from
+        facts = entries
+        for table, key in ((self.participants, ENTRANT), (self.events, ["numep"])):
+            facts = lookup(facts, narrowed(table, source.selectExpr(*key)), key, keys_like=source)
+        facts = facts.fillna(0, ["n_members"])
         cases = " ".join(
             f"WHEN kind = '{rule.kind}' AND {rule.broken} THEN '{rule.name}'" for rule in RULES
         )

@@ -15,7 +15,7 @@ from palmares.functions.cells import as_text, participant_kind
 from palmares.model import POSITION, REGISTRATION_SHEET, RESULT_SHEET, IdRanges, Table, Tables
 from palmares.operators.constraints import WRITTEN, Batch, readable, required, typed_rows
 from palmares.operators.frames import union_all, use_all_cores
-from palmares.operators.joins import lookup
+from palmares.operators.joins import lookup, narrowed
 from palmares.operators.ordering import first_per_key, number_rows
 
 PAIR = ["participant", "numep"]
@@ -80,41 +80,48 @@ def losing_claims(all_claims: DataFrame) -> DataFrame:
     )
 
 
-def distinct_entries(sheets: Tables, ranges: IdRanges, backfill: bool = True) -> DataFrame:
-    """Each entry of the registration sheet once, with the position of its first appearance.
+def mentions(sheets: Tables, ranges: IdRanges, backfill: bool = True) -> DataFrame:
+    """Every usable registration row and, with ``backfill``, every claim (as ``backfilled``)."""
+    kept = [*PAIR, *ENTRANT, *POSITION]
+    rows = entry_rows(spread(sheets[REGISTRATION_SHEET.name]), ranges).where(IS_ENTRY)
+    registered = rows.selectExpr(*kept, "0L AS place", "false AS backfilled")
+    if not backfill:
+        return registered
+    podiums = claims(sheets[RESULT_SHEET.name], ranges)
+    return registered.union(podiums.selectExpr(*kept, "place", "true"))
 
-    With ``backfill``, medallists who never registered are added as ``backfilled`` entries, and
-    ``claimed`` marks the entries that stand on a podium. Both come out of the same aggregation, so
-    the largest table is shuffled once and never joined to the claims.
+
+def distinct_entries(mentioned: DataFrame, ranges: IdRanges) -> DataFrame:
+    """Each entry among the ``mentions`` once, with the position of its first appearance.
+
+    ``backfilled`` marks medallists who never registered, and ``claimed`` all who stand on a podium.
+    Both come out of the one aggregation, so the largest table is never joined to the claims.
     """
-    rows = entry_rows(spread(sheets[REGISTRATION_SHEET.name]), ranges)
     # The aggregation sorts by its key, so the numbers come first and text is used only if needed.
     key = ["participant_id", "numep", "name"]
-    kept = [*key[:2], "IF(participant_id IS NULL, participant, NULL) AS name", *POSITION]
-    mentions = rows.where(IS_ENTRY).selectExpr(*kept, "0L AS place", "false AS backfilled")
-    if backfill:
-        podiums = claims(sheets[RESULT_SHEET.name], ranges)
-        mentions = mentions.union(podiums.selectExpr(*kept, "place", "true AS backfilled"))
-    return first_per_key(mentions, key, ENTRY_ORDER, claimed=F.max("backfilled")).selectExpr(
+    name = "IF(participant_id IS NULL, participant, NULL) AS name"
+    rows = mentioned.selectExpr("participant_id", "numep", name, *ENTRY_ORDER)
+    firsts = first_per_key(rows, key, ENTRY_ORDER, claimed=F.max("backfilled"))
+    return firsts.selectExpr(
         "* EXCEPT (name)",
         "coalesce(name, string(participant_id)) AS participant",
         f"{participant_kind('participant_id', ranges)} AS kind",
     )
 
 
-def number_entries(entries: DataFrame) -> DataFrame:
-    """Give distinct entries the ids 1 to n, as ``numin``, in order of first appearance."""
-    return number_rows(entries, ENTRY_ORDER, "numin")
+def numbered_entries(sheets: Tables, ranges: IdRanges, backfill: bool = True) -> DataFrame:
+    """The distinct entries with the ids 1 to n, as ``numin``, in order of first appearance."""
+    distinct = distinct_entries(mentions(sheets, ranges, backfill), ranges)
+    return number_rows(distinct, ENTRY_ORDER, "numin")
 
 
-def continue_numbering(entries: DataFrame, db: Tables) -> DataFrame:
+def continue_numbering(entries: DataFrame, mentioned: DataFrame, db: Tables) -> DataFrame:
     """Give distinct entries their ``numin`` in a database that may hold some of them already.
 
     A stored entry keeps its smallest id. The others are marked ``is_new`` and numbered in order of
-    first appearance, after the largest id so far.
+    first appearance, after the largest id so far. ``mentioned`` are the entries' ``mentions``.
     """
-    stored = _stored_ids(db)
-    matched = entries.join(stored, [*PAIR, "kind"], "left")
+    matched = entries.join(_stored_ids(db, mentioned), [*PAIR, "kind"], "left")
     matched = matched.withColumn("is_new", F.isnull("stored_numin"))
     order = [F.desc("is_new"), *ENTRY_ORDER]
     numbered = number_rows(matched, order, "numin", start=_largest_id(db) + 1)
@@ -127,8 +134,9 @@ def link_to_entries(some_claims: DataFrame, numbered: DataFrame, *columns: str)
     return lookup(some_claims, medallists, PAIR, "inner")
 
 
-def _stored_ids(db: Tables) -> DataFrame:
-    registrations = db["registrations"]
+def _stored_ids(db: Tables, mentioned: DataFrame) -> DataFrame:
+    """The smallest ``stored_numin`` of each stored entry, or at least of the ``mentioned`` ones."""
+    registrations = narrowed(db["registrations"], mentioned.select("numep"))
     named = registrations.selectExpr(
         "numin",
         "numep",
@@ -139,7 +147,8 @@ def _stored_ids(db: Tables) -> DataFrame:
         anonymous = registrations.where("numsp IS NULL AND numeq IS NULL").select("numin", "numep")
         remembered = anonymous.join(db[model.UNKNOWN_PARTICIPANTS], "numin")
         known.append(remembered.withColumn("kind", F.lit(model.UNKNOWN)))
-    return union_all(known).groupBy(*PAIR, "kind").agg(F.min("numin").alias("stored_numin"))
+    stored = narrowed(union_all(known), mentioned.select(*PAIR))
+    return stored.groupBy(*PAIR, "kind").agg(F.min("numin").alias("stored_numin"))
 
 
 def _largest_id(db: Tables) -> int:

@@ -19,11 +19,12 @@ from palmares.functions.cells import as_integer, as_participant, evaluated_once
 from palmares.model import POSITION, REGISTRATION_SHEET, RESULT_SHEET, TABLES, IdRanges, Tables
 from palmares.operators.constraints import Batch, readable, required, typed_rows, violations
 from palmares.operators.frames import union_all
-from palmares.operators.joins import lookup
+from palmares.operators.joins import lookup, narrowed
+from palmares.operators.ordering import number_rows
 from palmares.plans import entries, normalise
 from palmares.plans.database import holds_tables
 from palmares.plans.eligibility import MESSAGES, Rulebook, message_of
-from palmares.plans.entries import AWARD, PAIR
+from palmares.plans.entries import AWARD, ENTRY_ORDER, PAIR
 from palmares.session import computed_once, map_concurrently
 from palmares.sources.layout import layout_table
 from palmares.sources.scratch import stage
@@ -67,21 +68,10 @@ class Load:
         self.added: Tables = LazyTables(_KEPT_COLUMNS, self._added_rows)
         self.merged: Tables = LazyTables(_KEPT_COLUMNS, self._merged_rows)
 
-    @computed_once
-    def entries(self) -> DataFrame:
-        """Every distinct entry with its ``numin``, ``is_new`` and the ``rule`` it is refused by."""
-        rows = entries.entry_rows(self._sheets[REGISTRATION_SHEET.name], self._ranges)
-        distinct = entries.distinct_entries(self._sheets, self._ranges)
-        judged = Rulebook.of(self.merged).judge(distinct, keys_like=rows).drop("event_known")
-        if self._stored is None:
-            return entries.number_entries(judged).withColumn("is_new", F.lit(True))
-        numbered = entries.continue_numbering(judged, self._stored)
-        return numbered.withColumn("rule", F.when(F.col("is_new"), F.col("rule")))
-
     @property
     def refused(self) -> DataFrame:
         """The new entries that break a rule. Their ids stay unused."""
-        return self.entries.where("rule IS NOT NULL").select(
+        return self._entries.where("rule IS NOT NULL").select(
             "numin", *PAIR, "rule", message_of("rule").alias("message"), *POSITION, "backfilled"
         )
 
@@ -107,7 +97,7 @@ class Load:
     def _skipped(self, name: str) -> DataFrame:
         if name == "registrations":
             batch = entries.entry_batch(self._sheets, self._ranges)
-            return batch.skipped(self.entries.where("NOT backfilled"))
+            return batch.skipped(self._entries.where("NOT backfilled"))
         if name == "medals":
             podiums = typed_rows(self._sheets[RESULT_SHEET.name], ["numep"])
             no_event = violations(podiums, [*required("numep"), *readable("numep")])
@@ -116,7 +106,7 @@ class Load:
 
     def _added_rows(self, name: str) -> DataFrame:
         if name == "registrations":
-            rows = self.entries.where("is_new AND rule IS NULL").selectExpr(
+            rows = self._entries.where("is_new AND rule IS NULL").selectExpr(
                 "*",
                 f"IF(kind = '{model.ATHLETE}', participant_id, NULL) AS numsp",
                 f"IF(kind = '{model.TEAM}', participant_id, NULL) AS numeq",
@@ -124,7 +114,7 @@ class Load:
         elif name == "medals":
             rows = self._awards.where("reason IS NULL")
         elif name == model.UNKNOWN_PARTICIPANTS:
-            rows = self.entries.where(f"is_new AND kind = '{model.UNKNOWN}'")
+            rows = self._entries.where(f"is_new AND kind = '{model.UNKNOWN}'")
         else:
             rows = self._offers[name].where("is_new")
         return rows.selectExpr(*_KEPT_COLUMNS[name])
@@ -160,6 +150,17 @@ class Load:
         staged = map_concurrently(self._spark, lambda name: stage(offer(name)), read_by_rules)
         return LazyTables(batches, lambda name: staged[name] if name in staged else offer(name))
 
+    @computed_once
+    def _entries(self) -> DataFrame:
+        """Every distinct entry with its ``numin``, ``is_new`` and the ``rule`` it is refused by."""
+        mentions = entries.mentions(self._sheets, self._ranges)
+        distinct = entries.distinct_entries(mentions, self._ranges)
+        judged = Rulebook.of(self.merged).judge(distinct, mentions).drop("event_known")
+        if self._stored is None:
+            return number_rows(judged, ENTRY_ORDER, "numin").withColumn("is_new", F.lit(True))
+        numbered = entries.continue_numbering(judged, mentions, self._stored)
+        return numbered.withColumn("rule", F.when(F.col("is_new"), F.col("rule")))
+
     @computed_once
     def _claims(self) -> DataFrame:
         return entries.claims(self._sheets[RESULT_SHEET.name], self._ranges)
@@ -167,11 +168,14 @@ class Load:
     @computed_once
     def _awards(self) -> DataFrame:
         """The first claim to each medal, with a ``reason`` if it is withheld. Nobody moves up."""
-        awards = entries.link_to_entries(entries.winning_claims(self._claims), self.entries, "rule")
+        winners = entries.winning_claims(self._claims)
+        awards = entries.link_to_entries(winners, self._entries, "rule")
         reasons = ["rule"]
         if (medals := self._stored_rows("medals")) is not None:
-            given = medals.selectExpr(*AWARD, "'already_stored' AS given")
-            held = medals.selectExpr("numin", "medal", "'already_held' AS held").distinct()
+            given = narrowed(medals, self._claims.select("numep"))
+            given = given.selectExpr(*AWARD, "'already_stored' AS given")
+            held = narrowed(medals, self._entries.where("claimed").select("numin"))
+            held = held.selectExpr("numin", "medal", "'already_held' AS held").distinct()
             awards = awards.join(given, AWARD, "left").join(held, ["numin", "medal"], "left")
             reasons += ["given", "held"]
         reason = F.coalesce(*reasons).alias("reason")

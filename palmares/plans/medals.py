@@ -161,7 +161,7 @@ def ranking_from_sheets(sheets: Tables, ranges: IdRanges) -> DataFrame:
     )
     claims = entries.claims(sheets[model.RESULT_SHEET.name], ranges)
     winners = entries.winning_claims(claims).select(*entries.AWARD, *entries.ENTRANT)
-    eligible = rulebook.judge(winners, keys_like=claims).where("rule IS NULL")
+    eligible = rulebook.judge(winners, drawn_from=claims).where("rule IS NULL")
     countries = delivered_countries(sheets, ranges)
     medals = lookup(eligible, countries, entries.ENTRANT, keys_like=claims)
     return rank_countries(tally(medals, "pays"))

@@ -49,6 +49,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     @classmethod
     def latest(cls, spark: SparkSession, location: str) -> Snapshot:
+        location = location.rstrip("/")
         newest = files.last_name(spark, f"{location}/versions", "*.json")
         if newest is None:
             return cls(spark, location)

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from palmares.operators.joins import HotKeys, join_many, lookup
+from palmares.operators.joins import HotKeys, join_many, lookup, narrowed
 from palmares.operators.sketches import heavy_hitters
 from palmares.session import temporary_settings
 from tests.support import rows_of
@@ -55,6 +55,11 @@ def test_a_misleading_stand_in_does_not_change_the_result(facts, table):
     assert rows_of(joined) == rows_of(facts.join(table, "key", "left"))
 
 
+def test_the_two_sides_may_have_different_integer_types(facts, table):
+    table = table.withColumn("key", F.col("key").cast("int"))
+    assert rows_of(lookup(facts, table, "key")) == rows_of(facts.join(table, "key", "left"))
+
+
 def test_lookup_refuses_joins_that_would_keep_the_copies(facts, table):
     with pytest.raises(ValueError, match="full"):
         lookup(facts, table, "key", "full")
@@ -68,6 +73,13 @@ def test_join_many_spreads_keys_that_are_hot_on_either_side(spark):
     assert largest_share(joined) < 2 / TASKS
 
 
+def test_a_table_is_narrowed_only_by_keys_that_can_be_broadcast(spark):
+    table, few, many = spark.range(10**6), spark.range(3), spark.range(50_000)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert narrowed(table, few).count() == 3
+        assert narrowed(table, many) is table
+
+
 def test_even_and_empty_tables_have_no_hot_keys(table):
     assert not HotKeys.find(table, ["key"]).lanes
     assert not HotKeys.find(table.where("value < 0"), ["key"]).lanes

@@ -4,16 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from palmares.jobs import audits, loads, reports
+from palmares.jobs.loads_sql import LOAD_INCREMENTAL
 from palmares.model import LAYOUT, SHEETS, SINGLE_MEET_IDS
 from palmares.plans import normalise
 from palmares.plans.acceptance import acceptance_report
 from palmares.plans.eligibility import MESSAGES
 from palmares.plans.loading import IneligibleRegistration, Load, load_into
+from palmares.session import temporary_settings
 from palmares.sources.layout import list_rows
 from palmares.sources.snapshots import Snapshot
 from palmares.sources.tables import open_tables
 from tests import odd_data, small_meet
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of, write_tables
 
 
 def listed(frame, *columns) -> list[tuple]:
@@ -143,6 +145,21 @@ def test_merging_a_delivery_again_adds_nothing(spark, odd_dir, location):
     assert rows_of(list_rows(Snapshot.latest(spark, location))) == rows_of(list_rows(merged))
 
 
+def test_a_small_delivery_into_a_large_database(spark, tmp_path):
+    tables, ids = dict(odd_data.tables()), range(1000, 31_000)
+    padding = {
+        "sport_events": [(n, "Sprint", "individuelle", "Luge", "mixte", None, None) for n in ids],
+        "athletes": [(10**9 + n, "Roux", "Lea", "Eloria", "feminin", None) for n in ids],
+        "teams": [(n, "Eloria") for n in ids],
+        "memberships": [(10**9 + n, n) for n in ids],
+        "registrations": [(n, n, 10**9 + n, None) for n in ids],
+        "medals": [(n, "or", n) for n in ids],
+    }
+    folder = write_tables(tmp_path, tables | {k: tables[k] + rows for k, rows in padding.items()})
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert_matches_sql(loads.load_incremental(spark, folder), folder, LOAD_INCREMENTAL)
+
+
 def test_sheets_may_be_csv_and_the_optional_ones_absent(spark, tmp_path):
     awkward = '1006,"Le\nGall",Anne,France,feminin,2000-01-01,'
     for sheet in SHEETS[:2]:

@@ -48,6 +48,13 @@ def test_one_edit_pairs_equal_comparing_all_pairs(spark):
     assert sorted(rows_of(one_edit_pairs(frame, "id", "name", ["block"])).elements()) == expected
 
 
+def test_very_long_texts_count_in_full(spark):
+    long = "é" * 100_000
+    rows = [(1, long, 1), (2, long + "é", 1), (3, long + "ab", 1)]
+    frame = small_frame(spark, rows, "id bigint, name string, block int")
+    assert one_edit_pairs(frame, "id", "name", ["block"]).collect() == [(1, 2)]
+
+
 # Made-up people. Each case has a stored athlete, and a row delivered under another id.
 SAME_PERSON = {
     "same_details": ("Marchal,Élodie,Eloria,1990-03-04", " MARCHAL-Petit,elodie,Eloria,1990-03-04"),
