@@ -16,8 +16,9 @@ from palmares.model import (
     WORKBOOKS,
     IdRanges,
 )
+from palmares.sources.layout import list_rows, to_layout
 from palmares.sources.scratch import output_location
-from palmares.sources.tables import open_tables
+from palmares.sources.tables import empty_tables, open_tables
 from palmares.streaming import landing, podiums, registrations, rosters
 from palmares.streaming.runner import CATCH_UP, Pace, read_arrivals
 
@@ -31,6 +32,19 @@ def stream_workbook_landing(
     return landing.MONTHLY_TALLY.read(landed)
 
 
+def stream_workbook_loading(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    ranges: IdRanges = FEDERATION_IDS,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Merge arriving workbooks into the database at ``location``, and list all its rows."""
+    arrivals = read_arrivals(spark, data_dir, WORKBOOKS, pace)
+    loaded = landing.load_workbooks(arrivals, output_location(spark, location), ranges, pace)
+    return list_rows(loaded or to_layout(empty_tables(spark)))
+
+
 def stream_registration_ids(
     spark: SparkSession,
     data_dir: str,

@@ -104,6 +104,7 @@ def mismatched_teams(db: Tables) -> DataFrame:
     """Team entries with members of another category than the event or country than the team.
 
     Members are counted per team and category first, so entries and members are never multiplied.
+    A team is then one row with a count per category.
     """
     memberships = db["memberships"]
     people = db["athletes"].selectExpr("numsp", "categoriesp", "pays AS own_country")

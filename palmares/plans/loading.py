@@ -28,7 +28,7 @@ from palmares.plans.entries import AWARD, ENTRY_ORDER, PAIR
 from palmares.session import computed_once, map_concurrently
 from palmares.sources.layout import layout_table
 from palmares.sources.scratch import stage
-from palmares.sources.snapshots import Snapshot
+from palmares.sources.snapshots import Snapshot, Written
 from palmares.sources.tables import LazyTables, tables_of
 
 OnViolation = Literal["quarantine", "abort"]
@@ -191,12 +191,13 @@ def load_into(
     strict_sizes: bool = False,
     seed: Tables | None = None,
     reports: Tables | None = None,
+    keep_reports: bool = False,
 ) -> tuple[Snapshot, Load]:
     """Merge ``sheets`` into the database at ``target`` and publish it in one step.
 
     An existing database is only appended to, so loading a delivery twice adds nothing. A new one
     starts from the ``seed`` tables, if given. The load's own reports and any further ``reports``
-    are published beside the tables, and replace those of the load before.
+    are published beside the tables. They replace those of earlier loads unless ``keep_reports``.
     """
     if on_violation not in ("quarantine", "abort"):
         raise ValueError(f"on_violation must be quarantine or abort, not {on_violation}")
@@ -204,23 +205,28 @@ def load_into(
     load = Load(sheets, tables_of(target) if exists else seed, ranges, strict_sizes)
     if on_violation == "abort":
         load.require_eligible()
-    rows = load.added if exists else load.merged
-    appended = {name: partial(layout_table, rows, name) for name in model.LAYOUT}
-    appended[model.UNKNOWN_PARTICIPANTS] = lambda: rows[model.UNKNOWN_PARTICIPANTS]
+    tables, findings = _write(target, load, load.added if exists else load.merged, reports or {})
+    if keep_reports:
+        return target.publish(append={**tables, **findings}), load
+    return target.publish(findings, append=tables), load
+
+
+def _write(
+    target: Snapshot, load: Load, rows: Tables, reports: Tables
+) -> tuple[dict[str, Written], dict[str, Written]]:
+    """Write ``rows`` as a database's tables, and all reports.
+
+    Each output is worked out in its writer's thread, and starts as soon as its inputs are staged.
+    """
+    tables = {name: partial(layout_table, rows, name) for name in model.LAYOUT}
+    tables[model.UNKNOWN_PARTICIPANTS] = partial(rows.get, model.UNKNOWN_PARTICIPANTS)
+    findings = {name: partial(reports.get, name) for name in reports}
+    findings |= {REFUSED: lambda: load.refused, LOST_MEDALS: lambda: load.lost_medals}
     rejects = {f"{REJECTED_ROWS}/{name}": partial(load.rejected_rows, [name]) for name in TABLES}
-    replaced = {REFUSED: lambda: load.refused, LOST_MEDALS: lambda: load.lost_medals}
-    # Each output is worked out in its writer's thread, and starts as soon as its inputs are staged.
-    outputs = {**appended, **rejects, **replaced}
+    outputs = tables | findings | rejects
     written = target.write(LazyTables(outputs, lambda name: outputs[name]()))
-    published = target.publish(
-        {
-            REJECTED_ROWS: reduce(add, (written[name] for name in rejects)),
-            **{name: written[name] for name in replaced},
-            **(reports or {}),
-        },
-        append={name: written[name] for name in appended},
-    )
-    return published, load
+    written[REJECTED_ROWS] = reduce(add, map(written.pop, rejects))
+    return {name: written.pop(name) for name in tables}, written
 
 
 def withdraw(sheets: Tables, offenders: DataFrame) -> Tables:

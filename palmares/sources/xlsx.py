@@ -9,7 +9,8 @@ import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from string import ascii_letters
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 # Ids of the number formats that the file standard reserves for dates and times.
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -19,6 +20,8 @@ _DATE_PLACEHOLDER = re.compile("[dmyhs]", re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _DAY_ZERO_1900 = datetime(1899, 12, 30)
 _DAY_ZERO_1904 = datetime(1904, 1, 1)
+_LETTER_VALUES = {letter: index % 26 + 1 for index, letter in enumerate(ascii_letters)}
+_CHUNK_BYTES = 2**16
 
 
 class Workbook:
@@ -39,13 +42,13 @@ class Workbook:
         from_1904 = any(p.get("date1904") in ("1", "true") for p in book.findall("{*}workbookPr"))
         self._day_zero = _DAY_ZERO_1904 if from_1904 else _DAY_ZERO_1900
         self._date_styles = self._find_date_styles(parts["styles"]) if "styles" in parts else set()
-        shared = self._stream(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+        shared = self._stream(parts["sharedStrings"], "*") if "sharedStrings" in parts else ()
         self._shared_texts = [_joined_text(item) for item in shared]
 
     def rows(self, tab: str) -> Iterator[tuple[int, dict[int, str]]]:
         """Each row's number and its non-empty cells by column number, both counted from 1."""
         row_no = 0
-        for row in self._stream(self.tabs[tab], "row"):
+        for row in self._stream(self.tabs[tab], "*/{*}sheetData"):
             row_no = int(row.get("r", row_no + 1))
             namespace = row.tag.removesuffix("row")
             cells, column = {}, 0
@@ -106,29 +109,39 @@ class Workbook:
     def _parse(self, part: str) -> Element:
         return fromstring(self._archive.read(part))
 
-    def _stream(self, part: str, tag: str) -> Iterator[Element]:
-        ending = "}" + tag
+    def _stream(self, part: str, parent_path: str) -> Iterator[Element]:
+        """The children of one element of a part, which is never held in memory whole."""
+        builder = TreeBuilder()
+        document, parser = builder.start("document", {}), XMLParser(target=builder)
         with self._archive.open(part) as xml:
-            for _, element in iterparse(xml):
-                if element.tag.endswith(ending):
-                    yield element
-                    element.clear()
+            while chunk := xml.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.findall(parent_path):
+                    # The last child may be cut short by the end of the chunk.
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{parent_path}/*")
 
 
 def _column_number(address: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789").upper():
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + _LETTER_VALUES[letter]
     return number
 
 
 def _joined_text(item: Element) -> str:
     """Plain text, or the styled runs of rich text put together. Phonetic hints are left out."""
+    if len(item) == 1 and item[0].tag.endswith("}t"):
+        return _unescaped(item[0].text or "")
     runs = [run for child in item for run in (child if child.tag.endswith("}r") else [child])]
     return _unescaped("".join(run.text or "" for run in runs if run.tag.endswith("}t")))
 
 
 def _unescaped(text: str) -> str:
+    if "_x" not in text:
+        return text
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 

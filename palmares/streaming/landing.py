@@ -1,4 +1,4 @@
-"""Landing workbooks as they arrive."""
+"""Taking workbooks in as they arrive: as raw sheets, or all the way into a database."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palmares.functions.dates import utc_day
-from palmares.model import SHEETS
+from palmares.model import SHEETS, IdRanges
+from palmares.plans.loading import load_into
 from palmares.sources import workbooks
 from palmares.sources.scratch import stage
 from palmares.sources.snapshots import Snapshot
-from palmares.streaming.runner import Changes, LiveTable, Pace, run_stream
+from palmares.streaming.runner import Changes, LiveTable, Pace, run_batches, run_stream
 
 
 def _sum_months(counts: DataFrame) -> DataFrame:
@@ -46,3 +47,15 @@ def land_workbooks(arrivals: DataFrame, location: str, pace: Pace) -> Snapshot:
         }
 
     return run_stream(arrivals, location, changes_for, pace)
+
+
+def load_workbooks(arrivals: DataFrame, location: str, ranges: IdRanges, pace: Pace) -> Snapshot:
+    """Merge each batch of workbooks into the database as one delivery, so earlier batches win."""
+
+    def merge(batch: DataFrame, database: Snapshot) -> None:
+        unpacked = stage(workbooks.unpack(batch))
+        unusable = {workbooks.QUARANTINE: workbooks.unusable(unpacked)}
+        sheets = workbooks.raw_sheets(unpacked)
+        load_into(database, sheets, ranges, reports=unusable, keep_reports=True)
+
+    return run_batches(arrivals, location, merge, pace)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +79,8 @@ class LiveTable:
 
     ``fold`` merges such rows into the table's current content, and must give the same result
     whether or not some of them were folded before. Readers apply it, so that a batch only writes
-    its own changes. Once the table has ``max_pieces`` pieces, the next batch stores it folded.
+    its own changes. Once the table has ``max_pieces`` pieces, the next batch stores it folded. A
+    small table with ``max_pieces`` 1 is always stored folded.
     """
 
     name: str
@@ -97,7 +98,7 @@ class LiveTable:
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         rows = self.pieces(snapshot)
-        return self.fold(rows) if self.fold and self.piece_count(snapshot) > 1 else rows
+        return self.fold(rows) if self.fold and self.max_pieces > 1 else rows
 
 
 Changes = Mapping[LiveTable, DataFrame | Written]
@@ -111,16 +112,31 @@ def run_stream(
 ) -> Snapshot:
     """Publish ``changes_for(batch, tables so far)`` for every batch, until the stream stops."""
 
+    def publish(batch: DataFrame, snapshot: Snapshot) -> None:
+        _publish(snapshot, changes_for(batch, snapshot))
+
+    return run_batches(stream, location, publish, pace)
+
+
+def run_batches(
+    stream: DataFrame, location: str, publish: Callable[[DataFrame, Snapshot], None], pace: Pace
+) -> Snapshot:
+    """Hand each batch to ``publish``, which must publish one version from the snapshot it gets.
+
+    That version carries the batch's id, so a batch that is run again isn't published twice.
+    """
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         snapshot = Snapshot.latest(batch.sparkSession, location)
-        if snapshot.notes.get(_LAST_BATCH, -1) > batch_id:
+        published = snapshot.notes.get(_LAST_BATCH, -1)
+        if published > batch_id:
             raise RuntimeError(f"The stream's progress in {location} is older than its tables")
-        if snapshot.notes.get(_LAST_BATCH) == batch_id:
+        if published == batch_id:
             # Published just before a stop. It still has to be read, to bring the state up to date.
             batch.write.format("noop").mode("append").save()
             return
         with staging_scope(batch.sparkSession):
-            _publish(snapshot, changes_for(batch, snapshot), batch_id)
+            publish(batch, replace(snapshot, notes={**snapshot.notes, _LAST_BATCH: batch_id}))
 
     spark = stream.sparkSession
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
@@ -135,16 +151,17 @@ def run_stream(
     return Snapshot.latest(spark, location)
 
 
-def _publish(snapshot: Snapshot, changes: Changes, batch_id: int) -> None:
-    replace, append = {}, {}
+def _publish(snapshot: Snapshot, changes: Changes) -> None:
+    folded, appended = {}, {}
     for table, rows in changes.items():
         if isinstance(rows, Written):
-            append[table.name] = rows
+            appended[table.name] = rows
             continue
         stored = table.pieces(snapshot)
         rows = rows.select(*stored.columns)
-        if table.fold and table.piece_count(snapshot) in (0, table.max_pieces):
-            replace[table.name] = table.fold(stored.union(rows)).select(*stored.columns)
+        is_full = table.max_pieces == 1 or table.piece_count(snapshot) >= table.max_pieces
+        if table.fold and is_full:
+            folded[table.name] = table.fold(stored.union(rows)).select(*stored.columns)
         else:
-            append[table.name] = rows
-    snapshot.publish(replace, append=append, notes={_LAST_BATCH: batch_id})
+            appended[table.name] = rows
+    snapshot.publish(folded, append=appended)

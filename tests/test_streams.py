@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from palmares.jobs import streams, streams_sql
+from palmares.jobs.databases import compact_tables
 from palmares.jobs.extracts_sql import NUMBER_REGISTRATIONS
-from palmares.jobs.loads_sql import REGISTRATION_GATE
+from palmares.jobs.loads_sql import LOAD_SHEETS, REGISTRATION_GATE
 from palmares.model import SHEETS
 from palmares.operators.frames import union_all
 from palmares.plans.eligibility import GATE_OUTPUTS
@@ -121,6 +122,17 @@ def test_workbook_landing(spark, run_with_stops, inbox, location):
     assert stored["unusable_workbooks"].collect() == [("broken.xlsx", None, "corrupt")]
 
 
+def test_workbooks_are_loaded_and_resent_ones_only_add_rejects(spark, odd_dir, inbox, location):
+    files = odd_data.tables()["workbooks"]
+    for number, prefix in enumerate(["", "again "]):
+        deliver(inbox, "workbooks", number, [(prefix + src, *rest) for src, *rest in files])
+        result = streams.stream_workbook_loading(spark, str(inbox), location)
+        assert_matches_sql(result, odd_dir, LOAD_SHEETS)
+    rejects = Snapshot.latest(spark, location)["rejected_rows"]
+    kinds = rejects.selectExpr("startswith(src, 'again')", "reason = 'already_stored'")
+    assert set(rows_of(kinds)) == {(False, False), (True, False), (True, True)}
+
+
 def test_loose_workbook_files_are_landed_and_an_empty_inbox_is_fine(spark, inbox, location):
     inbox.mkdir()
     assert streams.stream_workbook_landing(spark, str(inbox), location).isEmpty()
@@ -147,3 +159,5 @@ def test_a_live_table_is_stored_folded_once_it_has_too_many_pieces(spark, inbox,
         arrivals.selectExpr("row_no AS n"), location, lambda batch, _: {total: batch}, FILE_BY_FILE
     )
     assert (total.read(stored).collect(), total.piece_count(stored)) == ([(11111,)], 2)
+    compact_tables(spark, location, max_pieces=1)
+    assert total.read(Snapshot.latest(spark, location)).collect() == [(11111,)]
