@@ -93,7 +93,7 @@ class Batch:
     """Typed sheet rows offered to a table under insert-or-ignore rules.
 
     A row that fails a check is skipped. Among the others the first of each key wins, unless the
-    table already holds that key.
+    table already holds that key. Rows known to have distinct keys can say so and save a shuffle.
     """
 
     rows: DataFrame

@@ -70,8 +70,9 @@ class HotKeys:
         """
         draw = F.xxhash64(F.lit(lane), *frame.columns)
         keyless = F.expr(" OR ".join(f"{column} IS NULL" for column in self.columns))
+        count = self._lane_count()
         return frame.withColumn(
-            lane, F.when(keyless, draw).otherwise(F.pmod(draw, self._lane_count()))
+            lane, F.when(keyless, draw).when(count > 1, F.pmod(draw, count)).otherwise(0)
         )
 
     def copy(self, frame: DataFrame, lane: str = LANE) -> DataFrame:

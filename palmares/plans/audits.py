@@ -78,12 +78,12 @@ def all_orphans(db: Tables) -> DataFrame:
         parts = to_layout({link.child: orphans(db, link)})
         having_link = [name for name in parts if _holds(name, link.columns)]
         # A link that the parent registration has as well isn't reported again for its subtypes.
-        declaring = [MAIN_TABLES.get(link.child)]
-        owners = declaring if declaring[0] in having_link else having_link
+        main = MAIN_TABLES.get(link.child)
+        owners = [main] if main in having_link else having_link
         return list_rows({name: parts[name] for name in owners}).selectExpr(
             "table_name AS child_table",
             f"'{MAIN_TABLES[link.parent]}' AS parent_table",
-            *("numin", "numep", "numsp", "numeq", "nomdi"),
+            "* EXCEPT (table_name, pays)",
         )
 
     return union_all(map(report, FOREIGN_KEYS))
@@ -126,7 +126,8 @@ def mismatched_teams(db: Tables) -> DataFrame:
     return (
         lookup(facts, squads, "numeq", "inner", keys_like=entered)
         .selectExpr(
-            *("numin", "numep", "numeq", "n_members"),
+            *entered.columns,
+            "n_members",
             f"IF(categorieep = '{model.MIXED}', 0, {others}) AS n_other_category",
             "n_other_country",
         )

@@ -19,6 +19,7 @@ from palmares.operators.joins import lookup, narrowed
 from palmares.operators.ordering import first_per_key, number_rows
 
 PAIR = ["participant", "numep"]
+# Asking for the id first spares most rows being turned into text.
 IS_ENTRY = "(participant_id IS NOT NULL OR participant IS NOT NULL) AND numep IS NOT NULL"
 # Joins sort by their keys, which is far quicker with the more selective one first.
 ENTRANT = ["participant_id", "kind"]

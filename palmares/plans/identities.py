@@ -21,7 +21,7 @@ from palmares.functions.text import fold_accents, tidy_spaces
 from palmares.model import ATHLETE_SHEET, POSITION, Tables
 from palmares.operators.components import connected_components
 from palmares.operators.constraints import typed_rows
-from palmares.operators.frames import union_all
+from palmares.operators.frames import union_all, use_all_cores
 from palmares.operators.joins import lookup
 from palmares.sources.scratch import stage
 
@@ -132,8 +132,9 @@ def resolve_identities(db: Tables, sheets: Tables) -> DataFrame:
 
 def _records(db: Tables, sheets: Tables) -> DataFrame:
     """All records with their traits. ``holder`` is the id, or a stand-in if there is none."""
-    stored = db["athletes"].selectExpr("'stored' AS origin", *_DESCRIPTION)
-    delivered = typed_rows(sheets[ATHLETE_SHEET.name], ATHLETE_SHEET.cells).selectExpr(
+    stored = use_all_cores(db["athletes"], "numsp").selectExpr("'stored' AS origin", *_DESCRIPTION)
+    sheet = use_all_cores(sheets[ATHLETE_SHEET.name], *POSITION)
+    delivered = typed_rows(sheet, ATHLETE_SHEET.cells).selectExpr(
         "'delivered' AS origin", *POSITION, *_DESCRIPTION, "numeq"
     )
     stand_in = F.shiftrightunsigned(F.xxhash64(*POSITION), 2) + _FIRST_STAND_IN
@@ -193,7 +194,7 @@ def _links(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(1, length(surname) - gap + 1)) AS start")
         .selectExpr("*", "overlay(surname, '*', start, gap) AS gapped")
     )
-    keys = (
+    keys = stage(
         _keys(profiles, _SAME_DETAILS, *_OTHER_CHANGES)
         .union(_keys(gapped, _MISSPELT_SURNAME))
         .union(_keys(rivals.unionByName(in_teams), _NEW_SURNAME))

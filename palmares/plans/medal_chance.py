@@ -106,7 +106,8 @@ def _entries(db: Tables, when: Column) -> DataFrame:
     entries = lookup(registrations, stage(events), "numep", "inner")
     entries = lookup(entries, athletes, "numsp", keys_like=registrations)
     return lookup(entries, teams, "numeq", keys_like=registrations).selectExpr(
-        *("numin", "numep", "numsp", "numeq", "even_chance"),
+        *registrations.columns,
+        "even_chance",
         "coalesce(team_country, pays) AS pays",
         f"datediff(dateep, datenaissp) / {DAYS_PER_YEAR}D AS years",
     )

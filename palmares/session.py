@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Join by hashing instead of sorting whenever the partitions turn out small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Sketches per discipline and year fit in memory; by default Spark sorts beyond 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A write that splits its rows over a few tables then needn't sort them.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A load generates more classes than the default cache holds.

@@ -1,4 +1,6 @@
+import re
 from datetime import date
+from itertools import product
 
 from palmares.functions import cells
 from palmares.model import SINGLE_MEET_IDS
@@ -25,6 +27,12 @@ def test_integers(spark):
     assert read(spark, cells.as_integer("cell"), expected) == expected
 
 
+def test_every_short_text_is_read_as_the_plain_rule_says(spark):
+    texts = ["".join(parts) for size in range(6) for parts in product("019 +-.\t", repeat=size)]
+    expected = {text: int(text) if re.fullmatch(r" *[+-]?\d+ *", text) else None for text in texts}
+    assert read(spark, cells.as_integer("cell"), texts) == expected
+
+
 def test_dates(spark):
     expected = {
         "2024-02-29": date(2024, 2, 29),
