@@ -10,7 +10,7 @@ needs a whole component, or even all edges of one node.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -80,8 +80,7 @@ def _group_nodes(edges: DataFrame, seed: int) -> DataFrame:
 
 def _label_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each bounded chunk of edges, the lowest-ranked node that each node reaches within it."""
-    batches = iter(batches)
-    while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):
+    for chunk in batched(batches, _BATCHES_IN_MEMORY):
         a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(chunk))
         nodes, seen_at, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         by_rank = np.argsort(np.r_[rank_a, rank_b][seen_at])

@@ -29,6 +29,8 @@ from palmares.sources.snapshots import Snapshot
 _RECORD_KEYS = {"athlete": "numsp", "team": "numeq", "country": "pays"}
 # Medals added to both sides of a record, so that a short one stays close to average.
 _PRIOR_MEDALS = {"athlete": 1.0, "team": 2.0, "country": 5.0, "members": 2.0}
+# The even odds weigh as much in the regression as this many examples.
+_PRIOR_EXAMPLES = 10
 # Ages are measured in decades from a typical one, and those outside the bounds are taken as errors.
 _TYPICAL_AGE, _PLAUSIBLE_AGES = 25, (8, 70)
 
@@ -55,16 +57,26 @@ class MedalModel:
             return stage(entries.dropna(subset=[key]).groupBy(key).agg(*sums))
 
         records = map_concurrently(entries.sparkSession, record, _RECORD_KEYS)
-        if entries.select("won").distinct().count() < 2:
-            return cls({"intercept": 0.0, "even_odds": 1.0}, records)
+        weights = {"intercept": 0.0, "even_odds": 1.0}
+        outcomes = dict(entries.groupBy("won").count().collect())
+        if len(outcomes) < 2:
+            return cls(weights, records)
         examples = _features(entries, records, db, leave_own_result_out=True).select(
-            F.col("won").alias("label"), array_to_vector(F.array(*_FEATURES)).alias("features")
+            "won", "even_odds", array_to_vector(F.array(*_FEATURES)).alias("features")
+        )
+        # The regression learns corrections to the even odds, and small ones from few examples. Its
+        # reweighted least squares needs far fewer passes over them than gradient descent.
+        regression = GeneralizedLinearRegression(
+            family="binomial",
+            labelCol="won",
+            offsetCol="even_odds",
+            regParam=_PRIOR_EXAMPLES / sum(outcomes.values()),
         )
-        # Reweighted least squares needs far fewer passes over the examples than gradient descent.
         with cached(examples):
-            fitted = GeneralizedLinearRegression(family="binomial", regParam=1e-4).fit(examples)
-        weights = dict(zip(_FEATURES, fitted.coefficients.toArray().tolist()))
-        return cls({"intercept": fitted.intercept, **weights}, records)
+            fitted = regression.fit(examples)
+        for name, change in [("intercept", fitted.intercept), *zip(_FEATURES, fitted.coefficients)]:
+            weights[name] = weights.get(name, 0.0) + float(change)
+        return cls(weights, records)
 
     def score(self, db: Tables, since: date) -> DataFrame:
         """The ``chance``, and for comparison the ``even_chance``, of entries from ``since`` on."""

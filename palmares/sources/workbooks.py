@@ -6,9 +6,10 @@ streams rows out, and everything after that is DataFrame work.
 
 from __future__ import annotations
 
-from collections import deque
+import pickle
+import zlib
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ ROW_COUNTS = ("n_athlete_rows", "n_event_rows", "n_registration_rows", "n_result
 _UNPACKED = (
     "src string, saved_at timestamp, status string, tab string, row_no bigint, cells array<string>"
 )
-_ROWS_IN_MEMORY = 50_000
+_CHUNK_ROWS = 10_000
 
 TabRow = tuple[str, int, list[str | None]]
 
@@ -101,8 +102,7 @@ def _unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         text = pa.string()
         types = (text, batch.schema.field("saved_at").type, text, text, pa.int64(), pa.list_(text))
         names = [field.split()[0] for field in _UNPACKED.split(", ")]
-        rows = _unpacked_rows(batch)
-        while chunk := list(islice(rows, _ROWS_IN_MEMORY)):
+        for chunk in batched(_unpacked_rows(batch), _CHUNK_ROWS):
             yield pa.record_batch(list(map(pa.array, zip(*chunk), types)), names=names)
 
 
@@ -122,21 +122,20 @@ def _unpacked_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _inspect(book: Workbook) -> tuple[str, Iterable[TabRow]]:
-    """A workbook's status and rows. It is read to the end first, so a bad one gives no rows."""
+    """A workbook's status and rows.
+
+    It is read to the end first, so that a bad one gives no rows. Meanwhile they wait compressed,
+    which takes about as much memory as the file itself.
+    """
     present = [sheet for sheet in SHEETS if sheet.tab in book.tabs]
     lacking_headers: list[str] = []
-
-    def read() -> Iterator[TabRow]:
-        for sheet in present:
-            yield from _tab_rows(book, sheet, lacking_headers)
-
-    rows = deque(read(), maxlen=_ROWS_IN_MEMORY)
+    rows = (row for sheet in present for row in _tab_rows(book, sheet, lacking_headers))
+    waiting = [zlib.compress(pickle.dumps(chunk), 1) for chunk in batched(rows, _CHUNK_ROWS)]
     if any(sheet.tab_required and sheet not in present for sheet in SHEETS):
         return MISSING_TAB, ()
     if lacking_headers:
         return MISSING_COLUMN, ()
-    # A workbook too large to hold in memory is streamed a second time.
-    return OK, rows if len(rows) < _ROWS_IN_MEMORY else read()
+    return OK, (row for chunk in waiting for row in pickle.loads(zlib.decompress(chunk)))
 
 
 def _tab_rows(book: Workbook, sheet: Sheet, lacking_headers: list[str]) -> Iterator[TabRow]:
