@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palmares.operators.frames import empty_frame
-from palmares.operators.joins import lookup
+from palmares.operators.joins import lookup, lookup_all
 from palmares.sources.scratch import stage
 
 _LABELS = "node bigint, component bigint"
@@ -47,12 +47,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not (edges := _stage_distinct(edges)).isEmpty():
         groups = stage(_group_nodes(edges, seed=len(passes)))
         passes.append(groups)
-        edges = _relabel(_relabel(edges, "a", groups, edges), "b", groups, edges)
+        edges = _relabel(edges, groups, "a", "b")
     if not passes:
         return empty_frame(edges.sparkSession, _LABELS)
     labels = passes.pop()
     for groups in reversed(passes):
-        labels = stage(_relabel(groups, "component", labels, groups))
+        labels = stage(_relabel(groups, labels, "component"))
     return labels
 
 
@@ -62,10 +62,11 @@ def _stage_distinct(edges: DataFrame) -> DataFrame:
     return stage(ends.distinct().orderBy("a", "b"))
 
 
-def _relabel(frame: DataFrame, column: str, labels: DataFrame, keys_like: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their label, where they have one."""
-    joined = lookup(frame, labels.toDF(column, "_label"), column, keys_like=keys_like)
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*frame.columns)
+def _relabel(frame: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by their label, where they have one."""
+    joined = lookup_all(frame, [(labels.toDF(name, f"_new_{name}"), name) for name in columns])
+    relabelled = joined.withColumns({name: F.coalesce(f"_new_{name}", name) for name in columns})
+    return relabelled.select(*frame.columns)
 
 
 def _group_nodes(edges: DataFrame, seed: int) -> DataFrame:

@@ -7,7 +7,7 @@ lanes, and the other side's rows for that key are copied into every lane.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -18,6 +18,8 @@ from palmares.operators.frames import estimated_bytes
 from palmares.operators.sketches import heavy_hitters
 from palmares.sources.scratch import stage
 
+Key = str | Sequence[str]
+
 LANE = "_lane"
 
 # A key is hot if it would fill half a task. Lanes are much smaller than a task, because they reach
@@ -53,15 +55,22 @@ class HotKeys:
     lanes: Mapping[int, int]
 
     @classmethod
-    def find(cls, frame: DataFrame, columns: Sequence[str]) -> HotKeys:
-        tasks = shuffle_partitions(frame.sparkSession)
-        keys = frame.select(*columns).dropna()
-        typed = ", ".join(f"try_cast({column} AS {kind})" for column, kind in keys.dtypes)
-        key_hash = f"xxhash64({typed})"
-        one_in = min(tasks * _HOT_KEYS_PER_TASK, _RAREST_HOT_KEY)
-        hot = heavy_hitters(keys.selectExpr(f"{key_hash} AS key"), "key", one_in).collect()
-        lanes = {key: ceil(n / total * tasks * _LANES_PER_TASK) for key, n, total in hot}
-        return cls(columns, key_hash, lanes)
+    def find(cls, frame: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
+        """The hot values of each of ``keys``, all found in one pass over ``frame``."""
+        hashes = []
+        for number, key in enumerate(keys):
+            typed = (f"try_cast({name} AS {kind})" for name, kind in frame.select(*key).dtypes)
+            hashes.append(f"xxhash64({number}, {', '.join(typed)})")
+        values = ", ".join(f"IF({_is_null(key)}, NULL, {sql})" for key, sql in zip(keys, hashes))
+        # Every row is counted once per key, as if the joins shared this many tasks.
+        tasks = shuffle_partitions(frame.sparkSession) * len(keys)
+        hot = heavy_hitters(
+            frame.selectExpr(f"stack({len(keys)}, {values}) AS value"),
+            "value",
+            one_in=min(tasks * _HOT_KEYS_PER_TASK, _RAREST_HOT_KEY * len(keys)),
+        ).collect()
+        lanes = {value: ceil(n / total * tasks * _LANES_PER_TASK) for value, n, total in hot}
+        return [cls(key, sql, lanes) for key, sql in zip(keys, hashes)]
 
     def deal(self, frame: DataFrame, lane: str = LANE) -> DataFrame:
         """Put each row in one lane. Null keys match nothing, so they may go anywhere.
@@ -69,7 +78,7 @@ class HotKeys:
         The lane depends on the row's values alone, so a task that is run again deals the same way.
         """
         draw = F.xxhash64(F.lit(lane), *frame.columns)
-        keyless = F.expr(" OR ".join(f"{column} IS NULL" for column in self.columns))
+        keyless = F.expr(_is_null(self.columns))
         count = self._lane_count()
         return frame.withColumn(
             lane, F.when(keyless, draw).when(count > 1, F.pmod(draw, count)).otherwise(0)
@@ -90,7 +99,7 @@ class HotKeys:
 def lookup(
     facts: DataFrame,
     table: DataFrame,
-    on: str | Sequence[str],
+    on: Key,
     how: str = "left",
     *,
     keys_like: DataFrame | None = None,
@@ -102,24 +111,48 @@ def lookup(
     the same keys in ``keys_like`` and the hot ones are looked for there. That choice affects the
     balance of the join and never its result.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup can't be a {how} join")
-    on = [on] if isinstance(on, str) else list(on)
-    if is_small(table):
-        return facts.join(table, on, how)
-    if is_small(facts):
-        # Spark can't broadcast the kept side of a join, so thin the table out before its shuffle.
-        return facts.join(table.join(facts.select(*on), on, "left_semi"), on, how)
-    hot = HotKeys.find(facts if keys_like is None else keys_like, on)
-    return hot.deal(facts).join(hot.copy(table), [*on, LANE], how).drop(LANE)
+    return lookup_all(facts, [(table, on)], how, keys_like=keys_like)
 
 
-def join_many(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def lookup_all(
+    facts: DataFrame,
+    tables: Iterable[tuple[DataFrame, Key]],
+    how: str = "left",
+    *,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup`` in each table by its key, with one pass to find the hot keys for all of them."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup can't be a {how} join")
+    small, large = [], []
+    for table, on in tables:
+        (small if is_small(table) else large).append((table, _columns(on)))
+
+    def join_small(rows: DataFrame) -> DataFrame:
+        for table, on in small:
+            rows = rows.join(table, on, how)
+        return rows
+
+    def join_large(rows: DataFrame) -> DataFrame:
+        found = HotKeys.find(facts if keys_like is None else keys_like, *(on for _, on in large))
+        for (table, on), hot in zip(large, found):
+            rows = hot.deal(rows).join(hot.copy(table), [*on, LANE], how).drop(LANE)
+        return rows
+
+    if not large or is_small(facts):
+        # Spark can't broadcast the kept side of a join, so thin a table out before its shuffle.
+        small += [(table.join(facts.select(*on), on, "left_semi"), on) for table, on in large]
+        return join_small(facts)
+    # Less is shuffled if small tables come first where they drop rows, and last where they can't.
+    return join_small(join_large(facts)) if how == "left" else join_large(join_small(facts))
+
+
+def join_many(left: DataFrame, right: DataFrame, on: Key) -> DataFrame:
     """Inner join in which either side may be skewed. A key hot on both is spread over a grid."""
-    on = [on] if isinstance(on, str) else list(on)
+    on = _columns(on)
     if is_small(left) or is_small(right):
         return left.join(right, on)
-    hot_left, hot_right = HotKeys.find(left, on), HotKeys.find(right, on)
+    (hot_left,), (hot_right,) = HotKeys.find(left, on), HotKeys.find(right, on)
     lanes = ["_left_lane", "_right_lane"]
     left = hot_right.copy(hot_left.deal(left, lanes[0]), lanes[1])
     right = hot_left.copy(hot_right.deal(right, lanes[1]), lanes[0])
@@ -136,3 +169,11 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
         return table
     keys = stage(keys.distinct())
     return table.join(keys, keys.columns, "left_semi") if is_small(keys) else table
+
+
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _is_null(key: Sequence[str]) -> str:
+    return " OR ".join(f"{column} IS NULL" for column in key)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palmares.operators.frames import union_all
-from palmares.operators.joins import lookup, shuffle_partitions
+from palmares.operators.joins import lookup_all, shuffle_partitions
 from palmares.operators.ordering import SLOT, with_slots
 from palmares.sources.scratch import stage
 
@@ -40,13 +40,13 @@ def insert_in_order(
     slotted = stage(with_slots(rows.orderBy(*order)))
     winners = _inserted_slots(slotted, unique_keys.values(), min_range_rows)
     inserted = slotted.join(winners, SLOT, "left_semi")
-    judged, clashes = slotted, []
+    holders, clashes = [], []
     for index, (name, columns) in enumerate(unique_keys.items()):
         holder = f"_holder_{index}"
-        holders = inserted.select(*columns, F.col(SLOT).alias(holder))
-        judged = lookup(judged, holders, columns, keys_like=slotted)
+        holders.append((inserted.select(*columns, F.col(SLOT).alias(holder)), columns))
         clashes.append(F.when(F.col(holder) < F.col(SLOT), name))
-    return judged.select(*rows.columns, F.coalesce(*clashes, F.lit(INSERTED)).alias("outcome"))
+    outcome = F.coalesce(*clashes, F.lit(INSERTED)).alias("outcome")
+    return lookup_all(slotted, holders).select(*rows.columns, outcome)
 
 
 def _inserted_slots(
@@ -67,12 +67,11 @@ def _inserted_slots(
         walked = stage(ranges.mapInArrow(_walk_range, schema))
         inserted = walked.where(INSERTED)
         settled.append(inserted.select(SLOT))
-        pending = unsettled = walked.where(F.isnull(INSERTED)).drop(INSERTED)
+        unsettled = walked.where(F.isnull(INSERTED)).drop(INSERTED)
         if unsettled.isEmpty():
             break
-        for key in keys:
-            pending = lookup(pending, inserted.select(key), key, "left_anti", keys_like=unsettled)
-        pending = stage(pending)
+        taken = [(inserted.select(key), key) for key in keys]
+        pending = stage(lookup_all(unsettled, taken, "left_anti"))
         n_pending = pending.count()
     return union_all(settled)
 
@@ -82,10 +81,8 @@ def _name_keys_by_first_slot(pending: DataFrame, keys: Sequence[str]) -> DataFra
 
     That is a compact name for the value, and tells a task whether an earlier range has it too.
     """
-    named = pending
-    for key in keys:
-        first = pending.groupBy(key).agg(F.min(SLOT).alias(f"{key}_first"))
-        named = lookup(named, first, key, "inner", keys_like=pending)
+    firsts = [(pending.groupBy(key).agg(F.min(SLOT).alias(f"{key}_first")), key) for key in keys]
+    named = lookup_all(pending, firsts, "inner")
     return named.select(SLOT, *(F.col(f"{key}_first").alias(key) for key in keys))
 
 

@@ -10,7 +10,7 @@ from palmares.model import FOREIGN_KEYS, LAYOUT, TABLES, ForeignKey, IdRanges, T
 from palmares.operators.constraints import Check, one_of, typed_rows, violations
 from palmares.operators.foreign_keys import orphans
 from palmares.operators.frames import union_all
-from palmares.operators.joins import lookup
+from palmares.operators.joins import lookup, lookup_all
 from palmares.plans import normalise
 from palmares.plans.eligibility import REQUIRED_SIZE, RULES, event_terms, member_counts
 from palmares.sources.layout import MAIN_TABLES, list_rows, to_layout
@@ -23,17 +23,15 @@ def registration_counts(db: Tables) -> DataFrame:
 
 def ineligible_athletes(db: Tables) -> DataFrame:
     """One row for every rule that a stored individual registration breaks."""
-    entered = _entries_of(db, "numsp")
-    facts = lookup(entered, db["athletes"].select("numsp", "categoriesp"), "numsp")
-    facts = lookup(facts, event_terms(db), "numep", "inner", keys_like=entered)
+    tables = [(db["athletes"].select("numsp", "categoriesp"), "numsp"), (event_terms(db), "numep")]
+    facts = lookup_all(_entries_of(db, "numsp"), tables)
     return _broken_rules(facts, model.ATHLETE).select("numin", "rule", "numep", "numsp")
 
 
 def ineligible_teams(db: Tables) -> DataFrame:
     """The stored team registrations that break a rule, given today's members."""
-    entered = _entries_of(db, "numeq")
-    facts = lookup(entered, member_counts(db["memberships"]), "numeq").fillna(0, ["n_members"])
-    facts = lookup(facts, event_terms(db), "numep", "inner", keys_like=entered)
+    tables = [(member_counts(db["memberships"]), "numeq"), (event_terms(db), "numep")]
+    facts = lookup_all(_entries_of(db, "numeq"), tables).fillna(0, ["n_members"])
     return _broken_rules(facts, model.TEAM).selectExpr(
         "numin", "numep", "numeq", "rule", "n_members", f"{REQUIRED_SIZE} AS n_required"
     )
@@ -106,11 +104,9 @@ def mismatched_teams(db: Tables) -> DataFrame:
     Members are counted per team and category first, so entries and members are never multiplied.
     A team is then one row with a count per category.
     """
-    memberships = db["memberships"]
     people = db["athletes"].selectExpr("numsp", "categoriesp", "pays AS own_country")
-    members = lookup(memberships, people, "numsp", "inner")
     squads = (
-        lookup(members, db["teams"], "numeq", "inner", keys_like=memberships)
+        lookup_all(db["memberships"], [(people, "numsp"), (db["teams"], "numeq")], "inner")
         .groupBy("numeq", "categoriesp")
         .agg(F.expr("count(*) AS n"), F.expr("count_if(own_country != pays) AS from_abroad"))
         .groupBy("numeq")
@@ -121,10 +117,10 @@ def mismatched_teams(db: Tables) -> DataFrame:
         )
     )
     entered = _entries_of(db, "numeq")
-    facts = lookup(entered, db["sport_events"].select("numep", "categorieep"), "numep", "inner")
+    events = db["sport_events"].select("numep", "categorieep")
     others = "n_members - coalesce(try_element_at(categories, categorieep), 0)"
     return (
-        lookup(facts, squads, "numeq", "inner", keys_like=entered)
+        lookup_all(entered, [(events, "numep"), (squads, "numeq")], "inner")
         .selectExpr(
             *entered.columns,
             "n_members",
@@ -175,9 +171,8 @@ def roster_change_impact(db: Tables, sheets: Tables) -> DataFrame:
     )
     sizes = db["sport_events"].selectExpr("numep", f"{REQUIRED_SIZE} AS n_required").dropna()
     medals = db["medals"].groupBy("numin", "numep").agg(F.count("*").alias("n_medals"))
-    entered = _entries_of(db, "numeq")
     return (
-        lookup(lookup(entered, grown, "numeq", "inner"), sizes, "numep", "inner", keys_like=entered)
+        lookup_all(_entries_of(db, "numeq"), [(grown, "numeq"), (sizes, "numep")], "inner")
         .where("size_before = n_required")
         .join(medals, ["numin", "numep"], "left")
         .select("numin", "numep", "numeq", "size_before", "size_after", "n_medals")

@@ -21,7 +21,7 @@ from palmares.model import (
     Tables,
 )
 from palmares.operators.frames import union_all
-from palmares.operators.joins import lookup, narrowed
+from palmares.operators.joins import lookup_all, narrowed
 from palmares.plans.entries import ENTRANT, IS_ENTRY, PAIR, entry_rows, spread
 
 # The number of members that an event asks of a team, or null if any number will do.
@@ -125,10 +125,11 @@ class Rulebook:
         If ``entries`` is costly to compute, pass the cheaper rows that all of them are drawn from.
         """
         source = entries if drawn_from is None else drawn_from
-        facts = entries
-        for table, key in ((self.participants, ENTRANT), (self.events, ["numep"])):
-            facts = lookup(facts, narrowed(table, source.selectExpr(*key)), key, keys_like=source)
-        facts = facts.fillna(0, ["n_members"])
+        tables = [
+            (narrowed(table, source.selectExpr(*key)), key)
+            for table, key in ((self.participants, ENTRANT), (self.events, ["numep"]))
+        ]
+        facts = lookup_all(entries, tables, keys_like=source).fillna(0, ["n_members"])
         cases = " ".join(
             f"WHEN kind = '{rule.kind}' AND {rule.broken} THEN '{rule.name}'" for rule in RULES
         )

@@ -22,7 +22,7 @@ from palmares.model import ATHLETE_SHEET, POSITION, Tables
 from palmares.operators.components import connected_components
 from palmares.operators.constraints import typed_rows
 from palmares.operators.frames import union_all, use_all_cores
-from palmares.operators.joins import lookup
+from palmares.operators.joins import lookup, lookup_all
 from palmares.sources.scratch import stage
 
 _DESCRIPTION = ("numsp", "nomsp", "prenomsp", "pays", "datenaissp")
@@ -175,10 +175,10 @@ def _profiles(records: DataFrame) -> DataFrame:
         .agg(F.max("has_rival").alias("has_rival"))
     )
     population = max(records.count(), 1)
-    for trait in _TRAITS:
-        shares = records.groupBy(trait).agg((F.count("*") / population).alias(f"{trait}_share"))
-        profiles = lookup(profiles, shares, trait, keys_like=records)
-    return stage(profiles).withColumn("population", F.lit(population))
+    share = F.count("*") / population
+    shares = [(records.groupBy(name).agg(share.alias(f"{name}_share")), name) for name in _TRAITS]
+    weighted = lookup_all(profiles, shares, keys_like=records)
+    return stage(weighted).withColumn("population", F.lit(population))
 
 
 def _links(profiles: DataFrame, memberships: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from palmares.functions.cells import as_integer, as_participant, evaluated_once
 from palmares.model import POSITION, REGISTRATION_SHEET, RESULT_SHEET, TABLES, IdRanges, Tables
 from palmares.operators.constraints import Batch, readable, required, typed_rows, violations
 from palmares.operators.frames import union_all
-from palmares.operators.joins import lookup, narrowed
+from palmares.operators.joins import lookup_all, narrowed
 from palmares.operators.ordering import number_rows
 from palmares.plans import entries, normalise
 from palmares.plans.database import holds_tables
@@ -231,28 +231,24 @@ def _write(
 
 def withdraw(sheets: Tables, offenders: DataFrame) -> Tables:
     """The sheets, with every participant cell blanked that names one of the ``offenders``."""
-    withdrawn = stage(offenders.select(*PAIR).distinct()).selectExpr(
-        "participant AS _who", "numep AS _event", "true AS _withdrawn"
-    )
-
-    def blank(raw: DataFrame, cells: tuple[str, ...]) -> DataFrame:
-        rows = raw
-        for cell in cells:
-            pair = evaluated_once(_who=as_participant(cell), _event=as_integer("numep"))
-            rows, pairs = rows.selectExpr("*", pair), raw.selectExpr(pair)
-            rows = lookup(rows, withdrawn, ["_event", "_who"], keys_like=pairs)
-            rows = rows.withColumn(cell, F.when(F.isnull("_withdrawn"), F.col(cell)))
-            rows = rows.select(*raw.columns)
-        return rows
-
+    withdrawn = stage(offenders.select(*PAIR).distinct()).selectExpr("*", "true")
     participant_cells = {
         REGISTRATION_SHEET.name: ("numin",),
         RESULT_SHEET.name: ("gold", "silver", "bronze"),
     }
-    return {
-        sheet.name: blank(sheets[sheet.name], participant_cells.get(sheet.name, ()))
-        for sheet in model.SHEETS
-    }
+
+    def blank(name: str) -> DataFrame:
+        raw, cells = entries.spread(sheets[name]), participant_cells[name]
+        named = {f"_who_{cell}": as_participant(cell) for cell in cells}
+        rows = lookup_all(
+            raw.selectExpr("*", evaluated_once(_event=as_integer("numep"), **named)),
+            [(withdrawn.toDF(who, "_event", f"{who}_out"), ["_event", who]) for who in named],
+        )
+        kept = {cell: F.when(F.isnull(f"_who_{cell}_out"), F.col(cell)) for cell in cells}
+        return stage(rows.withColumns(kept).select(*raw.columns))
+
+    blanked = map_concurrently(offenders.sparkSession, blank, participant_cells)
+    return {sheet.name: sheets[sheet.name] for sheet in model.SHEETS} | blanked
 
 
 def insert_outcomes(stored: DataFrame, offered: DataFrame, table: model.Table) -> DataFrame:

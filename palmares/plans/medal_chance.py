@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from palmares.functions.dates import DAYS_PER_YEAR
 from palmares.model import MEDALS, Tables
 from palmares.operators.frames import cached
-from palmares.operators.joins import lookup
+from palmares.operators.joins import lookup, lookup_all
 from palmares.plans.audits import registration_counts
 from palmares.session import map_concurrently
 from palmares.sources.scratch import stage
@@ -116,8 +116,8 @@ def _entries(db: Tables, when: Column) -> DataFrame:
     athletes = db["athletes"].select("numsp", "pays", "datenaissp")
     teams = db["teams"].selectExpr("numeq", "pays AS team_country")
     entries = lookup(registrations, stage(events), "numep", "inner")
-    entries = lookup(entries, athletes, "numsp", keys_like=registrations)
-    return lookup(entries, teams, "numeq", keys_like=registrations).selectExpr(
+    entries = lookup_all(entries, [(athletes, "numsp"), (teams, "numeq")], keys_like=registrations)
+    return entries.selectExpr(
         *registrations.columns,
         "even_chance",
         "coalesce(team_country, pays) AS pays",
@@ -149,10 +149,10 @@ def _features(
     sources = {whose: (key, records[whose]) for whose, key in _RECORD_KEYS.items()}
     sources["members"] = ("numeq", stage(members))
 
-    rows, traits = entries, {}
+    lookups, traits = [], {}
     for whose, (key, record) in sources.items():
         record = record.selectExpr(key, f"won AS {whose}_won", f"expected AS {whose}_expected")
-        rows = lookup(rows, record, key, keys_like=entries)
+        lookups.append((record, key))
         own = ("won", "even_chance") if leave_own_result_out and whose != "members" else (0, 0)
         prior = _PRIOR_MEDALS[whose]
         ratio = f"({whose}_won - {own[0]} + {prior}) / ({whose}_expected - {own[1]} + {prior})"
@@ -162,7 +162,8 @@ def _features(
     traits["age_squared"] = F.coalesce(age * age, F.lit(0.0))
     traits["age_unknown"] = age.isNull().cast("double")
 
-    rows = stage(rows.withColumns(traits).select(*entries.columns, *_TRAITS))
+    rows = lookup_all(entries, lookups).withColumns(traits)
+    rows = stage(rows.select(*entries.columns, *_TRAITS))
     fields = rows.groupBy("numep").agg(*(F.avg(name).alias(f"mean_{name}") for name in _TRAITS))
     # With three entries or fewer a medal is all but certain.
     even = F.least("even_chance", F.lit(0.97))

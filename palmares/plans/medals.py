@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from palmares import model
 from palmares.functions.dates import calendar_year
 from palmares.model import MEDALS, IdRanges, Tables
-from palmares.operators.joins import lookup
+from palmares.operators.joins import lookup, lookup_all
 from palmares.plans import entries, normalise
 from palmares.plans.eligibility import Rulebook
 
@@ -171,6 +171,6 @@ def _with_countries(entrants: DataFrame, db: Tables) -> DataFrame:
     """Add ``team_country``, and as ``pays`` that or else the athlete's country."""
     teams = db["teams"].selectExpr("numeq", "pays AS team_country")
     athletes = db["athletes"].select("numsp", "pays")
-    entrants = lookup(entrants, teams, "numeq", keys_like=db["registrations"])
-    entrants = lookup(entrants, athletes, "numsp", keys_like=db["registrations"])
+    countries = [(teams, "numeq"), (athletes, "numsp")]
+    entrants = lookup_all(entrants, countries, keys_like=db["registrations"])
     return entrants.withColumn("pays", F.coalesce("team_country", "pays"))

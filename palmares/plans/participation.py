@@ -12,7 +12,7 @@ from palmares.functions.dates import DAYS_PER_YEAR, calendar_year, years_old
 from palmares.model import REGISTRATION_SHEET, Tables
 from palmares.operators.components import label_links
 from palmares.operators.constraints import typed_rows
-from palmares.operators.joins import join_many, lookup
+from palmares.operators.joins import join_many, lookup, lookup_all
 from palmares.operators.sketches import heavy_hitters
 from palmares.sources.scratch import stage
 
@@ -132,7 +132,7 @@ def estimate_participation(db: Tables) -> DataFrame:
 def estimate_age_quantiles(db: Tables, percents: Sequence[int]) -> DataFrame:
     """Percentiles of individual entrants' age in days on the day, per discipline and category."""
     entered = db["registrations"].select("numin", "numep", "numsp").dropna()
-    born = lookup(entered, db["athletes"].select("numsp", "datenaissp").dropna(), "numsp", "inner")
+    births = db["athletes"].select("numsp", "datenaissp").dropna()
     events = _dated_events(db).select("numep", "dateep", "nomdi", "categorieep")
     quantiles = F.percentile_approx(
         F.datediff("dateep", "datenaissp").cast("bigint"),
@@ -140,7 +140,7 @@ def estimate_age_quantiles(db: Tables, percents: Sequence[int]) -> DataFrame:
         _QUANTILE_ACCURACY,
     )
     return (
-        lookup(born, events, "numep", "inner", keys_like=entered)
+        lookup_all(entered, [(births, "numsp"), (events, "numep")], "inner")
         .groupBy("nomdi", "categorieep")
         .agg(F.count("*").alias("n_entries"), quantiles.alias("days"))
         .withColumns({f"p{percent}_days": F.col("days")[i] for i, percent in enumerate(percents)})

@@ -71,7 +71,7 @@ def _joinable(starts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], Dat
 
     Every iteration then shuffles only the values per athlete or event, never the starts.
     """
-    hot = HotKeys.find(starts, [key])
+    (hot,) = HotKeys.find(starts, [key])
     on = [key, LANE] if hot.lanes else [key]
     placed = hot.deal(starts) if hot.lanes else starts
     with cached(placed.repartition(shuffle_partitions(starts.sparkSession), *on)) as placed:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from palmares.operators.joins import HotKeys, join_many, lookup, narrowed
+from palmares.operators.joins import HotKeys, join_many, lookup, lookup_all, narrowed
 from palmares.operators.sketches import heavy_hitters
 from palmares.session import temporary_settings
 from tests.support import rows_of
@@ -49,6 +49,16 @@ def test_lookup_spreads_hot_and_null_keys(facts, table):
     assert largest_share(lookup(facts, table, "key")) < 2 / TASKS
 
 
+@pytest.mark.parametrize("last", ["key", "other"])
+def test_one_pass_finds_the_hot_values_of_several_keys(facts, table, last):
+    facts = facts.withColumn("other", F.expr("IF(id % 2 = 0, 11, id % 1000)"))
+    tables = [(table, "key"), (table.toDF("other", "more"), "other")]
+    joined = lookup_all(facts, sorted(tables, key=lambda pair: pair[1] == last))
+    plain = facts.join(*tables[0], "left").join(*tables[1], "left")
+    assert rows_of(joined.select(*plain.columns)) == rows_of(plain)
+    assert largest_share(joined) < 2 / TASKS
+
+
 def test_a_misleading_stand_in_does_not_change_the_result(facts, table):
     stand_in = facts.withColumn("key", F.lit(9).cast("bigint"))
     joined = lookup(facts, table, "key", keys_like=stand_in)
@@ -81,8 +91,8 @@ def test_a_table_is_narrowed_only_by_keys_that_can_be_broadcast(spark):
 
 
 def test_even_and_empty_tables_have_no_hot_keys(table):
-    assert not HotKeys.find(table, ["key"]).lanes
-    assert not HotKeys.find(table.where("value < 0"), ["key"]).lanes
+    assert not HotKeys.find(table, ["key"])[0].lanes
+    assert not HotKeys.find(table.where("value < 0"), ["key"])[0].lanes
 
 
 @pytest.mark.parametrize("order", ["id", "-id", "xxhash64(id)"])
