@@ -22,10 +22,10 @@ Key = str | Sequence[str]
 
 LANE = "_lane"
 
-# A key is hot if it would fill half a task. Lanes are much smaller than a task, because they reach
-# the tasks by hash and large ones would pile up. Keys rarer than one row in 10,000 are left to
-# adaptive execution, which bounds the list of hot keys.
-_HOT_KEYS_PER_TASK = 2
+# Keys and lanes reach the tasks by hash, and large ones would pile up. So a key is hot if eight
+# like it would fill a task, and a lane is smaller still. Keys rarer than one row in 10,000 are left
+# to adaptive execution, which bounds the list of hot keys.
+_HOT_KEYS_PER_TASK = 8
 _LANES_PER_TASK = 32
 _RAREST_HOT_KEY = 10_000
 # How many times larger than its keys a table must be to pay for one more pass over them.

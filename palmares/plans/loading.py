@@ -7,7 +7,7 @@ entry that breaks an eligibility rule is set aside with its medals, or aborts th
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial, reduce
+from functools import reduce
 from operator import add
 from typing import Literal
 
@@ -218,15 +218,24 @@ def _write(
 
     Each output is worked out in its writer's thread, and starts as soon as its inputs are staged.
     """
-    tables = {name: partial(layout_table, rows, name) for name in model.LAYOUT}
-    tables[model.UNKNOWN_PARTICIPANTS] = partial(rows.get, model.UNKNOWN_PARTICIPANTS)
-    findings = {name: partial(reports.get, name) for name in reports}
-    findings |= {REFUSED: lambda: load.refused, LOST_MEDALS: lambda: load.lost_medals}
-    rejects = {f"{REJECTED_ROWS}/{name}": partial(load.rejected_rows, [name]) for name in TABLES}
-    outputs = tables | findings | rejects
-    written = target.write(LazyTables(outputs, lambda name: outputs[name]()))
-    written[REJECTED_ROWS] = reduce(add, map(written.pop, rejects))
-    return {name: written.pop(name) for name in tables}, written
+    tables, findings = [*model.LAYOUT, model.UNKNOWN_PARTICIPANTS], [REFUSED, LOST_MEDALS, *reports]
+    rejects = {f"{REJECTED_ROWS}/{name}": name for name in TABLES}
+
+    def output(name: str) -> DataFrame:
+        if name in tables:
+            return layout_table(rows, name) if name in model.LAYOUT else rows[name]
+        if name in rejects:
+            return load.rejected_rows([rejects[name]])
+        if name in reports:
+            return reports[name]
+        return load.refused if name == REFUSED else load.lost_medals
+
+    written = target.write(LazyTables([*tables, *findings, *rejects], output))
+    all_rejects = reduce(add, (written[name] for name in rejects))
+    return (
+        {name: written[name] for name in tables},
+        {name: written[name] for name in findings} | {REJECTED_ROWS: all_rejects},
+    )
 
 
 def withdraw(sheets: Tables, offenders: DataFrame) -> Tables:
