@@ -108,8 +108,11 @@ class Batch:
     @cached_property
     def winners(self) -> DataFrame:
         """The table's columns and the source position of the first valid row of each key."""
-        rows = self.valid.selectExpr(*self.table.columns, *POSITION)
-        return first_per_key(rows, self.table.key) if self.repeats_keys else rows
+        return self._first_rows(self.table.columns)
+
+    def winning(self, *columns: str) -> DataFrame:
+        """Just some ``columns`` of the winners, the key among them. The others aren't shuffled."""
+        return self._first_rows(columns).drop(*POSITION)
 
     def offer_to(self, stored: DataFrame | None) -> DataFrame:
         """The winners, with ``is_new`` true for those that an insert into ``stored`` adds."""
@@ -133,3 +136,7 @@ class Batch:
         for reason, rows in lost.items():
             report = report.union(rows.selectExpr(*POSITION, f"'{key}'", f"'{reason}'", "NULL"))
         return report
+
+    def _first_rows(self, columns: Sequence[str]) -> DataFrame:
+        rows = self.valid.selectExpr(*columns, *POSITION)
+        return first_per_key(rows, self.table.key) if self.repeats_keys else rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from palmares.operators.frames import union_all
 from palmares.operators.joins import lookup_all, narrowed
 from palmares.plans.entries import ENTRANT, IS_ENTRY, PAIR, entry_rows, spread
 
+EVENT_TERMS = ("numep", "formeep", "categorieep", "nbsportifsep")
 # The number of members that an event asks of a team, or null if any number will do.
 REQUIRED_SIZE = (
     f"CASE formeep WHEN '{PAIR_FORM}' THEN {PAIR_SIZE} WHEN '{TEAM_FORM}' THEN nbsportifsep END"
@@ -94,7 +96,7 @@ def message_of(rule_column: str) -> Column:
 
 def event_terms(db: Tables) -> DataFrame:
     """What each event asks of those who enter it."""
-    return db["sport_events"].select("numep", "formeep", "categorieep", "nbsportifsep")
+    return db["sport_events"].select(*EVENT_TERMS)
 
 
 def member_counts(memberships: DataFrame) -> DataFrame:
@@ -102,6 +104,14 @@ def member_counts(memberships: DataFrame) -> DataFrame:
     return memberships.groupBy("numeq").agg(F.count("*").alias("n_members"))
 
 
+def as_participants(athletes: DataFrame, teams: DataFrame) -> DataFrame:
+    """Athletes and teams in one frame, by the id and kind that entries know them under."""
+    return union_all(
+        rows.selectExpr(f"{key} AS participant_id", f"'{kind}' AS kind", f"* EXCEPT ({key})")
+        for rows, key, kind in ((athletes, "numsp", ATHLETE), (teams, "numeq", TEAM))
+    )
+
+
 @dataclass(frozen=True, eq=False)
 class Rulebook:
     """What the rules need to know about a database: its events, and one row per participant."""
@@ -111,18 +121,16 @@ class Rulebook:
 
     @classmethod
     def of(cls, db: Tables) -> Rulebook:
-        athletes = db["athletes"].selectExpr(
-            f"'{ATHLETE}' AS kind", "numsp AS participant_id", "categoriesp"
-        )
-        teams = member_counts(db["memberships"]).selectExpr(
-            f"'{TEAM}' AS kind", "numeq AS participant_id", "n_members"
-        )
-        return cls(event_terms(db), union_all([athletes, teams]))
+        athletes = db["athletes"].select("numsp", "categoriesp")
+        return cls(event_terms(db), as_participants(athletes, member_counts(db["memberships"])))
 
-    def judge(self, entries: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
+    def judge(
+        self, entries: DataFrame, drawn_from: DataFrame | None = None, fetch: Sequence[str] = ()
+    ) -> DataFrame:
         """Add the first ``rule`` that each entry breaks, or null, and ``event_known``.
 
         If ``entries`` is costly to compute, pass the cheaper rows that all of them are drawn from.
+        ``fetch`` names further columns of the participants to add in the same join.
         """
         source = entries if drawn_from is None else drawn_from
         tables = [
@@ -134,7 +142,10 @@ class Rulebook:
             f"WHEN kind = '{rule.kind}' AND {rule.broken} THEN '{rule.name}'" for rule in RULES
         )
         return facts.selectExpr(
-            *entries.columns, f"CASE {cases} END AS rule", "formeep IS NOT NULL AS event_known"
+            *entries.columns,
+            *fetch,
+            f"CASE {cases} END AS rule",
+            "formeep IS NOT NULL AS event_known",
         )
 
     def gate(self, raw: DataFrame, ranges: IdRanges) -> DataFrame:

@@ -10,7 +10,7 @@ from palmares.functions.dates import calendar_year
 from palmares.model import MEDALS, IdRanges, Tables
 from palmares.operators.joins import lookup, lookup_all
 from palmares.plans import entries, normalise
-from palmares.plans.eligibility import Rulebook
+from palmares.plans.eligibility import EVENT_TERMS, Rulebook, as_participants, member_counts
 
 COUNTS = ("nbor", "nbargent", "nbbronze")
 
@@ -139,10 +139,9 @@ def medals_per_participant(db: Tables) -> DataFrame:
 
 def delivered_countries(sheets: Tables, ranges: IdRanges) -> DataFrame:
     """The country of every participant that the athlete sheet defines, by kind and id."""
-    teams = normalise.teams(sheets, ranges).winners
-    athletes = normalise.athletes(sheets, ranges).winners
-    return teams.selectExpr(f"'{model.TEAM}' AS kind", "numeq AS participant_id", "pays").union(
-        athletes.selectExpr(f"'{model.ATHLETE}'", "numsp", "pays")
+    return as_participants(
+        normalise.athletes(sheets, ranges).winning("numsp", "pays"),
+        normalise.teams(sheets, ranges).winning("numeq", "pays"),
     )
 
 
@@ -152,19 +151,14 @@ def ranking_from_sheets(sheets: Tables, ranges: IdRanges) -> DataFrame:
     A medallist who never registered is entered by the load, and eligibility doesn't depend on the
     registration id. The registration sheet, by far the largest, therefore needn't be read at all.
     """
-    rulebook = Rulebook.of(
-        {
-            "sport_events": normalise.sport_events(sheets).winners,
-            "athletes": normalise.athletes(sheets, ranges).winners,
-            "memberships": normalise.memberships(sheets).winners,
-        }
-    )
+    events = normalise.sport_events(sheets).winning(*EVENT_TERMS)
+    athletes = normalise.athletes(sheets, ranges).winning("numsp", "pays", "categoriesp")
+    teams = normalise.teams(sheets, ranges).winning("numeq", "pays")
+    teams = teams.join(member_counts(normalise.memberships(sheets).winners), "numeq", "full")
     claims = entries.claims(sheets[model.RESULT_SHEET.name], ranges)
     winners = entries.winning_claims(claims).select(*entries.AWARD, *entries.ENTRANT)
-    eligible = rulebook.judge(winners, drawn_from=claims).where("rule IS NULL")
-    countries = delivered_countries(sheets, ranges)
-    medals = lookup(eligible, countries, entries.ENTRANT, keys_like=claims)
-    return rank_countries(tally(medals, "pays"))
+    judged = Rulebook(events, as_participants(athletes, teams)).judge(winners, claims, ["pays"])
+    return rank_countries(tally(judged.where("rule IS NULL"), "pays"))
 
 
 def _with_countries(entrants: DataFrame, db: Tables) -> DataFrame:

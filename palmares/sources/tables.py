@@ -56,6 +56,22 @@ class LazyTables(Mapping[str, DataFrame]):
         return len(self._names)
 
 
+class _FoundTables(LazyTables):
+    """Lists only the tables that are there. Asking for another one raises FileNotFoundError."""
+
+    def __contains__(self, name: object) -> bool:
+        try:
+            return self[name] is not None
+        except (KeyError, FileNotFoundError):
+            return False
+
+    def __iter__(self) -> Iterator[str]:
+        return (name for name in super().__iter__() if name in self)
+
+    def __len__(self) -> int:
+        return sum(1 for _ in self)
+
+
 def open_tables(spark: SparkSession, path: str) -> Tables:
     """The working tables and raw sheets at ``path``.
 
@@ -73,7 +89,7 @@ def open_tables(spark: SparkSession, path: str) -> Tables:
                 return spark.read.load(table_path, file_format, SCHEMAS[name], **options)
         return _absent(spark, path, name)
 
-    return LazyTables(SCHEMAS, read)
+    return _FoundTables(SCHEMAS, read)
 
 
 def tables_of(snapshot: Snapshot) -> Tables:
@@ -86,7 +102,7 @@ def tables_of(snapshot: Snapshot) -> Tables:
             return from_layout(snapshot, name)
         return _absent(snapshot.spark, snapshot.location, name)
 
-    return LazyTables(SCHEMAS, read)
+    return _FoundTables(SCHEMAS, read)
 
 
 def empty_tables(spark: SparkSession) -> Tables:

@@ -17,7 +17,8 @@ def created(spark, odd_dir, location):
 
 
 def test_stored_rows_come_back_unchanged(spark, odd_dir, created):
-    before, after = open_tables(spark, odd_dir), open_tables(spark, created.location)
+    before, after = open_tables(spark, odd_dir), dict(open_tables(spark, created.location))
+    assert "sheet_athletes" not in after
     for name in TABLES:
         kept = before[name].where(f"medal IN {MEDALS}") if name == "medals" else before[name]
         assert rows_of(after[name]) == rows_of(kept), name
