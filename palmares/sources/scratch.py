@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import RLock
@@ -54,11 +54,14 @@ def stage(frame: DataFrame) -> DataFrame:
     Its readers share the work, prune columns and know its true size when they plan a join. The
     files last until the enclosing ``staging_scope`` ends or, outside one, the application.
     """
-    spark = frame.sparkSession
-    folder = _scope.get() or _application_folder(spark)
-    path = f"{folder.path}/{uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stage_in(_current_folder(frame.sparkSession), frame)
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the frame that ``build`` returns, and free whatever it staged on the way there."""
+    folder = _current_folder(spark)
+    with staging_scope(spark):
+        return _stage_in(folder, build())
 
 
 @contextmanager
@@ -83,6 +86,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _stage_in(folder: TransientFolder, frame: DataFrame) -> DataFrame:
+    path = f"{folder.path}/{uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> TransientFolder:
+    return _scope.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> TransientFolder:
     with _lock:
         parent = shared_folder(spark)
