@@ -30,7 +30,9 @@ from palmares.llm.segments import best_segment
 
 # How likely a token in each place is to be content, for a feature that no labelled page shows.
 _PRIOR_CHANCE = {ARTICLE: 0.99, CORE: 0.92, BESIDE_CORE: 0.2, BESIDE_ARTICLE: 0.01}
-_PRIOR_TOKENS = 200
+# The prior counts as so many tokens and such a share of all tokens in its place, so that a feature
+# which only a few unusual pages show stays close to it.
+_PRIOR_TOKENS, _PRIOR_SHARE = 200, 0.02
 # A tag that is surely not content costs as much as this many sure words gain.
 _TAG_COST = 3.25
 
@@ -39,15 +41,13 @@ _COUNTS = {"place": "string", "kind": "string", "is_content": "boolean", "n": "l
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """Per feature, how many labelled tokens were content and how many there were in all."""
+    """Per feature, the chance that a token is content. The default has only the priors."""
 
-    counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
+    chances: Mapping[tuple[str, str], float] = field(default_factory=dict)
 
     def score(self, item: Item) -> float:
         """A word gains its chance of being content; a tag costs by its chance of not being."""
-        content, total = self.counts.get(item.feature, (0, 0))
-        prior = _PRIOR_CHANCE[item.feature[0]]
-        chance = (content + prior * _PRIOR_TOKENS) / (total + _PRIOR_TOKENS)
+        chance = self.chances.get(item.feature) or _PRIOR_CHANCE[item.feature[0]]
         return item.count * chance if isinstance(item.token, str) else _TAG_COST * (chance - 1)
 
     def main_text(self, html: str) -> str:
@@ -88,7 +88,14 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
         .agg(F.sum(F.col("n") * F.col("is_content").cast("int")), F.sum("n"))
         .collect()
     )
-    return TokenWeights({(place, kind): (content, total) for place, kind, content, total in counts})
+    strength = dict.fromkeys(_PRIOR_CHANCE, _PRIOR_TOKENS)
+    for place, _, _, total in sorted(counts):
+        strength[place] += _PRIOR_SHARE * total
+    chances = {
+        (place, kind): (content + _PRIOR_CHANCE[place] * strength[place]) / (n + strength[place])
+        for place, kind, content, n in counts
+    }
+    return TokenWeights(chances)
 
 
 def extract_main_text(
@@ -124,15 +131,16 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _label_items(items: Sequence[Item], lines: set[str]) -> list[bool]:
-    """Text is content if its block is one of ``lines``, and a tag if it lies between such text."""
+    """Text is content if its block is one of ``lines``, and a tag if it lies among such blocks."""
     in_label, start = [False] * len(items), 0
     for stop in [*(at for at, item in enumerate(items) if _ends_block(item)), len(items)]:
         if plain_text(item.token for item in items[start:stop]) in lines:
             in_label[start:stop] = [True] * (stop - start)
         start = stop + 1
-    found = [at for at, is_content in enumerate(in_label) if is_content] or [-1]
+    found = [at for at, is_content in enumerate(in_label) if is_content]
+    among = range(found[0] - 1, found[-1] + 2) if found else ()
     return [
-        in_label[at] if isinstance(item.token, str) else found[0] <= at <= found[-1]
+        in_label[at] if isinstance(item.token, str) else at in among
         for at, item in enumerate(items)
     ]
 

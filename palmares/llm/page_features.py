@@ -71,6 +71,7 @@ class _Element:
     block: str = ""
     box: _Element | None = None
     stop: int = 0
+    has_end_tag: bool = False
     is_furniture: bool = False
     is_article: bool = False
     has_headline: bool = False
@@ -111,10 +112,11 @@ class _Page:
             elif self.open[token.name] and token.name not in ("html", "body"):
                 while self.current.name != token.name:
                     self._end(at)
-                self._end(at + 1)
+                self.current.has_end_tag = True
+                self._end(at)
         while self.current is not self.root:
             self._end(len(self.tokens))
-        self.root.stop = len(self.tokens) + 1
+        self.root.stop = len(self.tokens)
 
     def items(self) -> Iterator[Item]:
         shown = list(self._outside_furniture())
@@ -202,7 +204,7 @@ class _Page:
         while at < len(self.tokens):
             yield at
             element = self.opened_at.get(at)
-            at = element.stop if element and element.is_furniture else at + 1
+            at = element.stop + element.has_end_tag if element and element.is_furniture else at + 1
 
     def _centre(self, shown: list[int]) -> tuple[_Element, str, str]:
         """The element that places are measured from, and the names of its inside and outside."""
@@ -219,11 +221,11 @@ class _Page:
         for at in shown:
             if holder := self.holders.get(at):
                 box = holder if holder.name in _BOXES else holder.box
-                box.nearby_prose += self.counts[at]
+                prose = self.counts[at] * (0.3 if self.kinds[at] == "short text" else 1)
+                box.nearby_prose += prose
                 if box.box:
                     # Loose text in a box is often just one paragraph of the box around it.
-                    share = 0.4 if holder.block in _PARAGRAPHS else 0.7
-                    box.box.nearby_prose += share * self.counts[at]
+                    box.box.nearby_prose += prose * (0.4 if holder.block in _PARAGRAPHS else 0.7)
         boxes = [*elements, self.root]
         best = max(boxes, key=lambda each: each.nearby_prose * (1 + 2 * each.has_headline))
         return best, CORE, BESIDE_CORE
