@@ -4,7 +4,7 @@
    a Dirichlet prior. Those that are clearly toxic form the lexicon. All other words share one
    slightly negative score.
 2. One linear scan finds all maximal-scoring segments of a text.
-3. In clean text such segments arise by chance, at a rate per word and with exponential scores, so
+3. In clean text such segments arise by chance, at a steady rate and with exponential scores, so
    the best of them follows an extreme-value law (Karlin and Altschul, 1990). That law gives each
    segment a p-value which allows for the length of its text.
 4. The p-values of a text's passages are combined, and a logistic curve makes a probability of them.
@@ -19,8 +19,10 @@ import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby, repeat
+from operator import itemgetter
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,7 +44,7 @@ _MIN_G_STATISTIC = 15.0
 
 _WORD = re.compile(r"\w+")
 _SEGMENT = pa.struct({"start": pa.int32(), "length": pa.int32(), "log_odds": pa.float64()})
-_SCAN = pa.struct({"n_words": pa.int64(), "segments": pa.list_(_SEGMENT)})
+_SCAN = pa.struct({"n_chars": pa.int64(), "segments": pa.list_(_SEGMENT)})
 
 
 @dataclass(frozen=True)
@@ -53,31 +55,35 @@ class Lexicon:
     background: float = -1.0
 
     def scanner(self) -> Callable[[str], dict]:
-        """A function from a text to its ``n_words`` and its maximal ``segments``."""
+        """A function from a text to its ``n_chars`` and its maximal ``segments``.
+
+        Most texts hold no term, so none of their words scores above zero. One pass of an automaton
+        over the whole text shows that much faster than scoring word by word.
+        """
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for term in self.log_odds:
+            automaton.add_word(term.removesuffix("*"))
+        automaton.make_automaton()
 
         @lru_cache(maxsize=2**17)
         def score(word: str) -> float:
-            return max(self.log_odds.get(term, self.background) for term in _terms(word))
+            return max(map(self.log_odds.get, _terms(word), repeat(self.background)))
 
         def scan(text: str) -> dict:
-            steps, spans, n_words, passed = [], [], 0, 0
-            for offset, piece in text_pieces(text):
-                words = _WORD.findall(piece)
-                scores = np.fromiter(map(score, words), float, len(words))
-                hits = np.flatnonzero(scores > 0).tolist()
-                places = [match.span() for match in _WORD.finditer(piece)] if hits else []
-                for at in hits:
-                    # A word that stutters on is evidence once.
-                    if at == 0 or words[at] != words[at - 1]:
-                        # All the ordinary words since the last hit make a single step down.
-                        steps += [(n_words + at - passed) * self.background, scores[at]]
-                        spans += [None, (offset + places[at][0], offset + places[at][1])]
-                    passed = n_words + at + 1
-                n_words += len(words)
-            return {
-                "n_words": n_words,
-                "segments": [_in_text(each, spans) for each in maximal_segments(steps)],
-            }
+            steps, spans, ordinary = [], [], 0
+            pieces = (piece.casefold() for _, piece in text_pieces(text) if self.log_odds)
+            if any(chain.from_iterable(map(automaton.iter, pieces))):
+                # A word that stutters on is evidence once.
+                for word, matches in groupby(_WORD.finditer(text), itemgetter(0)):
+                    if (log_odds := score(word)) <= 0:
+                        ordinary += 1
+                        continue
+                    # All the ordinary words since the last toxic one make a single step down.
+                    steps += [ordinary * self.background, log_odds]
+                    spans += [None, next(matches).span()]
+                    ordinary = 0
+            segments = [_in_text(each, spans) for each in maximal_segments(steps)]
+            return {"n_chars": len(text), "segments": segments}
 
         return scan
 
@@ -87,24 +93,24 @@ class ToxicityModel:
     """A lexicon with its calibration. The default has learnt nothing and scores every text 0."""
 
     lexicon: Lexicon = Lexicon()
-    # Chance segments per clean word, and how fast they thin out as their score rises.
+    # Chance segments per character of clean text, and how fast they thin out as their score rises.
     chance_rate: float = 1.0
     decay: float = 1.0
     significance: float = 0.01
     intercept: float = -math.inf
     slope: float = 0.0
 
-    def p_value(self, log_odds: Column, n_words: Column) -> Column:
+    def p_value(self, log_odds: Column, n_chars: Column) -> Column:
         """The chance that a clean text of this length has a segment that scores as high."""
-        return -F.expm1(-F.exp(self._log_expected(log_odds, n_words)))
+        return -F.expm1(-F.exp(self._log_expected(log_odds, n_chars)))
 
     def evidence(self, scan: Column) -> Column:
         """The summed surprise of a text's significant segments, or else that of its best one."""
 
         def surprise(segment: Column) -> Column:
             # A tiny p-value equals the expected count, whose logarithm doesn't underflow.
-            expected = self._log_expected(segment["log_odds"], scan["n_words"])
-            p_value = self.p_value(segment["log_odds"], scan["n_words"])
+            expected = self._log_expected(segment["log_odds"], scan["n_chars"])
+            p_value = self.p_value(segment["log_odds"], scan["n_chars"])
             return F.when(expected < -30, -expected).otherwise(-F.log(p_value))
 
         def combined(surprises: Column) -> Column:
@@ -117,8 +123,8 @@ class ToxicityModel:
     def probability(self, scan: Column) -> Column:
         return 1 / (1 + F.exp(-(self.evidence(scan) * self.slope + self.intercept)))
 
-    def _log_expected(self, log_odds: Column, n_words: Column) -> Column:
-        return F.log(n_words * self.chance_rate) - (log_odds - _MIN_LOG_ODDS) * self.decay
+    def _log_expected(self, log_odds: Column, n_chars: Column) -> Column:
+        return F.log(n_chars * self.chance_rate) - (log_odds - _MIN_LOG_ODDS) * self.decay
 
 
 def fit_toxicity(
@@ -175,7 +181,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     scan = F.col(name)
     tested = F.transform(
         scan["segments"],
-        lambda each: each.withField("p_value", model.p_value(each["log_odds"], scan["n_words"])),
+        lambda each: each.withField("p_value", model.p_value(each["log_odds"], scan["n_chars"])),
     )
     passages = F.filter(tested, lambda each: each["p_value"] <= model.significance)
     return (
@@ -198,7 +204,7 @@ def drop_toxic(
 
 def _terms(word: str) -> tuple[str, ...]:
     """A word and its stem, through which rare forms of a word learn from each other."""
-    word = word.lower()
+    word = word.casefold()
     return (word, f"{word[:STEM_LETTERS]}*") if len(word) >= STEM_LETTERS else (word,)
 
 
@@ -313,8 +319,8 @@ def _fit_chance_law(scans: DataFrame) -> tuple[float, float]:
     scores = F.col("scan.segments.log_odds")
     excess = F.aggregate(scores, F.lit(0.0), lambda total, score: total + score - _MIN_LOG_ODDS)
     clean = scans.where(~F.col("toxic"))
-    words, found, excess = clean.agg(*map(F.sum, ("scan.n_words", F.size(scores), excess))).first()
-    return (found + 1) / (words + 1), (found + 1) / (excess + 1)
+    chars, found, excess = clean.agg(*map(F.sum, ("scan.n_chars", F.size(scores), excess))).first()
+    return (found + 1) / (chars + 1), (found + 1) / (excess + 1)
 
 
 def _fit_logistic(

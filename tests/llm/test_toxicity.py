@@ -53,7 +53,8 @@ def test_every_passage_of_a_very_long_text_is_found_where_it_is(spark, model):
 
 
 def test_the_same_words_surprise_less_in_a_longer_text(spark, model):
-    short, long, stutter = scored(spark, model, "zork ka lo", "zork " + "ka " * 9000, "zork " * 3)
+    texts = ("zork kalo mika", "zork " + "ka lo " * 9000, "zork zork zork")
+    short, long, stutter = scored(spark, model, *texts)
     assert long.score < short.score == stutter.score
 
 
