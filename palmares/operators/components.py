@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from palmares.operators.frames import empty_frame
 from palmares.operators.joins import lookup, lookup_all
-from palmares.sources.scratch import stage
+from palmares.sources.scratch import stage, stage_result
 
 _LABELS = "node bigint, component bigint"
 _BATCHES_IN_MEMORY = 200
@@ -43,6 +43,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is the id of some node of the component.
     """
+    return stage_result(edges.sparkSession, lambda: _contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     passes = []
     while not (edges := _stage_distinct(edges)).isEmpty():
         groups = stage(_group_nodes(edges, seed=len(passes)))
@@ -51,8 +55,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if not passes:
         return empty_frame(edges.sparkSession, _LABELS)
     labels = passes.pop()
-    for groups in reversed(passes):
-        labels = stage(_relabel(groups, labels, "component"))
+    while passes:
+        labels = _relabel(passes.pop(), labels, "component")
+        labels = stage(labels) if passes else labels
     return labels
 
 

@@ -1,12 +1,15 @@
 """Deciding which stored and delivered athlete records are one person.
 
 Records with one id are one person, as they are to the database. Different ids are tied together by
-*match keys*, each of which tolerates one kind of change. Everyone who shares a key is linked to its
-first bearer and the links are closed transitively, so no two records are ever compared.
+*match keys*, each of which tolerates one kind of change, so no two records are ever compared. Every
+key holds the whole first name and the category, since that is all that tells twins apart.
 
-Two safeguards keep people apart. No key tolerates another first name, since that is all that tells
-twins apart. And a record gets no key that strangers are likely to share, judging by how common its
-values are, so matching grows stricter by itself for common names and for larger populations.
+Records that fully agree on a *firm* key are always linked. Weaker evidence only names candidates: a
+key that isn't firm, or a record that says less than another, such as Jean beside Jean-Pierre. A
+person joins their best candidate if there is just one. As nobody joins more than one, and only
+someone who says at least as much, no chain can lead from Jean-Pierre over Jean to Jean-Paul.
+
+A decision thus depends on the records that share a key, never on how many others there are.
 """
 
 from __future__ import annotations
@@ -18,116 +21,120 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palmares.functions.text import fold_accents, tidy_spaces
-from palmares.model import ATHLETE_SHEET, POSITION, Tables
+from palmares.model import ATHLETE_CATEGORIES, ATHLETE_SHEET, POSITION, Tables
 from palmares.operators.components import connected_components
 from palmares.operators.constraints import typed_rows
 from palmares.operators.frames import union_all, use_all_cores
 from palmares.operators.joins import lookup, lookup_all
-from palmares.sources.scratch import stage
+from palmares.sources.scratch import stage, stage_result
 
-_DESCRIPTION = ("numsp", "nomsp", "prenomsp", "pays", "datenaissp")
+_DESCRIPTION = ("numsp", "nomsp", "prenomsp", "pays", "categoriesp", "datenaissp")
 _TRAITS = ("surname", "first_name", "country", "born")
-_ALL_BUT_BIRTH_DAY = ("surname", "first_name", "country")
 # Stand-ins for missing ids start here, above every id that a sheet can hold.
 _FIRST_STAND_IN = 2**62
-# The first word of three or more letters that isn't one of the longer name particles.
-_MAIN_WORD = r"(?<!\p{L})(?!(?:ben|bin|das|del|della|den|der|des|dos|ibn|van|von)\P{L})\p{L}{3,}"
+# Particles that come and go in front of a surname.
+_PARTICLES = (
+    "al ben bin d da das de del della den der des di dos du el ibn l la le o van von".split()
+)
 
 
 @dataclass(frozen=True)
 class MatchKey:
-    """One way in which two records of a person may agree.
+    """One way in which two records with the same first name and category may agree.
 
-    ``same`` are the traits that must be equal. ``rough`` is SQL for a coarser value that must be
-    equal too, and ``by_chance`` is how often it is for two strangers. A record gets the key if
-    fewer than ``plausibility`` strangers are expected to share it, that being roughly the share of
-    records with a true duplicate of this kind. A key links nobody if its bearers have several
-    values of the SQL expression ``unanimous``.
+    ``same`` is SQL for the values that must be equal; a record that lacks one doesn't get the key.
+    ``says_more`` is true of a record that knows something the key leaves out, and ``doubtful`` of
+    one whose match under this key is to be reported but not made.
     """
 
     name: str
     same: tuple[str, ...]
-    plausibility: float
-    rough: str = "0"
-    by_chance: float = 1.0
-    unanimous: str = "NULL"
+    is_firm: bool = False
+    first_name: str = "first_name"
+    says_more: str = "false"
+    doubtful: str = "false"
 
 
-_SAME_DETAILS = MatchKey("same_details", _TRAITS, plausibility=1e-2)
-_MISSPELT_SURNAME = MatchKey(
-    "misspelt_surname", ("first_name", "country", "born"), 5e-3, rough="gapped", by_chance=2e-3
-)
-_NEW_SURNAME = MatchKey("new_surname", ("first_name", "born"), 1e-3, rough="numeq", by_chance=0.0)
+_SAME_DETAILS = MatchKey("same_details", ("surname", "country", "born"), is_firm=True)
+_MISSPELT_SURNAME = MatchKey("misspelt_surname", ("gapped", "country", "born"), is_firm=True)
+_NEW_SURNAME = MatchKey("new_surname", ("born", "numeq"), is_firm=True)
 _OTHER_CHANGES = (
-    MatchKey("new_country", ("surname", "first_name", "born"), 5e-4),
-    MatchKey("no_birth_day", _ALL_BUT_BIRTH_DAY, 1e-2, unanimous="born"),
+    # The first of January often stands for an unknown day, which leaves little but the name.
+    MatchKey("new_country", ("surname", "born"), doubtful="dayofyear(born) = 1"),
+    MatchKey("no_birth_day", ("surname", "country"), says_more="born IS NOT NULL"),
     # Two grids of 32 days, half a cell apart: days within 16 of each other share a cell in one.
     *(
-        MatchKey(
-            "near_birth_day",
-            _ALL_BUT_BIRTH_DAY,
-            2e-4,
-            rough=f"floor((unix_date(born) + {shift}) / 32)",
-            by_chance=8e-3,
-        )
-        for shift in (0, 16)
+        MatchKey("near_birth_day", ("surname", "country", f"floor((unix_date(born) + {by}) / 32)"))
+        for by in (0, 16)
     ),
     MatchKey(
         "swapped_birth_day",
-        _ALL_BUT_BIRTH_DAY,
-        1e-4,
-        rough="concat(year(born), string(sort_array(array(day(born), month(born)))))",
-        by_chance=2e-4,
+        ("surname", "country", "year(born)", "sort_array(array(day(born), month(born)))"),
     ),
     MatchKey(
         "other_birth_year",
-        _ALL_BUT_BIRTH_DAY,
-        5e-5,
-        rough="month(born) * 100 + day(born)",
-        by_chance=4e-3,
+        ("surname", "country", "month(born)", "day(born)"),
+        doubtful="dayofyear(born) = 1",
     ),
     MatchKey(
         "initial_only",
         ("surname", "country", "born"),
-        1e-2,
-        rough="left(first_name, 1)",
-        by_chance=0.1,
-        unanimous="IF(length(first_name) > 1, first_name, NULL)",
+        first_name="left(first_name, 1)",
+        says_more="length(first_name) > 1",
     ),
 )
 # From the strongest evidence to the weakest.
 MATCH_KEYS = (_SAME_DETAILS, _MISSPELT_SURNAME, *_OTHER_CHANGES, _NEW_SURNAME)
+_KEY_NAMES = list(dict.fromkeys(key.name for key in MATCH_KEYS))
 
 
 def resolve_identities(db: Tables, sheets: Tables) -> DataFrame:
     """Every stored athlete and every row of the athlete sheet, with its ``person_id``.
 
     That is the smallest id of the person, or a number above 2**62 if none of their records has a
-    readable one. ``n_ids`` counts the person's ids, and ``matched_by`` names the strongest key that
-    ties this record's id to another.
+    readable one. ``n_ids`` counts the person's ids. ``status`` is ``matched`` if this record's id
+    is tied to another, and then ``matched_by`` names the strongest key that does it; ``doubtful``
+    if it has candidates but none could be chosen; else ``single``.
+
+    For a review of the first two, ``rarity`` says in bits how unusual the record's names, country
+    and birth day are among all records. It decides nothing.
     """
     records = stage(_records(db, sheets))
-    links = stage(_links(_profiles(records), db["memberships"]))
+    findings = stage_result(records.sparkSession, lambda: _findings(records, db["memberships"]))
+    return lookup(records, findings, "holder").selectExpr(
+        "origin",
+        *POSITION,
+        *_DESCRIPTION,
+        "coalesce(person_id, holder) AS person_id",
+        "coalesce(n_ids, IF(numsp IS NULL, 0, 1)) AS n_ids",
+        "coalesce(status, 'single') AS status",
+        "matched_by",
+        "rarity",
+    )
+
+
+def _findings(records: DataFrame, memberships: DataFrame) -> DataFrame:
+    """One row per holder who is matched or in doubt."""
+    profiles = stage(_profiles(records))
+    keys = stage(_shared_keys(_all_keys(profiles, memberships)))
+    firm = stage(_firm_links(keys))
+    proposals = stage(_proposals(keys, connected_components(firm)))
+    links = firm.unionByName(proposals.where("is_chosen").drop("is_chosen"))
+
     labels = connected_components(links).withColumnRenamed("node", "holder")
     people = labels.groupBy("component").agg(
         F.min("holder").alias("person_id"),
         F.count_if(F.col("holder") < _FIRST_STAND_IN).alias("n_ids"),
     )
-    names = F.lit([key.name for key in MATCH_KEYS])
     evidence = (
         links.selectExpr("explode(array(a, b)) AS holder", "key_no")
+        .union(proposals.selectExpr("a", "NULL"))
         .groupBy("holder")
-        .agg(names[F.min("key_no")].alias("matched_by"))
-    )
-    merged = stage(lookup(labels, people, "component", "inner").join(evidence, "holder"))
-    return lookup(records, merged, "holder").selectExpr(
-        "origin",
-        *POSITION,
-        *_DESCRIPTION,
-        "coalesce(person_id, holder) AS person_id",
-        "coalesce(n_ids, IF(numsp IS NULL, 0, 1)) AS n_ids",
-        "matched_by",
+        .agg(F.get(F.lit(_KEY_NAMES), F.min("key_no")).alias("matched_by"))
+        .selectExpr("*", "nvl2(matched_by, 'matched', 'doubtful') AS status")
     )
+    merged = lookup(labels, people, "component", "inner")
+    return evidence.join(merged, "holder", "left").join(_rarity(profiles, records), "holder")
 
 
 def _records(db: Tables, sheets: Tables) -> DataFrame:
@@ -138,90 +145,168 @@ def _records(db: Tables, sheets: Tables) -> DataFrame:
         "'delivered' AS origin", *POSITION, *_DESCRIPTION, "numeq"
     )
     stand_in = F.shiftrightunsigned(F.xxhash64(*POSITION), 2) + _FIRST_STAND_IN
-    return union_all([delivered, stored]).withColumns(
-        {
-            "holder": F.coalesce("numsp", stand_in),
-            "surname": _main_word("nomsp"),
-            "first_name": _main_word("prenomsp"),
-            "country": fold_accents(tidy_spaces("pays")),
-            "born": F.col("datenaissp"),
-        }
+    category = F.lower(F.trim("categoriesp"))
+    without_particles = F.filter("surname", lambda word: ~word.isin(_PARTICLES))
+    return (
+        union_all([delivered, stored])
+        .withColumns(
+            {
+                "holder": F.coalesce("numsp", stand_in),
+                "surname": _words("nomsp"),
+                "first_name": _words("prenomsp"),
+                "country": fold_accents(tidy_spaces("pays")),
+                "category": F.when(category.isin(*ATHLETE_CATEGORIES), category),
+                "born": F.col("datenaissp"),
+            }
+        )
+        .withColumn("surname", F.coalesce(F.nullif(without_particles, F.array()), "surname"))
     )
 
 
-def _main_word(name: str) -> Column:
-    """A name without case, accents, particles (de, d', O') and additions (-Martin, "Kal", fils)."""
-    folded = fold_accents(name)
-    return F.coalesce(*(F.regexp_substr(folded, F.lit(word)) for word in (_MAIN_WORD, r"\p{L}+")))
+def _words(name: str) -> Column:
+    """All words of a name, without case, accents and punctuation."""
+    return F.regexp_extract_all(fold_accents(name), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def _profiles(records: DataFrame) -> DataFrame:
     """The distinct traits and teams of the holders who might match another.
 
-    Every key needs two of surname, first name and birth day to be equal, which rules most records
-    out at the cost of three hashes. ``has_rival`` is true if first name and birth day are shared.
-    Each trait comes with the share of all records that have it.
+    Records that share any key agree in two of these: the birth day, how the surname begins and how
+    the first name begins. That rules most records out at the cost of three hashes, and loses no
+    match. ``has_rival`` is true if first name and birth day are the shared ones.
     """
-    profile = ["holder", "origin", "numeq", *_TRAITS]
+    profile = ["holder", "origin", "numeq", "category", *_TRAITS]
+    anchors = ("get(surname, 0)", "get(first_name, 0)", "born")
     pairs = ", ".join(
-        f"{'surname' not in pair}, xxhash64({number}, {', '.join(pair)})"
-        for number, pair in enumerate(combinations(("surname", "first_name", "born"), 2))
+        f"{anchors[0] not in pair}, xxhash64({number}, {', '.join(pair)})"
+        for number, pair in enumerate(combinations(anchors, 2))
     )
     blocks = records.selectExpr(*profile, *POSITION, f"stack(3, {pairs}) AS (has_rival, block)")
     shared = blocks.groupBy("block").agg(F.expr("min(holder) != max(holder) AS shared"))
-    profiles = (
+    return (
         lookup(blocks, stage(shared.where("shared")), "block", "left_semi")
         .groupBy(*profile)
         .agg(F.max("has_rival").alias("has_rival"))
     )
-    population = max(records.count(), 1)
-    share = F.count("*") / population
-    shares = [(records.groupBy(name).agg(share.alias(f"{name}_share")), name) for name in _TRAITS]
-    weighted = lookup_all(profiles, shares, keys_like=records)
-    return stage(weighted).withColumn("population", F.lit(population))
 
 
-def _links(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Edges from the first bearer ``a`` of each key to every other bearer ``b``."""
+def _versions(profiles: DataFrame) -> DataFrame:
+    """Each profile as it is and ``abridged``: without a name's additions, or without its category."""
+
+    def forms(name: str) -> str:
+        shorter = f"slice({name}, 1, 1), slice({name}, 1, greatest(size({name}) - 1, 1))"
+        return f"explode_outer(array_distinct(array({name}, {shorter}))) AS {name}_form"
+
+    names = ("surname", "first_name")
+    is_whole = " AND ".join(f"{name}_form <=> {name}" for name in (*names, "category"))
+    return (
+        profiles.selectExpr("*", forms("surname"))
+        .selectExpr("*", forms("first_name"))
+        .selectExpr("*", "explode(array_distinct(array(category, NULL))) AS category_form")
+        .selectExpr(
+            *(name for name in profiles.columns if name not in (*names, "category")),
+            *(f"nullif(array_join({name}_form, ''), '') AS {name}" for name in names),
+            "coalesce(category_form, '') AS category",
+            f"NOT ({is_whole}) AS abridged",
+        )
+    )
+
+
+def _all_keys(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
     rivals = profiles.where("has_rival")
     # A delivered record has the team of its own row, and a stored one the stored teams.
     stored = rivals.where("origin = 'stored'").drop("numeq")
     in_teams = lookup(memberships.withColumnRenamed("numsp", "holder"), stored, "holder", "inner")
     # Every way of leaving up to two adjacent letters out of the surname that keeps at least four.
     gapped = (
-        rivals.selectExpr("*", "explode(array(0, 1, 2)) AS gap")
+        _versions(rivals)
+        .selectExpr("*", "explode(array(0, 1, 2)) AS gap")
         .where("length(surname) - gap >= 4")
         .selectExpr("*", "explode(sequence(1, length(surname) - gap + 1)) AS start")
         .selectExpr("*", "overlay(surname, '*', start, gap) AS gapped")
     )
-    keys = stage(
-        _keys(profiles, _SAME_DETAILS, *_OTHER_CHANGES)
+    return stage(
+        _keys(_versions(profiles), _SAME_DETAILS, *_OTHER_CHANGES)
         .union(_keys(gapped, _MISSPELT_SURNAME))
-        .union(_keys(rivals.unionByName(in_teams), _NEW_SURNAME))
-    )
-    linking = keys.groupBy("key").agg(
-        F.min("holder").alias("a"),
-        F.expr("min(holder) != max(holder) AND min(vote) <=> max(vote) AS links"),
-    )
-    return (
-        lookup(keys, linking.where("links"), "key", "inner")
-        .where("holder != a")
-        .selectExpr("a", "holder AS b", "key_no")
+        .union(_keys(_versions(rivals.unionByName(in_teams)), _NEW_SURNAME))
     )
 
 
-def _keys(profiles: DataFrame, *match_keys: MatchKey) -> DataFrame:
-    """One row per profile and key that it bears: the key's hash, and its ``vote`` on unanimity."""
+def _keys(versions: DataFrame, *match_keys: MatchKey) -> DataFrame:
+    """One row per version and ``key`` that it bears. It ``is_whole`` if it says no more than that."""
 
     def columns(key: MatchKey) -> str:
-        number = MATCH_KEYS.index(key)
-        shares = " * ".join(f"{trait}_share" for trait in key.same)
-        telling = f"population * {shares} * {key.by_chance}D < {key.plausibility}D"
-        hashed = f"xxhash64({number}, {', '.join(key.same)}, {key.rough})"
+        values = (key.first_name, "category", *key.same)
+        complete = " AND ".join(f"({value}) IS NOT NULL" for value in values)
         return (
-            f"{number}, IF({telling} AND ({key.rough}) IS NOT NULL, {hashed}, NULL),"
-            f" nvl2({key.unanimous}, xxhash64({key.unanimous}), NULL)"
+            f"{_KEY_NAMES.index(key.name)}, {key.is_firm},"
+            f" IF({complete}, xxhash64({MATCH_KEYS.index(key)}, {', '.join(values)}), NULL),"
+            f" NOT (abridged OR {key.says_more}), {key.doubtful}"
         )
 
     rows = f"stack({len(match_keys)}, {', '.join(map(columns, match_keys))})"
-    return profiles.selectExpr("holder", f"{rows} AS (key_no, key, vote)").where("key IS NOT NULL")
+    named = f"{rows} AS (key_no, is_firm, key, is_whole, is_doubtful)"
+    return versions.selectExpr("holder", named).where("key IS NOT NULL")
+
+
+def _shared_keys(keys: DataFrame) -> DataFrame:
+    """The keys with several holders, with ``first``, the smallest whose record is whole."""
+    shared = keys.groupBy("key").agg(
+        F.expr("min(IF(is_whole, holder, NULL)) AS first"),
+        F.expr("min(holder) != max(holder) AS is_shared"),
+    )
+    return lookup(keys, shared.where("is_shared AND first IS NOT NULL"), "key", "inner")
+
+
+def _firm_links(keys: DataFrame) -> DataFrame:
+    linked = keys.where("is_firm AND is_whole AND holder != first")
+    return linked.selectExpr("holder AS a", "first AS b", "key_no")
+
+
+def _proposals(keys: DataFrame, firm_groups: DataFrame) -> DataFrame:
+    """From holder ``a`` to a candidate ``b``, and whether the group of ``a`` has ``is_chosen`` it.
+
+    A group is the holders that firm links connect. It looks at the strongest key under which it has
+    candidates, and chooses if they all lie in one other group.
+    """
+    bearers = stage(
+        lookup(keys, firm_groups.withColumnRenamed("node", "holder"), "holder")
+        .groupBy("key", "key_no", F.coalesce("component", "holder").alias("own"))
+        .agg(F.expr("max(struct(is_whole, is_doubtful, holder)) AS best"))
+        .select("key", "key_no", "own", "best.*")
+    )
+    ends = bearers.groupBy("key").agg(
+        F.expr("count(*) AS n_groups"),
+        F.expr("min(struct(own, holder)) AS low"),
+        F.expr("max(struct(own, holder)) AS high"),
+    )
+    candidates = stage(
+        lookup(bearers.where("is_whole"), ends.where("n_groups > 1"), "key", "inner").selectExpr(
+            "own",
+            "holder AS a",
+            "key_no",
+            "is_doubtful",
+            "IF(own = low.own, high, low) AS other",
+            "n_groups > 2 AS is_crowded",
+        )
+    )
+    unanimous = "min(other.own) = max(other.own) AND NOT any(is_crowded) AS is_unanimous"
+    choices = (
+        candidates.where("NOT is_doubtful")
+        .groupBy("own", "key_no")
+        .agg(F.expr(unanimous))
+        .groupBy("own")
+        .agg(F.expr("min(struct(key_no, is_unanimous)) AS best"))
+    )
+    chosen = "coalesce(NOT is_doubtful AND key_no = best.key_no AND best.is_unanimous, false)"
+    return lookup(candidates, choices, "own").selectExpr(
+        "a", "other.holder AS b", "key_no", f"{chosen} AS is_chosen"
+    )
+
+
+def _rarity(profiles: DataFrame, records: DataFrame) -> DataFrame:
+    population = records.count()
+    counts = [(records.groupBy(name).agg(F.count("*").alias(f"n_{name}")), name) for name in _TRAITS]
+    bits = " + ".join(f"coalesce(log2({population} / n_{name}), 0)" for name in _TRAITS)
+    weighed = lookup_all(profiles, counts)
+    return weighed.groupBy("holder").agg(F.expr(f"round(max({bits}), 1) AS rarity"))

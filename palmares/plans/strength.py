@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from palmares.model import Tables
 from palmares.operators.frames import cached
 from palmares.operators.joins import LANE, HotKeys, lookup, shuffle_partitions
-from palmares.session import temporary_settings
-from palmares.sources.scratch import checkpoint, stage
+from palmares.session import side_session
+from palmares.sources.scratch import checkpoint, stage, stage_result
 
 _ITERATIONS_PER_CHECKPOINT = 5
 _MIN_STARTS_PER_TASK = 100_000
@@ -31,15 +31,21 @@ _FIXED_PLAN = {
 
 def athlete_strength(db: Tables, iterations: int) -> DataFrame:
     """``strength``, ``n_events`` and ``n_podiums`` of everyone in an event with a medallist."""
-    starts = stage(_starts(db))
-    spark = starts.sparkSession
-    tasks = min(shuffle_partitions(spark), starts.count() // _MIN_STARTS_PER_TASK + 2)
+    spark = db["registrations"].sparkSession
+    side = side_session(spark, _FIXED_PLAN)
+    return stage_result(spark, lambda: _iterate(stage(_starts(db), side), iterations))
+
+
+def _iterate(starts: DataFrame, iterations: int) -> DataFrame:
+    """``starts`` must belong to a session that nothing else uses."""
+    side = starts.sparkSession
+    tasks = min(shuffle_partitions(side), starts.count() // _MIN_STARTS_PER_TASK + 2)
+    side.conf.set("spark.sql.shuffle.partitions", tasks)
     record = (F.count("*").alias("n_events"), F.count_if("on_podium").alias("n_podiums"))
     ratings = starts.groupBy("numsp").agg(*record, F.lit(1.0).alias("strength"))
     load = F.expr("max(n_medallists) / sum(strength) AS load")
     strength = F.expr("(1 + count_if(on_podium)) / (1 + sum(load)) AS strength")
     with (
-        temporary_settings(spark, {**_FIXED_PLAN, "spark.sql.shuffle.partitions": str(tasks)}),
         _joinable(starts.drop("on_podium"), "numsp") as with_athletes,
         _joinable(starts.drop("n_medallists"), "numep") as with_events,
     ):

@@ -46,6 +46,16 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which the caller's other queries don't see."""
+    side = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - side.conf.getAll.items())
+    for name, value in {**inherited, **settings}.items():
+        if name in settings or side.conf.isModifiable(name) or not name.startswith("spark."):
+            side.conf.set(name, value)
+    return side
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

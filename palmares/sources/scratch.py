@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import sys
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -48,32 +49,36 @@ def output_location(spark: SparkSession, location: str | None) -> str:
     return location
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and read it back from Parquet.
+def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` now and read it back from Parquet, in its own session or in ``reader``.
 
     Its readers share the work, prune columns and know its true size when they plan a join. The
     files last until the enclosing ``staging_scope`` ends or, outside one, the application.
     """
-    return _stage_in(_current_folder(frame.sparkSession), frame)
+    return _stage_in(_current_folder(frame.sparkSession), frame, reader or frame.sparkSession)
 
 
 def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Stage the frame that ``build`` returns, and free whatever it staged on the way there."""
     folder = _current_folder(spark)
     with staging_scope(spark):
-        return _stage_in(folder, build())
+        return _stage_in(folder, build(), spark)
 
 
 @contextmanager
-def staging_scope(spark: SparkSession) -> Iterator[None]:
-    """Free what a block stages when it ends. Frames made in the block can't be read after it."""
+def staging_scope(spark: SparkSession, *keep_for: type[Exception]) -> Iterator[None]:
+    """Free what a block stages when it ends. Frames made in the block can't be read after it.
+
+    The files stay if the block raises one of ``keep_for``, for errors that carry such a frame.
+    """
     folder = TransientFolder(spark, shared_folder(spark))
     token = _scope.set(folder)
     try:
         yield
     finally:
         _scope.reset(token)
-        folder.discard()
+        if not isinstance(sys.exception(), keep_for):
+            folder.discard()
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -86,10 +91,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def _stage_in(folder: TransientFolder, frame: DataFrame) -> DataFrame:
+def _stage_in(folder: TransientFolder, frame: DataFrame, reader: SparkSession) -> DataFrame:
     path = f"{folder.path}/{uuid4().hex}"
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return reader.read.schema(frame.schema).parquet(path)
 
 
 def _current_folder(spark: SparkSession) -> TransientFolder:

@@ -1,10 +1,8 @@
-import os
-
 import pytest
 
 from palmares.session import build_session, temporary_settings
 from tests import odd_data, small_meet
-from tests.support import CLUSTER_SETTINGS, write_tables
+from tests.support import CLUSTER_SETTINGS, sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,12 +29,12 @@ def as_on_a_cluster(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

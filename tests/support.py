@@ -1,5 +1,6 @@
 """Writing small tables, and comparing results with SQL."""
 
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -25,6 +26,12 @@ _ARROW_TYPES = {
 }
 
 
+def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables {scale}")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
     columns = dict(field.split() for field in SCHEMAS[table].split(", "))
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
@@ -44,6 +51,12 @@ def rows_of(frame) -> Counter:
     return Counter(tuple(row) for row in frame.collect())
 
 
+def listed(frame, *columns) -> list[tuple]:
+    """Some or all columns of a frame's rows, sorted with nulls first."""
+    rows = rows_of(frame.select(*columns or "*")).elements()
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):

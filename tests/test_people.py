@@ -5,10 +5,11 @@ from random import Random
 
 import pytest
 
-from palmares.jobs.people import resolve_athlete_identities
+from palmares.jobs.people import athlete_strength, resolve_athlete_identities
 from palmares.operators.components import connected_components
 from palmares.operators.frames import small_frame
 from palmares.operators.similarity import one_edit_pairs
+from palmares.plans import strength
 from palmares.sources.tables import open_tables
 from tests.support import rows_of, write_tables
 
@@ -70,13 +71,17 @@ SAME_PERSON = {
 TWO_PEOPLE = {
     "twins": ("Berger,Maria,Eloria,1999-10-19", "Berger,Marta,Eloria,1999-10-19"),
     "either twin": ("Berger,Mona,Eloria,1999-10-19", "Berger,M.,Eloria,1999-10-19"),
+    "hyphens": ("Roy,Jean-Pierre,Eloria,1981-02-03", "Roy,Jean-Paul,Eloria,1981-02-03"),
+    "two names": ("Petit,Marie Claire,Norra,1982-03-04", "Petit,Marie Anne,Norra,1982-03-04"),
+    "syllables": ("Park,Ji-ho,Norra,1983-04-05", "Park,Ji-su,Norra,1983-04-05"),
     "namesakes": ("Costa,Luca,Eloria,1980-01-21", "Costa,Luca,Eloria,2001-06-02"),
     "strangers": ("Jansen,Femke,Norra,2000-12-23", "Virtanen,Femke,Norra,2000-12-23"),
     "a common name": ("Martin,Jean,Eloria,2000-01-01", "Martin,Jean,Norra,2000-01-01"),
 }
 
 
-def test_identities_survive_changes_and_keep_lookalikes_apart(spark, tmp_path):
+@pytest.mark.parametrize("in_a_crowd", [False, True])
+def test_identities_survive_changes_and_keep_lookalikes_apart(spark, tmp_path, in_a_crowd):
     random = Random(6)
 
     def word() -> str:
@@ -86,6 +91,7 @@ def test_identities_survive_changes_and_keep_lookalikes_apart(spark, tmp_path):
     crowd = [(word(), word(), word(), first_day + timedelta(n)) for n in range(8000)]
     crowd += [("Martin", word(), word(), date(2000, 1, 1)) for _ in range(300)]
     crowd += [(word(), "Jean", word(), first_day + timedelta(n)) for n in range(300)]
+    crowd *= in_a_crowd
     stored = [(1000 + n, *person[:3], "feminin", person[3]) for n, person in enumerate(crowd)]
     delivered, memberships = [], []
     cases = {**SAME_PERSON, **TWO_PEOPLE}
@@ -116,6 +122,34 @@ def test_identities_survive_changes_and_keep_lookalikes_apart(spark, tmp_path):
     assert len({row.person_id for row in records if row.src == "blank"}) == 2
 
 
+def test_no_chain_of_vaguer_records_joins_twins(spark, tmp_path):
+    # Made-up records of one birth day, each with the person and status that it should get.
+    cases = [
+        ("Roy,Jean-Pierre,Eloria,masculin", 0, "single"),
+        ("Roy,Jean,Eloria,masculin", 1, "doubtful"),
+        ("Roy,Jean-Paul,Eloria,masculin", 2, "single"),
+        ("Park,Ji-ho,Eloria,feminin", 3, "matched"),
+        ("Park,Ji,Eloria,feminin", 3, "matched"),
+        ("Park,Ji,Norra,feminin", 5, "matched"),
+        ("Park,Ji-su,Norra,feminin", 5, "matched"),
+        ("Petit,Claude,Norra,feminin", 7, "single"),
+        ("Petit,Claude,Norra,?", 8, "doubtful"),
+        ("Petit,Claude,Norra,masculin", 9, "single"),
+    ]
+    stored = [(n, *case[0].split(","), date(1990, 5, 6)) for n, case in enumerate(cases)]
+    folder = write_tables(tmp_path, {"athletes": stored, "sheet_athletes": [], "memberships": []})
+    records = resolve_athlete_identities(spark, folder).orderBy("numsp").collect()
+    assert [(row.person_id, row.status) for row in records] == [case[1:] for case in cases]
+    assert all((row.rarity is None) == (row.status == "single") for row in records)
+
+
+def test_rating_athletes_leaves_the_callers_settings_alone(spark, odd_dir, monkeypatch):
+    before, seen = spark.conf.getAll, []
+    monkeypatch.setattr(strength, "checkpoint", lambda rows: seen.append(spark.conf.getAll) or rows)
+    assert athlete_strength(spark, odd_dir, iterations=1).sparkSession is spark
+    assert seen == [before]
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_every_record_gets_one_person_and_an_id_is_never_split(spark, request, tables):
