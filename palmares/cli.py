@@ -114,8 +114,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("palmares").setLevel(logging.INFO)
     spark = build_session()
-    if "mapping" in options:
-        options["mapping"] = spark.read.parquet(options["mapping"])
+    for name, parameter in inspect.signature(job).parameters.items():
+        if name in options and parameter.annotation == "DataFrame | None":
+            options[name] = spark.read.parquet(options[name])
     try:
         result = job(spark, **options)
     except _REFUSALS as refusal:

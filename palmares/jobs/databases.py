@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from palmares.jobs import loads, maintenance
 from palmares.jobs.reports import REPORTING_MOMENT
-from palmares.model import LAYOUT
-from palmares.operators.frames import small_frame
+from palmares.model import FEDERATION_IDS, LAYOUT, IdRanges
+from palmares.operators.frames import small_frame, union_all
 from palmares.plans import database, views
+from palmares.sources import sql_names
+from palmares.sources.scratch import staging_scope
 from palmares.sources.snapshots import Snapshot
 from palmares.sources.tables import open_output, open_tables
 
+_VIEW_COLUMNS = (
+    "numsp numeq pays agesp nbequipierseq agemoyeqor nbor nbargent nbbronze totalmed rang".split()
+)
+
 
 def create_database(
     spark: SparkSession,
@@ -45,12 +52,44 @@ def query_database(
     published = Snapshot.latest(spark, location)
     if not published:
         raise FileNotFoundError(f"There are no tables in {location}")
-    others = {name: published[name] for name in published if name not in LAYOUT}
-    views.register(spark, others, location)
+    sql_names.bind(published, lambda now: {name: now[name] for name in now if name not in LAYOUT})
     database.attach(published, as_of)
     return spark.sql(sql)
 
 
+def views_after_changes(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    ranges: IdRanges = FEDERATION_IDS,
+    before: date = date(2022, 1, 1),
+    country: str = "Valdoranie",
+    as_of: datetime | None = REPORTING_MOMENT,
+) -> DataFrame:
+    """Take a new database through a load and a clear-out, and list its views after each stage.
+
+    The clear-out deletes the registrations for events ``before`` a day, and then the participants
+    of a ``country``. The views are defined once and from then on only read by name.
+    """
+
+    def read_views(stage: str) -> list[DataFrame]:
+        return [
+            spark.sql(f"SELECT '{stage}' AS stage, '{name}' AS view_name, * FROM {name}")
+            for name in views.VIEWS
+        ]
+
+    created = database.create(open_output(spark, location))
+    database.attach(created, as_of)
+    location, readings = created.location, read_views("created")
+    loads.load_sheets(spark, data_dir, location, ranges)
+    readings += read_views("loaded")
+    with staging_scope(spark):
+        maintenance.delete_registrations_cascade(spark, location, location, before)
+        maintenance.delete_participants_cascade(spark, location, location, country)
+    readings += read_views("deleted")
+    return union_all(readings).select("stage", "view_name", *_VIEW_COLUMNS)
+
+
 def compact_tables(spark: SparkSession, location: str, max_pieces: int = 16) -> DataFrame:
     """Rewrite the tables that loads or a stopped stream have left in many pieces, and list them."""
     published = Snapshot.latest(spark, location)

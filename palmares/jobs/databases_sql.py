@@ -1,6 +1,6 @@
 """What ``databases.create_database`` returns, in DuckDB SQL."""
 
-from palmares.jobs import reports_sql
+from palmares.jobs import loads_sql, reports_sql
 
 _ATHLETE = "numsp nomsp prenomsp pays categoriesp datenaissp"
 
@@ -38,3 +38,47 @@ CREATE_DATABASE = "\nUNION ALL\n".join(
     for relation, (rows, columns) in relations.items()
     for number, column in enumerate(columns.split(), start=1)
 )
+
+
+def _views_at(stage: str, prefix: str) -> str:
+    """The rows of the four views over the common table expressions ``<prefix>_<table>``."""
+    names = ("teams", "athletes", "memberships", "registrations", "medals")
+    tables = ", ".join(f"{name} AS (FROM {prefix}_{name})" for name in names)
+    views = {
+        "LesAgesSportifs": reports_sql.ATHLETE_AGES,
+        "LesNbsEquipiers": reports_sql.TEAM_SIZES,
+        "AgesMoyensEquipesOr": reports_sql.GOLD_TEAM_MEAN_AGE,
+        "ClassementPaysMedaille": reports_sql.MEDAL_RANKING,
+    }
+    rows = " UNION ALL BY NAME ".join(
+        f"SELECT '{name}' AS view_name, * FROM ({sql})" for name, sql in views.items()
+    )
+    return f"""
+SELECT '{stage}' AS stage, view_name, numsp, numeq, pays, agesp, nbequipierseq, agemoyeqor, nbor,
+    nbargent, nbbronze, totalmed, rang
+FROM (WITH {tables} {rows})
+"""
+
+
+VIEWS_AFTER_CHANGES = f"""
+WITH {loads_sql.ROWS_OF_FIRST_LOAD},
+left_registrations AS (
+    FROM new_registrations
+    ANTI JOIN (FROM new_sport_events WHERE dateep < DATE '2022-01-01') USING (numep)
+),
+left_medals AS (FROM new_medals SEMI JOIN left_registrations USING (numin, numep)),
+left_athletes AS (
+    FROM new_athletes WHERE pays <> 'Valdoranie' OR numsp IN (SELECT numsp FROM left_registrations)
+),
+left_teams AS (
+    FROM new_teams WHERE pays <> 'Valdoranie' OR numeq IN (SELECT numeq FROM left_registrations)
+),
+left_memberships AS (
+    FROM new_memberships
+    ANTI JOIN (FROM new_athletes EXCEPT FROM left_athletes) USING (numsp)
+    ANTI JOIN (FROM new_teams EXCEPT FROM left_teams) USING (numeq)
+)
+{_views_at("loaded", "new")}
+UNION ALL
+{_views_at("deleted", "left")}
+"""

@@ -160,7 +160,10 @@ LOAD_RULE_VIOLATIONS = f"""
 SELECT numin, participant, numep, rule FROM ({JUDGED_ENTRIES}) WHERE rule IS NOT NULL
 """
 
-MERGE_REGISTRATION_IDS = f"""
+
+def with_merged_ids(entries: str) -> str:
+    """Numbered ``entries`` with their stored id or, if they are new, the next free one."""
+    return f"""
 WITH stored AS (
     SELECT numin, numep, 'athlete' AS kind, CAST(numsp AS VARCHAR) AS participant FROM registrations
     UNION ALL
@@ -168,7 +171,7 @@ WITH stored AS (
 ),
 matched AS (
     SELECT participant, numep, kind, e.numin AS delivered, min(stored.numin) AS known
-    FROM ({ALL_ENTRIES}) e LEFT JOIN stored USING (participant, numep, kind)
+    FROM ({entries}) e LEFT JOIN stored USING (participant, numep, kind)
     GROUP BY ALL
 )
 SELECT participant, numep, kind,
@@ -182,6 +185,9 @@ FROM matched
 """
 
 
+MERGE_REGISTRATION_IDS = with_merged_ids(ALL_ENTRIES)
+
+
 def with_delivered_country(medals: str) -> str:
     return f"""
 SELECT medal, coalesce(t.pays, a.pays) AS pays
@@ -205,7 +211,7 @@ FROM ({entries})
 """
 
 
-_JUDGED_AFTER_MERGE = with_rule(
+JUDGED_AFTER_MERGE = with_rule(
     MERGE_REGISTRATION_IDS,
     "FROM sport_events UNION ALL FROM new_sport_events",
     "FROM athletes UNION ALL FROM new_athletes",
@@ -223,7 +229,7 @@ new_memberships AS (FROM ({LOAD_MEMBERSHIPS}) ANTI JOIN memberships USING (numsp
 new_sport_events AS (
     SELECT * EXCLUDE (src, row_no) FROM ({LOAD_EVENTS}) ANTI JOIN sport_events USING (numep)
 ),
-admitted AS (FROM ({_JUDGED_AFTER_MERGE}) WHERE NOT is_new OR rule IS NULL),
+admitted AS (FROM ({JUDGED_AFTER_MERGE}) WHERE NOT is_new OR rule IS NULL),
 new_registrations AS ({as_registrations("FROM admitted WHERE is_new")}),
 new_medals AS (
     FROM (SELECT numep, medal, numin FROM ({FIRST_CLAIMS}) JOIN admitted USING (participant, numep))

@@ -6,6 +6,14 @@ from palmares.jobs.cells_sql import day, integer, missing, participant, text, un
 
 _IDS = "numin, numep, numsp, numeq, nomdi, pays"
 
+_MESSAGE = """CASE rule
+    WHEN 'individual_format' THEN 'Inscription individuelle interdite pour cette épreuve'
+    WHEN 'individual_category' THEN 'Catégorie incompatible entre sportif et épreuve'
+    WHEN 'team_format' THEN 'Inscription équipe interdite pour une épreuve individuelle'
+    WHEN 'pair_size' THEN 'Equipe doit avoir exactement 2 membres pour une épreuve par couple'
+    WHEN 'team_size' THEN 'Taille de l''équipe différente de nbSportifsEp pour cette épreuve'
+END"""
+
 # Lists the rows of the common table expressions new_<table> under the eleven tables' names.
 _NEW_ROWS_LISTED = f"""
 SELECT table_name, {_IDS} FROM (
@@ -24,7 +32,7 @@ SELECT table_name, {_IDS} FROM (
 )
 """
 
-_ROWS_OF_FIRST_LOAD = f"""
+ROWS_OF_FIRST_LOAD = f"""
 new_disciplines AS ({steps.LOAD_DISCIPLINES}),
 new_sport_events AS ({steps.LOAD_EVENTS}),
 new_teams AS ({steps.LOAD_TEAMS}),
@@ -35,7 +43,7 @@ new_registrations AS (
 ),
 new_medals AS (SELECT numep, medal, numin FROM ({steps.KEPT_MEDALS}))"""
 
-LOAD_SHEETS = f"WITH {_ROWS_OF_FIRST_LOAD} {_NEW_ROWS_LISTED}"
+LOAD_SHEETS = f"WITH {ROWS_OF_FIRST_LOAD} {_NEW_ROWS_LISTED}"
 
 LOAD_INCREMENTAL = f"WITH {steps.ROWS_ADDED_BY_MERGE} {_NEW_ROWS_LISTED}"
 
@@ -51,13 +59,7 @@ committed AS (
         ) AS rows_written
 )
 SELECT CAST(attempt AS BIGINT) AS attempt, status, rows_written, numin, rule,
-    CASE rule
-        WHEN 'individual_format' THEN 'Inscription individuelle interdite pour cette épreuve'
-        WHEN 'individual_category' THEN 'Catégorie incompatible entre sportif et épreuve'
-        WHEN 'team_format' THEN 'Inscription équipe interdite pour une épreuve individuelle'
-        WHEN 'pair_size' THEN 'Equipe doit avoir exactement 2 membres pour une épreuve par couple'
-        WHEN 'team_size' THEN 'Taille de l''équipe différente de nbSportifsEp pour cette épreuve'
-    END AS message
+    {_MESSAGE} AS message
 FROM (
     SELECT 2 AS attempt, * FROM committed
     UNION ALL BY NAME
@@ -69,7 +71,7 @@ FROM (
 """
 
 VALIDATE_LOAD = f"""
-WITH {_ROWS_OF_FIRST_LOAD},
+WITH {ROWS_OF_FIRST_LOAD},
 teams AS (FROM new_teams), athletes AS (FROM new_athletes), memberships AS (FROM new_memberships),
 registrations AS (FROM new_registrations), medals AS (FROM new_medals),
 declared AS (SELECT count(*) AS n FROM (SELECT DISTINCT {participant("numep")} FROM sheet_events))
@@ -199,3 +201,44 @@ SELECT row_number() OVER (ORDER BY section, name, number, place, step) AS seq,
     'INSERT OR IGNORE INTO ' || target || ' VALUES (' || literals || ');' AS statement
 FROM lines
 """
+
+
+def _judged_against_stored(entries: str) -> str:
+    stored = ("FROM sport_events", "FROM athletes", "FROM memberships")
+    return f"""
+SELECT * REPLACE (CASE WHEN is_new THEN rule END AS rule)
+FROM ({steps.with_rule(steps.with_merged_ids(entries), *stored)})
+"""
+
+
+INSERT_REGISTRATIONS = f"""
+SELECT participant, numep, numin,
+    CASE WHEN NOT is_new THEN 'already_stored' WHEN rule IS NULL THEN 'inserted' ELSE 'refused' END
+        AS outcome,
+    rule, {_MESSAGE} AS message,
+    CASE WHEN outcome = 'inserted' AND kind = 'athlete' THEN participant::BIGINT END AS numsp,
+    CASE WHEN outcome = 'inserted' AND kind = 'team' THEN participant::BIGINT END AS numeq
+FROM ({_judged_against_stored(steps.NUMBER_REGISTRATIONS)})
+"""
+
+_CLAIMANTS = f"""
+SELECT row_number() OVER (ORDER BY src, row_no, place) AS numin, participant, kind, numep
+FROM ({steps.first_of(steps.UNPIVOT_PODIUMS, "participant, numep", "src, row_no, place")})
+"""
+
+INSERT_RESULTS = f"""
+SELECT src, row_no, medal, numep, participant, numin,
+    CASE WHEN NOT is_new THEN 'stored' WHEN rule IS NULL THEN 'created' ELSE 'refused' END
+        AS registration,
+    rule,
+    CASE
+        WHEN row_number() OVER (PARTITION BY numep, medal ORDER BY src, row_no) > 1 THEN 'duplicate'
+        WHEN EXISTS (FROM medals m WHERE m.medal = c.medal AND m.numep = c.numep)
+            OR EXISTS (FROM medals m WHERE m.medal = c.medal AND m.numin = e.numin)
+            THEN 'already_stored'
+        WHEN rule IS NOT NULL THEN 'refused'
+        ELSE 'awarded'
+    END AS outcome
+FROM ({steps.UNPIVOT_PODIUMS}) c
+JOIN ({_judged_against_stored(_CLAIMANTS)}) e USING (participant, numep)
+"""

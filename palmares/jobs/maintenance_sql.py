@@ -1,5 +1,6 @@
 """What the jobs in ``maintenance`` return with their default parameters, in DuckDB SQL."""
 
+from palmares.jobs import extracts_sql as steps
 from palmares.jobs.people_sql import NAMED_ATHLETES
 
 DELETE_RESTRICT_REPORT = """
@@ -142,3 +143,83 @@ FROM (
 )
 WHERE numsp <> new_numsp
 """
+
+
+def _verdicts(requests: str, table: str, key: str, remaining_children: str) -> str:
+    return f"""
+SELECT DISTINCT {key},
+    CASE
+        WHEN {key} NOT IN (SELECT {key} FROM {table}) THEN 'absent'
+        WHEN {key} IN (SELECT {key} FROM {remaining_children}) THEN 'blocked'
+        ELSE 'deleted'
+    END AS outcome
+FROM ({requests})
+"""
+
+
+DELETE_KEYS_CASCADE = f"""
+WITH named AS (SELECT numin FROM ({steps.MERGE_REGISTRATION_IDS}) WHERE NOT is_new),
+gone AS (FROM registrations SEMI JOIN named USING (numin)),
+entries_left AS (FROM registrations ANTI JOIN named USING (numin)),
+people AS ({_verdicts(steps.LOAD_ATHLETES, "athletes", "numsp", "entries_left")}),
+squads AS ({_verdicts(steps.LOAD_TEAMS, "teams", "numeq", "entries_left")}),
+contests AS ({_verdicts(steps.LOAD_EVENTS, "sport_events", "numep", "entries_left")}),
+events_left AS (FROM sport_events ANTI JOIN (FROM contests WHERE outcome = 'deleted') USING (numep)),
+sports AS ({_verdicts(steps.LOAD_DISCIPLINES, "disciplines", "nomdi", "events_left")})
+SELECT table_name, numin, numep, numsp, numeq, nomdi, coalesce(outcome, 'cascaded') AS outcome
+FROM (
+    SELECT 'Inscription' AS table_name, numin, 'deleted' AS outcome FROM gone
+    UNION ALL BY NAME SELECT 'LesSportifs' AS table_name, * FROM people
+    UNION ALL BY NAME SELECT 'Equipe' AS table_name, * FROM squads
+    UNION ALL BY NAME SELECT 'LesEpreuves' AS table_name, * FROM contests
+    UNION ALL BY NAME SELECT 'Discipline' AS table_name, * FROM sports
+    UNION ALL BY NAME SELECT 'InscriptionIndiv' AS table_name, numin, numep, numsp
+        FROM gone WHERE numsp IS NOT NULL
+    UNION ALL BY NAME SELECT 'InscriptionEquipe' AS table_name, numin, numep, numeq
+        FROM gone WHERE numeq IS NOT NULL
+    UNION ALL BY NAME SELECT upper(medal[1]) || medal[2:] AS table_name, numin, numep
+        FROM medals SEMI JOIN gone USING (numin, numep) WHERE medal IN ('or', 'argent', 'bronze')
+    UNION ALL BY NAME SELECT 'AppartientA' AS table_name, * FROM memberships
+        WHERE numsp IN (SELECT numsp FROM people WHERE outcome = 'deleted')
+            OR numeq IN (SELECT numeq FROM squads WHERE outcome = 'deleted')
+)
+"""
+
+
+def _fresh_ids(table: str, key: str, group: str, start: int, orphans: str) -> str:
+    """Pair the n-th row with the n-th number from ``start`` that no orphan refers to."""
+    enough = f"(SELECT count(*) FROM {table}) + (SELECT count(*) FROM ({orphans}))"
+    return f"""
+SELECT * EXCLUDE (place)
+FROM (SELECT {key}, {group}, row_number() OVER (ORDER BY {group}, {key}) AS place FROM {table})
+JOIN (
+    SELECT id AS new_{key}, row_number() OVER (ORDER BY id) AS place
+    FROM (SELECT unnest(range({start}, {start} + {enough})) AS id)
+    WHERE id NOT IN (SELECT {key} FROM ({orphans}) WHERE {key} IS NOT NULL)
+) USING (place)
+"""
+
+
+def _without_parent(key: str, parent: str) -> str:
+    references = f"SELECT {key} FROM memberships UNION SELECT {key} FROM registrations"
+    return f"FROM ({references}) ANTI JOIN {parent} USING ({key})"
+
+
+_STRAY_MEDALS = "FROM medals ANTI JOIN registrations USING (numin, numep)"
+
+RENUMBER_KEYS_CASCADE = f"""
+WITH people AS ({_fresh_ids("athletes", "numsp", "pays", 10**9, _without_parent("numsp", "athletes"))}),
+squads AS ({_fresh_ids("teams", "numeq", "pays", 1, _without_parent("numeq", "teams"))}),
+entries AS ({_fresh_ids("registrations", "numin", "numep", 1, _STRAY_MEDALS)})
+SELECT table_name, numsp AS old_numsp, numeq AS old_numeq, numin AS old_numin, numep, medal,
+    coalesce(people.new_numsp, numsp) AS new_numsp, coalesce(squads.new_numeq, numeq) AS new_numeq,
+    coalesce(entries.new_numin, numin) AS new_numin
+FROM (
+    SELECT 'athletes' AS table_name, numsp FROM athletes
+    UNION ALL BY NAME SELECT 'teams' AS table_name, numeq FROM teams
+    UNION ALL BY NAME SELECT 'memberships' AS table_name, * FROM memberships
+    UNION ALL BY NAME SELECT 'registrations' AS table_name, * FROM registrations
+    UNION ALL BY NAME SELECT 'medals' AS table_name, * FROM medals
+)
+LEFT JOIN people USING (numsp) LEFT JOIN squads USING (numeq) LEFT JOIN entries USING (numin, numep)
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from palmares.operators.ordering import number_rows
 from palmares.plans import medals, participation, views
+from palmares.sources.snapshots import Snapshot
 from palmares.sources.tables import open_tables
 
 # Ages are taken at a fixed moment unless another is given, so that a report can be reproduced.
@@ -60,7 +61,7 @@ def country_overview_from_views(
 ) -> DataFrame:
     """Offer the four views to the session's SQL, and sum each country up from all four."""
     db = open_tables(spark, data_dir)
-    views.register(spark, views.view_frames(db, as_of), data_dir)
+    views.bind_views(Snapshot.latest(spark, data_dir), as_of)
     return views.country_overview(db["teams"])
 
 

@@ -64,6 +64,6 @@ def load_rejects(
     ranges: IdRanges = FEDERATION_IDS,
     stored_dir: str | None = None,
 ) -> DataFrame:
-    """A dry run of a merge: every sheet row that a table would skip, with the reason."""
+    """A dry run of a merge: every sheet row or medal claim that would add nothing, and why."""
     sheets, db = open_tables(spark, data_dir), open_tables(spark, stored_dir or data_dir)
-    return Load(sheets, db, ranges).rejected_rows()
+    return Load(sheets, db, ranges).left_out()

@@ -175,7 +175,36 @@ _TAKEN_KEYS = "UNION ALL".join(
 )
 
 LOAD_REJECTS = f"""
-WITH people AS ({ATHLETE_SHEET_VIOLATIONS})
+WITH {steps.ROWS_ADDED_BY_MERGE},
+people AS ({ATHLETE_SHEET_VIOLATIONS}),
+judged AS (
+    SELECT participant, numep, numin, CASE WHEN is_new THEN rule END AS rule
+    FROM ({steps.JUDGED_AFTER_MERGE})
+),
+claims AS (
+    SELECT *, ['gold', 'silver', 'bronze'][place] AS cell,
+        row_number() OVER rivals AS turn, first_value(participant) OVER rivals AS holder
+    FROM ({steps.UNPIVOT_PODIUMS})
+    WINDOW rivals AS (PARTITION BY numep, medal ORDER BY src, row_no)
+),
+mentions AS (
+    SELECT participant, numep, src, row_no, 0 AS place, 'participant, numep' AS cell
+    FROM ({steps.USABLE_REGISTRATION_ROWS})
+    UNION ALL SELECT participant, numep, src, row_no, place, cell FROM claims
+),
+verdicts AS (
+    SELECT src, row_no, cell,
+        CASE
+            WHEN turn > 1 THEN IF(participant = holder, 'repeat', 'conflict')
+            WHEN rule IS NOT NULL THEN rule
+            WHEN EXISTS (FROM medals m WHERE m.numep = c.numep AND m.medal = c.medal)
+                THEN 'already_stored'
+            WHEN EXISTS (FROM medals m WHERE m.numin = j.numin AND m.medal = c.medal)
+                THEN 'already_held'
+        END AS reason,
+        participant
+    FROM claims c JOIN judged j USING (participant, numep)
+)
 SELECT 'athletes' AS target, * RENAME (rule AS reason) FROM people WHERE column_name <> 'numeq'
 UNION ALL
 SELECT 'teams', * FROM people SEMI JOIN ({steps.FIRST_TEAM_ROWS}) USING (src, row_no)
@@ -192,5 +221,12 @@ WHERE column_name = 'numep' OR rule = 'missing'
 UNION ALL
 SELECT 'medals', * FROM ({_offending_cells("sheet_results")}) WHERE column_name = 'numep'
 UNION ALL
+SELECT 'medals', * FROM verdicts WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'registrations', src, row_no, cell, rule, participant
+FROM ({steps.first_of("FROM mentions", "participant, numep", "place > 0, src, row_no, place")})
+JOIN judged USING (participant, numep)
+WHERE rule IS NOT NULL
+UNION ALL
 {_TAKEN_KEYS}
 """

@@ -20,7 +20,7 @@ from palmares.sources.layout import list_rows, to_layout
 from palmares.sources.scratch import output_location
 from palmares.sources.tables import empty_tables, open_tables
 from palmares.streaming import landing, podiums, registrations, rosters
-from palmares.streaming.runner import CATCH_UP, Pace, read_arrivals
+from palmares.streaming.runner import CATCH_UP, Pace, read_arrivals, read_deliveries
 
 
 def stream_workbook_landing(
@@ -39,9 +39,13 @@ def stream_workbook_loading(
     ranges: IdRanges = FEDERATION_IDS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Merge arriving workbooks into the database at ``location``, and list all its rows."""
-    arrivals = read_arrivals(spark, data_dir, WORKBOOKS, pace)
-    loaded = landing.load_workbooks(arrivals, output_location(spark, location), ranges, pace)
+    """Merge arriving workbooks into the database at ``location``, and list all its rows.
+
+    Each file or folder in the inbox is judged as one delivery, so move files that belong together
+    into it as a folder. ``pace`` only says how often to look; its size limits don't apply.
+    """
+    arrivals = read_deliveries(spark, data_dir)
+    loaded = landing.load_deliveries(arrivals, output_location(spark, location), ranges, pace)
     return list_rows(loaded or to_layout(empty_tables(spark)))
 
 

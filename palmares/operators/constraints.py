@@ -13,25 +13,41 @@ from palmares.functions.cells import as_declared, evaluated_once, is_missing
 from palmares.model import POSITION, Table, column_type
 from palmares.operators.joins import narrowed
 from palmares.operators.ordering import first_per_key, positions_except
+from palmares.sources.scratch import stage
 
 WRITTEN = "written"
 
 
-def typed_rows(raw: DataFrame, cells: Sequence[str]) -> DataFrame:
-    """A raw sheet with ``cells`` in their declared types, and their original texts in ``written``.
+def typed_rows(sheet: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """A sheet with ``cells`` in their declared types, and their original texts in ``written``.
 
-    A typed cell is null if it is missing or unreadable. Other columns pass through.
+    A typed cell is null if it is missing or unreadable. Other columns pass through. A sheet that
+    is typed already isn't parsed again.
     """
+    if WRITTEN in sheet.columns:
+        texts = ", ".join(f"{WRITTEN}.{cell}" for cell in cells)
+        return sheet.selectExpr(f"* EXCEPT ({WRITTEN})", f"struct({texts}) AS {WRITTEN}")
     texts = [cell for cell in cells if column_type(cell) == "string"]
     parsed = {cell: as_declared(cell) for cell in cells if cell not in texts}
-    return raw.selectExpr(
-        *(f"`{name}`" for name in raw.columns if name.lower() not in cells),
+    return sheet.selectExpr(
+        *(f"`{name}`" for name in sheet.columns if name.lower() not in cells),
         *(f"{as_declared(cell)} AS {cell}" for cell in texts),
         *([evaluated_once(**parsed)] if parsed else []),
         f"struct({', '.join(cells)}) AS {WRITTEN}",
     )
 
 
+def stage_typed_rows(raw: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Parse a raw sheet once for several readers.
+
+    An original text is stored only where the typed value doesn't give it back, which is rare.
+    """
+    unusual = (f"nullif({WRITTEN}.{cell}, string({cell})) AS unusual_{cell}" for cell in cells)
+    staged = stage(typed_rows(raw, cells).selectExpr(*POSITION, *cells, *unusual))
+    texts = ", ".join(f"coalesce(unusual_{cell}, string({cell})) AS {cell}" for cell in cells)
+    return staged.selectExpr(*POSITION, *cells, f"struct({texts}) AS {WRITTEN}")
+
+
 @dataclass(frozen=True)
 class Check:
     """A rule on one column. As in SQL, a row passes unless ``broken`` is actually true of it."""

@@ -7,7 +7,9 @@ lanes, and the other side's rows for that key are copied into every lane.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from math import ceil
 
@@ -31,6 +33,18 @@ _RAREST_HOT_KEY = 10_000
 # How many times larger than its keys a table must be to pay for one more pass over them.
 _WORTH_NARROWING = 10
 
+_searching: ContextVar[bool] = ContextVar("searching_hot_keys", default=True)
+
+
+@contextmanager
+def without_hot_key_search() -> Iterator[None]:
+    """Build a block's joins without reading a row. Only their null keys are spread out."""
+    token = _searching.set(False)
+    try:
+        yield
+    finally:
+        _searching.reset(token)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
@@ -61,6 +75,8 @@ class HotKeys:
         for number, key in enumerate(keys):
             typed = (f"try_cast({name} AS {kind})" for name, kind in frame.select(*key).dtypes)
             hashes.append(f"xxhash64({number}, {', '.join(typed)})")
+        if not _searching.get():
+            return [cls(key, sql, {}) for key, sql in zip(keys, hashes)]
         values = ", ".join(f"IF({_is_null(key)}, NULL, {sql})" for key, sql in zip(keys, hashes))
         # Every row is counted once per key, as if the joins shared this many tasks.
         tasks = shuffle_partitions(frame.sparkSession) * len(keys)
@@ -120,8 +136,13 @@ def lookup_all(
     how: str = "left",
     *,
     keys_like: DataFrame | None = None,
+    stage_facts: bool = False,
 ) -> DataFrame:
-    """A ``lookup`` in each table by its key, with one pass to find the hot keys for all of them."""
+    """A ``lookup`` in each table by its key, with one pass to find the hot keys for all of them.
+
+    ``stage_facts`` is for costly facts whose keys no cheaper frame has: if that pass is needed,
+    they are staged for it, so that they are computed only once.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be a {how} join")
     small, large = [], []
@@ -143,6 +164,8 @@ def lookup_all(
         # Spark can't broadcast the kept side of a join, so thin a table out before its shuffle.
         small += [(table.join(facts.select(*on), on, "left_semi"), on) for table, on in large]
         return join_small(facts)
+    if stage_facts:
+        facts = stage(facts)
     # Less is shuffled if small tables come first where they drop rows, and last where they can't.
     return join_small(join_large(facts)) if how == "left" else join_large(join_small(facts))
 

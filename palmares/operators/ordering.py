@@ -46,6 +46,23 @@ def number_rows(
     return close_gaps(stage(with_slots(rows.orderBy(*order))), name, start)
 
 
+def number_rows_around(
+    rows: DataFrame, order: Sequence[str], name: str, start: int, taken: DataFrame
+) -> DataFrame:
+    """Like ``number_rows``, but skipping the numbers in the only column of ``taken``.
+
+    A taken number with ``n`` free ones below it belongs just before the row that has ``n`` rows
+    before it. Sorting the two together and counting through them therefore needs no join.
+    """
+    taken = stage(taken.toDF("_taken").where(F.col("_taken") >= start).distinct())
+    if taken.isEmpty():
+        return number_rows(rows, order, name, start)
+    gaps = number_rows(taken, ["_taken"], name, start).selectExpr("_taken", f"_taken - {name} _rank")
+    merged = number_rows(rows, order, "_rank", 0).unionByName(gaps, allowMissingColumns=True)
+    numbered = number_rows(merged, ["_rank", F.asc_nulls_last("_taken")], name, start)
+    return numbered.where("_taken IS NULL").select(*rows.columns, name)
+
+
 def with_slots(ordered: DataFrame) -> DataFrame:
     """Mark sorted rows with numbers that rise in their order, but jump between partitions."""
     return ordered.withColumn(SLOT, F.monotonically_increasing_id())

@@ -3,9 +3,10 @@
 Removing duplicates key by key is wrong, because an ignored row must block nothing: of (1, a),
 (2, a) and (2, b), the first and the third go in. A row's fate can hang on a chain of earlier ones.
 
-The open rows are sorted into ranges, and each task walks its range in order. It settles every row,
-chains included, that doesn't depend on an open row of an earlier range. The first range always
-settles whole and the others almost, so a few passes usually do, and never more than one per range.
+Joins settle most rows: one that comes first on every key goes in, and keeps out all that clash with
+it. That is repeated while it at least halves the open rows. What is left then are long chains. They
+are sorted into ranges of a fixed size, and each task walks its range in order, settling every row
+that doesn't depend on an open row of an earlier range. The first range always settles whole.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palmares.operators.frames import union_all
-from palmares.operators.joins import lookup_all, shuffle_partitions
+from palmares.operators.joins import lookup_all
 from palmares.operators.ordering import SLOT, with_slots
-from palmares.sources.scratch import stage
+from palmares.sources.scratch import stage, stage_result
 
 INSERTED = "inserted"
 
@@ -29,16 +30,18 @@ def insert_in_order(
     rows: DataFrame,
     unique_keys: Mapping[str, Sequence[str]],
     order: Sequence[str],
-    min_range_rows: int = 100_000,
+    range_rows: int = 250_000,
 ) -> DataFrame:
     """Add an ``outcome`` to every row: ``inserted``, or the name of the key that kept it out.
 
     ``unique_keys`` maps a name to the key's columns, which must not be null. A row that clashes
-    with earlier inserted rows on several keys is reported under the first of them. There is one
-    range per shuffle partition, or fewer if they would be shorter than ``min_range_rows``.
+    with earlier inserted rows on several keys is reported under the first of them. A task walks
+    about ``range_rows`` rows at most, which bounds its memory and doesn't affect the result.
     """
     slotted = stage(with_slots(rows.orderBy(*order)))
-    winners = _inserted_slots(slotted, unique_keys.values(), min_range_rows)
+    winners = stage_result(
+        rows.sparkSession, lambda: _inserted_slots(slotted, unique_keys.values(), range_rows)
+    )
     inserted = slotted.join(winners, SLOT, "left_semi")
     holders, clashes = [], []
     for index, (name, columns) in enumerate(unique_keys.items()):
@@ -50,29 +53,28 @@ def insert_in_order(
 
 
 def _inserted_slots(
-    rows: DataFrame, unique_keys: Iterable[Sequence[str]], min_range_rows: int
+    rows: DataFrame, unique_keys: Iterable[Sequence[str]], range_rows: int
 ) -> DataFrame:
     keys = {f"_key_{index}": F.struct(*columns) for index, columns in enumerate(unique_keys)}
     pending = rows.withColumns(keys).select(SLOT, *keys)
     schema = ", ".join([*(f"{name} bigint" for name in pending.columns), f"{INSERTED} boolean"])
-    n_pending = rows.count()
-    range_rows = max(min_range_rows, ceil(n_pending / shuffle_partitions(rows.sparkSession)))
+    comes_first = F.expr(" AND ".join(f"{key} = {SLOT}" for key in keys))
+    n_pending, only_chains = rows.count(), False
     settled = [rows.select(SLOT).where("false")]
     while n_pending:
-        ranges = (
-            _name_keys_by_first_slot(pending, list(keys))
-            .repartitionByRange(ceil(n_pending / range_rows), SLOT)
-            .sortWithinPartitions(SLOT)
-        )
-        walked = stage(ranges.mapInArrow(_walk_range, schema))
-        inserted = walked.where(INSERTED)
+        named = _name_keys_by_first_slot(pending, list(keys))
+        if only_chains:
+            ranges = named.repartitionByRange(ceil(n_pending / range_rows), SLOT)
+            judged = stage(ranges.sortWithinPartitions(SLOT).mapInArrow(_walk_range, schema))
+        else:
+            judged = stage(named.withColumn(INSERTED, F.when(comes_first, True)))
+        inserted = judged.where(INSERTED)
         settled.append(inserted.select(SLOT))
-        unsettled = walked.where(F.isnull(INSERTED)).drop(INSERTED)
-        if unsettled.isEmpty():
-            break
         taken = [(inserted.select(key), key) for key in keys]
+        unsettled = judged.where(F.isnull(INSERTED)).drop(INSERTED)
         pending = stage(lookup_all(unsettled, taken, "left_anti"))
-        n_pending = pending.count()
+        n_before, n_pending = n_pending, pending.count()
+        only_chains |= 2 * n_pending > n_before
     return union_all(settled)
 
 

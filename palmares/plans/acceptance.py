@@ -15,6 +15,7 @@ from palmares.plans import views
 from palmares.plans.eligibility import Rulebook
 from palmares.plans.sheet_quality import reconcile
 from palmares.session import map_concurrently
+from palmares.sources import sql_names
 from palmares.sources.snapshots import Snapshot
 from palmares.sources.tables import tables_of
 
@@ -40,7 +41,7 @@ def acceptance_report(database: Snapshot, sheets: Tables) -> DataFrame:
         return None, count, count > 0
 
     def is_readable(view: str) -> Finding:
-        views.register(spark, {view: views.view_frames(db)[view]}, database.location)
+        sql_names.bind(database, lambda now: {view: views.view_frames(tables_of(now))[view]})
         return None, spark.table(view).count(), True
 
     checks = {

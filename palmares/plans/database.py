@@ -10,6 +10,7 @@ from palmares.model import LAYOUT, UNKNOWN_PARTICIPANTS, Tables
 from palmares.operators.frames import small_frame
 from palmares.plans import views
 from palmares.session import map_concurrently
+from palmares.sources import sql_names
 from palmares.sources.layout import to_layout
 from palmares.sources.snapshots import Snapshot
 from palmares.sources.tables import LazyTables, empty_tables, tables_of
@@ -57,10 +58,8 @@ def relations(database: Snapshot, as_of: datetime | None = None) -> Tables:
 
 
 def attach(database: Snapshot, as_of: datetime | None = None) -> Tables:
-    """Make this version's tables and views available to the session's SQL, and return them."""
-    frames = relations(database, as_of)
-    views.register(database.spark, frames, database.location)
-    return frames
+    """Offer the tables and views to the session's SQL, where they follow every later change."""
+    return sql_names.bind(database, lambda version: relations(version, as_of))
 
 
 def kind_of(relation: str) -> str:
@@ -92,7 +91,7 @@ def drop(database: Snapshot) -> DataFrame:
     found = relations(database)
     sizes = map_concurrently(spark, lambda name: found[name].count(), found)
     for name in [*views.VIEWS, *LAYOUT]:
-        if views.is_registered(spark, name, location):
+        if sql_names.is_bound(spark, name, location):
             spark.catalog.dropTempView(name)
         if name in database:
             attached = [UNKNOWN_PARTICIPANTS] if name == "Inscription" else []
@@ -101,7 +100,7 @@ def drop(database: Snapshot) -> DataFrame:
     left = relations(Snapshot.latest(spark, location))
 
     def still_exists(name: str) -> bool:
-        return name in left or views.is_registered(spark, name, location)
+        return name in left or sql_names.is_bound(spark, name, location)
 
     steps = [
         (step_no, name, kind_of(name), sizes[name], still_exists(name))

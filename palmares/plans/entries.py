@@ -17,6 +17,7 @@ from palmares.operators.constraints import WRITTEN, Batch, readable, required, t
 from palmares.operators.frames import union_all, use_all_cores
 from palmares.operators.joins import lookup, narrowed
 from palmares.operators.ordering import first_per_key, number_rows
+from palmares.sources.tables import registrations_for
 
 PAIR = ["participant", "numep"]
 # Asking for the id first spares most rows being turned into text.
@@ -24,24 +25,22 @@ IS_ENTRY = "(participant_id IS NOT NULL OR participant IS NOT NULL) AND numep IS
 # Joins sort by their keys, which is far quicker with the more selective one first.
 ENTRANT = ["participant_id", "kind"]
 AWARD = ["numep", "medal"]
+PODIUM_CELLS = dict(zip(model.MEDALS, RESULT_SHEET.cells[1:]))
 
 # Entries from the registration sheet come first, then medallists who never registered.
 ENTRY_ORDER = ("backfilled", *POSITION, "place")
 
 
-def entry_rows(raw: DataFrame, ranges: IdRanges) -> DataFrame:
+def entry_rows(sheet: DataFrame, ranges: IdRanges) -> DataFrame:
     """Every row of a registration sheet with its participant and event, null where unusable."""
-    return typed_rows(raw, REGISTRATION_SHEET.cells).selectExpr(
-        "* EXCEPT (numin)",
-        "numin AS participant_id",
-        f"coalesce(string(numin), {as_text(f'{WRITTEN}.numin')}) AS participant",
-        f"{participant_kind('numin', ranges)} AS kind",
-    )
+    return _with_participant(typed_rows(sheet, REGISTRATION_SHEET.cells), f"{WRITTEN}.numin", ranges)
 
 
-def spread(raw: DataFrame) -> DataFrame:
-    """Let all cores work on a small sheet. Neighbouring rows stay together, to compress well."""
-    return use_all_cores(raw, "src", F.shiftright("row_no", 10))
+def spread(sheet: DataFrame) -> DataFrame:
+    """Let all cores parse a small sheet. Neighbouring rows stay together, to compress well."""
+    if WRITTEN in sheet.columns:
+        return sheet
+    return use_all_cores(sheet, "src", F.shiftright("row_no", 10))
 
 
 def entry_batch(sheets: Tables, ranges: IdRanges) -> Batch:
@@ -52,14 +51,16 @@ def entry_batch(sheets: Tables, ranges: IdRanges) -> Batch:
     return Batch(rows, Table(tuple(PAIR), key=tuple(PAIR)), checks)
 
 
-def claims(raw: DataFrame, ranges: IdRanges) -> DataFrame:
+def claims(sheet: DataFrame, ranges: IdRanges) -> DataFrame:
     """One row per filled place of a result sheet, repeats and contradictions included."""
     places = ", ".join(
-        f"named_struct('place', {place}L, 'medal', '{medal}', 'numin', {cell})"
-        for place, (medal, cell) in enumerate(zip(model.MEDALS, RESULT_SHEET.cells[1:]), start=1)
+        f"struct({place}L AS place, '{medal}' AS medal, {cell} AS numin, {WRITTEN}.{cell} AS cell)"
+        for place, (medal, cell) in enumerate(PODIUM_CELLS.items(), start=1)
+    )
+    cells = typed_rows(sheet, RESULT_SHEET.cells).selectExpr(
+        f"* EXCEPT ({', '.join(PODIUM_CELLS.values())}, {WRITTEN})", f"inline(array({places}))"
     )
-    cells = raw.selectExpr("*", f"inline(array({places}))").drop(*RESULT_SHEET.cells[1:])
-    return entry_rows(cells, ranges).where(IS_ENTRY).drop(WRITTEN)
+    return _with_participant(cells, "cell", ranges).where(IS_ENTRY).drop("cell")
 
 
 def winning_claims(all_claims: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def continue_numbering(entries: DataFrame, mentioned: DataFrame, db: Tables) ->
     A stored entry keeps its smallest id. The others are marked ``is_new`` and numbered in order of
     first appearance, after the largest id so far. ``mentioned`` are the entries' ``mentions``.
     """
-    matched = entries.join(_stored_ids(db, mentioned), [*PAIR, "kind"], "left")
+    matched = entries.join(stored_ids(db, mentioned), [*PAIR, "kind"], "left")
     matched = matched.withColumn("is_new", F.isnull("stored_numin"))
     order = [F.desc("is_new"), *ENTRY_ORDER]
     numbered = number_rows(matched, order, "numin", start=_largest_id(db) + 1)
@@ -135,9 +136,9 @@ def link_to_entries(some_claims: DataFrame, numbered: DataFrame, *columns: str)
     return lookup(some_claims, medallists, PAIR, "inner")
 
 
-def _stored_ids(db: Tables, mentioned: DataFrame) -> DataFrame:
+def stored_ids(db: Tables, mentioned: DataFrame) -> DataFrame:
     """The smallest ``stored_numin`` of each stored entry, or at least of the ``mentioned`` ones."""
-    registrations = narrowed(db["registrations"], mentioned.select("numep"))
+    registrations = registrations_for(mentioned.select("numep"), db)
     named = registrations.selectExpr(
         "numin",
         "numep",
@@ -152,6 +153,15 @@ def _stored_ids(db: Tables, mentioned: DataFrame) -> DataFrame:
     return stored.groupBy(*PAIR, "kind").agg(F.min("numin").alias("stored_numin"))
 
 
+def _with_participant(rows: DataFrame, cell_text: str, ranges: IdRanges) -> DataFrame:
+    return rows.selectExpr(
+        "* EXCEPT (numin)",
+        "numin AS participant_id",
+        f"coalesce(string(numin), {as_text(cell_text)}) AS participant",
+        f"{participant_kind('numin', ranges)} AS kind",
+    )
+
+
 def _largest_id(db: Tables) -> int:
     """Ids of unknown participants count even once deleted, or a newcomer would inherit the name."""
     holders = [name for name in ("registrations", model.UNKNOWN_PARTICIPANTS) if name in db]

@@ -6,7 +6,7 @@ entry that breaks an eligibility rule is set aside with its medals, or aborts th
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import reduce
 from operator import add
 from typing import Literal
@@ -17,14 +17,21 @@ from pyspark.sql import functions as F
 from palmares import model
 from palmares.functions.cells import as_integer, as_participant, evaluated_once
 from palmares.model import POSITION, REGISTRATION_SHEET, RESULT_SHEET, TABLES, IdRanges, Tables
-from palmares.operators.constraints import Batch, readable, required, typed_rows, violations
+from palmares.operators.constraints import (
+    Batch,
+    readable,
+    required,
+    stage_typed_rows,
+    typed_rows,
+    violations,
+)
 from palmares.operators.frames import union_all
 from palmares.operators.joins import lookup_all, narrowed
 from palmares.operators.ordering import number_rows
 from palmares.plans import entries, normalise
 from palmares.plans.database import holds_tables
 from palmares.plans.eligibility import MESSAGES, Rulebook, message_of
-from palmares.plans.entries import AWARD, ENTRY_ORDER, PAIR
+from palmares.plans.entries import AWARD, ENTRY_ORDER, PAIR, PODIUM_CELLS
 from palmares.session import computed_once, map_concurrently
 from palmares.sources.layout import layout_table
 from palmares.sources.scratch import stage
@@ -34,6 +41,7 @@ from palmares.sources.tables import LazyTables, tables_of
 OnViolation = Literal["quarantine", "abort"]
 
 REJECTED_ROWS, REFUSED, LOST_MEDALS = "rejected_rows", "refused_registrations", "lost_medals"
+RUN_NO = "run_no"
 
 _KEPT_COLUMNS = {
     **{name: table.columns for name, table in TABLES.items()},
@@ -56,22 +64,28 @@ class Load:
     """What a delivery adds to the ``stored`` tables, and why it leaves out the rest.
 
     Stored rows always win and aren't checked again. Each part is worked out on first use, and
-    shared parts are staged. Nothing here touches a database.
+    shared parts are staged; so each raw sheet is read and parsed once. Nothing here touches a
+    database. Only the ``targets`` get new rows, and only the sheets that fill them are read.
     """
 
     def __init__(
-        self, sheets: Tables, stored: Tables | None, ranges: IdRanges, strict_sizes: bool = False
+        self,
+        sheets: Tables,
+        stored: Tables | None,
+        ranges: IdRanges,
+        strict_sizes: bool = False,
+        targets: Collection[str] = tuple(TABLES),
     ):
-        self._spark = sheets[model.ATHLETE_SHEET.name].sparkSession
-        self._sheets, self._ranges, self._strict_sizes = sheets, ranges, strict_sizes
-        self._stored = stored
-        self.added: Tables = LazyTables(_KEPT_COLUMNS, self._added_rows)
+        self._spark = sheets[REGISTRATION_SHEET.name].sparkSession
+        self._raw_sheets, self._ranges, self._strict_sizes = sheets, ranges, strict_sizes
+        self._stored, self.targets = stored, targets
+        self.added: Tables = LazyTables([*targets, model.UNKNOWN_PARTICIPANTS], self._added_rows)
         self.merged: Tables = LazyTables(_KEPT_COLUMNS, self._merged_rows)
 
     @property
     def refused(self) -> DataFrame:
         """The new entries that break a rule. Their ids stay unused."""
-        return self._entries.where("rule IS NOT NULL").select(
+        return self.entries.where("rule IS NOT NULL").select(
             "numin", *PAIR, "rule", message_of("rule").alias("message"), *POSITION, "backfilled"
         )
 
@@ -79,14 +93,27 @@ class Load:
     def lost_medals(self) -> DataFrame:
         """The medal claims that add no medal, each with its ``reason``."""
         columns = [*POSITION, "medal", "numep", "participant", "reason"]
-        withheld = self._awards.where("reason IS NOT NULL").select(*columns)
-        return withheld.union(entries.losing_claims(self._claims).select(*columns))
+        withheld = self.awards.where("reason IS NOT NULL").select(*columns)
+        return withheld.union(entries.losing_claims(self.claims).select(*columns))
 
-    def rejected_rows(self, targets: Iterable[str] = tuple(TABLES)) -> DataFrame:
+    def rejected_rows(self, target: str) -> DataFrame:
         """Why a sheet row adds nothing to a ``target`` table: a failed check, or a taken key."""
-        return union_all(
-            self._skipped(name).selectExpr(f"'{name}' AS target", "*") for name in targets
+        return self._skipped(target).selectExpr(f"'{target}' AS target", "*")
+
+    def left_out(self) -> DataFrame:
+        """All rejected rows, refused entries and lost medals, in the form of ``rejected_rows``.
+
+        A lost medal, and a refused medallist who never registered, name their podium cell.
+        """
+        cells = " ".join(f"WHEN '{medal}' THEN '{cell}'" for medal, cell in PODIUM_CELLS.items())
+        by_place = ", ".join(map(repr, [", ".join(PAIR), *PODIUM_CELLS.values()]))
+        refused = self.entries.where("rule IS NOT NULL").selectExpr(
+            "'registrations'", *POSITION, f"elt(int(place) + 1, {by_place})", "rule", "participant"
         )
+        lost = self.lost_medals.selectExpr(
+            "'medals'", *POSITION, f"CASE medal {cells} END", "reason", "participant"
+        )
+        return union_all(map(self.rejected_rows, self.targets)).union(refused).union(lost)
 
     def require_eligible(self) -> None:
         """Raise IneligibleRegistration for the refused entry with the smallest id, if any."""
@@ -97,7 +124,7 @@ class Load:
     def _skipped(self, name: str) -> DataFrame:
         if name == "registrations":
             batch = entries.entry_batch(self._sheets, self._ranges)
-            return batch.skipped(self._entries.where("NOT backfilled"))
+            return batch.skipped(self.entries.where("NOT backfilled"))
         if name == "medals":
             podiums = typed_rows(self._sheets[RESULT_SHEET.name], ["numep"])
             no_event = violations(podiums, [*required("numep"), *readable("numep")])
@@ -106,21 +133,23 @@ class Load:
 
     def _added_rows(self, name: str) -> DataFrame:
         if name == "registrations":
-            rows = self._entries.where("is_new AND rule IS NULL").selectExpr(
+            rows = self.entries.where("is_new AND rule IS NULL").selectExpr(
                 "*",
                 f"IF(kind = '{model.ATHLETE}', participant_id, NULL) AS numsp",
                 f"IF(kind = '{model.TEAM}', participant_id, NULL) AS numeq",
             )
         elif name == "medals":
-            rows = self._awards.where("reason IS NULL")
+            rows = self.awards.where("reason IS NULL")
         elif name == model.UNKNOWN_PARTICIPANTS:
-            rows = self._entries.where(f"is_new AND kind = '{model.UNKNOWN}'")
+            rows = self.entries.where(f"is_new AND kind = '{model.UNKNOWN}'")
         else:
             rows = self._offers[name].where("is_new")
         return rows.selectExpr(*_KEPT_COLUMNS[name])
 
     def _merged_rows(self, name: str) -> DataFrame:
         stored = self._stored_rows(name)
+        if name not in self.added:
+            return stored
         return self.added[name] if stored is None else stored.unionByName(self.added[name])
 
     def _stored_rows(self, name: str) -> DataFrame | None:
@@ -128,6 +157,16 @@ class Load:
             return None
         return self._stored[name]
 
+    @computed_once
+    def _sheets(self) -> Tables:
+        def parse(sheet: model.Sheet) -> DataFrame:
+            return stage_typed_rows(entries.spread(self._raw_sheets[sheet.name]), sheet.cells)
+
+        entries_only = set(self.targets) <= {"registrations", "medals"}
+        needed = (REGISTRATION_SHEET, RESULT_SHEET) if entries_only else model.SHEETS
+        parsed = map_concurrently(self._spark, parse, needed)
+        return {sheet.name: rows for sheet, rows in parsed.items()}
+
     @computed_once
     def _batches(self) -> dict[str, Batch]:
         return {
@@ -151,7 +190,7 @@ class Load:
         return LazyTables(batches, lambda name: staged[name] if name in staged else offer(name))
 
     @computed_once
-    def _entries(self) -> DataFrame:
+    def entries(self) -> DataFrame:
         """Every distinct entry with its ``numin``, ``is_new`` and the ``rule`` it is refused by."""
         mentions = entries.mentions(self._sheets, self._ranges)
         distinct = entries.distinct_entries(mentions, self._ranges)
@@ -162,24 +201,24 @@ class Load:
         return numbered.withColumn("rule", F.when(F.col("is_new"), F.col("rule")))
 
     @computed_once
-    def _claims(self) -> DataFrame:
+    def claims(self) -> DataFrame:
         return entries.claims(self._sheets[RESULT_SHEET.name], self._ranges)
 
     @computed_once
-    def _awards(self) -> DataFrame:
+    def awards(self) -> DataFrame:
         """The first claim to each medal, with a ``reason`` if it is withheld. Nobody moves up."""
-        winners = entries.winning_claims(self._claims)
-        awards = entries.link_to_entries(winners, self._entries, "rule")
-        reasons = ["rule"]
+        winners = entries.winning_claims(self.claims)
+        awards = entries.link_to_entries(winners, self.entries, "rule")
+        taken = F.lit(None).cast("string")
         if (medals := self._stored_rows("medals")) is not None:
-            given = narrowed(medals, self._claims.select("numep"))
+            given = narrowed(medals, self.claims.select("numep"))
             given = given.selectExpr(*AWARD, "'already_stored' AS given")
-            held = narrowed(medals, self._entries.where("claimed").select("numin"))
+            held = narrowed(medals, self.entries.where("claimed").select("numin"))
             held = held.selectExpr("numin", "medal", "'already_held' AS held").distinct()
             awards = awards.join(given, AWARD, "left").join(held, ["numin", "medal"], "left")
-            reasons += ["given", "held"]
-        reason = F.coalesce(*reasons).alias("reason")
-        return stage(awards.select(*AWARD, "numin", "participant", *POSITION, reason))
+            taken = F.coalesce("given", "held")
+        verdict = (F.coalesce("rule", taken).alias("reason"), taken.isNotNull().alias("is_taken"))
+        return stage(awards.select(*AWARD, "numin", "participant", *POSITION, *verdict))
 
 
 def load_into(
@@ -191,51 +230,51 @@ def load_into(
     strict_sizes: bool = False,
     seed: Tables | None = None,
     reports: Tables | None = None,
-    keep_reports: bool = False,
+    targets: Collection[str] = tuple(TABLES),
 ) -> tuple[Snapshot, Load]:
     """Merge ``sheets`` into the database at ``target`` and publish it in one step.
 
     An existing database is only appended to, so loading a delivery twice adds nothing. A new one
     starts from the ``seed`` tables, if given. The load's own reports and any further ``reports``
-    are published beside the tables. They replace those of earlier loads unless ``keep_reports``.
+    are added to those of earlier loads, under a ``run_no`` that counts the database's loads.
     """
     if on_violation not in ("quarantine", "abort"):
         raise ValueError(f"on_violation must be quarantine or abort, not {on_violation}")
     exists = holds_tables(target)
-    load = Load(sheets, tables_of(target) if exists else seed, ranges, strict_sizes)
+    load = Load(sheets, tables_of(target) if exists else seed, ranges, strict_sizes, targets)
     if on_violation == "abort":
         load.require_eligible()
-    tables, findings = _write(target, load, load.added if exists else load.merged, reports or {})
-    if keep_reports:
-        return target.publish(append={**tables, **findings}), load
-    return target.publish(findings, append=tables), load
+    run_no = target.notes.get(RUN_NO, 0) + 1
+    written = _write(target, load, load.added if exists else load.merged, reports or {}, run_no)
+    return target.publish(append=written, notes={RUN_NO: run_no}), load
 
 
 def _write(
-    target: Snapshot, load: Load, rows: Tables, reports: Tables
-) -> tuple[dict[str, Written], dict[str, Written]]:
+    target: Snapshot, load: Load, rows: Tables, reports: Tables, run_no: int
+) -> dict[str, Written]:
     """Write ``rows`` as a database's tables, and all reports.
 
     Each output is worked out in its writer's thread, and starts as soon as its inputs are staged.
     """
-    tables, findings = [*model.LAYOUT, model.UNKNOWN_PARTICIPANTS], [REFUSED, LOST_MEDALS, *reports]
-    rejects = {f"{REJECTED_ROWS}/{name}": name for name in TABLES}
+    tables = [name for name, table in model.LAYOUT.items() if table.source in rows]
+    rejects = {f"{REJECTED_ROWS}/{name}": name for name in load.targets}
 
-    def output(name: str) -> DataFrame:
-        if name in tables:
-            return layout_table(rows, name) if name in model.LAYOUT else rows[name]
+    def report(name: str) -> DataFrame:
         if name in rejects:
-            return load.rejected_rows([rejects[name]])
+            return load.rejected_rows(rejects[name])
         if name in reports:
             return reports[name]
         return load.refused if name == REFUSED else load.lost_medals
 
-    written = target.write(LazyTables([*tables, *findings, *rejects], output))
-    all_rejects = reduce(add, (written[name] for name in rejects))
-    return (
-        {name: written[name] for name in tables},
-        {name: written[name] for name in findings} | {REJECTED_ROWS: all_rejects},
-    )
+    def output(name: str) -> DataFrame:
+        if name in tables:
+            return layout_table(rows, name)
+        return rows[name] if name in rows else report(name).withColumn(RUN_NO, F.lit(run_no))
+
+    names = [*tables, model.UNKNOWN_PARTICIPANTS, REFUSED, LOST_MEDALS, *reports, *rejects]
+    written = target.write(LazyTables(names, output))
+    written[REJECTED_ROWS] = reduce(add, [written.pop(name) for name in rejects])
+    return written
 
 
 def withdraw(sheets: Tables, offenders: DataFrame) -> Tables:
@@ -243,7 +282,7 @@ def withdraw(sheets: Tables, offenders: DataFrame) -> Tables:
     withdrawn = stage(offenders.select(*PAIR).distinct()).selectExpr("*", "true")
     participant_cells = {
         REGISTRATION_SHEET.name: ("numin",),
-        RESULT_SHEET.name: ("gold", "silver", "bronze"),
+        RESULT_SHEET.name: tuple(PODIUM_CELLS.values()),
     }
 
     def blank(name: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from palmares import model
 from palmares.functions.dates import calendar_year
 from palmares.model import MEDALS, IdRanges, Tables
-from palmares.operators.joins import lookup, lookup_all
+from palmares.operators.joins import lookup, lookup_all, without_hot_key_search
 from palmares.plans import entries, normalise
 from palmares.plans.eligibility import EVENT_TERMS, Rulebook, as_participants, member_counts
+from palmares.sources.tables import with_registrations
 
 COUNTS = ("nbor", "nbargent", "nbbronze")
 
@@ -18,7 +19,7 @@ COUNTS = ("nbor", "nbargent", "nbbronze")
 def won_medals(db: Tables) -> DataFrame:
     """The medals that count, with their registration: it must exist and be for the same event."""
     medals = db["medals"].where(F.col("medal").isin(*MEDALS))
-    return medals.join(db["registrations"], ["numin", "numep"])
+    return with_registrations(medals, db)
 
 
 def medal_countries(db: Tables) -> DataFrame:
@@ -50,8 +51,13 @@ def rank_countries(tallies: DataFrame, *within: str) -> DataFrame:
 
 
 def medal_ranking(db: Tables) -> DataFrame:
-    """The country ranking. A team's medal counts once, and null is a country of its own."""
-    return rank_countries(tally(medal_countries(db), "pays"))
+    """The country ranking. A team's medal counts once, and null is a country of its own.
+
+    Medals are counted per winner before they meet a country, so no winner is a hot key.
+    """
+    with without_hot_key_search():
+        winners = _with_countries(tally(won_medals(db), "numsp", "numeq"), db, stage_facts=False)
+    return rank_countries(add_up(winners, "pays"))
 
 
 def ranking_by_discipline(db: Tables) -> DataFrame:
@@ -161,10 +167,10 @@ def ranking_from_sheets(sheets: Tables, ranges: IdRanges) -> DataFrame:
     return rank_countries(tally(judged.where("rule IS NULL"), "pays"))
 
 
-def _with_countries(entrants: DataFrame, db: Tables) -> DataFrame:
+def _with_countries(entrants: DataFrame, db: Tables, stage_facts: bool = True) -> DataFrame:
     """Add ``team_country``, and as ``pays`` that or else the athlete's country."""
     teams = db["teams"].selectExpr("numeq", "pays AS team_country")
     athletes = db["athletes"].select("numsp", "pays")
     countries = [(teams, "numeq"), (athletes, "numsp")]
-    entrants = lookup_all(entrants, countries, keys_like=db["registrations"])
+    entrants = lookup_all(entrants, countries, stage_facts=stage_facts)
     return entrants.withColumn("pays", F.coalesce("team_country", "pays"))

@@ -10,6 +10,7 @@ from palmares.functions.cells import is_missing
 from palmares.functions.text import lower_ascii, tidy_spaces
 from palmares.model import ATHLETE_SHEET, EVENT_SHEET, POSITION, TABLES, IdRanges, Tables
 from palmares.operators.constraints import (
+    WRITTEN,
     Batch,
     Check,
     one_of,
@@ -85,9 +86,9 @@ def athlete_checks(ranges: IdRanges) -> list[Check]:
 def memberships(sheets: Tables) -> Batch:
     """Every pair of readable ids counts, whether or not its athlete and its team are loaded."""
     table = TABLES["memberships"]
-    in_a_team = sheets[ATHLETE_SHEET.name].where(f"NOT {is_missing('numeq')}")
-    checks = [*required("numsp"), *readable("numsp", "numeq")]
-    return Batch(typed_rows(in_a_team, table.columns), table, checks)
+    rows = typed_rows(sheets[ATHLETE_SHEET.name], table.columns)
+    in_a_team = rows.where(f"numeq IS NOT NULL OR NOT {is_missing(f'{WRITTEN}.numeq')}")
+    return Batch(in_a_team, table, [*required("numsp"), *readable("numsp", "numeq")])
 
 
 def repair_event_sheet(raw: DataFrame) -> DataFrame:
@@ -123,6 +124,6 @@ def repaired_events(sheets: Tables) -> DataFrame:
     return events.join(plain, "numep", "left").fillna(True, ["rescued"])
 
 
-def _first_rows(raw: DataFrame, key: str, *others: str) -> DataFrame:
-    rows = typed_rows(raw.select(*POSITION, key, *others), [key, *others])
+def _first_rows(sheet: DataFrame, key: str, *others: str) -> DataFrame:
+    rows = typed_rows(sheet, [key, *others]).select(*POSITION, key, *others, WRITTEN)
     return first_per_key(rows.where(f"{key} IS NOT NULL"), [key])

@@ -53,7 +53,7 @@ def event_fields(db: Tables) -> DataFrame:
     due = competitors(db["registrations"], db["memberships"], "numep")
     # Birth days are summed first, so the event's day is joined to one row and not to its field.
     fields = (
-        lookup(due.distinct(), people, "numsp", "inner", keys_like=db["registrations"])
+        lookup_all(due.distinct(), [(people, "numsp")], "inner", stage_facts=True)
         .groupBy("numep")
         .agg(
             F.expr("count(*) AS n_athletes"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palmares.functions.dates import DAYS_PER_YEAR, days_old, years_old
@@ -12,10 +12,9 @@ from palmares.model import GOLD, TABLES, Tables
 from palmares.operators.joins import lookup
 from palmares.plans.eligibility import member_counts
 from palmares.plans.medals import medal_ranking, won_medals
-from palmares.session import map_concurrently
-from palmares.sources.tables import LazyTables
-
-_ORIGIN_SETTING = "palmares.origin.{}"
+from palmares.sources import sql_names
+from palmares.sources.snapshots import Snapshot
+from palmares.sources.tables import LazyTables, tables_of
 
 COUNTRY_OVERVIEW = """
 WITH people AS (
@@ -80,23 +79,9 @@ def view_frames(db: Tables, as_of: datetime | None = None) -> Tables:
     return LazyTables(VIEWS, lambda name: VIEWS[name](db, as_of))
 
 
-def register(spark: SparkSession, frames: Tables, origin: str) -> None:
-    """Offer frames to the session's SQL under their names, replacing older definitions.
-
-    The session remembers their ``origin``, the path that they read.
-    """
-
-    def define(name: str) -> None:
-        frames[name].createOrReplaceTempView(f"`{name}`")
-        spark.conf.set(_ORIGIN_SETTING.format(name), origin)
-
-    map_concurrently(spark, define, frames)
-
-
-def is_registered(spark: SparkSession, name: str, origin: str) -> bool:
-    """Whether the session's SQL knows ``name``, and as a relation of ``origin``."""
-    from_there = spark.conf.get(_ORIGIN_SETTING.format(name), None) == origin
-    return from_there and spark.catalog.tableExists(f"`{name}`")
+def bind_views(snapshot: Snapshot, as_of: datetime | None = None) -> Tables:
+    """Offer the four views of a location to the session's SQL. They follow its changes."""
+    return sql_names.bind(snapshot, lambda version: view_frames(tables_of(version), as_of))
 
 
 def country_overview(teams: DataFrame) -> DataFrame:

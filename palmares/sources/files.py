@@ -26,6 +26,18 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """All names in ``folder`` that match a glob pattern."""
+    file_system, target = _resolve(spark, f"{folder}/{pattern}")
+    return [match.getPath().getName() for match in file_system.globStatus(target) or ()]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path: absolute, with its scheme and without a closing slash."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, target = _resolve(spark, path)
     stream = file_system.open(target)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from palmares.model import LAYOUT, MEDAL_TABLES, TABLES, Tables, column_type
 from palmares.operators.frames import union_all
 
+REGISTRATION_KEY = ["numin", "numep"]
+
 _LISTED_COLUMNS = ("numin", "numep", "numsp", "numeq", "nomdi", "pays")
 
 # The database table that has one row for each row of a working table. Medals have none.
@@ -39,12 +41,19 @@ def from_layout(database: Tables, name: str) -> DataFrame:
     else:
         frame = database[MAIN_TABLES[name]]
     if name == "registrations":
-        for subtype in ("InscriptionIndiv", "InscriptionEquipe"):
-            frame = frame.join(database[subtype], ["numIn", "numEp"], "left")
+        frame = with_subtypes(frame, database)
     columns = TABLES[name].columns
     return frame.select(*columns).toDF(*columns)
 
 
+def with_subtypes(rows: DataFrame, database: Tables) -> DataFrame:
+    """Add the ``numsp`` and ``numeq`` that a database holds for each row's registration."""
+    for subtype, column in (("InscriptionIndiv", "numsp"), ("InscriptionEquipe", "numeq")):
+        entrants = database[subtype].toDF(*REGISTRATION_KEY, column)
+        rows = rows.join(entrants, REGISTRATION_KEY, "left")
+    return rows
+
+
 def list_rows(database: Tables, *carried: str) -> DataFrame:
     """Every row of the database's tables in one list: table name, ids, discipline and country."""
 

@@ -9,7 +9,7 @@ job may read the very tables it replaces.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -128,7 +128,20 @@ class Snapshot(Mapping[str, DataFrame]):
             files.create_text(self.spark, _version_file(self.location, version), listing)
         except FileExistsError as error:
             raise StaleSnapshot(f"{self.location} is past version {self.version}") from error
-        return Snapshot(self.spark, self.location, version, contents, notes)
+        published = Snapshot(self.spark, self.location, version, contents, notes)
+        for listener in _listeners:
+            listener(self, published)
+        return published
+
+
+Listener = Callable[[Snapshot, Snapshot], None]
+_listeners: list[Listener] = []
+
+
+def after_publish(listener: Listener) -> Listener:
+    """Have ``listener`` called with the old and the new version whenever this process publishes."""
+    _listeners.append(listener)
+    return listener
 
 
 def _version_file(location: str, version: int) -> str:

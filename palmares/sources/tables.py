@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from palmares import model
 from palmares.model import Tables
 from palmares.operators.frames import empty_frame
+from palmares.operators.joins import narrowed
 from palmares.sources import files
-from palmares.sources.layout import from_layout
+from palmares.sources.layout import REGISTRATION_KEY, from_layout, with_subtypes
 from palmares.sources.scratch import output_location
 from palmares.sources.snapshots import Snapshot
 
@@ -24,11 +26,10 @@ _EMPTY_IF_ABSENT = {
     model.UNKNOWN_PARTICIPANTS,
     *(sheet.name for sheet in model.SHEETS if not sheet.tab_required),
 }
-# CSV as spreadsheets export it: a header line, doubled quotes, line breaks inside quoted cells.
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False},
-}
+# CSV as spreadsheets export it: a header line and doubled quotes.
+_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
+# Whether quoted cells may hold line breaks. If so, Spark can't split a file over several tasks.
+CSV_LINE_BREAKS_SETTING = "spark.palmares.csv.lineBreaksInCells"
 
 
 class LazyTables(Mapping[str, DataFrame]):
@@ -59,6 +60,10 @@ class LazyTables(Mapping[str, DataFrame]):
 class _FoundTables(LazyTables):
     """Lists only the tables that are there. Asking for another one raises FileNotFoundError."""
 
+    def __init__(self, snapshot: Snapshot):
+        super().__init__(SCHEMAS, partial(_read, snapshot))
+        self.snapshot = snapshot
+
     def __contains__(self, name: object) -> bool:
         try:
             return self[name] is not None
@@ -75,34 +80,28 @@ class _FoundTables(LazyTables):
 def open_tables(spark: SparkSession, path: str) -> Tables:
     """The working tables and raw sheets at ``path``.
 
-    The path is either a location that a job published to, such as a database, or a plain folder
-    of ``<name>.parquet`` or ``<name>.csv``. An absent registration or result sheet reads as empty.
+    What jobs have published there, such as a database, comes first, and then plain files named
+    ``<name>.parquet`` or ``<name>.csv``. An absent registration or result sheet reads as empty.
     """
-    snapshot = Snapshot.latest(spark, path)
-    if snapshot.version:
-        return tables_of(snapshot)
+    return tables_of(Snapshot.latest(spark, path))
 
-    def read(name: str) -> DataFrame:
-        for file_format, options in _FORMAT_OPTIONS.items():
-            table_path = f"{path}/{name}.{file_format}"
-            if files.exists(spark, table_path):
-                return spark.read.load(table_path, file_format, SCHEMAS[name], **options)
-        return _absent(spark, path, name)
 
-    return _FoundTables(SCHEMAS, read)
+def tables_of(snapshot: Snapshot) -> Tables:
+    """The working tables and raw sheets of a location, as of one version."""
+    return _FoundTables(snapshot)
 
 
-def tables_of(snapshot: Snapshot) -> Tables:
-    """The working tables and raw sheets of one published version."""
+def with_registrations(rows: DataFrame, db: Tables) -> DataFrame:
+    """The ``rows`` whose ``numin`` and ``numep`` are a registration's, with its athlete and team.
+
+    In a database the rows are joined to the parent table first, so only they go on to the subtypes.
+    """
+    return _chosen_registrations(db, lambda table: rows.join(table, REGISTRATION_KEY))
 
-    def read(name: str) -> DataFrame:
-        if name in snapshot:
-            return snapshot[name]
-        if any(table.source == name and part in snapshot for part, table in model.LAYOUT.items()):
-            return from_layout(snapshot, name)
-        return _absent(snapshot.spark, snapshot.location, name)
 
-    return _FoundTables(SCHEMAS, read)
+def registrations_for(events: DataFrame, db: Tables) -> DataFrame:
+    """At least the registrations for these ``events``, and few others if the events are few."""
+    return _chosen_registrations(db, lambda table: narrowed(table, events))
 
 
 def empty_tables(spark: SparkSession) -> Tables:
@@ -114,7 +113,23 @@ def open_output(spark: SparkSession, location: str | None) -> Snapshot:
     return Snapshot.latest(spark, output_location(spark, location))
 
 
-def _absent(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _chosen_registrations(db: Tables, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    if isinstance(db, _FoundTables) and "Inscription" in db.snapshot:
+        return with_subtypes(choose(db.snapshot["Inscription"].toDF(*REGISTRATION_KEY)), db.snapshot)
+    return choose(db["registrations"])
+
+
+def _read(snapshot: Snapshot, name: str) -> DataFrame:
+    spark, path = snapshot.spark, f"{snapshot.location}/{name}"
+    if name in snapshot:
+        return snapshot[name]
+    if any(table.source == name and part in snapshot for part, table in model.LAYOUT.items()):
+        return from_layout(snapshot, name)
+    if files.exists(spark, f"{path}.parquet"):
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet")
+    if files.exists(spark, f"{path}.csv"):
+        line_breaks = spark.conf.get(CSV_LINE_BREAKS_SETTING, "true")
+        return spark.read.csv(f"{path}.csv", SCHEMAS[name], multiLine=line_breaks, **_CSV_OPTIONS)
     if name not in _EMPTY_IF_ABSENT:
-        raise FileNotFoundError(f"There is no table {name} in {path}")
+        raise FileNotFoundError(f"There is no table {name} in {snapshot.location}")
     return empty_frame(spark, SCHEMAS[name])

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palmares.model import POSITION, SHEETS, WORKBOOKS, Sheet, Tables
@@ -40,12 +40,13 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     return as_workbooks(spark.read.load(path, "binaryFile", pathGlobFilter="*.xlsx"))
 
 
-def as_workbooks(binary_files: DataFrame) -> DataFrame:
+def as_workbooks(binary_files: DataFrame, *more: Column) -> DataFrame:
     """Give files read in Spark's ``binaryFile`` format the columns of the workbooks table."""
     return binary_files.select(
         F.substring_index("path", "/", -1).alias("src"),
         F.col("modificationTime").alias("saved_at"),
         F.col("content").alias("xlsx"),
+        *more,
     )
 
 

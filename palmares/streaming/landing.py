@@ -9,7 +9,7 @@ from palmares.functions.dates import utc_day
 from palmares.model import SHEETS, IdRanges
 from palmares.plans.loading import load_into
 from palmares.sources import workbooks
-from palmares.sources.scratch import stage
+from palmares.sources.scratch import stage, staging_scope
 from palmares.sources.snapshots import Snapshot
 from palmares.streaming.runner import Changes, LiveTable, Pace, run_batches, run_stream
 
@@ -49,13 +49,22 @@ def land_workbooks(arrivals: DataFrame, location: str, pace: Pace) -> Snapshot:
     return run_stream(arrivals, location, changes_for, pace)
 
 
-def load_workbooks(arrivals: DataFrame, location: str, ranges: IdRanges, pace: Pace) -> Snapshot:
-    """Merge each batch of workbooks into the database as one delivery, so earlier batches win."""
+def load_deliveries(arrivals: DataFrame, location: str, ranges: IdRanges, pace: Pace) -> Snapshot:
+    """Merge deliveries into the database one by one, in the order they arrived and then by name.
 
-    def merge(batch: DataFrame, database: Snapshot) -> None:
-        unpacked = stage(workbooks.unpack(batch))
-        unusable = {workbooks.QUARANTINE: workbooks.unusable(unpacked)}
-        sheets = workbooks.raw_sheets(unpacked)
-        load_into(database, sheets, ranges, reports=unusable, keep_reports=True)
+    The tables depend on that order alone, not on which deliveries happen to share a batch.
+    """
+
+    def split(batch: DataFrame) -> list[DataFrame]:
+        waiting = stage(batch)
+        deliveries = waiting.groupBy("delivery").agg(F.max("arrived").alias("arrived"))
+        in_order = deliveries.orderBy("arrived", "delivery").collect()
+        return [waiting.where(F.col("delivery") == row.delivery) for row in in_order]
+
+    def merge(delivery: DataFrame, database: Snapshot) -> None:
+        with staging_scope(database.spark):
+            unpacked = stage(workbooks.unpack(delivery))
+            unusable = {workbooks.QUARANTINE: workbooks.unusable(unpacked)}
+            load_into(database, workbooks.raw_sheets(unpacked), ranges, reports=unusable)
 
-    return run_batches(arrivals, location, merge, pace)
+    return run_batches(arrivals, location, merge, pace, split)

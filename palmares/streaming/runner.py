@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from palmares.model import WORKBOOKS
 from palmares.operators.frames import empty_frame
@@ -17,7 +18,7 @@ from palmares.sources.snapshots import Snapshot, Written
 from palmares.sources.tables import SCHEMAS
 from palmares.sources.workbooks import as_workbooks
 
-_LAST_BATCH = "last_batch"
+_LAST_BATCH, _PARTS_DONE = "last_batch", "parts_of_next_batch"
 # State grows with the data, so it is kept off the heap, and without the row count that would cost a
 # second lookup per write. Whatever the user has set goes first.
 _STATE_SETTINGS = {
@@ -56,12 +57,42 @@ def read_arrivals(spark: SparkSession, folder: str, name: str, pace: Pace) -> Da
     else:
         reader = spark.readStream.option("maxBytesPerTrigger", pace.bytes_per_batch)
     if name == WORKBOOKS and not files.exists(spark, f"{folder}/{name}.parquet"):
-        xlsx = reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter="*.xlsx")
-        return as_workbooks(xlsx)
+        return as_workbooks(_xlsx_files(reader, folder))
+    return _table_files(reader, folder, name)
+
+
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream workbooks like ``read_arrivals``, with their ``delivery`` and when they ``arrived``.
+
+    A delivery is whatever lies directly in the inbox: one file, or a folder with all its files.
+    Every batch takes all that is waiting, so that no limit on its size can cut a delivery.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    is_table = files.exists(spark, f"{folder}/{WORKBOOKS}.parquet")
+    inbox = files.qualified(spark, f"{folder}/{WORKBOOKS}.parquet" if is_table else folder)
+    path = F.regexp_replace("_metadata.file_path", f"^([^/]+(/+|$)){{{_depth(inbox)}}}", "")
+    origin = [
+        F.substring_index(path, "/", 1).alias("delivery"),
+        F.col("_metadata.file_modification_time").alias("arrived"),
+    ]
+    if is_table:
+        return _table_files(reader, folder, WORKBOOKS).select("*", *origin)
+    return as_workbooks(_xlsx_files(reader, folder), *origin)
+
+
+def _xlsx_files(reader: DataStreamReader, folder: str) -> DataFrame:
+    return reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter="*.xlsx")
+
+
+def _table_files(reader: DataStreamReader, folder: str, name: str) -> DataFrame:
     # The file source refuses a plain path to a file, but takes a pattern that matches one.
     return reader.schema(SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
 
 
+def _depth(path: str) -> int:
+    return sum(map(bool, path.split("/")))
+
+
 def track_keys(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate a stream by ``key``, with ``is_new`` true in the batch that first sees the key.
 
@@ -119,24 +150,36 @@ def run_stream(
 
 
 def run_batches(
-    stream: DataFrame, location: str, publish: Callable[[DataFrame, Snapshot], None], pace: Pace
+    stream: DataFrame,
+    location: str,
+    publish: Callable[[DataFrame, Snapshot], None],
+    pace: Pace,
+    split: Callable[[DataFrame], Sequence[DataFrame]] = lambda batch: [batch],
 ) -> Snapshot:
     """Hand each batch to ``publish``, which must publish one version from the snapshot it gets.
 
-    That version carries the batch's id, so a batch that is run again isn't published twice.
+    ``split`` may cut a batch into parts that are published one after another, and must cut it the
+    same way every time. Each version records how far the stream has come, so neither a batch nor a
+    part is published twice after a stop.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        snapshot = Snapshot.latest(batch.sparkSession, location)
-        published = snapshot.notes.get(_LAST_BATCH, -1)
+        session = batch.sparkSession
+        so_far = Snapshot.latest(session, location).notes
+        published, done = so_far.get(_LAST_BATCH, -1), so_far.get(_PARTS_DONE, 0)
         if published > batch_id:
             raise RuntimeError(f"The stream's progress in {location} is older than its tables")
         if published == batch_id:
             # Published just before a stop. It still has to be read, to bring the state up to date.
             batch.write.format("noop").mode("append").save()
             return
-        with staging_scope(batch.sparkSession):
-            publish(batch, replace(snapshot, notes={**snapshot.notes, _LAST_BATCH: batch_id}))
+        with staging_scope(session):
+            parts = split(batch)
+            for number, part in enumerate(parts[done:], start=done + 1):
+                finished = {_LAST_BATCH: batch_id, _PARTS_DONE: 0}
+                progress = finished if number == len(parts) else {_PARTS_DONE: number}
+                snapshot = Snapshot.latest(session, location)
+                publish(part, replace(snapshot, notes={**snapshot.notes, **progress}))
 
     spark = stream.sparkSession
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from palmares.jobs import databases
-from palmares.model import LAYOUT, MEDALS, TABLES
+from palmares.jobs import databases, loads, maintenance, reports
+from palmares.model import LAYOUT, MEDALS, SINGLE_MEET_IDS, TABLES
 from palmares.plans import database
 from palmares.sources.snapshots import Snapshot
 from palmares.sources.tables import open_tables
@@ -41,6 +41,39 @@ def test_sql_sees_the_tables_and_views_with_ages_as_of_now(spark, created):
     assert date.today().year - 2001 - age in (0, 1)
 
 
+def test_sql_names_follow_a_load_and_a_delete_from_any_session(spark, meet_dir, location):
+    jobs = {
+        "LesAgesSportifs": reports.athlete_ages,
+        "LesNbsEquipiers": reports.team_sizes,
+        "AgesMoyensEquipesOr": reports.gold_team_mean_age,
+        "ClassementPaysMedaille": reports.medal_ranking,
+    }
+
+    def sizes() -> list[int]:
+        shown = {name: rows_of(spark.sql(f"FROM {name}")) for name in [*jobs, "Inscription"]}
+        assert all(shown[name] == rows_of(job(spark, location)) for name, job in jobs.items())
+        return [rows.total() for rows in shown.values()]
+
+    database.attach(database.create(Snapshot.latest(spark, location)), reports.REPORTING_MOMENT)
+    assert sizes() == [0, 0, 0, 0, 0]
+    loads.load_sheets(spark, meet_dir, location, SINGLE_MEET_IDS)
+    assert sizes() == [6, 3, 2, 3, 9]
+    respelt = f"file://{location}/"
+    maintenance.delete_registrations_cascade(spark.newSession(), respelt, respelt, date(2026, 2, 11))
+    assert sizes() == [6, 3, 1, 2, 5]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_defining_and_following_names_runs_no_job(spark, created):
+    tracker = spark.sparkContext.statusTracker()
+    rows = created.write({"Or": created["Or"].limit(1)})
+    last_job = max(tracker.getJobIdsForGroup())
+    database.attach(created)
+    created.publish(rows)
+    assert max(tracker.getJobIdsForGroup()) == last_job
+    assert spark.table("`Or`").count() == 1
+
+
 def test_a_drop_is_safe_to_repeat_and_spares_everything_else(spark, created):
     created = created.publish({"visitors": spark.range(3)})
     database.attach(created)

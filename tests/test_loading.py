@@ -1,25 +1,23 @@
 import csv
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from palmares.jobs import audits, loads, reports
+from palmares.jobs import audits, extracts, loads, reports, sheet_checks
 from palmares.jobs.loads_sql import LOAD_INCREMENTAL
-from palmares.model import LAYOUT, SHEETS, SINGLE_MEET_IDS
+from palmares.model import FEDERATION_IDS, LAYOUT, SHEETS, SINGLE_MEET_IDS
 from palmares.plans import normalise
 from palmares.plans.acceptance import acceptance_report
 from palmares.plans.eligibility import MESSAGES
 from palmares.plans.loading import IneligibleRegistration, Load, load_into
 from palmares.session import temporary_settings
 from palmares.sources.layout import list_rows
+from palmares.sources.scratch import shared_folder
 from palmares.sources.snapshots import Snapshot
-from palmares.sources.tables import open_tables
+from palmares.sources.tables import CSV_LINE_BREAKS_SETTING, open_tables
 from tests import odd_data, small_meet
-from tests.support import assert_matches_sql, rows_of, write_tables
-
-
-def listed(frame, *columns) -> list[tuple]:
-    return sorted(rows_of(frame.select(*columns or "*")).elements())
+from tests.support import assert_matches_sql, listed, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +54,7 @@ def test_what_is_left_out_is_recorded_with_its_position(meet):
         ("registrations", 11, "missing"),
         ("sport_events", 6, "size"),
     ]
-    assert listed(meet["lost_medals"]) == [("meet.xlsx", 6, "bronze", 1, "1003", "conflict")]
+    assert listed(meet["lost_medals"]) == [("meet.xlsx", 6, "bronze", 1, "1003", "conflict", 1)]
     assert meet["refused_registrations"].isEmpty()
 
 
@@ -134,6 +132,57 @@ def test_a_load_that_stops_half_way_shows_nothing_and_can_be_run_again(spark, me
     assert rows_of(list_rows(run())) == expected
 
 
+def test_a_rerun_keeps_the_first_account_and_no_staged_files(spark, meet, meet_dir, location):
+    staged_before = set(Path(shared_folder(spark)).rglob("*.parquet"))
+    for _ in range(2):
+        loads.load_sheets(spark, meet_dir, location, SINGLE_MEET_IDS)
+    twice = Snapshot.latest(spark, location)
+    for name in ("rejected_rows", "refused_registrations", "lost_medals"):
+        assert rows_of(twice[name].where("run_no = 1")) == rows_of(meet[name])
+    second = twice["lost_medals"].where("run_no = 2").select("reason")
+    assert rows_of(second) == {("already_stored",): 8, ("conflict",): 1}
+    assert set(Path(shared_folder(spark)).rglob("*.parquet")) <= staged_before
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_merge_scans_each_raw_sheet_once(spark, odd_dir, location):
+    tables, rows_read = open_tables(spark, odd_dir), {}
+
+    def counted(name: str):
+        counter = rows_read[name] = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        return tables[name].mapInArrow(count, tables[name].schema)
+
+    sheets = {sheet.name: counted(sheet.name) for sheet in SHEETS}
+    load_into(Snapshot.latest(spark, location), sheets, FEDERATION_IDS, seed=tables)
+    for name, counter in rows_read.items():
+        assert counter.value == len(odd_data.tables()[name])
+
+
+def test_every_claim_and_registration_row_is_either_added_or_listed(spark, sample_dir):
+    added = rows_of(loads.load_incremental(spark, sample_dir).select("table_name"))
+    left_out = sheet_checks.load_rejects(spark, sample_dir)
+    of_a_place = F.col("column_name").isin("gold", "silver", "bronze")
+
+    lost = rows_of(left_out.where("target = 'medals'").where(of_a_place))
+    n_claims = extracts.unpivot_podiums(spark, sample_dir).count()
+    assert len({row[:4] for row in lost}) == lost.total()
+    assert added["Or",] + added["Argent",] + added["Bronze",] + lost.total() == n_claims
+
+    skipped = left_out.where("target = 'registrations'").where(~of_a_place)
+    skipped = skipped.select("src", "row_no").distinct()
+    tables = open_tables(spark, sample_dir)
+    new_entries = Load(tables, tables, FEDERATION_IDS).entries.where("is_new AND rule IS NULL")
+    assert new_entries.count() == added["Inscription",]
+    accounted = new_entries.where("NOT backfilled").select("src", "row_no").union(skipped)
+    assert rows_of(accounted) == rows_of(tables["sheet_registrations"].select("src", "row_no"))
+
+
 def test_merging_a_delivery_again_adds_nothing(spark, odd_dir, location):
     added = loads.load_incremental(spark, odd_dir, location)
     merged = Snapshot.latest(spark, location)
@@ -174,6 +223,16 @@ def test_sheets_may_be_csv_and_the_optional_ones_absent(spark, tmp_path):
         tables["teams"]
 
 
+def test_csv_without_line_breaks_in_cells_is_split_over_tasks(spark, tmp_path):
+    lines = ["src,row_no,saved_at,numin,numep", *(f"meet.xlsx,{n},,{n},1" for n in range(500))]
+    (tmp_path / "sheet_registrations.csv").write_text("\n".join(lines))
+    settings = {CSV_LINE_BREAKS_SETTING: "false", "spark.sql.files.maxPartitionBytes": "2000"}
+    with temporary_settings(spark, settings):
+        sheet = open_tables(spark, str(tmp_path))["sheet_registrations"]
+        per_task = rows_of(sheet.select(F.spark_partition_id()))
+    assert per_task.total() == 500 and len(per_task) > 3
+
+
 def test_inserting_the_same_athletes_again_appends_nothing(spark, odd_dir, location):
     result = loads.insert_or_ignore_athletes(spark, odd_dir, location)
     once = Snapshot.latest(spark, location)

@@ -5,7 +5,12 @@ import pytest
 from palmares.jobs.extracts import insert_with_two_unique_keys
 from palmares.jobs.extracts_sql import UNPIVOT_PODIUMS
 from palmares.operators.frames import small_frame
-from palmares.operators.ordering import first_per_key, number_rows, positions_except
+from palmares.operators.ordering import (
+    first_per_key,
+    number_rows,
+    number_rows_around,
+    positions_except,
+)
 from palmares.operators.unique_keys import insert_in_order
 from tests.support import rows_of, run_sql
 
@@ -65,11 +70,27 @@ def test_several_unique_keys_act_as_in_a_row_by_row_insert(spark, values):
     keys = {f"{column}_taken": [column] for column in columns}
     schema = ", ".join(f"{column} bigint" for column in ["n", *columns])
     frame = small_frame(spark, [(n, *row) for n, row in enumerate(values)], schema)
-    judged = insert_in_order(frame, keys, ["n"], min_range_rows=1)
+    judged = insert_in_order(frame, keys, ["n"], range_rows=max(len(values) // 4, 1))
     outcomes = [row.outcome for row in sorted(judged.collect())]
     assert outcomes == insert_one_by_one([dict(zip(columns, row)) for row in values], keys)
 
 
+def test_rows_without_long_chains_never_reach_python(spark, monkeypatch):
+    monkeypatch.delattr("palmares.operators.unique_keys._walk_range")
+    rows = spark.range(1_000).selectExpr("id", "id DIV 3 AS a", "id % 700 AS b")
+    judged = insert_in_order(rows, {"a_taken": ["a"], "b_taken": ["b"]}, ["id"])
+    expected = insert_one_by_one(rows.collect(), {"a_taken": ["a"], "b_taken": ["b"]})
+    assert [row.outcome for row in sorted(judged.collect())] == expected
+
+
+def test_numbering_skips_the_taken_numbers(spark):
+    taken = [-4, 10, 11, 11, 12, 20, *range(30, 60), 500, None]
+    frame = small_frame(spark, [(number,) for number in taken], "number bigint")
+    numbered = number_rows_around(spark.range(100), ["id"], "number", 10, frame)
+    free = [number for number in range(10, 200) if number not in taken]
+    assert sorted(numbered.collect()) == list(zip(range(100), free))
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 def test_medal_claims_under_two_unique_keys(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -3,8 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from palmares.jobs import audits, extracts, reports, sheet_checks
+from palmares.operators.joins import HotKeys
+from palmares.plans import database, participation
+from palmares.session import temporary_settings
+from palmares.sources.snapshots import Snapshot
+from palmares.sources.tables import open_tables
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -41,6 +48,32 @@ def test_the_ranking_reads_only_what_it_needs(spark, odd_dir, plan_of):
     assert re.search(r"PushedFilters: .*In\(medal", plan)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_ranking_of_a_database_starts_from_the_medals(spark, odd_dir, location, plan_of):
+    database.create(Snapshot.latest(spark, location), open_tables(spark, odd_dir))
+    last_job = max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    plan = plan_of(reports.medal_ranking(spark, location))
+    assert max(spark.sparkContext.statusTracker().getJobIdsForGroup()) == last_job
+    assert re.findall(r"Join type: (\w+)", plan) == ["Inner", *["LeftOuter"] * 4]
+    assert len(re.findall(r"\) Scan parquet", plan)) == 8
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_veteran_of_many_teams_is_spread_over_the_tasks(spark, odd_dir, monkeypatch):
+    teams = spark.range(6_000).toDF("numeq")
+    db = {
+        **open_tables(spark, odd_dir),
+        "memberships": teams.selectExpr("explode(array(0, 1 + numeq, -1 - numeq)) numsp", "numeq"),
+        "registrations": teams.selectExpr("numeq numin", "numeq numep", "bigint(NULL) numsp", "*"),
+    }
+    dealt, deal = [], HotKeys.deal
+    monkeypatch.setattr(HotKeys, "deal", lambda *given: dealt.append(deal(*given)) or dealt[-1])
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        participation.event_fields(db)
+    per_task = rows_of(dealt[-1].repartition(16, "numsp", "_lane").select(F.spark_partition_id()))
+    assert per_task.total() == 18_000 and max(per_task.values()) < 2 * 18_000 / 16
+
+
 def test_first_rows_are_picked_before_the_only_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(extracts.load_athletes(spark, odd_dir))
     assert "partial_min" in plan

@@ -1,5 +1,6 @@
 """Streams end with the same result however rows arrive, and wherever they are stopped."""
 
+import os
 from collections import Counter
 from pathlib import Path
 from random import Random
@@ -12,13 +13,15 @@ from palmares.jobs import streams, streams_sql
 from palmares.jobs.databases import compact_tables
 from palmares.jobs.extracts_sql import NUMBER_REGISTRATIONS
 from palmares.jobs.loads_sql import LOAD_SHEETS, REGISTRATION_GATE
-from palmares.model import SHEETS
+from palmares.model import SHEETS, SINGLE_MEET_IDS
 from palmares.operators.frames import union_all
 from palmares.plans.eligibility import GATE_OUTPUTS
+from palmares.sources.layout import list_rows
 from palmares.sources.snapshots import Snapshot
 from palmares.streaming.runner import LiveTable, Pace, read_arrivals, run_stream
 from tests import odd_data
-from tests.support import assert_matches_sql, rows_of, write_rows, write_tables
+from tests.support import assert_matches_sql, listed, rows_of, write_rows, write_tables
+from tests.xlsx_files import text_row, workbook
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 DELIVERIES = 3
@@ -133,6 +136,48 @@ def test_workbooks_are_loaded_and_resent_ones_only_add_rejects(spark, odd_dir, i
     assert set(rows_of(kinds)) == {(False, False), (True, False), (True, True)}
 
 
+def drop_workbook(path: Path, arrived: int, **lines: list[str]) -> None:
+    tabs = {}
+    for sheet in SHEETS:
+        rows = [sheet.headers, *(line.split(",") for line in lines.get(sheet.name, []))]
+        tabs[sheet.tab] = "".join(text_row(row_no, row) for row_no, row in enumerate(rows, start=1))
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(workbook(tabs))
+    os.utime(path, (arrived, arrived))
+
+
+@pytest.mark.parametrize(
+    ("pace", "stops"), [(Pace(), True), (FILE_BY_FILE, False), (Pace(bytes_per_batch=1), False)]
+)
+def test_deliveries_give_the_same_database_at_any_pace(
+    spark, inbox, location, monkeypatch, pace, stops
+):
+    pair = [f"{numsp},Roux,Lea,Eloria,feminin,2000-01-01,1" for numsp in (1000, 1001)]
+    drop_workbook(inbox / "the meet/entry.xlsx", 10, sheet_registrations=["1,4", "2,4"])
+    drop_workbook(inbox / "the meet/event.xlsx", 20, sheet_events=["4,Danse,par couple,Glace,mixte"])
+    drop_workbook(inbox / "the meet/members.xlsx", 30, sheet_athletes=pair)
+    drop_workbook(inbox / "late.xlsx", 40, sheet_registrations=["1000,4", "1,5"])
+
+    def run():
+        streams.stream_workbook_loading(spark, str(inbox), location, SINGLE_MEET_IDS, pace)
+
+    def publish_once(snapshot, *args, publish=Snapshot.publish, **kwargs):
+        if snapshot.version:
+            raise InterruptedError
+        return publish(snapshot, *args, **kwargs)
+
+    if stops:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(Snapshot, "publish", publish_once)
+            run()
+    run()
+    loaded = Snapshot.latest(spark, location)
+    assert loaded.version == 2 and list_rows(loaded).count() == 11
+    assert listed(loaded["InscriptionEquipe"]) == [(1, 4, 1), (3, 5, 1)]
+    refused = listed(loaded["refused_registrations"], "run_no", "rule")
+    assert refused == [(1, "pair_size"), (2, "individual_format")]
+
+
 def test_loose_workbook_files_are_landed_and_an_empty_inbox_is_fine(spark, inbox, location):
     inbox.mkdir()
     assert streams.stream_workbook_landing(spark, str(inbox), location).isEmpty()
