@@ -8,13 +8,17 @@ are under the loss mask, so each is learnt exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palmares.llm.columns import let, or_empty
-from palmares.llm.prefix_sums import BlockOrder, running_totals
+from palmares.llm.prefix_sums import BlockOrder, running_totals, small_group_totals
+from palmares.operators.frames import union_all
+from palmares.operators.joins import lookup
+from palmares.sources.scratch import stage
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 SYSTEM, ASSISTANT = "system", "assistant"
@@ -65,8 +69,19 @@ def format_conversations(
     beside the system turn gets a window of its own, marked ``over_budget``. A null role or text is
     empty. Turns without a number come last, ties go by role and text, and a repeated row is a
     repeated turn. Rows without a ``conv_id`` form one conversation.
+
+    A conversation of one section is shuffled once. Longer ones, found by counting ids, have their
+    prefix sums taken in blocks, so that no task holds all of one.
     """
-    sections = _sections(_place_turns(turns, text_tokens), budget.history_turns)
+    rows = _with_tokens(turns, text_tokens).withColumn("owner", F.struct("conv_id"))
+    long = stage(rows.groupBy("owner").count().where(F.col("count") > SECTION_TURNS).drop("count"))
+    groups = {small_group_totals: rows}
+    if not long.isEmpty():
+        groups[small_group_totals] = lookup(rows, long, "owner", "left_anti")
+        groups[running_totals] = lookup(rows, long, "owner", "left_semi")
+    sections = union_all(
+        _sections(_place_turns(own, totals), budget.history_turns) for totals, own in groups.items()
+    )
     windows = _windows(F.col("system"), F.col("turns"), F.col("section"), budget)
     return sections.select("conv_id", F.inline_outer(windows))
 
@@ -133,18 +148,21 @@ def digest_conversations(windows: DataFrame) -> DataFrame:
     )
 
 
-def _place_turns(turns: DataFrame, text_tokens: Column | None) -> DataFrame:
-    """Write out each turn, and find how many turns, tokens and characters precede it."""
+def _with_tokens(turns: DataFrame, text_tokens: Column | None) -> DataFrame:
     tokens = F.regexp_count(or_empty("text"), F.lit(_ROUGH_TOKEN))
     if text_tokens is not None:
         tokens = F.coalesce(text_tokens, tokens)
-    rows = turns.select(
+    return turns.select(
         "conv_id",
         "turn",
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
         (tokens.cast("long") + TEMPLATE_TOKENS).alias("tokens"),
     )
+
+
+def _place_turns(rows: DataFrame, totals: Callable[..., DataFrame]) -> DataFrame:
+    """Write out each turn, and find how many turns, tokens and characters precede it."""
     head = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(TEXT_START))
     written = F.concat(head, escape(F.col("text")), F.lit(TURN_END))
     order = BlockOrder(
@@ -152,7 +170,7 @@ def _place_turns(turns: DataFrame, text_tokens: Column | None) -> DataFrame:
         ["turn", "role", "text", "tokens"],
     )
     amounts = {"turns": F.lit(1), "tokens": F.col("tokens"), "chars": F.length(written)}
-    return running_totals(rows, "sums", "conv_id", order, amounts).select(
+    return totals(rows, "sums", "conv_id", order, amounts).select(
         "conv_id",
         F.col("sums.total.turns").alias("n_turns"),
         F.struct(

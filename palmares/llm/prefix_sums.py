@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from palmares.llm.columns import spare_name, uniform
 from palmares.operators.joins import shuffle_partitions
 
 _BLOCKS_PER_TASK = 8
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -41,10 +42,9 @@ def running_totals(
     """
     cell, offsets = spare_name(rows, "cell"), spare_name(rows, "offsets")
     rows = rows.withColumn(cell, F.struct(F.col(group).alias("owner"), order.block.alias("block")))
-    earlier = (Window.unboundedPreceding, -1)
     all_blocks = Window.partitionBy(f"{cell}.owner")
-    earlier_blocks = all_blocks.orderBy(f"{cell}.block").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(cell).orderBy(*order.within).rowsBetween(*earlier)
+    earlier_blocks = all_blocks.orderBy(f"{cell}.block").rowsBetween(*_EARLIER)
+    earlier_rows = Window.partitionBy(cell).orderBy(*order.within).rowsBetween(*_EARLIER)
 
     blocks = rows.groupBy(cell).agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
     across_blocks = (
@@ -64,3 +64,18 @@ def running_totals(
         .withColumn(into, sums)
         .drop(cell, offsets)
     )
+
+
+def small_group_totals(
+    rows: DataFrame, into: str, group: str, order: BlockOrder, amounts: Mapping[str, Column]
+) -> DataFrame:
+    """``running_totals`` for groups that are known to fit a task. They stay partitioned by group."""
+    whole = Window.partitionBy(group)
+    earlier = whole.orderBy(order.block, *order.within).rowsBetween(*_EARLIER)
+
+    def sums(window: WindowSpec) -> Column:
+        each = (F.coalesce(F.sum(value).over(window), F.lit(0)) for value in amounts.values())
+        return F.struct(*(total.alias(name) for name, total in zip(amounts, each)))
+
+    both = F.struct(sums(earlier).alias("before"), sums(whole).alias("total"))
+    return rows.withColumn(into, both)
