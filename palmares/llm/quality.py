@@ -34,6 +34,9 @@ STOP_WORDS = (
 _PRIOR_RATE, _PRIOR_TEXTS = 0.8, 10.0
 _MAX_ITERATIONS, _TOLERANCE = 500, 1e-9
 
+# A full-width mark, or a mark between a letter and white space.
+_SENTENCE_END = r"[.!?。！？](?:(?<=[。！？])|(?<=\p{L}.)(?!\S))"
+
 
 def measure_texts(
     documents: DataFrame, text: str = "text", stop_words: Sequence[str] = STOP_WORDS
@@ -51,27 +54,33 @@ def measure_texts(
     """
     whole = or_empty(text)
 
-    def chars_outside(characters: str) -> Column:
-        return F.length(F.regexp_replace(whole, f"{characters}+", ""))
+    def counts(words: Column, lines: Column, unusual: Column) -> Column:
+        def n_unusual(characters: str) -> Column:
+            return F.length(unusual) - F.length(F.regexp_replace(unusual, f"{characters}+", ""))
 
-    def counts(words: Column, lines: Column) -> Column:
+        word_chars = F.length(F.array_join(words, ""))
         fields = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.length(whole) - chars_outside("[#*$%&|<>]"),
+            "word_chars": word_chars,
+            "n_symbols": n_unusual("[#*$%&|<>]"),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(*stop_words))),
-            "n_letters": chars_outside(r"[^\p{L}\p{M}]"),
-            "n_capitals": F.length(whole) - chars_outside(r"\p{Lu}"),
-            "n_sentences": F.regexp_count(whole, F.lit(r"[.!?](?<=\p{L}.)(?!\S)|[。！？]")),
+            "n_letters": word_chars - n_unusual(r"[^\p{L}\p{M}\s]"),
+            "n_capitals": n_unusual(r"\p{Lu}"),
+            "n_sentences": F.regexp_count(whole, F.lit(_SENTENCE_END)),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
 
-    lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(SPACED_WORD))
-    all_counts = let(words_of(whole), lambda w: let(lines, lambda each: counts(w, each)))
+    # Most of a text is small letters and spaces, so characters are counted in what they leave.
+    parts = F.struct(
+        words_of(whole).alias("words"),
+        F.filter(F.split(whole, "\n"), lambda line: line.rlike(SPACED_WORD)).alias("lines"),
+        F.regexp_replace(whole, "[a-z ]+", "").alias("unusual"),
+    )
+    all_counts = let(parts, lambda each: counts(each["words"], each["lines"], each["unusual"]))
     name = spare_name(documents, "counts")
     # Exploding a single value keeps the optimiser from repeating the work for every field.
     measured = documents.withColumn(name, F.explode_outer(F.array(all_counts)))
