@@ -37,7 +37,8 @@ _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form menu nav object select svg template video".split()
 )
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 _FURNITURE_NAME = re.compile(
     r"ads?|adsbygoogle|advert\w*|aside|banner|breadcrumbs?|comments?|commentlist|consent|cookies?"

@@ -69,7 +69,7 @@ def running_totals(
 def small_group_totals(
     rows: DataFrame, into: str, group: str, order: BlockOrder, amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """``running_totals`` for groups that are known to fit a task. They stay partitioned by group."""
+    """``running_totals`` for groups known to fit a task. They stay partitioned by group."""
     whole = Window.partitionBy(group)
     earlier = whole.orderBy(order.block, *order.within).rowsBetween(*_EARLIER)
 

@@ -82,8 +82,8 @@ def write_archives(records: DataFrame, path: str, compression: str = "gzip") ->
     Spark's text writer passes bytes through as they are, so the files are committed like any other
     output and survive a lost executor. A compressed file is one gzip stream. Nulls are skipped.
     """
-    ends_well = F.endswith("record", F.lit(RECORD_END))
-    body = F.substr("record", F.lit(1), F.length("record") - ends_well.cast("int") * len(RECORD_END))
+    ending = F.endswith("record", F.lit(RECORD_END)).cast("int") * len(RECORD_END)
+    body = F.substr("record", F.lit(1), F.length("record") - ending)
     lines = records.where("record IS NOT NULL").select(body.cast("string"))
     lines.write.text(path, compression, lineSep=RECORD_END.decode())
 
@@ -97,9 +97,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     pieces = spark.read.text(path, lineSep=(RECORD_END + _RECORD_START).decode())
     file = F.col("_metadata.file_path").alias("file")
-    return pieces.select(file, "_metadata.file_block_start", F.col("value").cast("binary")).mapInArrow(
-        _join_pieces, "file string, record binary"
-    )
+    placed = pieces.select(file, "_metadata.file_block_start", F.col("value").cast("binary"))
+    return placed.mapInArrow(_join_pieces, "file string, record binary")
 
 
 def _join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
