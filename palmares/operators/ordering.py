@@ -57,7 +57,8 @@ def number_rows_around(
     taken = stage(taken.toDF("_taken").where(F.col("_taken") >= start).distinct())
     if taken.isEmpty():
         return number_rows(rows, order, name, start)
-    gaps = number_rows(taken, ["_taken"], name, start).selectExpr("_taken", f"_taken - {name} _rank")
+    gaps = number_rows(taken, ["_taken"], name, start)
+    gaps = gaps.selectExpr("_taken", f"_taken - {name} AS _rank")
     merged = number_rows(rows, order, "_rank", 0).unionByName(gaps, allowMissingColumns=True)
     numbered = number_rows(merged, ["_rank", F.asc_nulls_last("_taken")], name, start)
     return numbered.where("_taken IS NULL").select(*rows.columns, name)

@@ -33,7 +33,8 @@ ENTRY_ORDER = ("backfilled", *POSITION, "place")
 
 def entry_rows(sheet: DataFrame, ranges: IdRanges) -> DataFrame:
     """Every row of a registration sheet with its participant and event, null where unusable."""
-    return _with_participant(typed_rows(sheet, REGISTRATION_SHEET.cells), f"{WRITTEN}.numin", ranges)
+    rows = typed_rows(sheet, REGISTRATION_SHEET.cells)
+    return _with_participant(rows, f"{WRITTEN}.numin", ranges)
 
 
 def spread(sheet: DataFrame) -> DataFrame:

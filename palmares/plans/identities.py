@@ -191,7 +191,7 @@ def _profiles(records: DataFrame) -> DataFrame:
 
 
 def _versions(profiles: DataFrame) -> DataFrame:
-    """Each profile as it is and ``abridged``: without a name's additions, or without its category."""
+    """Each profile as it is and ``abridged``: without a name's additions or its category."""
 
     def forms(name: str) -> str:
         shorter = f"slice({name}, 1, 1), slice({name}, 1, greatest(size({name}) - 1, 1))"
@@ -233,7 +233,7 @@ def _all_keys(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
 
 
 def _keys(versions: DataFrame, *match_keys: MatchKey) -> DataFrame:
-    """One row per version and ``key`` that it bears. It ``is_whole`` if it says no more than that."""
+    """One row per version and ``key``. The version ``is_whole`` if it says no more than the key."""
 
     def columns(key: MatchKey) -> str:
         values = (key.first_name, "category", *key.same)
@@ -306,7 +306,7 @@ def _proposals(keys: DataFrame, firm_groups: DataFrame) -> DataFrame:
 
 def _rarity(profiles: DataFrame, records: DataFrame) -> DataFrame:
     population = records.count()
-    counts = [(records.groupBy(name).agg(F.count("*").alias(f"n_{name}")), name) for name in _TRAITS]
+    counts = [(records.groupBy(name).count().toDF(name, f"n_{name}"), name) for name in _TRAITS]
     bits = " + ".join(f"coalesce(log2({population} / n_{name}), 0)" for name in _TRAITS)
     weighed = lookup_all(profiles, counts)
     return weighed.groupBy("holder").agg(F.expr(f"round(max({bits}), 1) AS rarity"))

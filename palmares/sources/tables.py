@@ -115,7 +115,8 @@ def open_output(spark: SparkSession, location: str | None) -> Snapshot:
 
 def _chosen_registrations(db: Tables, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     if isinstance(db, _FoundTables) and "Inscription" in db.snapshot:
-        return with_subtypes(choose(db.snapshot["Inscription"].toDF(*REGISTRATION_KEY)), db.snapshot)
+        parents = db.snapshot["Inscription"].toDF(*REGISTRATION_KEY)
+        return with_subtypes(choose(parents), db.snapshot)
     return choose(db["registrations"])
 
 
