@@ -70,9 +70,13 @@ def winning_claims(all_claims: DataFrame) -> DataFrame:
     return first_per_key(all_claims.select(*columns), AWARD)
 
 
-def losing_claims(all_claims: DataFrame) -> DataFrame:
-    """The other claims, with the medal's ``holder`` and whether they repeat or contradict it."""
-    holders = winning_claims(all_claims).select(
+def losing_claims(all_claims: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+    """The other claims, with the medal's ``holder`` and whether they repeat or contradict it.
+
+    Pass the ``winners`` among the claims if they are at hand already.
+    """
+    winners = winning_claims(all_claims) if winners is None else winners
+    holders = winners.select(
         *AWARD, F.col("participant").alias("holder"), F.struct(*POSITION).alias("won_at")
     )
     reason = F.when(F.col("participant") == F.col("holder"), "repeat").otherwise("conflict")

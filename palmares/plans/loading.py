@@ -7,7 +7,7 @@ entry that breaks an eligibility rule is set aside with its medals, or aborts th
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 from typing import Literal
 
@@ -43,6 +43,9 @@ OnViolation = Literal["quarantine", "abort"]
 REJECTED_ROWS, REFUSED, LOST_MEDALS = "rejected_rows", "refused_registrations", "lost_medals"
 RUN_NO = "run_no"
 
+_CELLS = {sheet.name: sheet.cells for sheet in model.SHEETS}
+_READ_BY_RULES = ("sport_events", "athletes", "memberships")
+_LOST_MEDAL_COLUMNS = (*POSITION, "medal", "numep", "participant", "reason")
 _KEPT_COLUMNS = {
     **{name: table.columns for name, table in TABLES.items()},
     model.UNKNOWN_PARTICIPANTS: model.UNKNOWN_PARTICIPANT_COLUMNS,
@@ -79,6 +82,8 @@ class Load:
         self._spark = sheets[REGISTRATION_SHEET.name].sparkSession
         self._raw_sheets, self._ranges, self._strict_sizes = sheets, ranges, strict_sizes
         self._stored, self.targets = stored, targets
+        self._sheets: Tables = LazyTables(_CELLS, self._parse)
+        self._offers: Tables = LazyTables(TABLES, self._offer)
         self.added: Tables = LazyTables([*targets, model.UNKNOWN_PARTICIPANTS], self._added_rows)
         self.merged: Tables = LazyTables(_KEPT_COLUMNS, self._merged_rows)
 
@@ -92,9 +97,15 @@ class Load:
     @property
     def lost_medals(self) -> DataFrame:
         """The medal claims that add no medal, each with its ``reason``."""
-        columns = [*POSITION, "medal", "numep", "participant", "reason"]
-        withheld = self.awards.where("reason IS NOT NULL").select(*columns)
-        return withheld.union(entries.losing_claims(self.claims).select(*columns))
+        return self.withheld_medals().union(self.late_claims())
+
+    def withheld_medals(self) -> DataFrame:
+        """The lost medals that were claimed first, but by a refused entry or when already given."""
+        return self.awards.where("reason IS NOT NULL").select(*_LOST_MEDAL_COLUMNS)
+
+    def late_claims(self) -> DataFrame:
+        """The lost medals that an earlier row had claimed. The result sheet alone decides these."""
+        return entries.losing_claims(self.claims, self._winners).select(*_LOST_MEDAL_COLUMNS)
 
     def rejected_rows(self, target: str) -> DataFrame:
         """Why a sheet row adds nothing to a ``target`` table: a failed check, or a taken key."""
@@ -129,7 +140,7 @@ class Load:
             podiums = typed_rows(self._sheets[RESULT_SHEET.name], ["numep"])
             no_event = violations(podiums, [*required("numep"), *readable("numep")])
             return no_event.withColumnRenamed("rule", "reason")
-        return self._batches[name].skipped(self._offers[name])
+        return self._batch(name).skipped(self._offers[name])
 
     def _added_rows(self, name: str) -> DataFrame:
         if name == "registrations":
@@ -157,44 +168,35 @@ class Load:
             return None
         return self._stored[name]
 
-    @computed_once
-    def _sheets(self) -> Tables:
-        def parse(sheet: model.Sheet) -> DataFrame:
-            return stage_typed_rows(entries.spread(self._raw_sheets[sheet.name]), sheet.cells)
-
-        entries_only = set(self.targets) <= {"registrations", "medals"}
-        needed = (REGISTRATION_SHEET, RESULT_SHEET) if entries_only else model.SHEETS
-        parsed = map_concurrently(self._spark, parse, needed)
-        return {sheet.name: rows for sheet, rows in parsed.items()}
+    def _parse(self, sheet: str) -> DataFrame:
+        return stage_typed_rows(entries.spread(self._raw_sheets[sheet]), _CELLS[sheet])
 
-    @computed_once
-    def _batches(self) -> dict[str, Batch]:
-        return {
-            "disciplines": normalise.disciplines(self._sheets),
-            "sport_events": normalise.sport_events(self._sheets, self._strict_sizes),
-            "teams": normalise.teams(self._sheets, self._ranges),
-            "athletes": normalise.athletes(self._sheets, self._ranges),
-            "memberships": normalise.memberships(self._sheets),
+    def _batch(self, name: str) -> Batch:
+        makers = {
+            "disciplines": normalise.disciplines,
+            "sport_events": partial(normalise.sport_events, strict_sizes=self._strict_sizes),
+            "teams": partial(normalise.teams, ranges=self._ranges),
+            "athletes": partial(normalise.athletes, ranges=self._ranges),
+            "memberships": normalise.memberships,
         }
+        return makers[name](self._sheets)
 
-    @computed_once
-    def _offers(self) -> Tables:
-        """The winners of each batch. Those that the rules read are staged, side by side."""
-
-        def offer(name: str) -> DataFrame:
-            return batches[name].offer_to(self._stored_rows(name))
-
-        batches = self._batches
-        read_by_rules = ("sport_events", "athletes", "memberships")
-        staged = map_concurrently(self._spark, lambda name: stage(offer(name)), read_by_rules)
-        return LazyTables(batches, lambda name: staged[name] if name in staged else offer(name))
+    def _offer(self, name: str) -> DataFrame:
+        """The winners of a batch, staged if the rules read them."""
+        winners = self._batch(name).offer_to(self._stored_rows(name))
+        return stage(winners) if name in _READ_BY_RULES else winners
 
     @computed_once
     def entries(self) -> DataFrame:
         """Every distinct entry with its ``numin``, ``is_new`` and the ``rule`` it is refused by."""
-        mentions = entries.mentions(self._sheets, self._ranges)
+        inputs = map_concurrently(
+            self._spark,
+            lambda name: (self._sheets if name in self._sheets else self.merged)[name],
+            (REGISTRATION_SHEET.name, RESULT_SHEET.name, *_READ_BY_RULES),
+        )
+        mentions = entries.mentions(inputs, self._ranges)
         distinct = entries.distinct_entries(mentions, self._ranges)
-        judged = Rulebook.of(self.merged).judge(distinct, mentions).drop("event_known")
+        judged = Rulebook.of(inputs).judge(distinct, mentions).drop("event_known")
         if self._stored is None:
             return number_rows(judged, ENTRY_ORDER, "numin").withColumn("is_new", F.lit(True))
         numbered = entries.continue_numbering(judged, mentions, self._stored)
@@ -204,11 +206,14 @@ class Load:
     def claims(self) -> DataFrame:
         return entries.claims(self._sheets[RESULT_SHEET.name], self._ranges)
 
+    @computed_once
+    def _winners(self) -> DataFrame:
+        return stage(entries.winning_claims(self.claims))
+
     @computed_once
     def awards(self) -> DataFrame:
         """The first claim to each medal, with a ``reason`` if it is withheld. Nobody moves up."""
-        winners = entries.winning_claims(self.claims)
-        awards = entries.link_to_entries(winners, self.entries, "rule")
+        awards = entries.link_to_entries(self._winners, self.entries, "rule")
         taken = F.lit(None).cast("string")
         if (medals := self._stored_rows("medals")) is not None:
             given = narrowed(medals, self.claims.select("numep"))
@@ -257,23 +262,26 @@ def _write(
     Each output is worked out in its writer's thread, and starts as soon as its inputs are staged.
     """
     tables = [name for name, table in model.LAYOUT.items() if table.source in rows]
-    rejects = {f"{REJECTED_ROWS}/{name}": name for name in load.targets}
-
-    def report(name: str) -> DataFrame:
-        if name in rejects:
-            return load.rejected_rows(rejects[name])
-        if name in reports:
-            return reports[name]
-        return load.refused if name == REFUSED else load.lost_medals
+    parts = {
+        REFUSED: lambda: load.refused,
+        f"{LOST_MEDALS}/withheld": load.withheld_medals,
+        f"{LOST_MEDALS}/late": load.late_claims,
+        **{f"{REJECTED_ROWS}/{name}": partial(load.rejected_rows, name) for name in load.targets},
+    }
 
     def output(name: str) -> DataFrame:
         if name in tables:
             return layout_table(rows, name)
-        return rows[name] if name in rows else report(name).withColumn(RUN_NO, F.lit(run_no))
+        if name in rows:
+            return rows[name]
+        report = reports[name] if name in reports else parts[name]()
+        return report.withColumn(RUN_NO, F.lit(run_no))
 
-    names = [*tables, model.UNKNOWN_PARTICIPANTS, REFUSED, LOST_MEDALS, *reports, *rejects]
+    names = [*tables, model.UNKNOWN_PARTICIPANTS, *reports, *parts]
     written = target.write(LazyTables(names, output))
-    written[REJECTED_ROWS] = reduce(add, [written.pop(name) for name in rejects])
+    for report in (LOST_MEDALS, REJECTED_ROWS):
+        own = [written.pop(name) for name in parts if name.startswith(f"{report}/")]
+        written[report] = reduce(add, own)
     return written
 
 

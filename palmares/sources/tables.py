@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator, Mapping
 from functools import partial
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,18 +34,23 @@ CSV_LINE_BREAKS_SETTING = "spark.palmares.csv.lineBreaksInCells"
 
 
 class LazyTables(Mapping[str, DataFrame]):
-    """Named frames that are built on first use, so a job pays only for those it reads."""
+    """Named frames that are built on first use, so a job pays only for those it reads.
+
+    Threads that want the same frame wait for one of them to build it; others aren't held up.
+    """
 
     def __init__(self, names: Collection[str], build: Callable[[str], DataFrame]):
         self._names = names
         self._build = build
         self._built: dict[str, DataFrame] = {}
+        self._locks = {name: RLock() for name in names}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._names:
             raise KeyError(name)
-        if name not in self._built:
-            self._built[name] = self._build(name)
+        with self._locks[name]:
+            if name not in self._built:
+                self._built[name] = self._build(name)
         return self._built[name]
 
     def __contains__(self, name: object) -> bool:

@@ -1,4 +1,5 @@
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -8,6 +9,7 @@ from palmares.jobs.databases import compact_tables
 from palmares.session import computed_once, map_concurrently
 from palmares.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, stage, staging_scope
 from palmares.sources.snapshots import Snapshot, StaleSnapshot
+from palmares.sources.tables import LazyTables
 
 
 def sizes(snapshot: Snapshot) -> dict[str, int]:
@@ -77,3 +79,16 @@ def test_threads_share_one_computation_and_its_failure(spark):
     with pytest.raises(LookupError):
         map_concurrently(spark, lambda _: plan.part, range(4))
     assert attempts == [plan]
+
+
+def test_lazy_tables_are_built_once_each_and_side_by_side(spark):
+    built, both_building = [], Barrier(2, timeout=30)
+
+    def build(name: str):
+        built.append(name)
+        both_building.wait()
+        return spark.range(1)
+
+    tables = LazyTables(["a", "b"], build)
+    map_concurrently(spark, lambda n: tables["ab"[n % 2]], range(6))
+    assert sorted(built) == ["a", "b"]
