@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -47,6 +48,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def needs_shuffle(frame: DataFrame) -> bool:
+    """Whether Spark's plan for ``frame`` has a shuffle, which each of its readers would repeat."""
+    return bool(re.search(r"\bExchange ", frame._jdf.queryExecution().executedPlan().toString()))
+
+
 def use_all_cores(scan: DataFrame, *by: Column | str) -> DataFrame:
     """Spread a scan that would leave most cores idle, ahead of costly per-row work.
 
