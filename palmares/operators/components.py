@@ -46,6 +46,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stage_result(edges.sparkSession, lambda: _contract(edges))
 
 
+def joined_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Within one task: the lowest node that each node reaches, once some more edges are added.
+
+    Nodes are numbered from 0. ``root`` is the answer so far, and ``ends`` has a column per edge.
+    """
+    root = root.copy()
+    while (ends := ends[:, root[ends[0]] != root[ends[1]]]).size:
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _contract(edges: DataFrame) -> DataFrame:
     passes = []
     while not (edges := _stage_distinct(edges)).isEmpty():
@@ -91,9 +104,5 @@ def _label_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         nodes, seen_at, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         by_rank = np.argsort(np.r_[rank_a, rank_b][seen_at])
         nodes, ends = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
+        root = joined_roots(np.arange(len(nodes)), ends)
         yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
