@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, repeat
+from itertools import batched, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 from palmares.llm.bounds import broadcast_if_small
 from palmares.llm.columns import let, or_empty, row_key, spare_name
 from palmares.llm.pieces import text_pieces
-from palmares.operators.components import connected_components
+from palmares.operators.components import connected_components, joined_roots
 from palmares.operators.frames import union_all
 from palmares.operators.joins import lookup
 from palmares.sources.scratch import stage, stage_result
@@ -34,6 +34,7 @@ from palmares.sources.scratch import stage, stage_result
 _BITS = 64
 _HASH_SEED = 42
 _BUCKET = ["mask", "shared"]
+_BATCHES_IN_MEMORY = 50
 
 
 @dataclass(frozen=True)
@@ -124,11 +125,12 @@ def link_fingerprints(fingerprints: DataFrame, method: SimHash = SimHash()) -> D
         members = stage(_into_buckets(inside, F.col("finer_masks")).distinct())
     settled.append(members)
 
-    gathered = F.sort_array(F.collect_list("fingerprint")).alias("members")
+    # One integer sorts fastest. Should two buckets share it, they are merely verified together.
     return (
-        union_all(level.groupBy(_BUCKET).agg(gathered).select("members") for level in settled)
-        .where(F.size("members") > 1)
-        .distinct()
+        union_all(settled)
+        .select(F.xxhash64(*_BUCKET).alias("bucket"), "fingerprint")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
         .mapInArrow(partial(_verify, max_distance=method.max_distance), "a long, b long")
     )
 
@@ -206,17 +208,37 @@ def _crowded(members: DataFrame, method: SimHash) -> DataFrame:
 
 
 def _verify(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Tie each member of a bucket to the first one that it reaches through verified links."""
-    for batch in batches:
-        firsts, reached = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
-        for bucket in batch["members"]:
-            rest = bucket.values.to_numpy().view(np.uint64)
-            while len(rest) > 1:
-                first, frontier, rest = rest[0], rest[:1], rest[1:]
-                while len(frontier) and len(rest):
-                    close = (np.bitwise_count(frontier[:, None] ^ rest) <= max_distance).any(axis=0)
-                    frontier, rest = rest[close], rest[~close]
-                    firsts.append(np.full(len(frontier), first))
-                    reached.append(frontier)
-        ends = [np.concatenate(end).view(np.int64) for end in (firsts, reached)]
-        yield pa.record_batch(ends, names=["a", "b"])
+    """Verify rows that come sorted by ``bucket``, a bounded number at a time.
+
+    The last bucket of a chunk may go on in the next, so it is carried over and verified again.
+    """
+    carried = np.empty((2, 0), np.int64)
+    for chunk in batched(batches, _BATCHES_IN_MEMORY):
+        rows = np.hstack([carried, [column.to_numpy() for column in pa.Table.from_batches(chunk)]])
+        buckets, members = rows
+        sizes = np.diff(np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1], True]))
+        carried = rows[:, -sizes[-1] :]
+        sizes = np.repeat(sizes, sizes)
+        largest_first = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)]
+        yield _connect(members[largest_first], sizes[largest_first], max_distance)
+
+
+def _connect(members: np.ndarray, bucket_sizes: np.ndarray, max_distance: int) -> pa.RecordBatch:
+    """Tie each of ``members`` to the lowest one that it reaches through verified links.
+
+    Their buckets lie end to end, largest first. One step compares members that are ``gap`` places
+    apart in all buckets that are large enough; a close pair across two buckets is a true link too.
+    A fingerprint gets one edge, however many of the buckets it is in.
+    """
+    nodes, node_of = np.unique(members, return_inverse=True)
+    gaps = np.arange(1, bucket_sizes.max(initial=0))
+    bits, root = members.view(np.uint64), np.arange(len(nodes))
+    links, held = [], 0
+    for gap, stop in zip(gaps, np.searchsorted(-bucket_sizes, -gaps)):
+        at = np.flatnonzero(np.bitwise_count(bits[: stop - gap] ^ bits[gap:stop]) <= max_distance)
+        links.append(node_of[np.array([at, at + gap])])
+        held += len(at)
+        if held >= len(members) or gap == gaps[-1]:
+            root, links, held = joined_roots(root, np.hstack(links)), [], 0
+    tied = root != np.arange(len(nodes))
+    return pa.record_batch([nodes[root[tied]], nodes[tied]], names=["a", "b"])

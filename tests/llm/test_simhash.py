@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 
 from palmares.llm import jobs, simhash
 from palmares.llm.simhash import SimHash
+from palmares.session import temporary_settings
 from tests.llm.support import DOCUMENTS, made_up_text, with_clashing_columns
 
 
@@ -68,6 +69,19 @@ def test_crowded_buckets_lose_no_link(spark, as_on_a_cluster, method):
     assert smallest_reachable(len(prints), edges) == expected
 
 
+@pytest.mark.parametrize("batch_rows", ["3", "10000"])
+def test_a_dense_group_is_verified_in_batches_of_any_size(spark, batch_rows):
+    draw = np.random.default_rng(3)
+    votes = draw.normal(size=64) + 0.25 * draw.normal(size=(3_000, 64))
+    signed = np.unique(np.packbits(votes > 0, axis=1).view(np.int64))
+    frame = spark.createDataFrame(signed[:, None].tolist(), "fingerprint long")
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        edges = np.searchsorted(signed, simhash.link_fingerprints(frame).collect()).tolist()
+    expected = smallest_reachable(len(signed), all_links(signed.view(np.uint64)))
+    assert len(set(expected)) > 20 and max(Counter(expected).values()) > 1_000
+    assert smallest_reachable(len(signed), edges) == expected
+
+
 def test_components_of_the_sample_and_edited_copies_equal_brute_force(spark, sample_dir, tmp_path):
     originals = jobs.read_table(spark, sample_dir, "documents").select("doc_id", "text")
     edited = originals.selectExpr("-1 - doc_id", "text || ' and an afterthought'")
