@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palmares.llm.columns import let, or_empty
-from palmares.llm.prefix_sums import BlockOrder, running_totals, small_group_totals
+from palmares.llm.prefix_sums import BlockOrder, small_group_totals, tied_running_totals
 from palmares.operators.frames import union_all
 from palmares.operators.joins import lookup
 from palmares.sources.scratch import stage
@@ -71,14 +71,14 @@ def format_conversations(
     repeated turn. Rows without a ``conv_id`` form one conversation.
 
     A conversation of one section is shuffled once. Longer ones, found by counting ids, have their
-    prefix sums taken in blocks, so that no task holds all of one.
+    prefix sums taken in blocks, so that no task holds all of one, even if all its turns tie.
     """
     rows = _with_tokens(turns, text_tokens).withColumn("owner", F.struct("conv_id"))
     long = stage(rows.groupBy("owner").count().where(F.col("count") > SECTION_TURNS).drop("count"))
     groups = {small_group_totals: rows}
     if not long.isEmpty():
         groups[small_group_totals] = lookup(rows, long, "owner", "left_anti")
-        groups[running_totals] = lookup(rows, long, "owner", "left_semi")
+        groups[tied_running_totals] = lookup(rows, long, "owner", "left_semi")
     sections = union_all(
         _sections(_place_turns(own, totals), budget.history_turns) for totals, own in groups.items()
     )

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from palmares.llm.columns import spare_name, uniform
 from palmares.operators.joins import shuffle_partitions
+from palmares.operators.ordering import SLOT, number_rows
+from palmares.sources.scratch import stage
 
 _BLOCKS_PER_TASK = 8
+# A block of up to this many rows is never worth splitting.
+_SMALL_BLOCK_ROWS = 4096
 _EARLIER = (Window.unboundedPreceding, -1)
 
 
@@ -66,6 +70,29 @@ def running_totals(
     )
 
 
+def tied_running_totals(
+    rows: DataFrame, into: str, group: str, order: BlockOrder, amounts: Mapping[str, Column]
+) -> DataFrame:
+    """``running_totals`` for an order under which any number of rows may share a block.
+
+    The blocks are counted first. If one holds more than a task's share of the rows, a range sort
+    ranks all rows in the same order, and the ranks make even blocks. The sums are the same.
+    """
+    sizes = rows.groupBy(F.struct(group, order.block).alias("cell")).count()
+    largest, total = (n or 0 for n in sizes.agg(F.max("count"), F.sum("count")).first())
+    if largest <= max(_SMALL_BLOCK_ROWS, total / shuffle_partitions(rows.sparkSession)):
+        return running_totals(rows, into, group, order, amounts)
+
+    rank, set_aside = spare_name(rows, "rank"), spare_name(rows, "set_aside")
+    # Even equal rows must differ for the sort to part them. Staging fixes their ids for any retry.
+    told_apart = stage(rows.withColumn(rank, F.monotonically_increasing_id()))
+    sort_key = [group, order.block, *order.within, rank]
+    ranked = number_rows(told_apart.withColumnRenamed(SLOT, set_aside), sort_key, rank)
+    ranked = ranked.withColumnRenamed(set_aside, SLOT)
+    by_rank = BlockOrder(F.floor(F.col(rank) / _SMALL_BLOCK_ROWS), [rank])
+    return running_totals(ranked, into, group, by_rank, amounts).drop(rank)
+
+
 def small_group_totals(
     rows: DataFrame, into: str, group: str, order: BlockOrder, amounts: Mapping[str, Column]
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palmares.llm.columns import let, spare_name, uniform
-from palmares.llm.prefix_sums import BlockOrder, running_totals
+from palmares.llm.prefix_sums import BlockOrder, running_totals, tied_running_totals
 
 # The weight of each shard id, or a number of equal shards with ids from 0.
 Shards = Mapping[int, float] | int
@@ -50,9 +50,10 @@ def assign_shards(
     """Add each record's ``shard`` and its ``slot``, which counts from 0 within the shard.
 
     Slots follow ``order``, by default a shuffle by key. Records that share a key, the null key
-    included, share a shard and take different slots. If one key may be very frequent, pass an order
-    that tells its records apart. A shard is numbered by many tasks, however large it is.
+    included, share a shard and take different slots. Many tasks number a shard, however large it is
+    and however frequent one key is. An ``order`` that is passed must keep its own blocks small.
     """
+    totals = running_totals if order else tied_running_totals
     order = order or BlockOrder.shuffled(records.sparkSession, key)
     place, sums = spare_name(records, "place"), spare_name(records, "sums")
     # The order is fixed first, in case it reads a column that the shard replaces.
@@ -60,7 +61,7 @@ def assign_shards(
     sharded = records.withColumns({place: fixed, "shard": shard_of(F.col(key), shards)})
     order = BlockOrder(F.col(place)["block"], [F.col(place)["within"]])
     return (
-        running_totals(sharded, sums, "shard", order, {"records": F.lit(1)})
+        totals(sharded, sums, "shard", order, {"records": F.lit(1)})
         .withColumn("slot", F.col(f"{sums}.before.records"))
         .drop(place, sums)
     )

@@ -89,6 +89,14 @@ def test_nulls_ties_repeats_and_a_very_long_turn(spark, as_on_a_cluster):
     assert windows_of(frame.limit(0)) == []
 
 
+def test_a_long_conversation_whose_turns_all_tie_keeps_its_order(spark, as_on_a_cluster):
+    said = [("assistant", "again")] * 5000 + [("user", f"{n:04}") for n in range(1000)]
+    rows = [(1, None, *turn) for turn in reversed(said)] + [(1, 3, "system", "be brief")]
+    windows = windows_of(spark.createDataFrame(rows, TURNS))
+    assert [turn for each in windows for turn in each.new_turns] == [("system", "be brief"), *said]
+    assert sum(len(each.targets) for each in windows) == 5000
+
+
 def test_the_digests_of_the_sample_windows_are_those_of_their_turns(spark, larger_sample_dir):
     said, learnt = defaultdict(str), defaultdict(str)
     for row in sorted(jobs.read_table(spark, larger_sample_dir, "conversations").collect()):

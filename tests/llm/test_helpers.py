@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from palmares.llm import bounds, pieces
 from palmares.llm.columns import lower_ascii
-from palmares.llm.prefix_sums import BlockOrder, running_totals
+from palmares.llm.prefix_sums import BlockOrder, running_totals, tied_running_totals
 from palmares.session import temporary_settings
 from palmares.sources.scratch import stage
 from tests.llm.support import plan_of
@@ -24,6 +24,19 @@ def test_running_totals_equal_a_loop_and_spread_a_hot_group(spark, as_on_a_clust
     assert max(Counter(row.task for row in found).values()) < 1.5 * 6000 / 8
 
 
+def test_equal_rows_that_crowd_one_block_are_summed_by_many_tasks(spark, as_on_a_cluster):
+    size = 300_000
+    rows = spark.range(size).selectExpr("0 AS g", "IF(id % 2 = 0, 7, id) AS at", "'mine' AS _slot")
+    order = BlockOrder(F.floor(F.col("at") / 100), ["at"])
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        summed = tied_running_totals(rows, "sums", "g", order, {"n": F.lit(1)})
+        assert summed.columns == [*rows.columns, "sums"]
+        found = summed.select("sums.before.n", "at", F.spark_partition_id().alias("task")).toArrow()
+    places, values, tasks = found.sort_by("n").to_pydict().values()
+    assert places == list(range(size)) and values == sorted(values)
+    assert max(Counter(tasks).values()) < 2 * size / 8
+
+
 def test_a_sample_keeps_to_its_budget_and_loses_no_class(spark):
     rows = [("many", f"text {n}") for n in range(3000)] + [("copied", "same")] * 3000
     frame = spark.createDataFrame([*rows, (None, "x"), ("few", "y")], "label string, text string")

@@ -66,6 +66,19 @@ def test_null_and_repeated_keys_share_a_shard_but_not_a_slot(spark, as_on_a_clus
     assert sharding.assign_shards(frame.limit(0), "doc_id", 4).collect() == []
 
 
+def test_a_very_frequent_key_leaves_the_order_of_the_others_as_it_is(spark, as_on_a_cluster):
+    def in_slot_order(records):
+        rows = sharding.assign_shards(records, "id", 3).orderBy("shard", "slot").collect()
+        assert len(rows) == records.count()
+        assert_gapless(rows)
+        return list(dict.fromkeys((row.id, row._slot) for row in rows))
+
+    plain = spark.range(2_000)
+    crowded = plain.union(spark.range(9_000).selectExpr("5L"))
+    plain, crowded = (with_clashing_columns(each, "_slot", "count") for each in (plain, crowded))
+    assert in_slot_order(crowded) == in_slot_order(plain)
+
+
 @pytest.mark.parametrize("shards", [0, {}, {0: 0}, {0: 1, 1: -1}, {0: math.nan}])
 def test_unusable_weights_are_refused(spark, shards):
     with pytest.raises(ValueError):
