@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from palmares import model
 from palmares.functions.dates import calendar_year
 from palmares.model import MEDALS, IdRanges, Tables
-from palmares.operators.joins import lookup, lookup_all, without_hot_key_search
+from palmares.operators.constraints import stage_typed_rows
+from palmares.operators.joins import is_small, lookup, lookup_all, without_hot_key_search
 from palmares.plans import entries, normalise
 from palmares.plans.eligibility import EVENT_TERMS, Rulebook, as_participants, member_counts
 from palmares.sources.tables import with_registrations
@@ -156,7 +157,12 @@ def ranking_from_sheets(sheets: Tables, ranges: IdRanges) -> DataFrame:
 
     A medallist who never registered is entered by the load, and eligibility doesn't depend on the
     registration id. The registration sheet, by far the largest, therefore needn't be read at all.
+    The athlete and result sheets have several readers, so unless small they are parsed just once.
     """
+    raw, sheets = sheets, {model.EVENT_SHEET.name: sheets[model.EVENT_SHEET.name]}
+    for sheet in (model.ATHLETE_SHEET, model.RESULT_SHEET):
+        rows = raw[sheet.name]
+        sheets[sheet.name] = rows if is_small(rows) else stage_typed_rows(rows, sheet.cells)
     events = normalise.sport_events(sheets).winning(*EVENT_TERMS)
     athletes = normalise.athletes(sheets, ranges).winning("numsp", "pays", "categoriesp")
     teams = normalise.teams(sheets, ranges).winning("numeq", "pays")

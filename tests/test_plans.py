@@ -58,6 +58,12 @@ def test_the_ranking_of_a_database_starts_from_the_medals(spark, odd_dir, locati
     assert len(re.findall(r"\) Scan parquet", plan)) == 8
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_ranking_of_large_sheets_reads_their_parsed_copies(spark, odd_dir):
+    files = " ".join(extracts.sheets_to_medal_ranking(spark, odd_dir).inputFiles())
+    assert re.findall(r"sheet_\w+", files) == ["sheet_events"]
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_veteran_of_many_teams_is_spread_over_the_tasks(spark, odd_dir, monkeypatch):
     teams = spark.range(6_000).toDF("numeq")
