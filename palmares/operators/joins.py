@@ -32,6 +32,9 @@ _LANES_PER_TASK = 32
 _RAREST_HOT_KEY = 10_000
 # How many times larger than its keys a table must be to pay for one more pass over them.
 _WORTH_NARROWING = 10
+# A sieve has at most 2**20 words of 64 bits. It lets through one stranger in 200 at two million
+# keys and one in five at twenty million, so it saves less and less beyond that.
+_SIEVE_WORD_BITS = 20
 
 _searching: ContextVar[bool] = ContextVar("searching_hot_keys", default=True)
 
@@ -52,8 +55,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark's own size estimate would allow it to broadcast ``frame``."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= max(threshold, 0)
+    return estimated_bytes(frame) <= max(_broadcast_threshold(frame.sparkSession), 0)
 
 
 @dataclass(frozen=True)
@@ -170,6 +172,20 @@ def lookup_all(
     return join_small(join_large(facts)) if how == "left" else join_large(join_small(facts))
 
 
+def lookup_few(facts: DataFrame, table: DataFrame, on: Key, how: str = "left") -> DataFrame:
+    """A ``lookup`` in which most facts find nothing, and so needn't be shuffled.
+
+    Both sides are read more than once, so they should be scans or staged.
+    """
+    if is_small(table) or not _worth_sifting(facts):
+        return lookup(facts, table, on, how)
+    sieve, passes = _sieve(facts, table.select(*_columns(on)))
+    found = lookup(facts.join(sieve, passes, "left_semi"), table, on, how)
+    if how in ("inner", "left_semi"):
+        return found
+    return found.unionByName(facts.join(sieve, passes, "left_anti"), allowMissingColumns=True)
+
+
 def join_many(left: DataFrame, right: DataFrame, on: Key) -> DataFrame:
     """Inner join in which either side may be skewed. A key hot on both is spread over a grid."""
     on = _columns(on)
@@ -194,6 +210,34 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(keys, keys.columns, "left_semi") if is_small(keys) else table
 
 
+def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``rows`` that match ``keys`` and some others, picked as they are scanned.
+
+    Unlike ``narrowed`` this reads nothing until the result is used, and the keys may be too many
+    to broadcast.
+    """
+    return rows.join(*_sieve(rows, keys), "left_semi") if _worth_sifting(rows) else rows
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _worth_sifting(rows: DataFrame) -> bool:
+    """A sieve is broadcast, so a session that has turned broadcasts off gets none."""
+    return _broadcast_threshold(rows.sparkSession) >= 0 and not is_small(rows)
+
+
+def _sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column]:
+    """A Bloom filter of ``keys`` as a table of bounded size, and how ``rows`` join it."""
+    typed = (f"try_cast({name} AS {kind})" for name, kind in rows.select(*keys.columns).dtypes)
+    hashed = f"xxhash64({', '.join(typed)})"
+    word = f"shiftrightunsigned({hashed}, {64 - _SIEVE_WORD_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {by}) & 63))" for by in (0, 6))
+    sieve = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return F.broadcast(sieve), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+
+
 def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 

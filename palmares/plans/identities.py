@@ -10,6 +10,9 @@ person joins their best candidate if there is just one. As nobody joins more tha
 someone who says at least as much, no chain can lead from Jean-Pierre over Jean to Jean-Paul.
 
 A decision thus depends on the records that share a key, never on how many others there are.
+
+A record has dozens of keys and shares hardly any. So a few *clues* per record are compared first,
+and a key is made only for the holders whose clues say that they might share it.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from palmares.model import ATHLETE_CATEGORIES, ATHLETE_SHEET, POSITION, Tables
 from palmares.operators.components import connected_components
 from palmares.operators.constraints import typed_rows
 from palmares.operators.frames import union_all, use_all_cores
-from palmares.operators.joins import lookup, lookup_all
+from palmares.operators.joins import lookup, lookup_all, lookup_few, sifted
 from palmares.sources.scratch import stage, stage_result
 
 _DESCRIPTION = ("numsp", "nomsp", "prenomsp", "pays", "categoriesp", "datenaissp")
@@ -88,6 +91,41 @@ MATCH_KEYS = (_SAME_DETAILS, _MISSPELT_SURNAME, *_OTHER_CHANGES, _NEW_SURNAME)
 _KEY_NAMES = list(dict.fromkeys(key.name for key in MATCH_KEYS))
 
 
+@dataclass(frozen=True)
+class Clue:
+    """Values that cost one hash. Two records that share one of the ``keys`` share a clue to it.
+
+    A key that only a vague record can make use of has SQL for such a record in ``sought_by``.
+    """
+
+    keys: tuple[str, ...]
+    same: tuple[str, ...]
+    sought_by: str | None = None
+
+
+_NAMESAKE = ("first_name", "surname", "country")
+_CLUES = (
+    Clue(("same_details", "new_country"), ("first_name", "surname", "born")),
+    # Of four letters around a gap, three come before it or two after it.
+    *(
+        Clue(("misspelt_surname",), ("first_name", end, "country", "born"))
+        for end in ("left(surname, 3)", "right(surname, 2)")
+    ),
+    *(
+        Clue(("near_birth_day", "swapped_birth_day"), (*_NAMESAKE, year))
+        for year in ("year(born)", "IF(month(born) = 1, year(born) - 1, NULL)")
+    ),
+    Clue(("other_birth_year",), (*_NAMESAKE, "month(born)", "day(born)")),
+    Clue(("new_surname",), ("first_name", "born", "numeq")),
+    Clue(("no_birth_day",), _NAMESAKE, sought_by="born IS NULL"),
+    Clue(
+        ("initial_only",),
+        ("left(first_name, 1)", "surname", "country", "born"),
+        sought_by="length(first_name) = 1",
+    ),
+)
+
+
 def resolve_identities(db: Tables, sheets: Tables) -> DataFrame:
     """Every stored athlete and every row of the athlete sheet, with its ``person_id``.
 
@@ -101,7 +139,7 @@ def resolve_identities(db: Tables, sheets: Tables) -> DataFrame:
     """
     records = stage(_records(db, sheets))
     findings = stage_result(records.sparkSession, lambda: _findings(records, db["memberships"]))
-    return lookup(records, findings, "holder").selectExpr(
+    return lookup_few(records, findings, "holder").selectExpr(
         "origin",
         *POSITION,
         *_DESCRIPTION,
@@ -115,8 +153,10 @@ def resolve_identities(db: Tables, sheets: Tables) -> DataFrame:
 
 def _findings(records: DataFrame, memberships: DataFrame) -> DataFrame:
     """One row per holder who is matched or in doubt."""
-    profiles = stage(_profiles(records))
-    keys = stage(_shared_keys(_all_keys(profiles, memberships)))
+    spark = records.sparkSession
+    suspects = stage_result(spark, lambda: _suspects(records, memberships))
+    profiles = stage_result(spark, lambda: _profiles(records, suspects))
+    keys = stage_result(spark, lambda: _shared_keys(_all_keys(profiles, memberships)))
     firm = stage(_firm_links(keys))
     proposals = stage(_proposals(keys, connected_components(firm)))
     links = firm.unionByName(proposals.where("is_chosen").drop("is_chosen"))
@@ -126,7 +166,7 @@ def _findings(records: DataFrame, memberships: DataFrame) -> DataFrame:
         F.min("holder").alias("person_id"),
         F.count_if(F.col("holder") < _FIRST_STAND_IN).alias("n_ids"),
     )
-    evidence = (
+    evidence = stage(
         links.selectExpr("explode(array(a, b)) AS holder", "key_no")
         .union(proposals.selectExpr("a", "NULL"))
         .groupBy("holder")
@@ -134,7 +174,8 @@ def _findings(records: DataFrame, memberships: DataFrame) -> DataFrame:
         .selectExpr("*", "nvl2(matched_by, 'matched', 'doubtful') AS status")
     )
     merged = lookup(labels, people, "component", "inner")
-    return evidence.join(merged, "holder", "left").join(_rarity(profiles, records), "holder")
+    rarity = _rarity(sifted(profiles, evidence.select("holder")), records)
+    return evidence.join(merged, "holder", "left").join(rarity, "holder")
 
 
 def _records(db: Tables, sheets: Tables) -> DataFrame:
@@ -168,21 +209,61 @@ def _words(name: str) -> Column:
     return F.regexp_extract_all(fold_accents(name), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _profiles(records: DataFrame) -> DataFrame:
-    """The distinct traits and teams of the holders who might match another.
+def _suspects(records: DataFrame, memberships: DataFrame) -> DataFrame:
+    """The holders who share a clue, with a bit in ``may_share`` for each key that it leads to."""
+    any_category = records.selectExpr(
+        "holder", "origin", "numeq", *POSITION, *_TRAITS, "string(NULL) AS category"
+    )
+    names = stage(_versions(any_category).drop("category", "abridged"))
+    members = _in_stored_teams(names.select("holder", "origin", "first_name", "born"), memberships)
+    names = union_all([names, stage(members)])
+
+    mutual = _clues(names, *(clue for clue in _CLUES if not clue.sought_by))
+    mutual = mutual.groupBy("clue").agg(F.expr("min(holder) != max(holder) AS is_shared"))
+    sought = (_clues(names.where(clue.sought_by), clue) for clue in _CLUES if clue.sought_by)
+    sought = union_all(sought).select("clue").distinct()
+    shared = stage(mutual.where("is_shared").select("clue").union(sought))
+    found = lookup_few(_clues(names, *_CLUES), shared, "clue", "left_semi")
+    return found.groupBy("holder").agg(F.bit_or("leads_to").alias("may_share"))
+
+
+def _clues(names: DataFrame, *clues: Clue) -> DataFrame:
+    def columns(clue: Clue) -> str:
+        bits = _key_bits(*clue.keys)
+        complete = " AND ".join(f"({value}) IS NOT NULL" for value in clue.same)
+        return f"{bits}, IF({complete}, xxhash64({bits}, {', '.join(clue.same)}), NULL)"
+
+    rows = f"stack({len(clues)}, {', '.join(map(columns, clues))}) AS (leads_to, clue)"
+    return names.selectExpr("holder", *POSITION, rows).where("clue IS NOT NULL")
 
-    Records that share any key agree in two of these: the birth day, how the surname begins and how
-    the first name begins. That rules most records out at the cost of three hashes, and loses no
-    match. ``has_rival`` is true if first name and birth day are the shared ones.
+
+def _key_bits(*key_names: str) -> int:
+    return sum(1 << _KEY_NAMES.index(name) for name in key_names)
+
+
+def _in_stored_teams(rows: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Each stored record once per stored team. A delivered one has the team of its own row."""
+    stored = rows.where("origin = 'stored'").drop("numeq")
+    return lookup(memberships.withColumnRenamed("numsp", "holder"), stored, "holder", "inner")
+
+
+def _profiles(records: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The distinct traits and teams of the ``suspects`` that are like another holder's.
+
+    That is to agree in two of these: the birth day, how the surname begins and how the first name
+    begins. ``has_rival`` is true if first name and birth day are the shared ones.
     """
-    profile = ["holder", "origin", "numeq", "category", *_TRAITS]
     anchors = ("get(surname, 0)", "get(first_name, 0)", "born")
     pairs = ", ".join(
         f"{anchors[0] not in pair}, xxhash64({number}, {', '.join(pair)})"
         for number, pair in enumerate(combinations(anchors, 2))
     )
-    blocks = records.selectExpr(*profile, *POSITION, f"stack(3, {pairs}) AS (has_rival, block)")
-    shared = blocks.groupBy("block").agg(F.expr("min(holder) != max(holder) AS shared"))
+    in_blocks = f"stack(3, {pairs}) AS (has_rival, block)"
+    profile = ["holder", "origin", "numeq", "category", *_TRAITS, "may_share"]
+    suspected = stage(lookup_few(records, suspects, "holder", "inner").select(*profile).distinct())
+    blocks = suspected.selectExpr("*", in_blocks)
+    neighbours = sifted(records.selectExpr("holder", in_blocks), blocks.select("block"))
+    shared = neighbours.groupBy("block").agg(F.expr("min(holder) != max(holder) AS shared"))
     return (
         lookup(blocks, stage(shared.where("shared")), "block", "left_semi")
         .groupBy(*profile)
@@ -213,13 +294,14 @@ def _versions(profiles: DataFrame) -> DataFrame:
 
 
 def _all_keys(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
-    rivals = profiles.where("has_rival")
-    # A delivered record has the team of its own row, and a stored one the stored teams.
-    stored = rivals.where("origin = 'stored'").drop("numeq")
-    in_teams = lookup(memberships.withColumnRenamed("numsp", "holder"), stored, "holder", "inner")
+    def rivals(key: MatchKey) -> DataFrame:
+        return profiles.where(f"has_rival AND (may_share & {_key_bits(key.name)}) != 0")
+
+    renamed = rivals(_NEW_SURNAME)
+    in_teams = _in_stored_teams(renamed, sifted(memberships, renamed.selectExpr("holder AS numsp")))
     # Every way of leaving up to two adjacent letters out of the surname that keeps at least four.
     gapped = (
-        _versions(rivals)
+        _versions(rivals(_MISSPELT_SURNAME))
         .selectExpr("*", "explode(array(0, 1, 2)) AS gap")
         .where("length(surname) - gap >= 4")
         .selectExpr("*", "explode(sequence(1, length(surname) - gap + 1)) AS start")
@@ -228,7 +310,7 @@ def _all_keys(profiles: DataFrame, memberships: DataFrame) -> DataFrame:
     return stage(
         _keys(_versions(profiles), _SAME_DETAILS, *_OTHER_CHANGES)
         .union(_keys(gapped, _MISSPELT_SURNAME))
-        .union(_keys(_versions(rivals.unionByName(in_teams)), _NEW_SURNAME))
+        .union(_keys(_versions(renamed.unionByName(in_teams)), _NEW_SURNAME))
     )
 
 
@@ -246,7 +328,8 @@ def _keys(versions: DataFrame, *match_keys: MatchKey) -> DataFrame:
 
     rows = f"stack({len(match_keys)}, {', '.join(map(columns, match_keys))})"
     named = f"{rows} AS (key_no, is_firm, key, is_whole, is_doubtful)"
-    return versions.selectExpr("holder", named).where("key IS NOT NULL")
+    keys = versions.selectExpr("holder", "may_share", named)
+    return keys.where("key IS NOT NULL AND bit_get(may_share, key_no) = 1").drop("may_share")
 
 
 def _shared_keys(keys: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from palmares.jobs.people import athlete_strength, resolve_athlete_identities
 from palmares.operators.components import connected_components
 from palmares.operators.frames import small_frame
 from palmares.operators.similarity import one_edit_pairs
-from palmares.plans import strength
+from palmares.plans import identities, strength
 from palmares.sources.tables import open_tables
 from tests.support import rows_of, write_tables
 
@@ -143,6 +143,29 @@ def test_no_chain_of_vaguer_records_joins_twins(spark, tmp_path):
     assert all((row.rarity is None) == (row.status == "single") for row in records)
 
 
+def test_no_match_key_is_made_for_people_who_only_share_a_name_or_a_birth_day(
+    spark, tmp_path, monkeypatch
+):
+    # Made-up people: each has namesakes, and others of their first name and birth day.
+    crowd = [
+        (surname, "Lea", "Eloria", "feminin", date(1970 + n, 3, 1 + n))
+        for surname, n in product(["Marchal", "Okafor", "Tanaka", "Lindqvist"], range(25))
+    ]
+    crowd += [("Novak", "Eva", "Norra", "feminin", date(1994, 12, 30))]
+    crowd += [("Novak", "Eva", "Norra", "feminin", date(1995, 1, 2))]
+    stored = [(n, *person) for n, person in enumerate(crowd)]
+    folder = write_tables(tmp_path, {"athletes": stored, "sheet_athletes": [], "memberships": []})
+    keyed = set()
+
+    def note_holders(keys, shared_keys=identities._shared_keys):
+        keyed.update(row.holder for row in keys.collect())
+        return shared_keys(keys)
+
+    monkeypatch.setattr(identities, "_shared_keys", note_holders)
+    matched = resolve_athlete_identities(spark, folder).where("status != 'single'")
+    assert {row.numsp for row in matched.collect()} == keyed == {100, 101}
+
+
 def test_rating_athletes_leaves_the_callers_settings_alone(spark, odd_dir, monkeypatch):
     before, seen = spark.conf.getAll, []
     monkeypatch.setattr(strength, "checkpoint", lambda rows: seen.append(spark.conf.getAll) or rows)
