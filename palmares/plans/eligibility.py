@@ -25,6 +25,7 @@ from palmares.operators.frames import union_all
 from palmares.operators.joins import lookup_all, narrowed
 from palmares.plans.entries import ENTRANT, IS_ENTRY, PAIR, entry_rows, spread
 
+READ_BY_RULES = ("sport_events", "athletes", "memberships")
 EVENT_TERMS = ("numep", "formeep", "categorieep", "nbsportifsep")
 # The number of members that an event asks of a team, or null if any number will do.
 REQUIRED_SIZE = (
@@ -114,10 +115,14 @@ def as_participants(athletes: DataFrame, teams: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class Rulebook:
-    """What the rules need to know about a database: its events, and one row per participant."""
+    """What the rules need to know about a database: its events, and one row per participant.
+
+    Both may hold several states of the database, which they and the entries tell apart by ``per``.
+    """
 
     events: DataFrame
     participants: DataFrame
+    per: Sequence[str] = ()
 
     @classmethod
     def of(cls, db: Tables) -> Rulebook:
@@ -134,7 +139,7 @@ class Rulebook:
         """
         source = entries if drawn_from is None else drawn_from
         tables = [
-            (narrowed(table, source.selectExpr(*key)), key)
+            (narrowed(table, source.selectExpr(*key)), [*key, *self.per])
             for table, key in ((self.participants, ENTRANT), (self.events, ["numep"]))
         ]
         facts = lookup_all(entries, tables, keys_like=source).fillna(0, ["n_members"])

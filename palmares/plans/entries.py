@@ -7,6 +7,8 @@ value if it is an integer) and ``kind``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,24 +66,28 @@ def claims(sheet: DataFrame, ranges: IdRanges) -> DataFrame:
     return _with_participant(cells, "cell", ranges).where(IS_ENTRY).drop("cell")
 
 
-def winning_claims(all_claims: DataFrame) -> DataFrame:
+def winning_claims(all_claims: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """An event has one medal of each metal, and it goes to the first claim in source order."""
     columns = [*AWARD, "participant", "participant_id", "kind", *POSITION]
-    return first_per_key(all_claims.select(*columns), AWARD)
+    return first_per_key(all_claims.select(*columns, *per), [*AWARD, *per])
 
 
-def losing_claims(all_claims: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+def losing_claims(
+    all_claims: DataFrame, winners: DataFrame | None = None, per: Sequence[str] = ()
+) -> DataFrame:
     """The other claims, with the medal's ``holder`` and whether they repeat or contradict it.
 
-    Pass the ``winners`` among the claims if they are at hand already.
+    Pass the ``winners`` among the claims if they are at hand already. Claims compete only with
+    those that agree in the columns ``per``.
     """
-    winners = winning_claims(all_claims) if winners is None else winners
+    award = [*AWARD, *per]
+    winners = winning_claims(all_claims, per) if winners is None else winners
     holders = winners.select(
-        *AWARD, F.col("participant").alias("holder"), F.struct(*POSITION).alias("won_at")
+        *award, F.col("participant").alias("holder"), F.struct(*POSITION).alias("won_at")
     )
     reason = F.when(F.col("participant") == F.col("holder"), "repeat").otherwise("conflict")
     return (
-        lookup(all_claims.select(*POSITION, *AWARD, "participant"), holders, AWARD, "inner")
+        lookup(all_claims.select(*POSITION, *award, "participant"), holders, award, "inner")
         .where(F.struct(*POSITION) != F.col("won_at"))
         .select(*POSITION, "medal", "numep", "participant", "holder", reason.alias("reason"))
     )
@@ -131,14 +137,16 @@ def continue_numbering(entries: DataFrame, mentioned: DataFrame, db: Tables) ->
     matched = entries.join(stored_ids(db, mentioned), [*PAIR, "kind"], "left")
     matched = matched.withColumn("is_new", F.isnull("stored_numin"))
     order = [F.desc("is_new"), *ENTRY_ORDER]
-    numbered = number_rows(matched, order, "numin", start=_largest_id(db) + 1)
+    numbered = number_rows(matched, order, "numin", start=largest_id(db) + 1)
     return numbered.withColumn("numin", F.coalesce("stored_numin", "numin")).drop("stored_numin")
 
 
-def link_to_entries(some_claims: DataFrame, numbered: DataFrame, *columns: str) -> DataFrame:
+def link_to_entries(
+    some_claims: DataFrame, numbered: DataFrame, *columns: str, per: Sequence[str] = ()
+) -> DataFrame:
     """Add to claims the ``numin``, and any further ``columns``, of their numbered entry."""
-    medallists = numbered.where("claimed").select(*PAIR, "numin", *columns)
-    return lookup(some_claims, medallists, PAIR, "inner")
+    medallists = numbered.where("claimed").select(*PAIR, *per, "numin", *columns)
+    return lookup(some_claims, medallists, [*PAIR, *per], "inner")
 
 
 def stored_ids(db: Tables, mentioned: DataFrame) -> DataFrame:
@@ -167,7 +175,7 @@ def _with_participant(rows: DataFrame, cell_text: str, ranges: IdRanges) -> Data
     )
 
 
-def _largest_id(db: Tables) -> int:
+def largest_id(db: Tables) -> int:
     """Ids of unknown participants count even once deleted, or a newcomer would inherit the name."""
     holders = [name for name in ("registrations", model.UNKNOWN_PARTICIPANTS) if name in db]
     ids = union_all(db[name].select("numin") for name in holders)

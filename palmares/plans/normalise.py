@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,9 @@ SIZE_UNSUITED_TO_FORM = f"""CASE formeep
 END"""
 
 
-def disciplines(sheets: Tables) -> Batch:
+def disciplines(sheets: Tables, per: Sequence[str] = ()) -> Batch:
     """Every name that the event sheet uses, even if all its events are rejected."""
-    rows = _first_rows(sheets[EVENT_SHEET.name], "nomdi")
+    rows = _first_rows(sheets[EVENT_SHEET.name], "nomdi", per=per)
     return Batch(rows, TABLES["disciplines"], required("nomdi"), repeats_keys=False)
 
 
@@ -53,12 +55,12 @@ def event_checks(strict_sizes: bool = False) -> list[Check]:
     ]
 
 
-def teams(sheets: Tables, ranges: IdRanges) -> Batch:
+def teams(sheets: Tables, ranges: IdRanges, per: Sequence[str] = ()) -> Batch:
     """A team has the country of its first row.
 
     That row is picked before it is checked, so later rows can't rescue a team without a country.
     """
-    rows = _first_rows(sheets[ATHLETE_SHEET.name], "numeq", "pays")
+    rows = _first_rows(sheets[ATHLETE_SHEET.name], "numeq", "pays", per=per)
     return Batch(rows, TABLES["teams"], team_checks(ranges), repeats_keys=False)
 
 
@@ -124,6 +126,7 @@ def repaired_events(sheets: Tables) -> DataFrame:
     return events.join(plain, "numep", "left").fillna(True, ["rescued"])
 
 
-def _first_rows(sheet: DataFrame, key: str, *others: str) -> DataFrame:
-    rows = typed_rows(sheet, [key, *others]).select(*POSITION, key, *others, WRITTEN)
-    return first_per_key(rows.where(f"{key} IS NOT NULL"), [key])
+def _first_rows(sheet: DataFrame, key: str, *others: str, per: Sequence[str]) -> DataFrame:
+    """The first row of each key, within each delivery that the columns ``per`` name."""
+    rows = typed_rows(sheet, [key, *others]).select(*POSITION, key, *others, *per, WRITTEN)
+    return first_per_key(rows.where(f"{key} IS NOT NULL"), [key, *per])

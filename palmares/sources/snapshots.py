@@ -21,6 +21,8 @@ from palmares.model import Tables
 from palmares.session import map_concurrently
 from palmares.sources import files
 
+PART = "part"
+
 
 class StaleSnapshot(RuntimeError):
     """Another job published first, so changes worked out from this snapshot no longer apply."""
@@ -88,6 +90,23 @@ class Snapshot(Mapping[str, DataFrame]):
 
         return map_concurrently(self.spark, write_one, frames)
 
+    def write_parts(self, frames: Tables, parts: Sequence[int]) -> dict[int, dict[str, Written]]:
+        """Write frames side by side, so that the rows of each ``part`` can be published alone."""
+
+        def write_one(name: str) -> dict[int, Written]:
+            parent = f"data/{name}/{uuid4().hex}"
+            path, rows = f"{self.location}/{parent}", frames[name].hint("rebalance", PART)
+            rows.write.partitionBy(PART).parquet(path)
+            filled = {
+                int(folder.removeprefix(f"{PART}=")): [f"{parent}/{folder}"]
+                for folder in files.names(self.spark, path, f"{PART}=*")
+            }
+            schema = rows.drop(PART).schema.json()
+            return {part: Written(schema, filled.get(part, [])) for part in parts}
+
+        written = map_concurrently(self.spark, write_one, frames)
+        return {part: {name: written[name][part] for name in written} for part in parts}
+
     def write_split(self, frame: DataFrame, conditions: Mapping[str, str]) -> dict[str, Written]:
         """In one pass, write each row to the first table whose SQL condition it meets."""
         cases = " ".join(f"WHEN {test} THEN {n}" for n, test in enumerate(conditions.values()))

@@ -25,9 +25,7 @@ OK, CORRUPT, MISSING_TAB, MISSING_COLUMN = "ok", "corrupt", "missing_tab", "miss
 QUARANTINE = "unusable_workbooks"
 ROW_COUNTS = ("n_athlete_rows", "n_event_rows", "n_registration_rows", "n_result_rows")
 
-_UNPACKED = (
-    "src string, saved_at timestamp, status string, tab string, row_no bigint, cells array<string>"
-)
+_UNPACKED = "status string, tab string, row_no bigint, cells array<string>"
 _CHUNK_ROWS = 10_000
 
 TabRow = tuple[str, int, list[str | None]]
@@ -50,13 +48,15 @@ def as_workbooks(binary_files: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def unpack(workbooks: DataFrame) -> DataFrame:
+def unpack(workbooks: DataFrame, *carried: str) -> DataFrame:
     """Open every workbook once: a row with its ``status``, then its tabs' rows if it is usable.
 
     This is the costly step. Stage or cache the result before deriving several tables from it.
+    All rows of a workbook get its values of the ``carried`` columns.
     """
-    files_only = workbooks.select("src", "saved_at", "xlsx")
-    return use_all_cores(files_only, "src").mapInArrow(_unpack_batches, _UNPACKED)
+    files_only = workbooks.select("src", "saved_at", *carried, "xlsx")
+    labels = ", ".join(f"{name} {kind}" for name, kind in files_only.drop("xlsx").dtypes)
+    return use_all_cores(files_only, "src").mapInArrow(_unpack_batches, f"{labels}, {_UNPACKED}")
 
 
 def intake_report(unpacked: DataFrame) -> DataFrame:
@@ -69,18 +69,19 @@ def intake_report(unpacked: DataFrame) -> DataFrame:
     return unpacked.groupBy("src").agg(F.max("status").alias("status"), *counts)
 
 
-def unusable(unpacked: DataFrame) -> DataFrame:
+def unusable(unpacked: DataFrame, *carried: str) -> DataFrame:
     """The workbooks that contribute no rows, with the reason as their ``status``."""
-    return unpacked.where(F.col("status") != OK).select("src", "saved_at", "status")
+    return unpacked.where(F.col("status") != OK).select("src", "saved_at", "status", *carried)
 
 
-def raw_sheets(unpacked: DataFrame) -> dict[str, DataFrame]:
+def raw_sheets(unpacked: DataFrame, *carried: str) -> dict[str, DataFrame]:
     """The rows of the usable workbooks as the four raw sheets."""
     return {
         sheet.name: unpacked.where(F.col("tab") == sheet.tab).selectExpr(
             *POSITION,
             "saved_at",
             *(f"get(cells, {index}) AS {cell}" for index, cell in enumerate(sheet.cells)),
+            *carried,
         )
         for sheet in SHEETS
     }
@@ -100,16 +101,17 @@ def list_cells(sheets: Tables) -> DataFrame:
 
 def _unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        text = pa.string()
-        types = (text, batch.schema.field("saved_at").type, text, text, pa.int64(), pa.list_(text))
-        names = [field.split()[0] for field in _UNPACKED.split(", ")]
+        text, labels = pa.string(), batch.drop_columns("xlsx").schema
+        types = (*labels.types, text, text, pa.int64(), pa.list_(text))
+        names = labels.names + [field.split()[0] for field in _UNPACKED.split(", ")]
         for chunk in batched(_unpacked_rows(batch), _CHUNK_ROWS):
             yield pa.record_batch(list(map(pa.array, zip(*chunk), types)), names=names)
 
 
 def _unpacked_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    saved = batch["saved_at"].cast(pa.int64()).to_pylist()
-    for src, saved_at, content in zip(batch["src"].to_pylist(), saved, batch["xlsx"]):
+    src, saved_at, *carried, contents = batch.columns
+    labels = (column.to_pylist() for column in (src, saved_at.cast(pa.int64()), *carried))
+    for *label, content in zip(*labels, contents):
         try:
             status, rows = _inspect(Workbook(content.as_py()))
         except MemoryError:
@@ -117,9 +119,9 @@ def _unpacked_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
         except Exception:
             # Damage shows as anything from a zip, deflate or XML error to a dangling index.
             status, rows = CORRUPT, ()
-        yield src, saved_at, status, None, None, None
+        yield *label, status, None, None, None
         for row in rows:
-            yield src, saved_at, None, *row
+            yield *label, None, *row
 
 
 def _inspect(book: Workbook) -> tuple[str, Iterable[TabRow]]:

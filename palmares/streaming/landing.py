@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from palmares.functions.dates import utc_day
 from palmares.model import SHEETS, IdRanges
-from palmares.plans.loading import load_into
+from palmares.operators.frames import small_frame
+from palmares.plans.backlog import write_backlog
+from palmares.plans.loading import RUN_NO, load_into
 from palmares.sources import workbooks
 from palmares.sources.scratch import stage, staging_scope
-from palmares.sources.snapshots import Snapshot
+from palmares.sources.snapshots import Snapshot, Written
 from palmares.streaming.runner import Changes, LiveTable, Pace, run_batches, run_stream
 
 
@@ -52,19 +54,45 @@ def land_workbooks(arrivals: DataFrame, location: str, pace: Pace) -> Snapshot:
 def load_deliveries(arrivals: DataFrame, location: str, ranges: IdRanges, pace: Pace) -> Snapshot:
     """Merge deliveries into the database one by one, in the order they arrived and then by name.
 
-    The tables depend on that order alone, not on which deliveries happen to share a batch.
+    The tables depend on that order alone, not on which deliveries happen to share a batch. Those
+    that do are worked out in one pass, and then each is published as a version of its own.
     """
+    # The tables that a delivery adds, by its name and the version that they were worked out for.
+    ready: dict[tuple[str, int], dict[str, Written]] = {}
 
-    def split(batch: DataFrame) -> list[DataFrame]:
+    def split(batch: DataFrame) -> list[tuple[DataFrame, list[str], int]]:
         waiting = stage(batch)
         deliveries = waiting.groupBy("delivery").agg(F.max("arrived").alias("arrived"))
-        in_order = deliveries.orderBy("arrived", "delivery").collect()
-        return [waiting.where(F.col("delivery") == row.delivery) for row in in_order]
+        names = [row.delivery for row in deliveries.orderBy("arrived", "delivery").collect()]
+        return [(waiting, names, place) for place in range(len(names))]
 
-    def merge(delivery: DataFrame, database: Snapshot) -> None:
+    def prepare(waiting: DataFrame, names: list[str], database: Snapshot, run_no: int) -> None:
+        runs = range(run_no, run_no + len(names))
+        queue = small_frame(database.spark, [*zip(names, runs)], f"delivery string, {RUN_NO} int")
+        with staging_scope(database.spark):
+            unpacked = workbooks.unpack(waiting, "delivery")
+            unpacked = stage(unpacked.join(F.broadcast(queue), "delivery"))
+            sheets = workbooks.raw_sheets(unpacked, RUN_NO)
+            unusable = {workbooks.QUARANTINE: workbooks.unusable(unpacked, RUN_NO)}
+            written = write_backlog(database, sheets, ranges, runs, unusable)
+        ready.clear()
+        for place, name in enumerate(names):
+            ready[name, database.version + place] = written[runs[place]]
+
+    def merge_alone(delivery: DataFrame, database: Snapshot) -> None:
         with staging_scope(database.spark):
             unpacked = stage(workbooks.unpack(delivery))
             unusable = {workbooks.QUARANTINE: workbooks.unusable(unpacked)}
             load_into(database, workbooks.raw_sheets(unpacked), ranges, reports=unusable)
 
+    def merge(part: tuple[DataFrame, list[str], int], database: Snapshot) -> None:
+        waiting, names, place = part
+        due, run_no = (names[place], database.version), database.notes.get(RUN_NO, 0) + 1
+        if due not in ready and place + 1 < len(names):
+            prepare(waiting, names[place:], database, run_no)
+        if due in ready:
+            database.publish(append=ready.pop(due), notes={RUN_NO: run_no})
+        else:
+            merge_alone(waiting.where(F.col("delivery") == names[place]), database)
+
     return run_batches(arrivals, location, merge, pace, split)

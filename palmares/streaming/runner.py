@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from palmares.sources.snapshots import Snapshot, Written
 from palmares.sources.tables import SCHEMAS
 from palmares.sources.workbooks import as_workbooks
 
+Part = TypeVar("Part")
+
 _LAST_BATCH, _PARTS_DONE = "last_batch", "parts_of_next_batch"
 # State grows with the data, so it is kept off the heap, and without the row count that would cost a
 # second lookup per write. Whatever the user has set goes first.
@@ -152,9 +155,9 @@ def run_stream(
 def run_batches(
     stream: DataFrame,
     location: str,
-    publish: Callable[[DataFrame, Snapshot], None],
+    publish: Callable[[Part, Snapshot], None],
     pace: Pace,
-    split: Callable[[DataFrame], Sequence[DataFrame]] = lambda batch: [batch],
+    split: Callable[[DataFrame], Sequence[Part]] = lambda batch: [batch],
 ) -> Snapshot:
     """Hand each batch to ``publish``, which must publish one version from the snapshot it gets.
 

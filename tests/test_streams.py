@@ -16,8 +16,10 @@ from palmares.jobs.loads_sql import LOAD_SHEETS, REGISTRATION_GATE
 from palmares.model import SHEETS, SINGLE_MEET_IDS
 from palmares.operators.frames import union_all
 from palmares.plans.eligibility import GATE_OUTPUTS
+from palmares.session import map_concurrently
 from palmares.sources.layout import list_rows
 from palmares.sources.snapshots import Snapshot
+from palmares.streaming import landing
 from palmares.streaming.runner import LiveTable, Pace, read_arrivals, run_stream
 from tests import odd_data
 from tests.support import assert_matches_sql, listed, rows_of, write_rows, write_tables
@@ -178,6 +180,52 @@ def test_deliveries_give_the_same_database_at_any_pace(
     assert refused == [(1, "pair_size"), (2, "individual_format")]
 
 
+def drop_random_meet(inbox: Path, number: int) -> None:
+    """A made-up workbook with so few ids that it repeats and contradicts the others."""
+    pick = Random(number).choice
+    athletes, teams, events = range(1000, 1008), range(1, 5), range(1, 7)
+    who, categories = [*athletes[:4], *teams, "guest", 5000], ["feminin", "masculin"]
+    forms = ["individuelle", "par couple", "par equipe"]
+    drop_workbook(
+        inbox / f"{number}/meet.xlsx",
+        10 + number,
+        sheet_athletes=[
+            f"{pick(athletes)},Roux,Lea,{pick(['Eloria', 'Norra', 'NA'])},{pick(categories)},"
+            f"2000-01-01,{pick(teams)}"
+            for _ in range(4)
+        ],
+        sheet_events=[
+            f"{pick(events)},Danse,{pick(forms)},{pick('ABC')},{pick(categories)},3"
+            for _ in range(3)
+        ],
+        sheet_registrations=[f"{pick(who)},{pick(events)}" for _ in range(40)],
+        sheet_results=[f"{pick(events)},{pick(who)},{pick(who)},{pick(who)}" for _ in range(5)],
+    )
+
+
+def test_waiting_deliveries_share_one_pass_and_end_as_if_merged_in_turn(
+    spark, tmp_path, monkeypatch
+):
+    def history(name: str, batches: list[list[int]]) -> list[dict]:
+        inbox, location = tmp_path / name, str(tmp_path / f"{name} output")
+        for batch in batches:
+            for number in batch:
+                drop_random_meet(inbox, number)
+            streams.stream_workbook_loading(spark, str(inbox), location, SINGLE_MEET_IDS)
+        assert Snapshot.latest(spark, location).version == 4
+        versions = (Snapshot.at(spark, location, version) for version in (2, 4))
+        return list(map(contents, versions))
+
+    def contents(tables: Snapshot) -> dict:
+        return map_concurrently(spark, lambda n: (tables[n].dtypes, rows_of(tables[n])), tables)
+
+    in_turn = history("in turn", [[0], [1], [2], [3]])
+    passes, unpack = [], landing.workbooks.unpack
+    monkeypatch.setattr(landing.workbooks, "unpack", lambda *a: passes.append(a) or unpack(*a))
+    assert history("together", [[0], [1, 2, 3]]) == in_turn
+    assert len(passes) == 2
+
+
 def test_loose_workbook_files_are_landed_and_an_empty_inbox_is_fine(spark, inbox, location):
     inbox.mkdir()
     assert streams.stream_workbook_landing(spark, str(inbox), location).isEmpty()
