@@ -109,8 +109,7 @@ def merge_registration_ids(
 ) -> DataFrame:
     """The id of each delivered entry: the stored one if it is known, else the next free one."""
     sheets, db = open_tables(spark, data_dir), open_tables(spark, stored_dir or data_dir)
-    mentions = entries.mentions(sheets, ranges)
-    numbered = entries.continue_numbering(entries.distinct_entries(mentions, ranges), mentions, db)
+    numbered = entries.numbered_entries(sheets, ranges, db=db)
     return numbered.select("participant", "numep", "kind", "numin", "is_new")
 
 

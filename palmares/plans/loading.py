@@ -26,7 +26,7 @@ from palmares.operators.constraints import (
     violations,
 )
 from palmares.operators.frames import union_all
-from palmares.operators.joins import lookup_all, narrowed
+from palmares.operators.joins import lookup_all, narrowed, sifted
 from palmares.operators.ordering import number_rows
 from palmares.plans import entries, normalise
 from palmares.plans.database import holds_tables
@@ -107,8 +107,9 @@ class Load:
 
     def late_claims(self) -> DataFrame:
         """The lost medals that an earlier row had claimed. The result sheet alone decides these."""
-        late = entries.losing_claims(self.claims, self._winners, self._per)
-        return late.select(*_LOST_MEDAL_COLUMNS)
+        contested = self._winners.where("n_claims > 1")
+        claims = sifted(self.claims, contested.select(*AWARD))
+        return entries.losing_claims(claims, contested, self._per).select(*_LOST_MEDAL_COLUMNS)
 
     def rejected_rows(self, target: str) -> DataFrame:
         """Why a sheet row adds nothing to a ``target`` table: a failed check, or a taken key."""
@@ -195,9 +196,9 @@ class Load:
         return makers[name](self._sheets)
 
     def _offer(self, name: str) -> DataFrame:
-        """The winners of a batch, staged if the rules read them."""
+        """The winners of a batch, staged unless they are the few disciplines."""
         winners = self._batch(name).offer_to(self._stored_rows(name))
-        return stage(winners) if name in READ_BY_RULES else winners
+        return winners if name == "disciplines" else stage(winners)
 
     def _entry_inputs(self) -> Tables:
         return map_concurrently(
@@ -210,13 +211,8 @@ class Load:
     def entries(self) -> DataFrame:
         """Every distinct entry with its ``numin``, ``is_new`` and the ``rule`` it is refused by."""
         inputs = self._entry_inputs()
-        mentions = entries.mentions(inputs, self._ranges)
-        distinct = entries.distinct_entries(mentions, self._ranges)
-        judged = Rulebook.of(inputs).judge(distinct, mentions).drop("event_known")
-        if self._stored is None:
-            return number_rows(judged, ENTRY_ORDER, "numin").withColumn("is_new", F.lit(True))
-        numbered = entries.continue_numbering(judged, mentions, self._stored)
-        return numbered.withColumn("rule", F.when(F.col("is_new"), F.col("rule")))
+        rules = Rulebook.of(inputs)
+        return entries.numbered_entries(inputs, self._ranges, db=self._stored, rules=rules)
 
     @computed_once
     def claims(self) -> DataFrame:
@@ -224,7 +220,7 @@ class Load:
 
     @computed_once
     def _winners(self) -> DataFrame:
-        return stage(entries.winning_claims(self.claims, self._per))
+        return stage(entries.winning_claims(self.claims, self._per, n_claims=F.count("*")))
 
     @computed_once
     def awards(self) -> DataFrame:

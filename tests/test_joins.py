@@ -1,7 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from palmares.operators.joins import HotKeys, join_many, lookup, lookup_all, narrowed
+from palmares.operators.joins import (
+    HotKeys,
+    join_many,
+    lookup,
+    lookup_all,
+    lookup_few,
+    lookup_groups,
+    narrowed,
+)
 from palmares.operators.sketches import heavy_hitters
 from palmares.session import temporary_settings
 from tests.support import rows_of
@@ -105,3 +113,19 @@ def test_heavy_hitters_keep_their_bounds_when_the_sketch_overflows(spark, order)
     threshold = total / one_in
     assert set() < {value for value, n in exact.items() if n >= threshold} <= set(found)
     assert all(0 <= n - exact[value] < threshold / 3 for value, n in found.items())
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_through_a_sieve_equals_a_plain_join(spark, facts, table, how):
+    table = table.withColumn("key", F.col("key").cast("int"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        found = rows_of(lookup_few(facts, table, "key", how))
+    assert found == rows_of(facts.join(table, "key", how))
+
+
+def test_groups_are_merged_and_looked_up_with_hot_and_null_keys_spread(facts, table):
+    facts, by = facts.withColumn("lot", F.col("id") % 2000), ["key", "lot"]
+    first = F.min("id").alias("id")
+    found = lookup_groups(facts, by, [first], table, "key")
+    assert rows_of(found) == rows_of(facts.groupBy(*by).agg(first).join(table, "key", "left"))
+    assert largest_share(found) < 2 / TASKS

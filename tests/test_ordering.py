@@ -4,6 +4,7 @@ import pytest
 
 from palmares.jobs.extracts import insert_with_two_unique_keys
 from palmares.jobs.extracts_sql import UNPIVOT_PODIUMS
+from palmares.operators import ordering
 from palmares.operators.frames import small_frame
 from palmares.operators.ordering import (
     first_per_key,
@@ -98,3 +99,16 @@ def test_medal_claims_under_two_unique_keys(spark, request, tables):
     keys = {"event_taken": ["medal", "numep"], "participant_taken": ["medal", "participant"]}
     outcomes = [row.outcome for row in sorted(insert_with_two_unique_keys(spark, folder).collect())]
     assert outcomes == insert_one_by_one(claims, keys)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("most_blocks", [0, 100])
+def test_position_codes_keep_source_order_and_give_positions_back(spark, monkeypatch, most_blocks):
+    monkeypatch.setattr(ordering, "_MOST_BLOCKS_TO_BROADCAST", most_blocks)
+    numbers = [None, -(2**63), -1, 0, 2**22 - 1, 2**22, 2**63 - 1]
+    positions = [(src, row_no) for src in (None, "", "a", "é") for row_no in numbers]
+    rows = small_frame(spark, positions[::-1], POSITIONS)
+    codes = ordering.PositionCodes(rows)
+    coded = codes.encode(rows, "code")
+    assert coded.distinct().count() == len(positions)
+    assert codes.decode(coded, coded["code"]).orderBy("code").drop("code").collect() == positions
