@@ -26,7 +26,7 @@ from palmares.operators.constraints import (
     violations,
 )
 from palmares.operators.frames import union_all
-from palmares.operators.joins import lookup_all, narrowed, sifted
+from palmares.operators.joins import lookup_all, lookup_few, narrowed, sifted
 from palmares.operators.ordering import number_rows
 from palmares.plans import entries, normalise
 from palmares.plans.database import holds_tables
@@ -55,11 +55,12 @@ class IneligibleRegistration(ValueError):
     """An all-or-nothing load met an entry that breaks a rule. The text is the rule's message.
 
     ``numin`` and ``rule`` describe the first such entry, and ``offenders`` lists them all.
+    Another attempt can take over what the aborted ``load`` has worked out.
     """
 
-    def __init__(self, numin: int, rule: str, offenders: DataFrame):
+    def __init__(self, numin: int, rule: str, offenders: DataFrame, load: Load | None = None):
         super().__init__(MESSAGES[rule])
-        self.numin, self.rule, self.offenders = numin, rule, offenders
+        self.numin, self.rule, self.offenders, self.load = numin, rule, offenders, load
 
 
 class Load:
@@ -144,7 +145,20 @@ class Load:
         """Raise IneligibleRegistration for the refused entry with the smallest id, if any."""
         first = self.refused.orderBy("numin").select("numin", "rule").first()
         if first:
-            raise IneligibleRegistration(first.numin, first.rule, self.refused)
+            raise IneligibleRegistration(first.numin, first.rule, self.refused, self)
+
+    def take_over(self, earlier: Load) -> None:
+        """Reuse a load's work on the athlete and event sheets, if it would come out the same."""
+        shared = (model.ATHLETE_SHEET.name, model.EVENT_SHEET.name)
+        if (
+            self._stored is earlier._stored
+            and (self._ranges, self._strict_sizes) == (earlier._ranges, earlier._strict_sizes)
+            and all(self._raw_sheets[name] is earlier._raw_sheets[name] for name in shared)
+        ):
+            self._offers = earlier._offers
+            self._sheets = LazyTables(
+                _CELLS, lambda name: earlier._sheets[name] if name in shared else self._parse(name)
+            )
 
     def _skipped(self, name: str) -> DataFrame:
         if name == "registrations":
@@ -253,17 +267,21 @@ def load_into(
     seed: Tables | None = None,
     reports: Tables | None = None,
     targets: Collection[str] = tuple(TABLES),
+    retry_of: Load | None = None,
 ) -> tuple[Snapshot, Load]:
     """Merge ``sheets`` into the database at ``target`` and publish it in one step.
 
     An existing database is only appended to, so loading a delivery twice adds nothing. A new one
     starts from the ``seed`` tables, if given. The load's own reports and any further ``reports``
     are added to those of earlier loads, under a ``run_no`` that counts the database's loads.
+    ``retry_of`` is an aborted load of these sheets, before their entries were changed.
     """
     if on_violation not in ("quarantine", "abort"):
         raise ValueError(f"on_violation must be quarantine or abort, not {on_violation}")
     exists = holds_tables(target)
     load = Load(sheets, tables_of(target) if exists else seed, ranges, strict_sizes, targets)
+    if retry_of:
+        load.take_over(retry_of)
     if on_violation == "abort":
         load.require_eligible()
     run_no = target.notes.get(RUN_NO, 0) + 1
@@ -312,10 +330,9 @@ def withdraw(sheets: Tables, offenders: DataFrame) -> Tables:
     def blank(name: str) -> DataFrame:
         raw, cells = entries.spread(sheets[name]), participant_cells[name]
         named = {f"_who_{cell}": as_participant(cell) for cell in cells}
-        rows = lookup_all(
-            raw.selectExpr("*", evaluated_once(_event=as_integer("numep"), **named)),
-            [(withdrawn.toDF(who, "_event", f"{who}_out"), ["_event", who]) for who in named],
-        )
+        rows = raw.selectExpr("*", evaluated_once(_event=as_integer("numep"), **named))
+        marks = [(withdrawn.toDF(who, "_event", f"{who}_out"), ["_event", who]) for who in named]
+        rows = lookup_few(rows, *marks[0]) if len(marks) == 1 else lookup_all(rows, marks)
         kept = {cell: F.when(F.isnull(f"_who_{cell}_out"), F.col(cell)) for cell in cells}
         return stage(rows.withColumns(kept).select(*raw.columns))
 

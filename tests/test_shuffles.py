@@ -58,3 +58,9 @@ def test_changing_a_database_never_joins_its_registration_tables_whole(plans_of)
     assert_entries_travel_as_numbers(plans)
     assert all(re.search(SIEVE, plan) for plan in plans("view_name"))
     assert all(plan.count(") SortMergeJoin") <= 1 for plan in plans("numin", "outcome"))
+
+
+def test_a_second_attempt_reuses_the_athletes_and_sifts_out_the_offenders(plans_of):
+    plans = plans_of("load_sheets_strict")
+    assert len(plans("unusual_nomsp")) == len(plans("nomsp", "is_new")) == 1
+    assert all(re.search(SIEVE, plan) for plan in plans("saved_at", "numin"))
