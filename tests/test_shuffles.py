@@ -64,3 +64,9 @@ def test_a_second_attempt_reuses_the_athletes_and_sifts_out_the_offenders(plans_
     plans = plans_of("load_sheets_strict")
     assert len(plans("unusual_nomsp")) == len(plans("nomsp", "is_new")) == 1
     assert all(re.search(SIEVE, plan) for plan in plans("saved_at", "numin"))
+
+
+def test_a_ranking_after_a_merge_shuffles_numbers_and_sifts_the_registrations(plans_of):
+    plans = plans_of("ranking_movement")
+    assert_entries_travel_as_numbers(plans)
+    assert all(re.search(SIEVE, plan) for plan in plans("places_gained"))
