@@ -191,6 +191,23 @@ def lookup_few(facts: DataFrame, table: DataFrame, on: Key, how: str = "left") -
     return found.unionByName(facts.join(sieve, passes, "left_anti"), allowMissingColumns=True)
 
 
+def lookup_sparse(
+    facts: DataFrame,
+    tables: Sequence[tuple[DataFrame, Key]],
+    column: str,
+    *,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """A left ``lookup_all`` in which the many facts with a null ``column`` skip the joins on it."""
+    others = [(table, on) for table, on in tables if column not in _columns(on)]
+    if all(is_small(table) for table, on in tables if column in _columns(on)):
+        return lookup_all(facts, tables, keys_like=keys_like)
+    source, is_set = facts if keys_like is None else keys_like, F.isnotnull(column)
+    few = lookup_all(facts.where(is_set), tables, keys_like=source.where(is_set))
+    many = lookup_all(facts.where(~is_set), others, keys_like=source.where(~is_set))
+    return few.unionByName(many, allowMissingColumns=True)
+
+
 def lookup_groups(
     facts: DataFrame, by: Sequence[str], merges: Sequence[Column], table: DataFrame, on: Key
 ) -> DataFrame:

@@ -13,13 +13,13 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palmares.functions.dates import DAYS_PER_YEAR
 from palmares.model import MEDALS, Tables
 from palmares.operators.frames import cached
-from palmares.operators.joins import lookup, lookup_all
+from palmares.operators.joins import lookup, lookup_few, lookup_sparse, sifted
 from palmares.plans.audits import registration_counts
 from palmares.session import map_concurrently
 from palmares.sources.scratch import stage
@@ -33,6 +33,8 @@ _PRIOR_MEDALS = {"athlete": 1.0, "team": 2.0, "country": 5.0, "members": 2.0}
 _PRIOR_EXAMPLES = 10
 # Ages are measured in decades from a typical one, and those outside the bounds are taken as errors.
 _TYPICAL_AGE, _PLAUSIBLE_AGES = 25, (8, 70)
+# Up to this size a field is brought into one task to be compared with its mean.
+_LARGEST_GATHERED_FIELD = 1_000
 
 _TRAITS = (*(f"{whose}_form" for whose in _PRIOR_MEDALS), "age", "age_squared", "age_unknown")
 _FEATURES = ("even_odds", *_TRAITS)
@@ -49,7 +51,7 @@ class MedalModel:
     def fit(cls, db: Tables, until: date) -> MedalModel:
         """Learn from the decided events before ``until``. No later medal is looked at."""
         past = F.col("dateep") < until
-        entries = stage(_decided(_entries(db, past), db))
+        entries = stage(_entries(db, past, _winners(db)))
 
         def record(whose: str) -> DataFrame:
             key = _RECORD_KEYS[whose]
@@ -106,35 +108,51 @@ def evaluate(scores: DataFrame, db: Tables) -> DataFrame:
     )
 
 
-def _entries(db: Tables, when: Column) -> DataFrame:
-    """The registrations for events dated ``when``, with what is known of them before the start."""
+def _entries(db: Tables, when: Column, winners: DataFrame | None = None) -> DataFrame:
+    """The registrations for events dated ``when``, with what is known of them before the start.
+
+    With ``winners``, only those for events that have one, and with ``won`` as 1 or 0.
+    """
     registrations = db["registrations"]
     events = db["sport_events"].where(when).join(registration_counts(db), "numep")
-    events = events.selectExpr(
-        "numep", "dateep", f"least(1D, {len(MEDALS)} / n_registrations) AS even_chance"
-    )
+    if winners is not None:
+        events = events.join(winners, "numep", "left_semi")
+        registrations = _with_outcome(registrations, winners)
+    even_chance = f"least(1D, {len(MEDALS)} / n_registrations) AS even_chance"
+    events = stage(events.selectExpr("numep", "dateep", even_chance))
     athletes = db["athletes"].select("numsp", "pays", "datenaissp")
     teams = db["teams"].selectExpr("numeq", "pays AS team_country")
-    entries = lookup(registrations, stage(events), "numep", "inner")
-    entries = lookup_all(entries, [(athletes, "numsp"), (teams, "numeq")], keys_like=registrations)
+    entries = lookup_sparse(
+        lookup_few(registrations, events, "numep", "inner"),
+        [(athletes, "numsp"), (teams, "numeq")],
+        "numeq",
+        keys_like=db["registrations"],
+    )
     return entries.selectExpr(
         *registrations.columns,
         "even_chance",
         "coalesce(team_country, pays) AS pays",
-        f"datediff(dateep, datenaissp) / {DAYS_PER_YEAR}D AS years",
+        "datediff(dateep, datenaissp) AS days_old",
     )
 
 
+def _winners(db: Tables) -> DataFrame:
+    """The registrations that won a medal."""
+    medals = db["medals"].select("numin", "numep")
+    registrations = sifted(db["registrations"], medals.select("numin"))
+    return stage(medals.distinct().join(registrations, medals.columns, "left_semi"))
+
+
+def _with_outcome(entries: DataFrame, winners: DataFrame) -> DataFrame:
+    marked = lookup_few(entries, winners.withColumn("won", F.lit(1.0)), winners.columns)
+    return marked.fillna(0.0, ["won"])
+
+
 def _decided(entries: DataFrame, db: Tables) -> DataFrame:
     """The entries of events that have a winner, with ``won`` as 1 or 0."""
-    winners = db["medals"].select("numin", "numep").distinct()
-    winners = stage(winners.join(db["registrations"], ["numin", "numep"], "left_semi"))
-    decided = winners.select("numep").distinct()
-    return (
-        lookup(entries, decided, "numep", "left_semi", keys_like=db["registrations"])
-        .join(winners.withColumn("won", F.lit(1.0)), ["numin", "numep"], "left")
-        .fillna(0.0, ["won"])
-    )
+    winners = _winners(db)
+    entries, decided = _with_outcome(entries, winners), winners.select("numep").distinct()
+    return lookup_few(entries, decided, "numep", "left_semi")
 
 
 def _features(
@@ -157,19 +175,32 @@ def _features(
         prior = _PRIOR_MEDALS[whose]
         ratio = f"({whose}_won - {own[0]} + {prior}) / ({whose}_expected - {own[1]} + {prior})"
         traits[f"{whose}_form"] = F.expr(f"coalesce(ln({ratio}), 0D)")
-    age = F.when(F.col("years").between(*_PLAUSIBLE_AGES), (F.col("years") - _TYPICAL_AGE) / 10)
+    years = F.expr(f"days_old / {DAYS_PER_YEAR}D")
+    age = F.when(years.between(*_PLAUSIBLE_AGES), (years - _TYPICAL_AGE) / 10)
     traits["age"] = F.coalesce(age, F.lit(0.0))
     traits["age_squared"] = F.coalesce(age * age, F.lit(0.0))
     traits["age_unknown"] = age.isNull().cast("double")
 
-    rows = lookup_all(entries, lookups).withColumns(traits)
-    rows = stage(rows.select(*entries.columns, *_TRAITS))
-    fields = rows.groupBy("numep").agg(*(F.avg(name).alias(f"mean_{name}") for name in _TRAITS))
+    rows = lookup_sparse(entries, lookups, "numeq").withColumns(traits)
+    kept = entries.drop(*_RECORD_KEYS.values(), "days_old").columns
     # With three entries or fewer a medal is all but certain.
     even = F.least("even_chance", F.lit(0.97))
-    return lookup(rows, fields, "numep", "inner").withColumns(
+    return _with_field_means(stage(rows.select(*kept, *_TRAITS))).withColumns(
         {
             "even_odds": F.log(even / (1 - even)),
             **{name: F.expr(f"{name} - mean_{name}") for name in _TRAITS},
         }
     )
+
+
+def _with_field_means(rows: DataFrame) -> DataFrame:
+    """Add each trait's mean over the event. Large fields stay put, and their means come to them."""
+    means = {f"mean_{name}": F.avg(name) for name in _TRAITS}
+    is_large = F.col("even_chance") < len(MEDALS) / _LARGEST_GATHERED_FIELD
+    large, field = rows.where(is_large), Window.partitionBy("numep")
+    fields = stage(large.groupBy("numep").agg(*(mean.alias(name) for name, mean in means.items())))
+    return (
+        rows.where(~is_large)
+        .withColumns({name: mean.over(field) for name, mean in means.items()})
+        .unionByName(lookup(large, fields, "numep", "inner"))
+    )

@@ -70,3 +70,8 @@ def test_a_ranking_after_a_merge_shuffles_numbers_and_sifts_the_registrations(pl
     plans = plans_of("ranking_movement")
     assert_entries_travel_as_numbers(plans)
     assert all(re.search(SIEVE, plan) for plan in plans("places_gained"))
+
+
+def test_individual_entries_skip_the_joins_to_the_records_of_teams(plans_of):
+    for plan in plans_of("medal_chance_model")("athlete_form"):
+        assert "IsNull(numeq)" in plan and "IsNotNull(numeq)" in plan
