@@ -75,3 +75,9 @@ def test_a_ranking_after_a_merge_shuffles_numbers_and_sifts_the_registrations(pl
 def test_individual_entries_skip_the_joins_to_the_records_of_teams(plans_of):
     for plan in plans_of("medal_chance_model")("athlete_form"):
         assert "IsNull(numeq)" in plan and "IsNotNull(numeq)" in plan
+
+
+def test_a_merge_meets_stored_entries_in_the_shuffle_that_drops_repeats(plans_of):
+    plans = plans_of("load_incremental")
+    assert_entries_travel_as_numbers(plans)
+    assert all(plan.count(") SortMergeJoin") == 2 for plan in plans("claimed", "_slot"))
