@@ -3,29 +3,31 @@
 An event's medals are taken to be shared out in proportion to the strengths in its field. Each
 iteration moves an athlete's strength toward the ratio of medals won to medals expected, with one of
 each added so that newcomers stay near 1.
+
+Athletes are dealt into a few large blocks, where their starts and strengths stay. An iteration only
+exchanges one sum and one load per block and event, however large the event is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palmares.model import Tables
 from palmares.operators.frames import cached
-from palmares.operators.joins import LANE, HotKeys, lookup, shuffle_partitions
+from palmares.operators.joins import lookup_few, shuffle_partitions, sifted
 from palmares.session import side_session
 from palmares.sources.scratch import checkpoint, stage, stage_result
 
 _ITERATIONS_PER_CHECKPOINT = 5
-_MIN_STARTS_PER_TASK = 100_000
+_MIN_STARTS_PER_TASK, _MAX_STARTS_PER_TASK = 100_000, 3_000_000
 # Every iteration has the same plan on the same partitions. Planning each one anew at run time, or
 # compiling its code again under another class name, would take longer than running it.
 _FIXED_PLAN = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Lets frames that are partitioned by block be joined in place on the block and another column.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
@@ -38,52 +40,47 @@ def athlete_strength(db: Tables, iterations: int) -> DataFrame:
 
 def _iterate(starts: DataFrame, iterations: int) -> DataFrame:
     """``starts`` must belong to a session that nothing else uses."""
-    side = starts.sparkSession
-    tasks = min(shuffle_partitions(side), starts.count() // _MIN_STARTS_PER_TASK + 2)
+    side, n_starts = starts.sparkSession, starts.count()
+    cores = min(shuffle_partitions(side), side.sparkContext.defaultParallelism)
+    tasks = min(cores, n_starts // _MIN_STARTS_PER_TASK + 2)
+    tasks = max(tasks, n_starts // _MAX_STARTS_PER_TASK + 1)
     side.conf.set("spark.sql.shuffle.partitions", tasks)
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(tasks, "block")
+
+    starts = starts.withColumn("block", F.expr(f"int(pmod(xxhash64(numsp), {tasks}))"))
+    field = (F.count_if("on_podium").alias("n_medallists"), F.collect_set("block").alias("blocks"))
     record = (F.count("*").alias("n_events"), F.count_if("on_podium").alias("n_podiums"))
-    ratings = starts.groupBy("numsp").agg(*record, F.lit(1.0).alias("strength"))
-    load = F.expr("max(n_medallists) / sum(strength) AS load")
     strength = F.expr("(1 + count_if(on_podium)) / (1 + sum(load)) AS strength")
     with (
-        _joinable(starts.drop("on_podium"), "numsp") as with_athletes,
-        _joinable(starts.drop("n_medallists"), "numep") as with_events,
+        cached(by_block(starts)) as starts,
+        cached(starts.groupBy("numep").agg(*field)) as events,
     ):
-        for remaining in reversed(range(iterations)):
-            loads = with_athletes(ratings).groupBy("numep").agg(load)
-            ratings = with_events(loads).groupBy("numsp").agg(*record, strength)
-            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-                ratings = checkpoint(ratings)
-    return ratings
+        ratings = starts.groupBy("block", "numsp").agg(*record, F.lit(1.0).alias("strength"))
+        for done in range(1, iterations + 1):
+            rated = starts.join(ratings.hint("shuffle_hash"), ["block", "numsp"])
+            totals = rated.groupBy("numep").agg(F.sum("strength").alias("total"))
+            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                totals = checkpoint(totals)
+            loads = events.join(totals.hint("shuffle_hash"), "numep").selectExpr(
+                "numep", "n_medallists / total AS load", "explode(blocks) AS block"
+            )
+            loaded = starts.join(by_block(loads).hint("shuffle_hash"), ["block", "numep"])
+            ratings = loaded.groupBy("block", "numsp").agg(*record, strength)
+        return stage(ratings.drop("block"))
 
 
 def _starts(db: Tables) -> DataFrame:
-    """One row per athlete and event with a medallist: ``on_podium`` and its ``n_medallists``."""
-    medalled = db["medals"].selectExpr("numin", "numep", "true AS medalled").distinct()
-    starts = stage(
-        db["registrations"]
-        .where("numsp IS NOT NULL")
-        .join(medalled, ["numin", "numep"], "left")
+    """One row per athlete and event with a medallist, and whether they were ``on_podium``."""
+    entries = db["registrations"].where("numsp IS NOT NULL")
+    medals = db["medals"].select("numin", "numep")
+    winners = sifted(entries, medals.select("numin")).join(medals, medals.columns, "left_semi")
+    winners = stage(winners.selectExpr("numep", "numsp", "true AS on_podium"))
+    fields = lookup_few(entries, stage(winners.select("numep").distinct()), "numep", "left_semi")
+    return (
+        fields.selectExpr("numep", "numsp", "false AS on_podium")
+        .union(winners)
         .groupBy("numep", "numsp")
-        .agg(F.expr("count(medalled) > 0 AS on_podium"))
+        .agg(F.max("on_podium").alias("on_podium"))
     )
-    podiums = starts.where("on_podium").groupBy("numep").agg(F.count("*").alias("n_medallists"))
-    return lookup(starts, podiums, "numep", "inner")
-
-
-@contextmanager
-def _joinable(starts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Partition ``starts`` by ``key`` once, hot keys split, and offer a join that leaves it there.
-
-    Every iteration then shuffles only the values per athlete or event, never the starts.
-    """
-    (hot,) = HotKeys.find(starts, [key])
-    on = [key, LANE] if hot.lanes else [key]
-    placed = hot.deal(starts) if hot.lanes else starts
-    with cached(placed.repartition(shuffle_partitions(starts.sparkSession), *on)) as placed:
-
-        def join(values: DataFrame) -> DataFrame:
-            values = hot.copy(values) if hot.lanes else values
-            return placed.join(values.hint("shuffle_hash"), on)
-
-        yield join

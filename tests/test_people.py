@@ -166,6 +166,13 @@ def test_no_match_key_is_made_for_people_who_only_share_a_name_or_a_birth_day(
     assert {row.numsp for row in matched.collect()} == keyed == {100, 101}
 
 
+def test_an_iteration_shuffles_nothing_per_athlete(spark, odd_dir, monkeypatch, capsys):
+    monkeypatch.setattr(strength, "checkpoint", lambda rows: rows.explain() or rows)
+    athlete_strength(spark, odd_dir, iterations=2)
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "- Exchange " in line]
+    assert shuffles and not any("numsp" in line for line in shuffles)
+
+
 def test_rating_athletes_leaves_the_callers_settings_alone(spark, odd_dir, monkeypatch):
     before, seen = spark.conf.getAll, []
     monkeypatch.setattr(strength, "checkpoint", lambda rows: seen.append(spark.conf.getAll) or rows)
