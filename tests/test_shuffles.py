@@ -81,3 +81,7 @@ def test_a_merge_meets_stored_entries_in_the_shuffle_that_drops_repeats(plans_of
     plans = plans_of("load_incremental")
     assert_entries_travel_as_numbers(plans)
     assert all(plan.count(") SortMergeJoin") == 2 for plan in plans("claimed", "_slot"))
+
+
+def test_the_load_behind_an_acceptance_report_shuffles_entries_as_numbers(plans_of):
+    assert_entries_travel_as_numbers(plans_of("validate_load"))
