@@ -85,3 +85,9 @@ def test_a_merge_meets_stored_entries_in_the_shuffle_that_drops_repeats(plans_of
 
 def test_the_load_behind_an_acceptance_report_shuffles_entries_as_numbers(plans_of):
     assert_entries_travel_as_numbers(plans_of("validate_load"))
+
+
+def test_a_dry_run_shuffles_numbers_and_only_the_contested_claims(plans_of):
+    plans = plans_of("load_rejects")
+    assert_entries_travel_as_numbers(plans)
+    assert all(re.search(SIEVE, plan) for plan in plans("target", "reason"))
