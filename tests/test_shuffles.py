@@ -91,3 +91,8 @@ def test_a_dry_run_shuffles_numbers_and_only_the_contested_claims(plans_of):
     plans = plans_of("load_rejects")
     assert_entries_travel_as_numbers(plans)
     assert all(re.search(SIEVE, plan) for plan in plans("target", "reason"))
+
+
+def test_medals_follow_new_ids_without_shuffling_those_of_all_registrations(plans_of):
+    plans = plans_of("renumber_keys_cascade")
+    assert re.search(SIEVE, plans("medal", "new_numin")[0])
