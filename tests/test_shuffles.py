@@ -96,3 +96,9 @@ def test_a_dry_run_shuffles_numbers_and_only_the_contested_claims(plans_of):
 def test_medals_follow_new_ids_without_shuffling_those_of_all_registrations(plans_of):
     plans = plans_of("renumber_keys_cascade")
     assert re.search(SIEVE, plans("medal", "new_numin")[0])
+
+
+def test_a_first_load_shuffles_entries_as_numbers_and_picks_teams_once(plans_of):
+    plans = plans_of("load_sheets")
+    assert_entries_travel_as_numbers(plans)
+    assert not any(map(shuffled, plans("numEq", "pays")))
