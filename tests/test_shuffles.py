@@ -102,3 +102,7 @@ def test_a_first_load_shuffles_entries_as_numbers_and_picks_teams_once(plans_of)
     plans = plans_of("load_sheets")
     assert_entries_travel_as_numbers(plans)
     assert not any(map(shuffled, plans("numEq", "pays")))
+
+
+def test_inserted_registrations_are_shuffled_as_numbers(plans_of):
+    assert_entries_travel_as_numbers(plans_of("insert_registrations"))
