@@ -128,5 +128,5 @@ def ranking_movement(
 ) -> DataFrame:
     """How merging the sheets into the stored tables would move each country in the ranking."""
     sheets, db = open_tables(spark, data_dir), open_tables(spark, stored_dir or data_dir)
-    merged = Load(sheets, db, ranges).merged
+    merged = Load(sheets, db, ranges, details=["pays"]).merged
     return medals.ranking_movement(medals.medal_ranking(db), medals.medal_ranking(merged))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -130,6 +130,10 @@ class Batch:
         """Just some ``columns`` of the winners, the key among them. The others aren't shuffled."""
         return self._first_rows(columns).drop(*POSITION)
 
+    def carrying(self, columns: Sequence[str]) -> Batch:
+        """The same rows under the same checks, for just some ``columns`` of the table."""
+        return replace(self, table=Table(tuple(columns), self.table.key))
+
     def offer_to(self, stored: DataFrame | None) -> DataFrame:
         """The winners, with ``is_new`` true for those that an insert into ``stored`` adds."""
         if stored is None:

@@ -28,6 +28,7 @@ from palmares.plans.entries import ENTRANT, IS_ENTRY, PAIR, entry_rows, spread
 
 READ_BY_RULES = ("sport_events", "athletes", "memberships")
 EVENT_TERMS = ("numep", "formeep", "categorieep", "nbsportifsep")
+RULE_COLUMNS = (*EVENT_TERMS, "numsp", "categoriesp", "numeq")
 # The number of members that an event asks of a team, or null if any number will do.
 REQUIRED_SIZE = (
     f"CASE formeep WHEN '{PAIR_FORM}' THEN {PAIR_SIZE} WHEN '{TEAM_FORM}' THEN nbsportifsep END"

@@ -30,7 +30,7 @@ from palmares.operators.joins import lookup_all, lookup_few, narrowed, sifted
 from palmares.operators.ordering import number_rows
 from palmares.plans import entries, normalise
 from palmares.plans.database import holds_tables
-from palmares.plans.eligibility import MESSAGES, READ_BY_RULES, Rulebook, message_of
+from palmares.plans.eligibility import MESSAGES, READ_BY_RULES, RULE_COLUMNS, Rulebook, message_of
 from palmares.plans.entries import AWARD, ENTRY_ORDER, PAIR, PODIUM_CELLS
 from palmares.session import computed_once, map_concurrently
 from palmares.sources.layout import layout_table
@@ -69,6 +69,9 @@ class Load:
     Stored rows always win and aren't checked again. Each part is worked out on first use, and
     shared parts are staged; so each raw sheet is read and parsed once. Nothing here touches a
     database. Only the ``targets`` get new rows, and only the sheets that fill them are read.
+
+    Every cell is checked. But if ``details`` are named, added and merged athletes and events carry
+    only these columns and those that the rules read.
     """
 
     # The columns that tell deliveries apart, where the sheets hold several.
@@ -81,10 +84,11 @@ class Load:
         ranges: IdRanges,
         strict_sizes: bool = False,
         targets: Collection[str] = tuple(TABLES),
+        details: Collection[str] | None = None,
     ):
         self._spark = sheets[REGISTRATION_SHEET.name].sparkSession
         self._raw_sheets, self._ranges, self._strict_sizes = sheets, ranges, strict_sizes
-        self._stored, self.targets = stored, targets
+        self._stored, self.targets, self._details = stored, targets, details
         self._sheets: Tables = LazyTables(_CELLS, self._parse)
         self._offers: Tables = LazyTables(TABLES, self._offer)
         self.added: Tables = LazyTables([*targets, model.UNKNOWN_PARTICIPANTS], self._added_rows)
@@ -110,7 +114,9 @@ class Load:
         """The lost medals that an earlier row had claimed. The result sheet alone decides these."""
         contested = self._winners.where("n_claims > 1")
         claims = sifted(self.claims, contested.select(*AWARD))
-        return entries.losing_claims(claims, contested, self._per).select(*_LOST_MEDAL_COLUMNS)
+        # A medal that is stored twice repeats its winner.
+        late = entries.losing_claims(claims, contested.distinct(), self._per)
+        return late.select(*_LOST_MEDAL_COLUMNS)
 
     def rejected_rows(self, target: str) -> DataFrame:
         """Why a sheet row adds nothing to a ``target`` table: a failed check, or a taken key."""
@@ -152,6 +158,7 @@ class Load:
         shared = (model.ATHLETE_SHEET.name, model.EVENT_SHEET.name)
         if (
             self._stored is earlier._stored
+            and self._details == earlier._details
             and (self._ranges, self._strict_sizes) == (earlier._ranges, earlier._strict_sizes)
             and all(self._raw_sheets[name] is earlier._raw_sheets[name] for name in shared)
         ):
@@ -183,13 +190,19 @@ class Load:
             rows = self.entries.where(f"is_new AND kind = '{model.UNKNOWN}'")
         else:
             rows = self._offers[name].where("is_new")
-        return rows.selectExpr(*_KEPT_COLUMNS[name], *self._per)
+        return rows.selectExpr(*self._columns(name), *self._per)
+
+    def _columns(self, name: str) -> list[str]:
+        if self._details is None or name not in READ_BY_RULES:
+            return list(_KEPT_COLUMNS[name])
+        return [each for each in _KEPT_COLUMNS[name] if each in (*RULE_COLUMNS, *self._details)]
 
     def _merged_rows(self, name: str) -> DataFrame:
         stored = self._stored_rows(name)
         if name not in self.added:
             return stored
-        return self.added[name] if stored is None else stored.unionByName(self.added[name])
+        added = self.added[name]
+        return added if stored is None else stored.select(*added.columns).union(added)
 
     def _stored_rows(self, name: str) -> DataFrame | None:
         if self._stored is None or (name not in TABLES and name not in self._stored):
@@ -211,7 +224,7 @@ class Load:
 
     def _offer(self, name: str) -> DataFrame:
         """The winners of a batch, staged unless they are the few disciplines."""
-        winners = self._batch(name).offer_to(self._stored_rows(name))
+        winners = self._batch(name).carrying(self._columns(name)).offer_to(self._stored_rows(name))
         return winners if name == "disciplines" else stage(winners)
 
     def _entry_inputs(self) -> Tables:
@@ -234,7 +247,13 @@ class Load:
 
     @computed_once
     def _winners(self) -> DataFrame:
-        return stage(entries.winning_claims(self.claims, self._per, n_claims=F.count("*")))
+        """First claims meet the medals already ``given`` in the shuffle that picks them."""
+        winners = entries.winning_claims(self.claims, self._per, n_claims=F.count("*"))
+        if (medals := self._stored_rows("medals")) is not None:
+            given = narrowed(medals, self.claims.select("numep"))
+            given = given.selectExpr(*AWARD, "'already_stored' AS given")
+            winners = winners.join(given, AWARD, "left")
+        return stage(winners)
 
     @computed_once
     def awards(self) -> DataFrame:
@@ -248,11 +267,9 @@ class Load:
         awards = entries.link_to_entries(self._winners, self.entries, "rule", per=self._per)
         taken = F.lit(None).cast("string")
         if (medals := self._stored_rows("medals")) is not None:
-            given = narrowed(medals, self.claims.select("numep"))
-            given = given.selectExpr(*AWARD, "'already_stored' AS given")
             held = narrowed(medals, self.entries.where("claimed").select("numin"))
             held = held.selectExpr("numin", "medal", "'already_held' AS held").distinct()
-            awards = awards.join(given, AWARD, "left").join(held, ["numin", "medal"], "left")
+            awards = awards.join(held, ["numin", "medal"], "left")
             taken = F.coalesce("given", "held")
         return awards.withColumn("taken", taken)
 

@@ -47,6 +47,11 @@ def shuffled(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns.lower())) for columns in inputs]
 
 
+def carried(plan: str) -> set[str]:
+    """The names of the columns that a plan shuffles along with each key to pick its first row."""
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"partial_min\(struct\(.*", plan))))
+
+
 def assert_entries_travel_as_numbers(plans) -> None:
     for plan in plans("claimed", "_slot"):
         of_entries = [columns for columns in shuffled(plan) if "claimed" in columns]
@@ -106,3 +111,10 @@ def test_a_first_load_shuffles_entries_as_numbers_and_picks_teams_once(plans_of)
 
 def test_inserted_registrations_are_shuffled_as_numbers(plans_of):
     assert_entries_travel_as_numbers(plans_of("insert_registrations"))
+
+
+def test_a_ranking_after_a_merge_carries_no_names_and_meets_given_medals_in_passing(plans_of):
+    plans = plans_of("ranking_movement")
+    (athletes,), (winners,) = plans("categoriesp", "is_new"), plans("n_claims")
+    assert carried(athletes) == {"src", "row_no", "pays", "categoriesp"}
+    assert winners.count(") SortMergeJoin") == 1 and len(shuffled(winners)) == 2
