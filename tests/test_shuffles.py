@@ -118,3 +118,15 @@ def test_a_ranking_after_a_merge_carries_no_names_and_meets_given_medals_in_pass
     (athletes,), (winners,) = plans("categoriesp", "is_new"), plans("n_claims")
     assert carried(athletes) == {"src", "row_no", "pays", "categoriesp"}
     assert winners.count(") SortMergeJoin") == 1 and len(shuffled(winners)) == 2
+
+
+def test_a_script_shuffles_its_entries_as_numbers(spark, plans_of, monkeypatch, capsys):
+    frames, kind = [], type(spark.range(0))
+    keep = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda self: frames.append(self) or keep(self))
+    plans_of("export_insert_script")
+    (entries,) = (frame for frame in frames if "claimed" in frame.columns)
+    entries.explain("formatted")
+    plan = capsys.readouterr().out
+    assert not carried(plan)
+    assert shuffled(plan)[-1] == {"participant_id", "numep", "name", "turn", "claimed"}
