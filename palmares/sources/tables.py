@@ -123,8 +123,10 @@ def database_of(db: Tables) -> Snapshot | None:
 
 
 def registrations_for(events: DataFrame, db: Tables) -> DataFrame:
-    """At least the registrations for these ``events``, and few others if the events are few."""
-    return _chosen_registrations(db, lambda table: narrowed(table, events))
+    """At least the registrations for these ``events``. Most others are dropped in the scan."""
+    return _chosen_registrations(
+        db, lambda table: narrowed(table, events), lambda table: sifted(table, events)
+    )
 
 
 def empty_tables(spark: SparkSession) -> Tables:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from palmares.cli import JOBS
 from palmares.session import temporary_settings
+from palmares.sources.tables import registrations_for
 from tests.support import CLUSTER_SETTINGS, assert_matches_sql
 from tests.test_jobs_match_sql import sql_of
 
@@ -130,3 +131,11 @@ def test_a_script_shuffles_its_entries_as_numbers(spark, plans_of, monkeypatch,
     plan = capsys.readouterr().out
     assert not carried(plan)
     assert shuffled(plan)[-1] == {"participant_id", "numep", "name", "turn", "claimed"}
+
+
+def test_a_large_delivery_leaves_the_registrations_of_other_events_unshuffled(spark):
+    stored = spark.range(4_000).selectExpr("id AS numin", "id % 2000 AS numep")
+    events = spark.range(1_900, 6_000).toDF("numep")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        kept = registrations_for(events, {"registrations": stored}).collect()
+    assert sum(row.numep >= 1_900 for row in kept) == 200 and len(kept) < 220
