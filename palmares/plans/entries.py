@@ -80,7 +80,8 @@ def winning_claims(
     all_claims: DataFrame, per: Sequence[str] = (), **aggregates: Column
 ) -> DataFrame:
     """An event has one medal of each metal, and it goes to the first claim in source order."""
-    columns = [*AWARD, "participant", "participant_id", "kind", *POSITION]
+    entrant = (name for name in ENTRANT if name in all_claims.columns)
+    columns = [*AWARD, "participant", *entrant, *POSITION]
     return first_per_key(all_claims.select(*columns, *per), [*AWARD, *per], **aggregates)
 
 

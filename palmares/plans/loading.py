@@ -31,7 +31,7 @@ from palmares.operators.ordering import number_rows
 from palmares.plans import entries, normalise
 from palmares.plans.database import holds_tables
 from palmares.plans.eligibility import MESSAGES, READ_BY_RULES, RULE_COLUMNS, Rulebook, message_of
-from palmares.plans.entries import AWARD, ENTRY_ORDER, PAIR, PODIUM_CELLS
+from palmares.plans.entries import AWARD, ENTRANT, ENTRY_ORDER, PAIR, PODIUM_CELLS
 from palmares.session import computed_once, map_concurrently
 from palmares.sources.layout import layout_table
 from palmares.sources.scratch import stage
@@ -175,6 +175,9 @@ class Load:
             podiums = typed_rows(self._sheets[RESULT_SHEET.name], ["numep"])
             no_event = violations(podiums, [*required("numep"), *readable("numep")])
             return no_event.withColumnRenamed("rule", "reason")
+        if name == "teams":
+            batch = normalise.doubtful_teams(self._sheets, self._ranges, self._per)
+            return batch.skipped(self._offers[name])
         return self._batch(name).skipped(self._offers[name])
 
     def _added_rows(self, name: str) -> DataFrame:
@@ -248,7 +251,8 @@ class Load:
     @computed_once
     def _winners(self) -> DataFrame:
         """First claims meet the medals already ``given`` in the shuffle that picks them."""
-        winners = entries.winning_claims(self.claims, self._per, n_claims=F.count("*"))
+        claims = self.claims.drop(*ENTRANT)
+        winners = entries.winning_claims(claims, self._per, n_claims=F.count("*"))
         if (medals := self._stored_rows("medals")) is not None:
             given = narrowed(medals, self.claims.select("numep"))
             given = given.selectExpr(*AWARD, "'already_stored' AS given")

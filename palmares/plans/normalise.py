@@ -15,12 +15,14 @@ from palmares.operators.constraints import (
     WRITTEN,
     Batch,
     Check,
+    breaks_any,
     one_of,
     readable,
     required,
     typed_rows,
     within,
 )
+from palmares.operators.joins import sifted
 from palmares.operators.ordering import first_per_key
 
 # Individual events have no size, pairs have size 2, and teams none or a positive one.
@@ -64,6 +66,13 @@ def teams(sheets: Tables, ranges: IdRanges, per: Sequence[str] = ()) -> Batch:
     return Batch(rows, TABLES["teams"], team_checks(ranges), repeats_keys=False)
 
 
+def doubtful_teams(sheets: Tables, ranges: IdRanges, per: Sequence[str] = ()) -> Batch:
+    """At least those ``teams`` that fail a check. Few without any faulty row are shuffled."""
+    rows = typed_rows(sheets[ATHLETE_SHEET.name], TABLES["teams"].columns)
+    faulty = rows.where(breaks_any(team_checks(ranges))).select("numeq")
+    return teams({ATHLETE_SHEET.name: sifted(rows, faulty)}, ranges, per)
+
+
 def team_checks(ranges: IdRanges) -> list[Check]:
     return [within("numeq", ranges.valid_teams), *required("pays")]
 

@@ -139,3 +139,10 @@ def test_a_large_delivery_leaves_the_registrations_of_other_events_unshuffled(sp
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         kept = registrations_for(events, {"registrations": stored}).collect()
     assert sum(row.numep >= 1_900 for row in kept) == 200 and len(kept) < 220
+
+
+def test_an_accepted_load_picks_only_doubtful_teams_again_and_names_claimants_once(plans_of):
+    plans = plans_of("validate_load")
+    (of_teams,) = (plan for plan in plans("target", "reason") if "pays" in carried(plan))
+    assert re.search(SIEVE, of_teams)
+    assert carried(*plans("n_claims")) == {"src", "row_no", "participant"}
