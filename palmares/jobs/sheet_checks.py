@@ -66,4 +66,4 @@ def load_rejects(
 ) -> DataFrame:
     """A dry run of a merge: every sheet row or medal claim that would add nothing, and why."""
     sheets, db = open_tables(spark, data_dir), open_tables(spark, stored_dir or data_dir)
-    return Load(sheets, db, ranges).left_out()
+    return Load(sheets, db, ranges, details=()).left_out()

@@ -146,3 +146,10 @@ def test_an_accepted_load_picks_only_doubtful_teams_again_and_names_claimants_on
     (of_teams,) = (plan for plan in plans("target", "reason") if "pays" in carried(plan))
     assert re.search(SIEVE, of_teams)
     assert carried(*plans("n_claims")) == {"src", "row_no", "participant"}
+
+
+def test_a_dry_run_carries_only_what_the_rules_read(plans_of):
+    plans = plans_of("load_rejects")
+    (athletes,), (events,) = plans("categoriesp", "is_new"), plans("formeep", "is_new")
+    assert carried(athletes) == {"src", "row_no", "categoriesp"}
+    assert carried(events) == {"src", "row_no", "formeep", "categorieep", "nbsportifsep"}
