@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from palmares.functions.cells import as_declared, evaluated_once, is_missing
 from palmares.model import POSITION, Table, column_type
-from palmares.operators.joins import narrowed
+from palmares.operators.joins import narrowed, sifted, sifted_out
 from palmares.operators.ordering import first_per_key, positions_except
 from palmares.sources.scratch import stage
 
@@ -134,6 +134,17 @@ class Batch:
         """The same rows under the same checks, for just some ``columns`` of the table."""
         return replace(self, table=Table(tuple(columns), self.table.key))
 
+    def sifted_winners(self) -> DataFrame:
+        """The ``winners``, but most rows whose key occurs once send only that key to a shuffle.
+
+        The rows are read more than once, so they should be staged.
+        """
+        key = self.table.key
+        repeated = self.valid.groupBy(*key).count().where("count > 1").select(*key)
+        rivals = replace(self, rows=sifted(self.rows, repeated))
+        others = replace(self, rows=sifted_out(self.rows, repeated), repeats_keys=False)
+        return rivals.winners.union(others.winners)
+
     def offer_to(self, stored: DataFrame | None) -> DataFrame:
         """The winners, with ``is_new`` true for those that an insert into ``stored`` adds."""
         if stored is None:

@@ -259,6 +259,11 @@ def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(*_sieve(rows, keys), "left_semi") if _worth_sifting(rows) else rows
 
 
+def sifted_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the ``rows`` that ``sifted`` drops. None of them matches ``keys``."""
+    return rows.join(*_sieve(rows, keys), "left_anti") if _worth_sifting(rows) else rows.limit(0)
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

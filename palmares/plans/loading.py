@@ -227,7 +227,10 @@ class Load:
 
     def _offer(self, name: str) -> DataFrame:
         """The winners of a batch, staged unless they are the few disciplines."""
-        winners = self._batch(name).carrying(self._columns(name)).offer_to(self._stored_rows(name))
+        batch, stored = self._batch(name).carrying(self._columns(name)), self._stored_rows(name)
+        if stored is None and batch.repeats_keys:
+            return stage(batch.sifted_winners().selectExpr("*", "true AS is_new"))
+        winners = batch.offer_to(stored)
         return winners if name == "disciplines" else stage(winners)
 
     def _entry_inputs(self) -> Tables:

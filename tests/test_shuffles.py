@@ -153,3 +153,10 @@ def test_a_dry_run_carries_only_what_the_rules_read(plans_of):
     (athletes,), (events,) = plans("categoriesp", "is_new"), plans("formeep", "is_new")
     assert carried(athletes) == {"src", "row_no", "categoriesp"}
     assert carried(events) == {"src", "row_no", "formeep", "categorieep", "nbsportifsep"}
+
+
+def test_a_first_load_shuffles_whole_rows_only_where_keys_repeat(plans_of):
+    plans = plans_of("load_sheets")
+    for columns in (["nomsp"], ["nomep"], ["numsp", "numeq"]):
+        (plan,) = plans(*columns, "is_new")
+        assert re.search(SIEVE, plan) and "BroadcastHashJoin LeftAnti" in plan
